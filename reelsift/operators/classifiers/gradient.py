@@ -1,0 +1,236 @@
+"""A neural network and a kernel SVM, trained by parameter averaging (Zinkevich et al., 2010).
+
+MLlib's perceptron has only sigmoid units, its SVM only a linear kernel and two classes, and both
+need a Spark job per gradient step. Here the rows are dealt into random blocks; in each job every
+block takes many Adam steps from the same weights, for all folds, and Spark averages the results.
+"""
+
+import math
+from dataclasses import dataclass
+from operator import add
+from typing import Protocol
+
+import numpy as np
+
+from reelsift.functions.numeric import seeded_hash
+from reelsift.operators.blocks import Block, Blocks, cached_blocks, pack_by_hash
+from reelsift.operators.classifiers.base import Model, highest_score_model
+from reelsift.operators.examples import Examples, training_moments
+
+BATCH_ROWS = 200
+BLOCK_VALUES = 1_000_000
+# Constants rather than the number of cores, so that the model does not depend on the cluster.
+MIN_BLOCKS = 8
+MIN_STEPS_PER_JOB = 100
+# Training stops when a job lowers the loss by less than this share.
+MIN_IMPROVEMENT = 0.005
+
+
+class _Objective(Protocol):
+    """A model whose weights are one flat vector."""
+
+    learning_rate: float
+
+    def initial_weights(self) -> np.ndarray: ...
+
+    def scores(self, member: int, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray: ...
+
+    def loss_and_gradient(
+        self, member: int, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray
+    ) -> tuple[float, np.ndarray]: ...
+
+
+@dataclass(frozen=True)
+class NeuralNetwork:
+    """One hidden layer of rectified units under a softmax. The `score` is a probability."""
+
+    hidden_units: int = 100
+    max_passes: int = 500
+    seed: int = 42
+
+    def fit(self, examples: Examples) -> Model:
+        if not examples.size:
+            return highest_score_model(examples, None)
+        sizes = len(examples.feature_names), self.hidden_units, len(examples.classes)
+        network = _Network(*sizes, self.seed)
+        return _fit(examples, _Scaling(examples), network, self.max_passes, self.seed)
+
+
+@dataclass(frozen=True)
+class KernelSVM:
+    """One-against-rest support vector machines with a radial kernel.
+
+    The kernel is approximated by random Fourier features (Rahimi and Recht, 2007), so the cost is
+    linear in the rows. Its gamma is 1 / (feature count * variance of the scaled training values).
+    """
+
+    cost: float = 1.0
+    components: int = 512
+    max_passes: int = 500
+    seed: int = 42
+
+    def fit(self, examples: Examples) -> Model:
+        if not examples.size:
+            return highest_score_model(examples, None)
+        scaling = _Scaling(examples)
+        machine = _FourierMachine(scaling, len(examples.classes), self)
+        return _fit(examples, scaling, machine, self.max_passes, self.seed)
+
+
+class _Scaling:
+    """Standardizes features with the moments of each member's own training rows."""
+
+    def __init__(self, examples: Examples):
+        moments = training_moments(examples).pooled(axis=1)
+        self.rows = moments.counts
+        self.varying = (moments.variances > 0).sum(axis=1)
+        # Single precision drops the last digits, which depend on the order of summation.
+        self.means = moments.means.astype(np.float32)
+        self.spreads = np.sqrt(np.where(moments.variances > 0, moments.variances, 1)).astype(np.float32)
+
+    def apply(self, member: int, features: np.ndarray) -> np.ndarray:
+        return (features - self.means[member]) / self.spreads[member]
+
+
+class _Network:
+    learning_rate = 0.01
+    _WEIGHT_DECAY = 1e-4
+
+    def __init__(self, features: int, hidden: int, classes: int, seed: int):
+        # The last row of each layer holds its biases.
+        self.shapes, self.seed = [(features + 1, hidden), (hidden + 1, classes)], seed
+
+    def initial_weights(self) -> np.ndarray:
+        random = np.random.default_rng(self.seed)
+        return np.concatenate(
+            [random.uniform(-1, 1, math.prod(shape)) * math.sqrt(6 / sum(shape)) for shape in self.shapes]
+        )
+
+    def _forward(self, weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        parts = np.split(weights, [math.prod(self.shapes[0])])
+        first, second = (part.reshape(shape) for part, shape in zip(parts, self.shapes))
+        hidden = np.maximum(inputs @ first[:-1] + first[-1], 0)
+        logits = hidden @ second[:-1] + second[-1]
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        return second, hidden, odds / odds.sum(axis=1, keepdims=True)
+
+    def scores(self, member, weights, inputs):
+        return self._forward(weights, inputs)[-1]
+
+    def loss_and_gradient(self, member, weights, inputs, targets):
+        second, hidden, probabilities = self._forward(weights, inputs)
+        output_error = (probabilities - targets) / len(inputs)
+        hidden_error = (output_error @ second[:-1].T) * (hidden > 0)
+        gradient = np.concatenate([_layer_gradient(inputs, hidden_error), _layer_gradient(hidden, output_error)])
+        loss = -np.log((probabilities * targets).sum(axis=1) + 1e-12).mean()
+        return loss + self._WEIGHT_DECAY / 2 * (weights @ weights), gradient + self._WEIGHT_DECAY * weights
+
+
+class _FourierMachine:
+    learning_rate = 0.02
+
+    def __init__(self, scaling: _Scaling, classes: int, settings: KernelSVM):
+        random = np.random.default_rng(settings.seed)
+        shape = scaling.means.shape[1], settings.components
+        self.directions = random.standard_normal(shape, dtype=np.float32)
+        self.phases = random.uniform(0, 2 * np.pi, settings.components).astype(np.float32)
+        self.shape = settings.components + 1, classes
+        # Standardized features have variance 1 or 0, so gamma is 1 over the number that vary.
+        self.bandwidths = np.sqrt(2 / np.maximum(scaling.varying, 1)).tolist()
+        # The waves are left unnormalized, and the penalty makes up for that.
+        self.penalties = (settings.components / (2 * settings.cost * np.maximum(scaling.rows, 1))).tolist()
+
+    def initial_weights(self) -> np.ndarray:
+        return np.zeros(math.prod(self.shape))
+
+    def _forward(self, member: int, weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        waves = (inputs * self.bandwidths[member]) @ self.directions
+        waves += self.phases
+        np.cos(waves, out=waves)
+        layer = weights.reshape(self.shape)
+        return waves, waves @ layer[:-1] + layer[-1]
+
+    def scores(self, member, weights, inputs):
+        return self._forward(member, weights, inputs)[-1]
+
+    def loss_and_gradient(self, member, weights, inputs, targets):
+        waves, margins = self._forward(member, weights, inputs)
+        signs = 2 * targets - 1
+        shortfall = np.maximum(1 - signs * margins, 0)
+        gradient = _layer_gradient(waves, -signs * (shortfall > 0) / len(inputs))
+        slopes = weights[: -self.shape[1]]
+        gradient[: len(slopes)] += self.penalties[member] * slopes
+        return shortfall.sum() / len(inputs) + self.penalties[member] / 2 * (slopes @ slopes), gradient
+
+
+def _layer_gradient(inputs: np.ndarray, error: np.ndarray) -> np.ndarray:
+    return np.concatenate([(inputs.T @ error).ravel(), error.sum(axis=0)])
+
+
+def _fit(examples: Examples, scaling: _Scaling, objective: _Objective, max_passes: int, seed: int) -> Model:
+    needed = math.ceil(examples.size * len(examples.feature_names) / BLOCK_VALUES)
+    block_count = max(needed, min(MIN_BLOCKS, math.ceil(examples.size / BATCH_ROWS)))
+    steps_per_pass = math.ceil(examples.size / block_count / BATCH_ROWS)
+    passes_per_job = min(math.ceil(MIN_STEPS_PER_JOB / steps_per_pass), max_passes)
+    rows = examples.rows.select(
+        "features", "label", *["fold"][: examples.folds], seeded_hash(seed, "key").alias("row_hash")
+    )
+
+    trainer = _Trainer(objective, scaling, np.array(examples.classes), passes_per_job)
+    weights = np.tile(objective.initial_weights().astype(np.float32), (examples.members, 1))
+    losses = np.full(examples.members, np.inf)
+    training = np.flatnonzero(scaling.rows)
+    with cached_blocks(pack_by_hash(rows, "row_hash", block_count)) as blocks:
+        for job in range(max_passes // passes_per_job):
+            if not len(training):
+                break
+            rate = objective.learning_rate / (1 + job)
+            weights[training], new_losses = trainer.average(blocks, weights, training, rate)
+            improved = new_losses < losses[training] * (1 - MIN_IMPROVEMENT)
+            losses[training], training = new_losses, training[improved]
+
+    def class_scores(member: int, features: np.ndarray) -> np.ndarray:
+        # Rounding gives equal rows equal scores, wherever they stand in a batch.
+        return objective.scores(member, weights[member], scaling.apply(member, features)).round(12)
+
+    return highest_score_model(examples, class_scores)
+
+
+@dataclass(frozen=True)
+class _Trainer:
+    objective: _Objective
+    scaling: _Scaling
+    classes: np.ndarray
+    passes: int
+
+    def average(
+        self, blocks: Blocks, weights: np.ndarray, members: np.ndarray, rate: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Run one job. Returns the new weights and the mean training loss of each of `members`."""
+
+        def train(block: Block) -> np.ndarray:
+            return np.stack([self._descend(block, member, weights[member], rate) for member in members])
+
+        sums = blocks.aggregate(train, add)
+        means = sums[:, :-1] / sums[:, -1:]
+        return means[:, :-1], means[:, -1]
+
+    def _descend(self, block: Block, member: int, weights: np.ndarray, rate: float) -> np.ndarray:
+        """Adam (Kingma and Ba, 2015) on one block: its (weights, loss, 1), each times its rows."""
+        used = block["fold"] != member if "fold" in block else slice(None)
+        inputs = self.scaling.apply(member, block["features"][used]).astype(np.float32)
+        targets = (block["label"][used, None] == self.classes).astype(np.float32)
+        if not len(inputs):
+            return np.zeros(len(weights) + 2)
+
+        count = math.ceil(len(inputs) / BATCH_ROWS)
+        batches = list(zip(np.array_split(inputs, count), np.array_split(targets, count))) * self.passes
+        momentum, energy, total_loss = np.zeros_like(weights), np.zeros_like(weights), 0.0
+        for step, batch in enumerate(batches, start=1):
+            loss, gradient = self.objective.loss_and_gradient(member, weights, *batch)
+            momentum += 0.1 * (gradient - momentum)
+            energy += 0.001 * (gradient**2 - energy)
+            size = rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            weights = weights - size * momentum / (np.sqrt(energy) + 1e-8)
+            total_loss += float(loss)
+        return np.append(weights, [total_loss / len(batches), 1.0]) * len(inputs)
