@@ -27,4 +27,8 @@ def map_values(column: Column, mapping: Mapping) -> Column:
     """Replace each value by its entry in a small `mapping`, or by null if it has none."""
     if not mapping:
         return F.lit(None)
-    return F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))[column]
+    keys = F.lit(list(mapping))
+    if all(isinstance(key, int) for key in mapping):
+        # Spark would narrow the column to the type of small integer keys.
+        keys = keys.cast("array<bigint>")
+    return F.map_from_arrays(keys, F.lit(list(mapping.values())))[column]
