@@ -69,12 +69,12 @@ def seeded_uniform(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(seeded_hash(seed, *columns), 11) / float(2**53)
 
 
-def digamma(column: Column) -> Column:
-    """The digamma function of a positive number, accurate to about eight decimals."""
-    shift = 6
-    x = column.cast("double") + shift
-    square = x * x
-    result = F.log(x) - 0.5 / x - (1 / 12 - (1 / 120 - 1 / 252 / square) / square) / square
-    for step in range(shift):
-        result = result - 1.0 / (column + float(step))
-    return result
+def digamma(x: str) -> Column:
+    """The digamma function of a positive SQL expression, accurate to about eight decimals.
+
+    The asymptotic series is taken at x + 6, and six steps of the recurrence lead back to x.
+    """
+    y = f"({x} + 6D)"
+    square = f"({y} * {y})"
+    series = f"ln({y}) - 0.5D / {y} - (1 / 12 - (1 / 120 - 1 / 252 / {square}) / {square}) / {square}"
+    return F.expr(" - ".join([series, *(f"1 / ({x} + {step}D)" for step in range(6))]))

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelsift.functions.columns import map_values
+
+MASK_BITS = 63
 # A tag runs from its first to its last visible character between two commas.
 _VISIBLE = r"[^,\p{IsWhite_Space}]"
 _TAG = f"{_VISIBLE}(?:[^,]*{_VISIBLE})?"
@@ -15,9 +18,13 @@ def split_tags(text: Column) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(_TAG), 0)))
 
 
-def tag_flags(tags: Column, vocabulary: Sequence[str]) -> list[Column]:
-    """One 0/1 column per tag of `vocabulary`. Other tags are ignored."""
-    return [F.array_contains(tags, tag).cast("int") for tag in vocabulary]
+def tag_mask(tags: Column, vocabulary: Sequence[str]) -> Column:
+    """A number whose bit i tells whether `tags` holds entry i of up to `MASK_BITS` given tags."""
+    bits = {tag: 1 << index for index, tag in enumerate(vocabulary)}
+    none = F.lit(0).cast("bigint")
+    return F.aggregate(
+        tags, none, lambda mask, tag: mask.bitwiseOR(F.coalesce(map_values(tag, bits), none))
+    )
 
 
 def format_itemset(items: Column) -> Column:

@@ -23,7 +23,8 @@ BLOCK_VALUES = 1_000_000
 MIN_BLOCKS = 8
 MIN_STEPS_PER_JOB = 100
 # Training stops when a job lowers the loss by less than this share.
-MIN_IMPROVEMENT = 0.005
+MIN_IMPROVEMENT = 0.02
+RATE_DECAY_PER_JOB = 0.7
 
 
 class _Objective(Protocol):
@@ -184,7 +185,7 @@ def _fit(examples: Examples, scaling: _Scaling, objective: _Objective, max_passe
         for job in range(max_passes // passes_per_job):
             if not len(training):
                 break
-            rate = objective.learning_rate / (1 + job)
+            rate = objective.learning_rate * RATE_DECAY_PER_JOB**job
             weights[training], new_losses = trainer.average(blocks, weights, training, rate)
             improved = new_losses < losses[training] * (1 - MIN_IMPROVEMENT)
             losses[training], training = new_losses, training[improved]

@@ -4,8 +4,7 @@ A *distribution* is a table with one row per group, `column_name` and distinct n
 
 - `ties`: rows that have this value;
 - `below`: rows of the group with a smaller value;
-- `total`: rows of the group with any value;
-- `entries`: distinct values in the group.
+- `total`: rows of the group with any value.
 
 Counting comes before the shuffle, so a value shared by a third of all rows costs one row per task.
 """
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from reelsift.functions.columns import named
 from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import with_running_total
+from reelsift.runtime import materialize
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -52,14 +52,13 @@ def quantiles(
 ) -> DataFrame:
     """Linearly interpolated quantiles of each `by` group, one column per named probability."""
 
-    def value_at(position: Column) -> Column:
-        covers = (F.col("below") <= position) & (position < F.col("below") + F.col("ties"))
-        return F.max(F.when(covers, F.col("value")))
+    def value_at(position: str) -> str:
+        return f"max(value) FILTER (WHERE {position} BETWEEN below AND below + ties - 1)"
 
     def quantile(probability: float) -> Column:
-        position = (F.col("total") - 1) * float(probability)
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * F.max(position - F.floor(position))
+        position = f"(total - 1) * {probability}D"
+        lower, upper = value_at(f"floor({position})"), value_at(f"ceil({position})")
+        return F.expr(f"{lower} + ({upper} - {lower}) * max({position} % 1)")
 
     return distribution.groupBy(*by).agg(
         *[quantile(probability).alias(name) for name, probability in probabilities.items()]
@@ -67,11 +66,11 @@ def quantiles(
 
 
 class Ranking:
-    """The tie-averaged ranks in a materialized, ungrouped distribution, ready to be joined."""
+    """The tie-averaged ranks of an ungrouped distribution, ready to be joined to rows."""
 
     def __init__(self, distribution: DataFrame):
-        self.distribution = distribution
-        self._size = distribution.count()
+        self.distribution = materialize(distribution)
+        self._size = self.distribution.count()
 
     def attach(self, df: DataFrame, key: str, names: Mapping[str, str]) -> DataFrame:
         """Add `<name>_pct` and `<name>_rank2` for each ranked column and its name in `names`.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.columns import map_values, named
 from reelsift.functions.numeric import min_max
-from reelsift.functions.tags import tag_flags
+from reelsift.functions.tags import MASK_BITS, tag_mask
 from reelsift.operators.distribution import quantiles
 from reelsift.runtime import collect_bounded
 
@@ -21,10 +21,10 @@ class CoincidingEdgesError(ValueError):
     """A column has so many equal values that its quartiles are not four separate ranges."""
 
 
-def tag_vocabulary(df: DataFrame, tags: str) -> list[str]:
+def tag_vocabulary(df: DataFrame, tags: Column | str) -> list[str]:
     """The distinct entries of an array column, in code point order."""
     distinct = df.select(F.explode(tags)).distinct()
-    return sorted(row[0] for row in collect_bounded(distinct, MAX_LEVELS, f"distinct {tags}"))
+    return sorted(row[0] for row in collect_bounded(distinct, MAX_LEVELS, "distinct tags"))
 
 
 def flag_column_names(vocabulary: Sequence[str], prefix: str) -> list[str]:
@@ -43,12 +43,22 @@ def flag_column_names(vocabulary: Sequence[str], prefix: str) -> list[str]:
 
 
 def multi_hot(
-    tags: str, vocabulary: Sequence[str], prefix: str = "", data_type: str = "int"
-) -> list[Column]:
-    """One named flag column per tag of `vocabulary`."""
-    names = flag_column_names(vocabulary, prefix)
-    flags = tag_flags(F.col(tags), vocabulary)
-    return [flag.cast(data_type).alias(name) for flag, name in zip(flags, names)]
+    df: DataFrame, tags: str, vocabulary: Sequence[str], prefix: str = "", data_type: str = "int"
+) -> DataFrame:
+    """Add one flag column per tag of `vocabulary`. Other tags are ignored.
+
+    The tags are first folded into bit masks. A search of the array for each flag would generate
+    more code than the JVM compiles, and run several times slower.
+    """
+    masks = {
+        f"_mask_{start // MASK_BITS}": tag_mask(F.col(tags), vocabulary[start : start + MASK_BITS])
+        for start in range(0, len(vocabulary), MASK_BITS)
+    }
+    flags = [
+        F.expr(f"{data_type}(_mask_{index // MASK_BITS} >> {index % MASK_BITS} & 1)").alias(name)
+        for index, name in enumerate(flag_column_names(vocabulary, prefix))
+    ]
+    return df.withColumns(masks).select("*", *flags).drop(*masks)
 
 
 @dataclass(frozen=True)
@@ -105,13 +115,18 @@ class MinMaxScaling:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "MinMaxScaling":
         """Find all ranges in one pass."""
-        values = [named(column).cast("double") for column in columns]
-        found = df.agg(*[F.array(F.min(value), F.max(value)) for value in values]).first()
-        return cls({column: tuple(bounds) for column, bounds in zip(columns, found)})
+        values = list(map(named, columns))
+        bounds = (F.array(*map(extreme, values)).cast("array<double>") for extreme in (F.min, F.max))
+        return cls(dict(zip(columns, zip(*df.agg(*bounds).first()))))
 
     def columns(self) -> list[Column]:
         """The scaled columns, under their own names."""
-        return [min_max(named(name), *bounds).alias(name) for name, bounds in self.ranges.items()]
+        return [
+            (named(name) if bounds == (0, 1) else min_max(named(name), *bounds))
+            .cast("double")
+            .alias(name)
+            for name, bounds in self.ranges.items()
+        ]
 
     def point(self) -> Column:
         """The scaled columns as one array."""

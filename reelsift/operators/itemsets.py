@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.numeric import exact_product, fraction_at_least, fraction_sort_key
 from reelsift.operators.joins import lookup
-from reelsift.runtime import materialize, spread
+from reelsift.runtime import materialize, pin, spread
 
 
 def mine_itemsets(
@@ -31,30 +31,32 @@ def mine_itemsets(
     """
     merged = baskets.groupBy(*by, "items").agg(F.sum(weight or F.lit(1)).alias("weight"))
     merged = spread(materialize(merged))
-    totals = materialize(merged.groupBy(*by).agg(F.sum("weight").alias("total")))
+    totals = merged.groupBy(*by).agg(F.sum("weight").alias("total"))
     if by:
-        merged = lookup(merged, totals, by, "items", how="inner")
+        totals, groups = pin(totals)
+        merged = lookup(merged, totals, by, "items", how="inner", table_rows=groups)
     else:
         merged = merged.withColumn("total", F.lit(totals.first().total).cast("bigint"))
 
-    # One row per basket and frequent itemset in it; `rest` holds the items that may follow.
-    held = merged.withColumns({"itemset": F.array().cast("array<string>"), "rest": F.col("items")})
-    levels = []
+    # One row per basket and frequent itemset in it. The itemset has a column per item, which is
+    # much cheaper to group by than an array, and `last` is its last item's place in the basket.
+    held, chosen, levels = merged.withColumn("last", F.lit(-1)), [], []
     for length in range(1, max_items + 1):
-        extended = held.select("*", F.posexplode("rest").alias("index", "item")).select(
-            *merged.columns,
-            F.concat("itemset", F.array("item")).alias("itemset"),
-            F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+        chosen.append(f"item_{length}")
+        extended = (
+            held.select("*", F.posexplode_outer("items").alias("index", chosen[-1]))
+            .where(F.col("index") > F.col("last"))
+            .select(*merged.columns, *chosen, F.col("index").alias("last"))
         )
-        frequent = materialize(
-            extended.groupBy(*by, "itemset", "total")
+        frequent, found = pin(
+            extended.groupBy(*by, *chosen, "total")
             .agg(F.sum("weight").alias("baskets"))
             .where(fraction_at_least(F.col("baskets"), F.col("total"), min_support))
         )
-        levels.append(frequent)
-        if length == max_items or not (found := frequent.count()):
+        levels.append(frequent.select(*by, F.array(chosen).alias("itemset"), "baskets", "total"))
+        if length == max_items or not found:
             break
-        keys = [*by, "itemset"]
+        keys = [*by, *chosen]
         held = lookup(extended, frequent.select(keys), keys, "items", "left_semi", found)
     return reduce(DataFrame.unionByName, levels)
 

@@ -10,25 +10,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelsift.functions.columns import named
 from reelsift.operators.joins import lookup
-from reelsift.runtime import materialize
+from reelsift.runtime import materialize, pin
 
 Order = Sequence[Column | str]
 
+# A table of up to this many rows is one slice: cutting it would cost more than it saves.
+SLICE_ROWS = 200_000
 _SLICE_KEYS = ["_group", "_slice"]
 
 
-def _with_slice_keys(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Freeze a range partitioning, whose bounds are sampled anew by every job that computes it."""
-    frozen = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+def _with_offsets(
+    sliced: DataFrame, by: Sequence[str], amount: Column, row_key: str, *per_slice: Column
+) -> DataFrame:
+    """Add the group's `amount` in earlier slices (`_before`) and in all (`_total`)."""
+    # Every job samples range bounds anew, so the slices are frozen before they are read twice.
     # Inside a struct, null group values join like any other value.
-    return frozen.withColumn("_group", F.struct(*by) if by else F.col("_slice") >= 0)
-
-
-def _before_and_total(amount: str) -> list[Column]:
+    frozen = materialize(sliced).withColumn("_group", F.struct(*by) if by else F.col("_slice") >= 0)
     group = Window.partitionBy("_group")
-    before = F.sum(amount).over(group.orderBy("_slice")) - F.col(amount)
-    return [before.alias("_before"), F.sum(amount).over(group).alias("_total")]
+    offsets, size = pin(
+        frozen.groupBy(_SLICE_KEYS)
+        .agg(F.sum(amount).alias("_amount"), *per_slice)
+        .withColumns(
+            {
+                "_before": F.sum("_amount").over(group.orderBy("_slice")) - F.col("_amount"),
+                "_total": F.sum("_amount").over(group),
+            }
+        )
+    )
+    return lookup(frozen, offsets, _SLICE_KEYS, row_key, how="inner", table_rows=size)
 
 
 def with_position(
@@ -42,45 +53,35 @@ def with_position(
 
     If `size` is given, a column of that name holds the number of rows in the group.
     """
-    ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    sliced = _with_slice_keys(ordered.withColumn("_serial", F.monotonically_increasing_id()), by)
-    offsets = materialize(
-        sliced.groupBy(_SLICE_KEYS)
-        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(*_SLICE_KEYS, "_first", *_before_and_total("_rows"))
+    sliced = (
+        df.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*by, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    added = {name: F.col("_before") + F.col("_serial") - F.col("_first")}
-    if size:
-        added[size] = F.col("_total")
-    numbered = lookup(sliced, offsets, _SLICE_KEYS, "_serial", how="inner").withColumns(added)
-    return numbered.drop(*offsets.columns, "_serial")
+    numbered = _with_offsets(sliced, by, F.lit(1), "_serial", F.min("_serial").alias("_first"))
+    position = F.col("_before") + F.col("_serial") - F.col("_first")
+    sizes = [F.col("_total").alias(size)] if size else []
+    return numbered.select(*map(named, df.columns), position.alias(name), *sizes)
 
 
 def with_running_total(df: DataFrame, amount: str, order: Order, by: Sequence[str]) -> DataFrame:
-    """Add `below`, the sum of `amount` over a group's earlier rows, and the group's `total`.
-
-    `entries` is the number of rows in the group.
-    """
-    sliced = _with_slice_keys(df.repartitionByRange(*by, *order), by)
-    offsets = (
-        sliced.groupBy(_SLICE_KEYS)
-        .agg(F.sum(amount).alias("_amount"), F.count("*").alias("_rows"))
-        .select(
-            *_SLICE_KEYS,
-            *_before_and_total("_amount"),
-            F.sum("_rows").over(Window.partitionBy("_group")).alias("entries"),
-        )
-    )
-    so_far = Window.partitionBy(_SLICE_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumn("_within", F.sum(amount).over(so_far) - F.col(amount))
-        .join(offsets, _SLICE_KEYS)
-        .select(
-            *df.columns,
-            (F.col("_before") + F.col("_within")).alias("below"),
-            F.col("_total").alias("total"),
-            "entries",
-        )
+    """Add `below`, the sum of `amount` over a group's earlier rows, and the group's `total`."""
+    df = materialize(df)
+
+    def earlier_within(*keys: str) -> Column:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(amount).over(so_far) - F.col(amount)
+
+    if df.count() <= SLICE_ROWS:
+        total = F.sum(amount).over(Window.partitionBy(*by))
+        return df.withColumns({"below": earlier_within(*by), "total": total})
+
+    sliced = df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = sliced.withColumn("_within", earlier_within("_slice", *by))
+    return _with_offsets(sliced, by, F.col(amount), "_within").select(
+        *df.columns,
+        (F.col("_before") + F.col("_within")).alias("below"),
+        F.col("_total").alias("total"),
     )
 
 

@@ -49,8 +49,8 @@ def quartile_estimates(df: DataFrame, columns: Sequence[str], by: Sequence[str])
         df.groupBy(*by)
         .agg(F.array(*map(summary, columns)).alias("columns"))
         .select(*by, F.inline("columns"))
-        .select(*by, "column_name", F.posexplode("estimates").alias("quartile", "estimate"), "rows")
-        .withColumn("quartile", F.col("quartile") + 1)
+        .select("*", F.posexplode("estimates").alias("index", "estimate"))
+        .select(*by, "column_name", (F.col("index") + 1).alias("quartile"), "rows", "estimate")
     )
 
 

@@ -52,8 +52,20 @@ class Bins:
     def exact(cls, features: np.ndarray) -> "Bins":
         """One bin per distinct value."""
         values = [np.unique(column) for column in features.T]
-        feature = np.repeat(np.arange(len(values)), [len(found) for found in values])
-        return cls(feature, np.concatenate(values), np.concatenate(values))
+        return cls._of(values, values)
+
+    @classmethod
+    def around(cls, values: list[np.ndarray]) -> "Bins":
+        """Bins that leave no gap and meet midway between the given values of each feature."""
+        edges = [
+            np.concatenate([[-np.inf], _midway(found[:-1], found[1:]), [np.inf]]) for found in values
+        ]
+        return cls._of([found[:-1] for found in edges], [found[1:] for found in edges])
+
+    @classmethod
+    def _of(cls, low: list[np.ndarray], high: list[np.ndarray]) -> "Bins":
+        feature = np.repeat(np.arange(len(low)), list(map(len, low)))
+        return cls(feature, np.concatenate(low), np.concatenate(high))
 
     def first(self, feature: np.ndarray) -> np.ndarray:
         """The lowest bin of each given feature."""
@@ -63,7 +75,7 @@ class Bins:
         """Per feature, the rows above its lowest bin and their bins. Flags are mostly left out."""
         bounds = self.first(np.arange(features.shape[1] + 1))
         entries = []
-        for column, start, stop in zip(features.T, bounds, bounds[1:]):
+        for column, start, stop in zip(np.ascontiguousarray(features.T), bounds, bounds[1:]):
             rows = np.flatnonzero(column > self.high[start])
             entries.append((rows, start + np.searchsorted(self.high[start : stop - 1], column[rows])))
         return entries
@@ -130,16 +142,19 @@ def choose_splits(histogram: Block, node_counts: np.ndarray, bins: Bins) -> Bloc
     best = np.flatnonzero((purity == best_purity[slot]) & (left_rows > 0))
     best = best[_changes(slot[best])]
     below = bins.high[np.where(opens_run[best], bins.first(feature[best]), bin_no[best - 1])]
-    above = bins.low[bin_no[best]]
-    middle = below / 2 + above / 2
     return {
         "slot": slot[best],
         "feature": feature[best],
-        "threshold": np.where(middle < above, middle, below),
+        "threshold": _midway(below, bins.low[bin_no[best]]),
         "left_counts": left[:, best].T.astype(np.int64),
     }
 
 
+def _midway(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    middle = below / 2 + above / 2
+    return np.where(middle < above, middle, below)
+
+
 def _changes(*columns: np.ndarray) -> np.ndarray:
     """True at the first row and wherever a column differs from the row before."""
     changed = np.zeros(len(columns[0]), bool)

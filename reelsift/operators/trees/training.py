@@ -27,7 +27,6 @@ from reelsift.operators.blocks import (
     to_block,
     unpacked,
 )
-from reelsift.operators.distribution import accumulate
 from reelsift.operators.examples import Examples
 from reelsift.operators.splits import Splits
 from reelsift.operators.trees.growth import (
@@ -53,6 +52,7 @@ MIN_SUBTREE_ROWS = 16_000
 # A constant rather than the number of cores, so that the trees do not depend on the cluster.
 MIN_SUBTREES = 8
 _NODES_PER_GROUP = 32
+_SAMPLES_PER_BIN = 8
 # P(X <= x) of a Poisson(1) count: how often a bootstrap sample of a large table holds a row.
 _BOOTSTRAP_ODDS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(14)])
 
@@ -76,27 +76,35 @@ def tree_trainer(
     examples: Examples, trains_on: Sequence[Column] | None = None, seed: int = 42
 ) -> Iterator["TreeTrainer"]:
     """Prepare non-empty `examples` once for any number of fits."""
-    rows = spread(examples.rows)
     columns = ["features", "label", F.xxhash64("key").alias("key_hash")]
     if trains_on:
         columns.append(F.array(*trains_on).alias("trains_on"))
-    bins = _quantile_bins(rows)
-    with cached_blocks(pack_partitions(rows.select(columns))) as blocks:
-        yield TreeTrainer(examples, blocks, bins, seed)
-
-
-def _quantile_bins(rows: DataFrame) -> Bins:
-    cells = rows.select(F.posexplode("features").alias("feature", "value"), F.lit(1).alias("ties"))
-    # Going by the middle of a run of ties gives every frequent value a bin of its own.
-    quantile = F.floor(CROWN_BINS * (F.col("below") + F.col("ties") / 2) / F.col("total"))
-    bin_key = F.when(F.col("entries") > CROWN_BINS, quantile).otherwise(F.col("below"))
-    bins = (
-        accumulate(cells, ["feature"])
-        .groupBy("feature", bin_key)
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
-        .select(F.col("feature").cast("bigint"), "low", "high")
+    with cached_blocks(pack_partitions(spread(examples.rows).select(columns))) as blocks:
+        yield TreeTrainer(examples, blocks, _crown_bins(blocks, examples.size, seed), seed)
+
+
+def _crown_bins(blocks: Blocks, rows: int, seed: int) -> Bins:
+    """One bin per value where a feature has few, else bins around the quantiles of a sample."""
+    rate = _SAMPLES_PER_BIN * CROWN_BINS / rows
+
+    def lowest_values(*parts: np.ndarray) -> np.ndarray:
+        return np.unique(np.concatenate(parts))[: CROWN_BINS + 1]
+
+    def summarize(block: Block) -> tuple[list[np.ndarray], np.ndarray]:
+        features = block["features"]
+        return list(map(lowest_values, features.T)), features[mix(seed, block["key_hash"]) < rate]
+
+    def merge(a: tuple, b: tuple) -> tuple[list[np.ndarray], np.ndarray]:
+        return list(map(lowest_values, a[0], b[0])), np.concatenate([a[1], b[1]])
+
+    lowest, sample = blocks.aggregate(summarize, merge)
+    stride = max(round(len(sample) / CROWN_BINS), 1)
+    return Bins.around(
+        [
+            values if len(values) <= CROWN_BINS else np.unique(np.sort(column)[::stride])
+            for values, column in zip(lowest, sample.T)
+        ]
     )
-    return Bins(**to_block(bins.toArrow().sort_by([("feature", "ascending"), ("low", "ascending")])))
 
 
 class TreeTrainer:
@@ -194,7 +202,7 @@ class TreeTrainer:
                             columns = (column.take(part, axis=0) for column in (narrow, wide, labels, weights))
                             yield packed([(is_byte, *columns)], slot=pa.array([slot], pa.int32()))
 
-        needed = math.ceil(crown.nodes["rows"][waiting].sum() / (2 * self._task_rows))
+        needed = math.ceil(2 * crown.nodes["rows"][waiting].sum() / self._task_rows)
         tasks = max(min(len(waiting), task_count(self.spark, needed)), 1)
         pieces = self.blocks.table.mapInArrow(deal, "slot int, block binary")
         return pieces.repartitionById(tasks, "slot")
@@ -211,7 +219,7 @@ class TreeTrainer:
             return growth.table(subtree=roots["node_id"][slot])
 
         settled = crown.table(subtree=CROWN).filter(crown.slots(waiting) < 0)
-        nodes = self.spark.createDataFrame(settled, StructType.fromDDL(NODE_SCHEMA))
+        nodes = self.spark.createDataFrame(settled, StructType.fromDDL(NODE_SCHEMA)).coalesce(1)
         if len(waiting):
             nodes = nodes.unionByName(subtree_rows.groupBy("slot").applyInArrow(grow_subtree, NODE_SCHEMA))
         return Trees(nodes, self.examples.feature_names, self.examples.classes)

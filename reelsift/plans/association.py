@@ -100,8 +100,8 @@ def film_baskets(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Return each labelled film's basket, and write `baskets_wide`, a boolean column per item."""
     folder = output_folder(spark, output_dir, "baskets")
     baskets = materialize(load_baskets(spark, data_dir).select("film_id", "items"))
-    flags = multi_hot("items", tag_vocabulary(baskets, "items"), data_type="boolean")
-    write_table(baskets.select("film_id", *flags), f"{folder}/baskets_wide")
+    wide = multi_hot(baskets, "items", tag_vocabulary(baskets, "items"), data_type="boolean")
+    write_table(wide.drop("items"), f"{folder}/baskets_wide")
     return baskets
 
 

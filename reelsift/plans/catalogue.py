@@ -4,21 +4,21 @@ A film is *clean* if its genres and runtime are known, and *labelled* if it is c
 gave it a segment. Ranks, quartile edges and the tag vocabulary always come from all clean films.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.functions.columns import all_present, map_values
+from reelsift.functions.columns import all_present, map_values, named
 from reelsift.functions.numeric import exact_product, floor_bucket
 from reelsift.functions.scores import cult_factor, love_score
 from reelsift.functions.tags import split_tags
 from reelsift.operators.distribution import Ranking, value_distribution
-from reelsift.operators.encoding import QuartileBins, tag_vocabulary
+from reelsift.operators.encoding import QuartileBins, flag_column_names, multi_hot, tag_vocabulary
 from reelsift.operators.groups import MAX_GROUPS
-from reelsift.runtime import collect_bounded, materialize
+from reelsift.runtime import collect_bounded, run_together, spread
 from reelsift.sources.tables import read_table
 
 ESSENTIAL_COLUMNS = ["genres", "runtime_minutes"]
@@ -49,6 +49,16 @@ def with_derived_columns(films: DataFrame) -> DataFrame:
     )
 
 
+def with_genre_flags(films: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Add a 0/1 column `genre_<tag>` for each tag of `vocabulary`."""
+    return multi_hot(films, "tags", vocabulary, GENRE_PREFIX)
+
+
+def genre_flags(vocabulary: Sequence[str]) -> list[Column]:
+    """The columns that `with_genre_flags` adds."""
+    return list(map(named, flag_column_names(vocabulary, GENRE_PREFIX)))
+
+
 def with_engagement(ranked: DataFrame) -> DataFrame:
     """Add `love_score` and `cult_factor` to rows that have `rating_pct` and `votes_pct`."""
     rating, votes = F.col("rating_pct"), F.col("votes_pct")
@@ -71,10 +81,9 @@ class Catalogue:
     """The `clean` films of a `raw` catalogue. Each statistic is fitted once, when first needed."""
 
     def __init__(self, raw: DataFrame, labels: DataFrame | None = None):
-        """With `labels`, `films` has a `segment_id`, which is null for unlabelled films."""
-        self.raw = raw
-        self.clean = with_derived_columns(raw.where(all_present(ESSENTIAL_COLUMNS)))
-        self.films = self.clean if labels is None else self.clean.join(labels, "film_id", "left")
+        self.raw, self._labels = raw, labels
+        self._complete = raw.where(all_present(ESSENTIAL_COLUMNS))
+        self.clean = with_derived_columns(self._complete)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Catalogue":
@@ -86,6 +95,12 @@ class Catalogue:
         """The catalogue of the `films` table with the segments of `film_labels`."""
         return cls(read_table(spark, data_dir, "films"), read_table(spark, data_dir, "film_labels"))
 
+    @cached_property
+    def films(self) -> DataFrame:
+        """The clean films for work on every row. With labels, they have a nullable `segment_id`."""
+        films = with_derived_columns(spread(self._complete))
+        return films if self._labels is None else films.join(self._labels, "film_id", "left")
+
     @property
     def labelled(self) -> DataFrame:
         """The clean films that have a segment."""
@@ -94,7 +109,7 @@ class Catalogue:
     @cached_property
     def distribution(self) -> DataFrame:
         """The distributions of rating, votes and runtime, which give both ranks and quartiles."""
-        return materialize(value_distribution(self.clean, QUARTERED_COLUMNS))
+        return value_distribution(self.clean, QUARTERED_COLUMNS)
 
     @cached_property
     def quartiles(self) -> QuartileBins:
@@ -104,8 +119,12 @@ class Catalogue:
     @cached_property
     def vocabulary(self) -> list[str]:
         """All tags in code point order. Genre lists repeat a lot, so each is split only once."""
-        lists = self.clean.select("genres").distinct()
-        return tag_vocabulary(lists.select(split_tags(F.col("genres")).alias("tags")), "tags")
+        return tag_vocabulary(self.clean.select("genres").distinct(), split_tags(F.col("genres")))
+
+    def fit_encoders(self) -> "Catalogue":
+        """Fit the quartiles and the vocabulary at the same time, for jobs that need both."""
+        run_together(self.raw.sparkSession, lambda: self.quartiles, lambda: self.vocabulary)
+        return self
 
     def scored(self, films: DataFrame | None = None) -> DataFrame:
         """Add percentile ranks and engagement scores to `films`, by default to all clean films."""

@@ -6,19 +6,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.functions.columns import map_values
-from reelsift.functions.tags import tag_flags
+from reelsift.operators.encoding import QuartileBins
 from reelsift.operators.examples import Examples
-from reelsift.plans.catalogue import GENRE_PREFIX, MEASURED_COLUMNS, QUARTILE_LABELS, Catalogue
+from reelsift.plans.catalogue import (
+    GENRE_PREFIX,
+    MEASURED_COLUMNS,
+    QUARTILE_LABELS,
+    Catalogue,
+    genre_flags,
+    with_genre_flags,
+)
 from reelsift.runtime import materialize
 
 SEED = 42
 
 
 def genre_features(vocabulary: Sequence[str]) -> dict[str, Column]:
-    """A 0/1 feature per tag."""
-    names = [GENRE_PREFIX + tag for tag in vocabulary]
-    return dict(zip(names, tag_flags(F.col("tags"), vocabulary)))
+    """A 0/1 feature per tag, for films that have genre flags."""
+    return dict(zip([GENRE_PREFIX + tag for tag in vocabulary], genre_flags(vocabulary)))
 
 
 def content_features(vocabulary: Sequence[str]) -> dict[str, Column]:
@@ -28,16 +33,17 @@ def content_features(vocabulary: Sequence[str]) -> dict[str, Column]:
 
 
 def model_features(vocabulary: Sequence[str]) -> dict[str, Column]:
-    """All features of binned films. Ids and rank-based scores, which define segments, stay out.
-
-    Quartile labels are coded by their alphabetical order, so the codes are not ordinal.
-    """
+    """All features of encoded films. Ids and rank-based scores, which define segments, stay out."""
     plain = {name: F.col(name) for name in (*MEASURED_COLUMNS, "decade")}
-    codes = {
-        name: map_values(F.col(name), {label: code for code, label in enumerate(sorted(labels))})
-        for name, (_, labels) in QUARTILE_LABELS.items()
+    return plain | genre_features(vocabulary) | {name: F.col(name) for name in QUARTILE_LABELS}
+
+
+def quartile_codes(bins: QuartileBins) -> dict[str, Column]:
+    """The quartile labels, coded by their alphabetical order. The codes are not ordinal."""
+    return {
+        name: bins.assign(column, [sorted(labels).index(label) for label in labels])
+        for name, (column, labels) in QUARTILE_LABELS.items()
     }
-    return plain | genre_features(vocabulary) | codes
 
 
 def feature_vector(features: Mapping[str, Column]) -> Column:
@@ -69,13 +75,21 @@ class FeatureTable:
         rows = films.select("film_id", "segment_id", feature_vector(features))
         return cls(materialize(rows.toDF("key", "label", "features")), tuple(features))
 
+    @classmethod
+    def of_content(cls, catalogue: Catalogue) -> "FeatureTable":
+        """The content features of every clean film of a catalogue with labels."""
+        vocabulary = catalogue.vocabulary
+        return cls.of(with_genre_flags(catalogue.films, vocabulary), content_features(vocabulary))
+
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, content_only: bool = False) -> "FeatureTable":
         """All features, or only the content features, of every clean film."""
         catalogue = Catalogue.load_with_labels(spark, data_dir)
         if content_only:
-            return cls.of(catalogue.films, content_features(catalogue.vocabulary))
-        return cls.of(catalogue.binned(), model_features(catalogue.vocabulary))
+            return cls.of_content(catalogue)
+        vocabulary = catalogue.fit_encoders().vocabulary
+        coded = catalogue.films.withColumns(quartile_codes(catalogue.quartiles))
+        return cls.of(with_genre_flags(coded, vocabulary), model_features(vocabulary))
 
     def examples(self) -> Examples:
         """The labelled films."""

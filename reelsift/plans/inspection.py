@@ -7,7 +7,7 @@ from reelsift.operators.distribution import Ranking, value_distribution
 from reelsift.operators.profiling import describe_table
 from reelsift.operators.sketches import distinct_estimates
 from reelsift.plans.catalogue import RANKED_COLUMNS, with_derived_columns
-from reelsift.runtime import materialize, output_folder, run_together
+from reelsift.runtime import output_folder, run_together
 from reelsift.sources.files import write_csv_report
 from reelsift.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every raw film its exact, tie-averaged percentile rank in rating, votes and runtime."""
     films = read_table(spark, data_dir, "films")
     names = {**RANKED_COLUMNS, "runtime_minutes": "runtime"}
-    ranking = Ranking(materialize(value_distribution(films, list(names))))
+    ranking = Ranking(value_distribution(films, list(names)))
     ranked = ranking.attach(films, "film_id", names)
     return ranked.select("film_id", "rating_pct", "votes_pct", "runtime_pct")
 

@@ -148,14 +148,25 @@ class RuleBook:
 
     def strongest_matches(self, baskets: DataFrame) -> DataFrame:
         """Each film that some audience rule applies to, with the most confident such rule."""
+        order = [F.desc("confidence_key"), F.desc("lift_key"), "antecedents", "consequent"]
+        rules = materialize(with_position(self.audience_rules, order, name="rank"))
+        rule_count = rules.count()
+
         # A film can only match a rule whose first genre it has, so matching is an equi-join.
-        first_genre = F.get(items_of(F.col("conditions"), GENRE_PREFIX), 0)
-        rules = self.audience_rules.withColumn("genre", first_genre)
-        by_genre = baskets.withColumn("genre", F.explode(items_of(F.col("items"), GENRE_PREFIX)))
-        candidates = lookup(by_genre, rules, ["genre"], "film_id", how="inner")
-        matches = candidates.where(F.size(F.array_except("conditions", "items")) == 0)
-        strength = [F.desc("confidence_key"), F.desc("lift_key"), "antecedents", "consequent"]
-        return top_per_group(matches, ["film_id"], strength, 1)
+        first_genre = F.get(items_of(F.col("conditions"), GENRE_PREFIX), 0).alias("item")
+        candidates = lookup(
+            baskets.withColumn("item", F.explode("items")),
+            rules.select(first_genre, "conditions", "rank"),
+            ["item"],
+            "film_id",
+            how="inner",
+            table_rows=rule_count,
+        )
+        for index in range(MAX_ITEMS - 1):
+            condition = F.get("conditions", index)
+            candidates = candidates.where(condition.isNull() | F.array_contains("items", condition))
+        best = candidates.groupBy(baskets.drop("items").columns).agg(F.min("rank").alias("rank"))
+        return lookup(best, rules, ["rank"], "film_id", how="inner", table_rows=rule_count)
 
     def summary(self) -> DataFrame:
         """One row that counts what survives each step."""

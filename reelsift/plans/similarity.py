@@ -7,7 +7,7 @@ from reelsift.operators.classifiers import NeighbourVote
 from reelsift.operators.classifiers.neighbour_vote import with_majority_label
 from reelsift.operators.encoding import MinMaxScaling
 from reelsift.operators.neighbours import nearest_neighbours
-from reelsift.plans.catalogue import Catalogue
+from reelsift.plans.catalogue import Catalogue, with_genre_flags
 from reelsift.plans.features import FeatureTable, as_films, genre_features
 from reelsift.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = Catalogue.load_with_labels(spark, data_dir)
     scaled = MinMaxScaling.fit(catalogue.clean, SIMILARITY_COLUMNS).columns()
     features = dict(zip(SIMILARITY_COLUMNS, scaled)) | genre_features(catalogue.vocabulary)
-    rows = FeatureTable.of(catalogue.films, features).rows
+    rows = FeatureTable.of(with_genre_flags(catalogue.films, catalogue.vocabulary), features).rows
     labelled = rows.dropna(subset=["label"])
     found = nearest_neighbours(rows.drop("label"), labelled, NEIGHBOURS, exclude_self=True)
 

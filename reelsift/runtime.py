@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PINNED_ROWS = 20_000
 
 
 class TooManyValuesError(ValueError):
@@ -45,6 +46,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def pin(df: DataFrame) -> tuple[DataFrame, int]:
+    """Compute an aggregate that is usually tiny, for repeated use, and count its rows.
+
+    Up to `PINNED_ROWS` rows become part of later plans, which spares each of them a job. A larger
+    result is materialized instead.
+    """
+    head = df.limit(PINNED_ROWS + 1).collect()
+    if len(head) <= PINNED_ROWS:
+        return local_table(df.sparkSession, head, df.schema), len(head)
+    stored = materialize(df)
+    return stored, stored.count()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` while an iterative job reads it. Lost partitions are recomputed."""
@@ -61,9 +75,12 @@ def task_count(spark: SparkSession, wanted: int = 1) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scanned or materialized table. Large ones are not shuffled."""
+    """Share out a scanned or materialized table that would leave most cores idle.
+
+    A table with enough partitions, as any large one has, is returned as it is.
+    """
     cores = task_count(df.sparkSession)
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() < cores else df
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -12,6 +12,7 @@ from reelsift.plans.catalogue import (
     Catalogue,
     with_derived_columns,
     with_engagement,
+    with_genre_flags,
 )
 from reelsift.plans.features import (
     FeatureTable,
@@ -22,7 +23,7 @@ from reelsift.plans.features import (
 )
 from reelsift.plans.refresh import REVISION_ORDER, latest_revisions, with_stored_row
 from reelsift.plans.tree_reports import CONTENT_TREE
-from reelsift.runtime import cached, materialize, output_folder
+from reelsift.runtime import cached, output_folder
 from reelsift.sources.tables import stream_table
 from reelsift.sources.versioned import AppendTable, SnapshotTable, UpsertTable
 from reelsift.streaming.job import REVISION_SCHEMA, StreamJob, unseen_revisions
@@ -40,7 +41,7 @@ class Yardstick:
     def score(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the ranks and engagement scores that `rows` have against the catalogue."""
         values = long_values(rows, list(RANKED_COLUMNS))
-        ranking = Ranking(materialize(extend_distribution(self._counts, values, ["column_name"])))
+        ranking = Ranking(extend_distribution(self._counts, values, ["column_name"]))
         return with_engagement(ranking.attach(rows, key, RANKED_COLUMNS))
 
 
@@ -77,8 +78,8 @@ class NewFilmClassifier(StreamJob):
         super().__init__(spark, folder)
         self.known_films = catalogue.raw.select("film_id")
         if Trees.load(spark, f"{folder}/tree") is None:
-            table = FeatureTable.of(catalogue.labelled, content_features(catalogue.vocabulary))
-            grow_trees(table.examples(), [CONTENT_TREE]).save(f"{folder}/tree")
+            examples = FeatureTable.of_content(catalogue).examples()
+            grow_trees(examples, [CONTENT_TREE]).save(f"{folder}/tree")
         self.tree = Trees.load(spark, f"{folder}/tree")
         schema = f"{REVISION_SCHEMA}, predicted_id bigint, probability double"
         self.predictions = UpsertTable(spark, f"{folder}/predictions", schema, ["film_id"])
@@ -86,8 +87,10 @@ class NewFilmClassifier(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = latest_revisions(batch).join(self.known_films, "film_id", "left_anti")
         compared = with_stored_row(arrivals, self.predictions.read(before=batch_id))
-        features = feature_vector(content_features(vocabulary_of(self.tree.feature_names)))
-        changes = with_derived_columns(compared.where("is_newer")).select(
+        vocabulary = vocabulary_of(self.tree.feature_names)
+        features = feature_vector(content_features(vocabulary))
+        newer = with_derived_columns(compared.where("is_newer"))
+        changes = with_genre_flags(newer, vocabulary).select(
             F.col("film_id").alias("key"),
             *REVISION_ORDER,
             F.when(all_present([*ESSENTIAL_COLUMNS, "release_year"]), features).alias("features"),
