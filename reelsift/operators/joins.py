@@ -1,9 +1,12 @@
 """Joins that broadcast only after a size check and stay balanced when one key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelsift.runtime import local_table
 
@@ -42,6 +45,32 @@ def shard_hot_keys(
     return dealt.drop("shards"), repeated.drop("shards")
 
 
+def cogroup_in_shards(
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    row_key: str,
+    shard_rows: int,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Call `function` with up to about `shard_rows` rows of a key and all of that key's partners.
+
+    It is never called without rows. The caller has to keep the partners per key bounded.
+    """
+    nothing = to_arrow_schema(schema).empty_table()
+
+    def apply(group: pa.Table, others: pa.Table) -> pa.Table:
+        if not len(group):
+            return nothing
+        return function(group, others).select(schema.names).cast(nothing.schema)
+
+    sides = shard_hot_keys(rows, partners, on, row_key, shard_rows)
+    # New column identities let Spark tell the sides apart when both come from the same table.
+    left, right = (side.toDF(*side.columns).groupBy(*on, SHARD) for side in sides)
+    return left.cogroup(right).applyInArrow(apply, schema)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

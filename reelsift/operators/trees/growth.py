@@ -3,7 +3,7 @@
 The same three steps serve the distributed upper levels and the subtrees that single tasks finish.
 """
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,23 +49,18 @@ class Bins:
     high: np.ndarray
 
     @classmethod
-    def exact(cls, features: np.ndarray) -> "Bins":
-        """One bin per distinct value."""
-        values = [np.unique(column) for column in features.T]
-        return cls._of(values, values)
+    def of(cls, values: list[np.ndarray], sampled: Container[int] = ()) -> "Bins":
+        """One bin per sorted, distinct value of each feature.
 
-    @classmethod
-    def around(cls, values: list[np.ndarray]) -> "Bins":
-        """Bins that leave no gap and meet midway between the given values of each feature."""
-        edges = [
-            np.concatenate([[-np.inf], _midway(found[:-1], found[1:]), [np.inf]]) for found in values
-        ]
-        return cls._of([found[:-1] for found in edges], [found[1:] for found in edges])
-
-    @classmethod
-    def _of(cls, low: list[np.ndarray], high: list[np.ndarray]) -> "Bins":
-        feature = np.repeat(np.arange(len(low)), list(map(len, low)))
-        return cls(feature, np.concatenate(low), np.concatenate(high))
+        The `sampled` features have other values too, so their bins extend until they meet.
+        """
+        low, high = list(values), list(values)
+        for feature, found in enumerate(values):
+            if feature in sampled:
+                edges = _midway(found[:-1], found[1:])
+                low[feature], high[feature] = np.append(-np.inf, edges), np.append(edges, np.inf)
+        features = np.repeat(np.arange(len(values)), list(map(len, values)))
+        return cls(features, np.concatenate(low), np.concatenate(high))
 
     def first(self, feature: np.ndarray) -> np.ndarray:
         """The lowest bin of each given feature."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from reelsift.operators.blocks import to_numpy
-from reelsift.operators.joins import SHARD, lookup, shard_hot_keys
+from reelsift.operators.joins import cogroup_in_shards, lookup
 from reelsift.operators.splits import LEAF, Splits
 from reelsift.operators.trees.growth import TreeSpec
 from reelsift.runtime import local_table, materialize
@@ -83,18 +83,16 @@ class Trees:
 
         crown = routes.where(F.col("subtree").isin(CROWN, F.col("node_id")))
         placed = rows.withColumn("subtree", _Router(crown.toArrow()).column())
-        keys = ["tree", "subtree"]
-        placed, routes = shard_hot_keys(placed, routes.where(F.col("subtree") != CROWN), keys, "key", ROWS_PER_GROUP)
+        subtrees = routes.where(F.col("subtree") != CROWN)
 
         def descend(group: pa.Table, subtree: pa.Table) -> pa.Table:
             reached = group["subtree"]
-            if len(group) and len(subtree):
+            if len(subtree):
                 reached = _Router(subtree).leaves(group["features"], group["tree"], reached)
             return group.append_column("node_id", reached)
 
-        schema = StructType(list(placed.schema)).add("node_id", LongType())
-        groups = placed.groupBy(*keys, SHARD).cogroup(routes.groupBy(*keys, SHARD))
-        return groups.applyInArrow(descend, schema).select(*rows.columns, "node_id")
+        keys, schema = ["tree", "subtree"], StructType(list(rows.schema)).add("node_id", LongType())
+        return cogroup_in_shards(placed, subtrees, keys, "key", ROWS_PER_GROUP, descend, schema)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each row's leaf as `node_id`, its `prediction` and that class's `probability` there."""

@@ -97,14 +97,12 @@ def _crown_bins(blocks: Blocks, rows: int, seed: int) -> Bins:
     def merge(a: tuple, b: tuple) -> tuple[list[np.ndarray], np.ndarray]:
         return list(map(lowest_values, a[0], b[0])), np.concatenate([a[1], b[1]])
 
-    lowest, sample = blocks.aggregate(summarize, merge)
+    values, sample = blocks.aggregate(summarize, merge)
+    sampled = [feature for feature, found in enumerate(values) if len(found) > CROWN_BINS]
     stride = max(round(len(sample) / CROWN_BINS), 1)
-    return Bins.around(
-        [
-            values if len(values) <= CROWN_BINS else np.unique(np.sort(column)[::stride])
-            for values, column in zip(lowest, sample.T)
-        ]
-    )
+    for feature in sampled:
+        values[feature] = np.unique(np.sort(sample[:, feature])[::stride])
+    return Bins.of(values, sampled)
 
 
 class TreeTrainer:
@@ -272,7 +270,7 @@ def _widen(is_byte, narrow, wide, labels, weights) -> Block:
 
 def _grow_in_task(growth: Growth, block: Block) -> None:
     features, labels, weights = block["features"], block["label"], block["weight"]
-    bins = Bins.exact(features)
+    bins = Bins.of([np.unique(column) for column in features.T])
     entries = bins.entries(features)
     shape = len(bins.feature), growth.nodes["counts"].shape[1]
     leaves = np.zeros(len(features), np.int64)
