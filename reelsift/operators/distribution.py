@@ -1,6 +1,6 @@
-"""Exact percentile ranks and quantiles, computed on distinct values rather than on rows.
+"""Exact percentile ranks and medians, computed on distinct values rather than on rows.
 
-A *distribution* is a table with one row per group, `column_name` and distinct non-null `value`:
+A *distribution* is a table with one row per group and distinct non-null `value`:
 
 - `ties`: rows that have this value;
 - `below`: rows of the group with a smaller value;
@@ -21,10 +21,10 @@ from reelsift.runtime import materialize
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row (`by`, `column_name`, `value`) per non-null cell of the numeric `columns`."""
+    """One row (`by`, `column_name`, `value`) per number in the numeric `columns`."""
     doubles = df.select(*by, *[named(name).cast("double").alias(name) for name in columns])
     cells = doubles.unpivot(list(by), [named(name) for name in columns], "column_name", "value")
-    return cells.where(F.col("value").isNotNull())
+    return cells.where(F.isnotnull("value") & ~F.isnan("value"))
 
 
 def accumulate(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -33,10 +33,9 @@ def accumulate(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return with_running_total(merged, "ties", ["value"], by)
 
 
-def value_distribution(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The distribution of each of `columns` within each `by` group, from one pass over `df`."""
-    cells = long_values(df, columns, by).withColumn("ties", F.lit(1))
-    return accumulate(cells, [*by, "column_name"])
+def value_distribution(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distributions of `columns`, grouped by `column_name`, from one pass over `df`."""
+    return accumulate(long_values(df, columns).withColumn("ties", F.lit(1)), ["column_name"])
 
 
 def extend_distribution(distribution: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -45,28 +44,20 @@ def extend_distribution(distribution: DataFrame, values: DataFrame, by: Sequence
     return accumulate(known.unionByName(values.select(*by, "value", F.lit(0).alias("ties"))), by)
 
 
-def quantiles(
-    distribution: DataFrame,
-    probabilities: Mapping[str, float],
-    by: Sequence[str] = ("column_name",),
-) -> DataFrame:
-    """Linearly interpolated quantiles of each `by` group, one column per named probability."""
+def medians(distribution: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The exact `median` of each `by` group, for when there are too many groups to collect."""
 
-    def value_at(position: str) -> str:
-        return f"max(value) FILTER (WHERE {position} BETWEEN below AND below + ties - 1)"
+    def value_at(position: Column) -> Column:
+        holds = position.between(F.col("below"), F.col("below") + F.col("ties") - 1)
+        return F.max(F.when(holds, F.col("value")))
 
-    def quantile(probability: float) -> Column:
-        position = f"(total - 1) * {probability}D"
-        lower, upper = value_at(f"floor({position})"), value_at(f"ceil({position})")
-        return F.expr(f"{lower} + ({upper} - {lower}) * max({position} % 1)")
-
-    return distribution.groupBy(*by).agg(
-        *[quantile(probability).alias(name) for name, probability in probabilities.items()]
-    )
+    middle = (F.col("total") - 1) / 2
+    median = (value_at(F.floor(middle)) + value_at(F.ceil(middle))) / 2
+    return distribution.groupBy(*by).agg(median.alias("median"))
 
 
 class Ranking:
-    """The tie-averaged ranks of an ungrouped distribution, ready to be joined to rows."""
+    """The tie-averaged ranks of a distribution per `column_name`, ready to be joined to rows."""
 
     def __init__(self, distribution: DataFrame):
         self.distribution = materialize(distribution)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelsift.functions.columns import map_values, named
 from reelsift.functions.numeric import min_max
 from reelsift.functions.tags import MASK_BITS, tag_mask
-from reelsift.operators.distribution import quantiles
+from reelsift.operators.quantiles import QUARTILE_EDGES, exact_quantiles
 from reelsift.runtime import collect_bounded
 
 # Every tag or level becomes a column or a constant, which stops being practical beyond this.
@@ -68,10 +68,10 @@ class QuartileBins:
     edges: Mapping[str, tuple[float, ...]]
 
     @classmethod
-    def fit(cls, distribution: DataFrame) -> "QuartileBins":
-        """Read exact edges off an ungrouped distribution. Columns without values get none."""
-        found = quantiles(distribution, {f"edge_{step}": step / 4 for step in range(5)})
-        return cls({column: tuple(edges) for column, *edges in found.collect()})
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "QuartileBins":
+        """Find the exact edges. Columns without values get none."""
+        found = exact_quantiles(df, columns, QUARTILE_EDGES)
+        return cls({column: edges for (column,), edges in found.items()})
 
     def require_distinct_edges(self) -> None:
         """Fail if some quartile has no width."""

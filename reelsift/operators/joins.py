@@ -71,6 +71,17 @@ def cogroup_in_shards(
     return left.cogroup(right).applyInArrow(apply, schema)
 
 
+def narrow_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Before a large `table` is joined to few `rows`, drop what cannot match without a shuffle.
+
+    If `rows` are too many to broadcast their keys, the table is returned whole.
+    """
+    if rows.count() > BROADCAST_ROWS:
+        return table
+    keys = F.broadcast(rows.select(*on).distinct())
+    return table.join(keys, list(on), "left_semi").select(table.columns)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

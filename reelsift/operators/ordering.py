@@ -16,8 +16,8 @@ from reelsift.runtime import materialize, pin
 
 Order = Sequence[Column | str]
 
-# A table of up to this many rows is one slice: cutting it would cost more than it saves.
-SLICE_ROWS = 200_000
+# Groups of up to this many rows fit a task: cutting them would cost more than it saves.
+SLICE_ROWS = 1_000_000
 _SLICE_KEYS = ["_group", "_slice"]
 
 
@@ -72,7 +72,7 @@ def with_running_total(df: DataFrame, amount: str, order: Order, by: Sequence[st
         so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum(amount).over(so_far) - F.col(amount)
 
-    if df.count() <= SLICE_ROWS:
+    if df.groupBy(*by).count().where(F.col("count") > SLICE_ROWS).isEmpty():
         total = F.sum(amount).over(Window.partitionBy(*by))
         return df.withColumns({"below": earlier_within(*by), "total": total})
 

@@ -6,7 +6,7 @@ gave it a segment. Ranks, quartile edges and the tag vocabulary always come from
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,29 +107,29 @@ class Catalogue:
         return self.films.where(F.col("segment_id").isNotNull())
 
     @cached_property
-    def distribution(self) -> DataFrame:
-        """The distributions of rating, votes and runtime, which give both ranks and quartiles."""
-        return value_distribution(self.clean, QUARTERED_COLUMNS)
+    def ranking(self) -> Ranking:
+        """The exact ranks of all ratings and vote counts."""
+        return Ranking(value_distribution(self.clean, list(RANKED_COLUMNS)))
 
     @cached_property
     def quartiles(self) -> QuartileBins:
         """The exact quartile edges of rating, votes and runtime."""
-        return QuartileBins.fit(self.distribution)
+        return QuartileBins.fit(self.clean, QUARTERED_COLUMNS)
 
     @cached_property
     def vocabulary(self) -> list[str]:
         """All tags in code point order. Genre lists repeat a lot, so each is split only once."""
         return tag_vocabulary(self.clean.select("genres").distinct(), split_tags(F.col("genres")))
 
-    def fit_encoders(self) -> "Catalogue":
-        """Fit the quartiles and the vocabulary at the same time, for jobs that need both."""
-        run_together(self.raw.sparkSession, lambda: self.quartiles, lambda: self.vocabulary)
+    def fit(self, *statistics: str) -> "Catalogue":
+        """Fit the named statistics at the same time, for jobs that need several of them."""
+        run_together(self.raw.sparkSession, *[partial(getattr, self, name) for name in statistics])
         return self
 
     def scored(self, films: DataFrame | None = None) -> DataFrame:
         """Add percentile ranks and engagement scores to `films`, by default to all clean films."""
         films = self.films if films is None else films
-        return with_engagement(Ranking(self.distribution).attach(films, "film_id", RANKED_COLUMNS))
+        return with_engagement(self.ranking.attach(films, "film_id", RANKED_COLUMNS))
 
     def binned(self, films: DataFrame | None = None) -> DataFrame:
         """Add the three quartile labels to `films`, by default to all clean films."""

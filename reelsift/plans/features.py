@@ -87,7 +87,7 @@ class FeatureTable:
         catalogue = Catalogue.load_with_labels(spark, data_dir)
         if content_only:
             return cls.of_content(catalogue)
-        vocabulary = catalogue.fit_encoders().vocabulary
+        vocabulary = catalogue.fit("quartiles", "vocabulary").vocabulary
         coded = catalogue.films.withColumns(quartile_codes(catalogue.quartiles))
         return cls.of(with_genre_flags(coded, vocabulary), model_features(vocabulary))
 

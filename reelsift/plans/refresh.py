@@ -61,7 +61,8 @@ class StoredCatalogue:
         invalid = feed.where(~all_present(REQUIRED_FILM_COLUMNS)).distinct()
         newly_invalid = invalid.join(self.quarantine.read(), "revision_id", "left_anti")
 
-        winners = with_stored_row(latest_revisions(valid_revisions(feed)), self.films.read())
+        stored = self.films.read(needed_by=feed)
+        winners = with_stored_row(latest_revisions(valid_revisions(feed)), stored)
         was_listed = F.col("stored.outcome") != "inserted"
         changes = winners.where("is_newer").select(
             *feed.columns,

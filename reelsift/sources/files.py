@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from reelsift.functions.columns import named
 from reelsift.runtime import local_table
@@ -17,6 +17,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT_READING = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -39,25 +40,14 @@ def write_csv_report(df: DataFrame, path: str, order: Sequence[Column | str] = (
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read what `write_csv` wrote. A header or value that does not fit `schema` fails the job."""
     # With a fixed line separator, line breaks inside quotes are left as they are.
-    return _csv_reader(spark, schema).option("lineSep", "\n").csv(path)
+    return spark.read.schema(schema).options(**_STRICT_READING, lineSep="\n").csv(path)
 
 
-def read_csv_export(
-    spark: SparkSession, path: str, schema: StructType, null_tokens: Sequence[str]
-) -> DataFrame:
-    """Read header CSV files from another tool, with any line ending and several words for null."""
-    texts = StructType([StructField(name, StringType()) for name in schema.names])
-
-    def typed(field: StructField) -> Column:
-        text = named(field.name)
-        return F.when(~text.isin(*null_tokens), text).cast(field.dataType).alias(field.name)
-
-    return _csv_reader(spark, texts).csv(path).select(*map(typed, schema))
-
-
-def _csv_reader(spark: SparkSession, schema: str | StructType):
-    return spark.read.schema(schema).options(
-        **_CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST"
+def read_csv_export(spark: SparkSession, path: str, null_tokens: Sequence[str]) -> DataFrame:
+    """Read another tool's header CSV files as text, with any line ending and words for null."""
+    texts = spark.read.options(**_STRICT_READING).csv(path)
+    return texts.select(
+        [F.when(~named(name).isin(*null_tokens), named(name)).alias(name) for name in texts.columns]
     )
 
 

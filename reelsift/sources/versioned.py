@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsift.operators.joins import narrow_to
 from reelsift.operators.ordering import latest_per_key
 from reelsift.runtime import local_table, materialize
 from reelsift.sources.files import complete_outputs, is_complete
@@ -84,15 +85,26 @@ class UpsertTable(AppendTable):
         super().__init__(spark, path, schema)
         self.key, self.snapshot_every = list(key), snapshot_every
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, needed_by: DataFrame | None = None) -> DataFrame:
+        """With `needed_by`, rows whose key does not occur there may be left out.
+
+        That lets a small batch find its stored rows without shuffling the whole table.
+        """
         versions = self.versions(before)
         start = max((number for number in versions if self._is_snapshot(number)), default=0)
-        needed = [number for number in versions if number >= start]
-        base = self._scan(needed[:1]).drop("version")
-        if len(needed) <= 1:
+        current = [number for number in versions if number >= start]
+
+        def scan(numbers: list[int]) -> DataFrame:
+            rows = self._scan(numbers)
+            if needed_by is None or not numbers:
+                return rows
+            return narrow_to(rows, needed_by, [name for name in self.key if name in needed_by.columns])
+
+        base = scan(current[:1]).drop("version")
+        if len(current) <= 1:
             return base
-        changes = self._scan(needed[1:])
-        if len(needed) > 2:
+        changes = scan(current[1:])
+        if len(current) > 2:
             changes = latest_per_key(changes, self.key, ["version"])
         return self._overlay(base, changes)
 

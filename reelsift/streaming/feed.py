@@ -41,7 +41,7 @@ class LatestFilms(StreamJob):
             return value.alias(name)
 
         revisions = F.col("count") + F.coalesce("stored.revisions", F.lit(0))
-        films = with_stored_row(arrivals, self.films.read(before=batch_id)).select(
+        films = with_stored_row(arrivals, self.films.read(batch_id, needed_by=new)).select(
             *map(current, new.columns), revisions.alias("revisions")
         )
         self.films.write(films, batch_id)
@@ -120,7 +120,7 @@ class GenreItemsets(StreamJob):
         # A film without genres or runtime has no basket, but its revision still supersedes others.
         items = F.when(F.isnotnull("runtime_minutes"), split_tags(F.col("genres")))
         arrivals = latest_revisions(batch).select("film_id", *REVISION_ORDER, items.alias("items"))
-        compared = with_stored_row(arrivals, self.baskets.read(before=batch_id))
+        compared = with_stored_row(arrivals, self.baskets.read(batch_id, needed_by=batch))
         with cached(compared.where("is_newer")) as changes:
             self.baskets.write(changes, batch_id)
             counts = (

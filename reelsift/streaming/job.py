@@ -45,4 +45,5 @@ def unseen_revisions(batch: DataFrame, log: AppendTable, batch_id: int) -> DataF
     # Where ids rise over time, Parquet's statistics let the scan skip most of the log.
     lowest, highest = batch.agg(F.min("revision_id"), F.max("revision_id")).first()
     seen = log.read(before=batch_id).where(F.col("revision_id").between(lowest, highest))
-    return revisions.join(seen.select("revision_id"), "revision_id", "left_anti")
+    repeated = narrow_to(seen.select("revision_id"), batch, ["revision_id"])
+    return revisions.join(repeated, "revision_id", "left_anti")

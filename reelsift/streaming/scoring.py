@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.columns import all_present
 from reelsift.operators.distribution import Ranking, extend_distribution, long_values
+from reelsift.operators.joins import narrow_to
 from reelsift.operators.trees import Trees, grow_trees
 from reelsift.plans.catalogue import (
     ESSENTIAL_COLUMNS,
@@ -85,8 +86,9 @@ class NewFilmClassifier(StreamJob):
         self.predictions = UpsertTable(spark, f"{folder}/predictions", schema, ["film_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = latest_revisions(batch).join(self.known_films, "film_id", "left_anti")
-        compared = with_stored_row(arrivals, self.predictions.read(before=batch_id))
+        known = narrow_to(self.known_films, batch, ["film_id"])
+        arrivals = latest_revisions(batch).join(known, "film_id", "left_anti")
+        compared = with_stored_row(arrivals, self.predictions.read(batch_id, needed_by=batch))
         vocabulary = vocabulary_of(self.tree.feature_names)
         features = feature_vector(content_features(vocabulary))
         newer = with_derived_columns(compared.where("is_newer"))

@@ -93,8 +93,9 @@ class SegmentTracker(StreamJob):
         redone = to_stretches(history, "segment_id", self.days.key, REVISION_ORDER)
         self.days.write(redone, batch_id)
 
-        revised_films = new.select("film_id").distinct()
-        days = self.days.read(before=batch_id + 1).join(revised_films, "film_id", "left_semi")
+        revised = new.select("film_id")
+        days = self.days.read(batch_id + 1, needed_by=revised)
+        days = days.join(revised.distinct(), "film_id", "left_semi")
         self.films.write(join_stretches(days, ["film_id"], ["day"]), batch_id)
 
     def _with_earlier_of_same_days(self, new: DataFrame, batch_id: int) -> DataFrame:
@@ -171,7 +172,7 @@ class AdaptiveSegments(StreamJob):
     def _placed_changes(self, batch: DataFrame, centres: np.ndarray, version: int) -> DataFrame:
         """The revised films with their new `cluster`, null if they are no longer clean."""
         arrivals = latest_revisions(valid_revisions(batch.drop("title")))
-        compared = with_stored_row(arrivals, self.members.read(before=version))
+        compared = with_stored_row(arrivals, self.members.read(version, needed_by=batch))
         scored = self.yardstick.score(materialize(compared.where("is_newer")), "film_id")
         nearest = nearest_centre("point", dict(enumerate(centres)))
         return (

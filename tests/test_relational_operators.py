@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelsift import runtime
-from reelsift.operators import encoding, joins, ordering
-from reelsift.operators.distribution import Ranking, quantiles, value_distribution
+from reelsift.operators import encoding, joins, ordering, quantiles
+from reelsift.operators.distribution import Ranking, accumulate, medians, value_distribution
 from reelsift.operators.itemsets import derive_rules, mine_itemsets
 from reelsift.operators.profiling import correlations, histograms
 from reelsift.operators.sequences import to_stretches
@@ -55,12 +55,23 @@ def test_percentile_ranks_match_pandas(spark, skewed, table_size):
     np.testing.assert_allclose(ranked.orderBy("id").toPandas().x_pct, skewed.x.rank(pct=True))
 
 
-def test_grouped_quantiles_match_pandas(spark, skewed, table_size):
-    probabilities = {"low": 0, "tenth": 0.1, "median": 0.5, "upper": 0.75, "high": 1}
-    distribution = value_distribution(spark.createDataFrame(pa.table(skewed)), ["x"], ["group"])
-    found = quantiles(distribution, probabilities, ["group"]).toPandas().sort_values("group")
-    expected = skewed.groupby("group", dropna=False).x.quantile(list(probabilities.values()))
-    np.testing.assert_allclose(found[list(probabilities)].to_numpy().ravel(), expected)
+def test_grouped_medians_match_pandas(spark, skewed, table_size):
+    counts = skewed.dropna(subset="x").rename(columns={"x": "value"}).assign(ties=1)
+    found = medians(accumulate(spark.createDataFrame(pa.table(counts)), ["group"]), ["group"])
+    expected = skewed.groupby("group", dropna=False).x.median()
+    np.testing.assert_allclose(found.toPandas().sort_values("group")["median"], expected)
+
+
+def test_quantiles_are_exact_however_close_the_values(spark, skewed, monkeypatch):
+    monkeypatch.setattr(quantiles, "_PARTS_PER_BUCKET", 8)
+    frame = skewed.dropna(subset="group").assign(close=lambda rows: 2.0**52 + rows.id**2)
+    probabilities = [0, 0.1, 0.5, 0.75, 1]
+    df = spark.createDataFrame(pa.table(frame))
+    found = quantiles.exact_quantiles(df, ["x", "close"], probabilities, ["group"])
+    assert len(found) == 4
+    for (group, column), values in found.items():
+        expected = frame[column][frame.group == group].quantile(probabilities)
+        np.testing.assert_allclose(values, expected, rtol=1e-15)
 
 
 def test_a_hot_key_is_dealt_to_even_shards(spark):
@@ -80,7 +91,7 @@ def test_changes_are_counted_across_slices(spark):
 
 def test_quartile_bins_are_closed_on_the_right(spark):
     df = local_table(spark, zip([1, 2, 2, 3, 4, 5, 6, 7, 8, None]), "x int")
-    bins = encoding.QuartileBins.fit(value_distribution(df, ["x"]))
+    bins = encoding.QuartileBins.fit(df, ["x"])
     assert bins.edges == {"x": (1, 2, 4, 6, 8)}
     found = [row[0] for row in df.select(bins.assign("x", range(4))).collect()]
     assert found == [0, 0, 0, 1, 1, 2, 2, 3, 3, None]
@@ -89,7 +100,7 @@ def test_quartile_bins_are_closed_on_the_right(spark):
 def test_coinciding_edges_are_refused(spark):
     df = local_table(spark, zip([1, 1, 1, 1, 2]), "x int")
     with pytest.raises(encoding.CoincidingEdgesError, match="edges of x coincide"):
-        encoding.QuartileBins.fit(value_distribution(df, ["x"])).require_distinct_edges()
+        encoding.QuartileBins.fit(df, ["x"]).require_distinct_edges()
 
 
 def test_labels_are_coded_alphabetically(spark):
