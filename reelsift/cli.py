@@ -22,8 +22,8 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
             for name, function in members:
-                takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_tables and function.__module__ == module.name:
+                parameters = list(inspect.signature(function).parameters)
+                if parameters[:2] == ["spark", "data_dir"] and function.__module__ == module.name:
                     jobs[name] = function
     return {name: jobs[name] for name in sorted(jobs) if not name.startswith(("_", "load_"))}
 

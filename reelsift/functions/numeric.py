@@ -27,11 +27,6 @@ def round_half_even(column: Column, digits: int) -> Column:
     return F.rint(column * 10.0**digits) / 10.0**digits
 
 
-def significant_digits(column: Column, digits: int) -> Column:
-    """Round a double to `digits` significant digits. Nulls and infinities stay as they are."""
-    return F.when(column.isNotNull(), F.format_string(f"%.{digits - 1}e", column).cast("double"))
-
-
 def exact_product(left: Column, right: Column) -> Column:
     """The product of two counts as a decimal, because it may not fit 64 bits."""
     return left.cast("decimal(19,0)") * right.cast("decimal(18,0)")
@@ -76,5 +71,6 @@ def digamma(x: str) -> Column:
     """
     y = f"({x} + 6D)"
     square = f"({y} * {y})"
-    series = f"ln({y}) - 0.5D / {y} - (1 / 12 - (1 / 120 - 1 / 252 / {square}) / {square}) / {square}"
-    return F.expr(" - ".join([series, *(f"1 / ({x} + {step}D)" for step in range(6))]))
+    tail = f"(1 / 12 - (1 / 120 - 1 / 252 / {square}) / {square}) / {square}"
+    steps = " + ".join(f"1 / ({x} + {step}D)" for step in range(6))
+    return F.expr(f"ln({y}) - 0.5D / {y} - {tail} - ({steps})")

@@ -15,13 +15,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.runtime import cached
+from reelsift.runtime import cached, task_count
 
 Block = dict[str, np.ndarray]
 
 BLOCK_BYTES = 32 * 2**20
 FAN_IN = 64
-_PACKED = "block binary"
+PACKED = "block binary"
+_BLOCKS_PER_PARTITION = 8
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -44,12 +45,22 @@ def to_block(table: pa.Table | pa.RecordBatch) -> Block:
     return {name: to_numpy(table[name]) for name in table.column_names}
 
 
+def concatenate(blocks: Sequence[Block]) -> Block:
+    """The rows of all `blocks` as one."""
+    return {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
+
+
 def packed(values: Iterable, **columns: Sequence) -> pa.RecordBatch:
     """A batch with one row per value, held in the binary column `block`."""
     blocks = pa.array([cloudpickle.dumps(value) for value in values], pa.binary())
     return pa.record_batch({**columns, "block": blocks})
 
 
+def packed_table(value: object) -> pa.Table:
+    """One packed value, in the form that a grouped function returns."""
+    return pa.Table.from_batches([packed([value])])
+
+
 def unpacked(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator:
     """The values that `packed` stored."""
     for batch in batches:
@@ -70,18 +81,19 @@ def pack_partitions(df: DataFrame) -> DataFrame:
         if waiting:
             yield packed([to_block(pa.Table.from_batches(waiting))])
 
-    return df.mapInArrow(pack, _PACKED)
+    return df.mapInArrow(pack, PACKED)
 
 
 def pack_by_hash(df: DataFrame, row_hash: str, count: int) -> DataFrame:
-    """Deal rows into `count` blocks whose content and order depend only on the `row_hash` column."""
+    """Deal rows into `count` blocks whose content and order depend only on `row_hash`."""
 
     def pack(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([packed([to_block(table.sort_by(row_hash))])])
+        return packed_table(to_block(table.sort_by(row_hash)))
 
     dealt = df.withColumn("block_no", F.pmod(row_hash, F.lit(count)).cast("int"))
-    partitions = min(count, max(df.sparkSession.sparkContext.defaultParallelism, count // 8))
-    return dealt.repartitionById(partitions, "block_no").groupBy("block_no").applyInArrow(pack, _PACKED)
+    partitions = min(count, task_count(df.sparkSession, count // _BLOCKS_PER_PARTITION))
+    groups = dealt.repartitionById(partitions, "block_no").groupBy("block_no")
+    return groups.applyInArrow(pack, PACKED)
 
 
 class Blocks:
@@ -102,7 +114,7 @@ class Blocks:
 
             return run
 
-        partial = self.table.mapInArrow(fold(summarize), _PACKED)
+        partial = self.table.mapInArrow(fold(summarize), PACKED)
         partitions = self._partitions
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
@@ -110,7 +122,7 @@ class Blocks:
                 partial.withColumn("source", F.spark_partition_id())
                 .repartitionById(partitions, "source")
                 .sortWithinPartitions("source")
-                .mapInArrow(fold(lambda summary: summary), _PACKED)
+                .mapInArrow(fold(lambda summary: summary), PACKED)
             )
         summaries = [cloudpickle.loads(row.block) for row in partial.collect()]
         return reduce(merge, summaries) if summaries else None

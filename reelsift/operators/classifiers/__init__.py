@@ -2,9 +2,10 @@
 
 from reelsift.operators.classifiers.base import Classifier, Model
 from reelsift.operators.classifiers.decision_tree import DecisionTree
-from reelsift.operators.classifiers.gradient import KernelSVM, NeuralNetwork
+from reelsift.operators.classifiers.kernel_svm import KernelSVM
 from reelsift.operators.classifiers.naive_bayes import GaussianNaiveBayes
 from reelsift.operators.classifiers.neighbour_vote import NeighbourVote
+from reelsift.operators.classifiers.neural_network import NeuralNetwork
 
 __all__ = [
     "Classifier",

@@ -116,8 +116,9 @@ class MinMaxScaling:
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "MinMaxScaling":
         """Find all ranges in one pass."""
         values = list(map(named, columns))
-        bounds = (F.array(*map(extreme, values)).cast("array<double>") for extreme in (F.min, F.max))
-        return cls(dict(zip(columns, zip(*df.agg(*bounds).first()))))
+        extremes = [F.array(*map(each, values)).cast("array<double>") for each in (F.min, F.max)]
+        lows, highs = df.agg(*extremes).first()
+        return cls(dict(zip(columns, zip(lows, highs))))
 
     def columns(self) -> list[Column]:
         """The scaled columns, under their own names."""

@@ -53,7 +53,8 @@ class Examples:
     def keep_features(self, names: Sequence[str]) -> "Examples":
         """The same examples with only the named features, in that order."""
         kept = F.array(*[F.col("features")[self.feature_names.index(name)] for name in names])
-        return replace(self, rows=self.rows.withColumn("features", kept), feature_names=tuple(names))
+        rows = self.rows.withColumn("features", kept)
+        return replace(self, rows=rows, feature_names=tuple(names))
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class Moments:
 
 
 def training_moments(examples: Examples) -> Moments:
-    """The moments of each member's training rows per class, indexed [member, class], in one pass."""
+    """The moments of each member's training rows, indexed [member, class], from one pass."""
     summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("features"))
     groups = examples.rows.groupBy(examples.member().alias("member"), "label").agg(summary)
 

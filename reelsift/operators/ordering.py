@@ -86,7 +86,7 @@ def with_running_total(df: DataFrame, amount: str, order: Order, by: Sequence[st
 
 
 def top_k(df: DataFrame, order: Order, k: int, name: str = "place") -> DataFrame:
-    """The first `k` rows in `order`, numbered from 1. Each task passes on only its own first `k`."""
+    """The first `k` rows in `order`, numbered from 1. Each task passes on at most `k`."""
     return df.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 

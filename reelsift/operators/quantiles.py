@@ -63,7 +63,7 @@ def _around(buckets: list[_Bucket], probability: float) -> tuple[_Bucket, _Bucke
     """The buckets of the two values that a quantile lies between, and how far between them."""
     ends = list(accumulate(bucket.rows for bucket in buckets))
     position = (ends[-1] - 1) * probability
-    lower, upper = (bisect_right(ends, rank) for rank in (math.floor(position), math.ceil(position)))
+    lower, upper = bisect_right(ends, math.floor(position)), bisect_right(ends, math.ceil(position))
     return buckets[lower], buckets[upper], position % 1
 
 
@@ -72,7 +72,8 @@ def _divide(values: DataFrame, keys: list[str], buckets: set) -> dict[tuple, lis
     rows = [(*group, bucket.low, bucket.high) for group, bucket in buckets]
     ranges = local_table(values.sparkSession, rows, schema)
     value, start, end = F.col("value"), F.col("start"), F.col("end")
-    inside = lookup(values, ranges, keys, "value", "inner", len(rows)).where(value.between(start, end))
+    matched = lookup(values, ranges, keys, "value", how="inner", table_rows=len(rows))
+    inside = matched.where(value.between(start, end))
     return _count(inside, keys, (value - start) / (end - start) * _PARTS_PER_BUCKET, "start")
 
 

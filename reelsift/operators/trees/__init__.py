@@ -7,6 +7,6 @@ here it stays distributed, and importances, pruning and rules are queries on its
 
 from reelsift.operators.trees.growth import MAX_DEPTH, TreeSpec
 from reelsift.operators.trees.model import Trees
-from reelsift.operators.trees.training import grow_trees, tree_trainer
+from reelsift.operators.trees.training import grow_trees
 
-__all__ = ["MAX_DEPTH", "TreeSpec", "Trees", "grow_trees", "tree_trainer"]
+__all__ = ["MAX_DEPTH", "TreeSpec", "Trees", "grow_trees"]

@@ -68,6 +68,7 @@ class TreeOutline:
             if path:
                 lines.append("    " * (len(path) - 1) + f"if {path[-1]}:")
             if node.feature is None:
-                outcome = f"{class_names[node.prediction]} ({max(node.class_counts)} of {node.rows})"
-                lines.append("    " * len(path) + outcome + (", splits further" * node.truncated))
+                share = f"{max(node.class_counts)} of {node.rows}"
+                note = ", splits further" if node.truncated else ""
+                lines.append("    " * len(path) + f"{class_names[node.prediction]} ({share}){note}")
         return lines

@@ -13,7 +13,7 @@ from reelsift.operators.blocks import to_numpy
 from reelsift.operators.joins import cogroup_in_shards, lookup
 from reelsift.operators.splits import LEAF, Splits
 from reelsift.operators.trees.growth import TreeSpec
-from reelsift.runtime import local_table, materialize
+from reelsift.runtime import local_table, materialize, spread
 from reelsift.sources.files import is_complete, write_table
 
 # The root is node 1, and node i sends rows with `feature` <= `threshold` to 2i, others to 2i + 1.
@@ -67,10 +67,8 @@ class Trees:
 
     def pruned(self, tree: int, spec: TreeSpec) -> "Trees":
         """One of the trees, as tree 0, cut back to what growing it under `spec` would give."""
-        ends = _ends_here(F.lit(spec.max_depth), F.lit(spec.min_split))
-        kept = self.nodes.where(
-            (F.col("tree") == tree) & _survives(F.lit(spec.max_depth), F.lit(spec.min_split))
-        )
+        ends = _ends_here(*_limits(spec))
+        kept = self.nodes.where((F.col("tree") == tree) & _survives(*_limits(spec)))
         changes = {name: F.when(~ends, F.col(name)) for name in ("feature", "threshold")}
         changes |= {"tree": F.lit(0), "decrease": F.when(ends, 0.0).otherwise(F.col("decrease"))}
         return replace(self, nodes=kept.withColumns(changes))
@@ -95,7 +93,7 @@ class Trees:
         return cogroup_in_shards(placed, subtrees, keys, "key", ROWS_PER_GROUP, descend, schema)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add each row's leaf as `node_id`, its `prediction` and that class's `probability` there."""
+        """Add each row's leaf as `node_id`, its `prediction` and that class's `probability`."""
         leaves = self.nodes.where(F.col("feature").isNull()).select(
             "tree",
             "node_id",
@@ -105,7 +103,7 @@ class Trees:
         return lookup(self.with_leaves(rows), leaves, ["tree", "node_id"], "key")
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of a tree's impurity decrease, averaged over the trees that split."""
+        """Each feature's share of a tree's impurity decrease, averaged over trees that split."""
         # Decimal sums do not depend on the order of the rows, so ranks are the same in every run.
         per_tree = (
             self.nodes.where(F.col("decrease") > 0)
@@ -128,43 +126,42 @@ class Trees:
         once; its label is then credited to all nodes on its path, and a setting adds up its leaves.
         """
         arrivals = materialize(self.with_leaves(rows).groupBy("tree", "node_id", "label").count())
-        path = F.transform(
-            F.sequence(F.lit(0), node_depth()), lambda up: F.call_function("shiftright", F.col("node_id"), up)
-        )
         visits = (
-            arrivals.select("tree", F.explode(path).alias("node_id"), "label", "count")
-            .groupBy("tree", "node_id", "label")
+            spread(arrivals)
+            .withColumn("steps_up", F.explode(F.sequence(F.lit(0), node_depth())))
+            .groupBy("tree", F.expr("node_id >> steps_up").alias("node_id"), "label")
             .agg(F.sum("count").alias("hits"))
         )
-        settings = F.array(
-            *[
-                F.struct(F.lit(spec.max_depth).alias("max_depth"), F.lit(spec.min_split).alias("min_split"))
-                for spec in specs
-            ]
-        )
+        settings = F.array(*[F.struct(*_limits(spec)) for spec in specs])
         limits = F.col("max_depth"), F.col("min_split")
         return (
             self.nodes.withColumn("label", self.prediction())
             .join(visits, ["tree", "node_id", "label"], "left")
             .select("*", F.inline(settings))
             .where(_survives(*limits) & _ends_here(*limits))
-            .groupBy("tree", "max_depth", "min_split")
+            .groupBy("tree", *limits)
             .agg(F.sum(F.coalesce("hits", F.lit(0))).alias("hits"))
             .join(arrivals.groupBy("tree").agg(F.sum("count").alias("scored")), "tree")
-            .select("tree", "max_depth", "min_split", (F.col("hits") / F.col("scored")).alias("accuracy"))
+            .select("tree", *limits, (F.col("hits") / F.col("scored")).alias("accuracy"))
         )
 
 
+def _limits(spec: TreeSpec) -> tuple[Column, Column]:
+    return F.lit(spec.max_depth).alias("max_depth"), F.lit(spec.min_split).alias("min_split")
+
+
 def _first_id_below(depth: Column) -> Column:
     return F.call_function("shiftleft", F.lit(2).cast("bigint"), depth)
 
 
 def _survives(max_depth: Column, min_split: Column) -> Column:
-    was_split_off = (F.col("node_id") < _first_id_below(max_depth)) & (F.col("parent_rows") >= min_split)
-    return (F.col("node_id") == 1) | was_split_off
+    """Whether a node is part of the tree under these limits."""
+    is_shallow = F.col("node_id") < _first_id_below(max_depth)
+    return (F.col("node_id") == 1) | (is_shallow & (F.col("parent_rows") >= min_split))
 
 
 def _ends_here(max_depth: Column, min_split: Column) -> Column:
+    """Whether a surviving node is a leaf under these limits."""
     is_deepest = 2 * F.col("node_id") >= _first_id_below(max_depth)
     return F.col("feature").isNull() | is_deepest | (F.col("rows") < min_split)
 
@@ -178,7 +175,8 @@ class _Router:
         self.keys = self._key(nodes["tree"], self.node_ids)
         left_keys = self._key(nodes["tree"], 2 * self.node_ids)
         # A node whose children are not among these nodes is where routing ends.
-        feature = np.where(np.isin(left_keys, self.keys), to_numpy(nodes["feature"].fill_null(LEAF)), LEAF)
+        goes_on = np.isin(left_keys, self.keys)
+        feature = np.where(goes_on, to_numpy(nodes["feature"].fill_null(LEAF)), LEAF)
         threshold = to_numpy(nodes["threshold"].fill_null(0.0))
         self.splits = Splits(feature, threshold, np.searchsorted(self.keys, left_keys))
 

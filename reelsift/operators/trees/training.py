@@ -1,286 +1,84 @@
 """Grow many trees at once, in the two phases of PLANET (Panda et al., 2009).
 
-1. The *crown*: large nodes are split level by level. One pass counts classes per node and bin for
-   all trees, Spark sums the counts, and only each node's chosen split is collected.
-2. The *subtrees*: once a node's rows are few enough for one task, they are shuffled there and the
-   task grows the rest, cutting between any two distinct values.
+The *crown* of a tree is its large nodes, which are split by passes over the whole table. Below it
+hang *subtrees*, each small enough to be finished by one task.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import reduce
-from operator import add
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reelsift.operators.blocks import (
-    Block,
-    Blocks,
-    cached_blocks,
-    pack_partitions,
-    packed,
-    to_block,
-    unpacked,
-)
 from reelsift.operators.examples import Examples
-from reelsift.operators.splits import Splits
-from reelsift.operators.trees.growth import (
-    Bins,
-    Growth,
-    GrowthRules,
-    TreeSpec,
-    choose_splits,
-    count_classes,
-    mix,
-)
-from reelsift.operators.trees.model import CROWN, NODE_SCHEMA, Trees
-from reelsift.runtime import TooManyValuesError, local_table, spread, task_count
+from reelsift.operators.splits import LEAF
+from reelsift.operators.trees.crown import MAX_CROWN_NODES, grow_crown
+from reelsift.operators.trees.growth import Growth, GrowthRules, TreeSpec
+from reelsift.operators.trees.model import NODE_SCHEMA, Trees
+from reelsift.operators.trees.subtrees import finish_trees, subtree_rows
+from reelsift.operators.trees.training_data import TrainingData, training_data
+from reelsift.runtime import cached, local_table
 
-# In the crown, a feature with more distinct values than this is cut at as many quantiles.
-CROWN_BINS = 1024
-# The crown goes to every task. Trees are grown in as many batches as it takes to stay below this.
-MAX_CROWN_NODES = 16_000_000
-# A subtree's task holds at most this many feature values.
-MAX_SUBTREE_VALUES = 8_000_000
-# Below this many rows, another pass over the table costs more than finishing the node in one task.
-MIN_SUBTREE_ROWS = 16_000
-# A constant rather than the number of cores, so that the trees do not depend on the cluster.
-MIN_SUBTREES = 8
-_NODES_PER_GROUP = 32
-_SAMPLES_PER_BIN = 8
-# P(X <= x) of a Poisson(1) count: how often a bootstrap sample of a large table holds a row.
-_BOOTSTRAP_ODDS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(14)])
+# Uneven splits leave subtrees well below the size limit, and each of them costs two crown nodes.
+_CROWN_NODES_PER_FULL_TASK = 8
 
 
 def grow_trees(
-    examples: Examples,
-    specs: Sequence[TreeSpec],
-    trains_on: Sequence[Column] | None = None,
-    seed: int = 42,
+    examples: Examples, specs: Sequence[TreeSpec], trains_on: Sequence[Column] = (), seed: int = 42
 ) -> Trees:
     """Grow one tree per spec: tree i on the rows where `trains_on[i]` holds, by default on all."""
-    if not examples.size:
-        nothing = local_table(examples.rows.sparkSession, [], NODE_SCHEMA)
-        return Trees(nothing, examples.feature_names, examples.classes)
-    with tree_trainer(examples, trains_on, seed) as trainer:
-        return trainer.grow(specs).materialized()
+    with unstored_trees(examples, specs, trains_on, seed) as trees:
+        return trees.materialized()
 
 
 @contextmanager
-def tree_trainer(
-    examples: Examples, trains_on: Sequence[Column] | None = None, seed: int = 42
-) -> Iterator["TreeTrainer"]:
-    """Prepare non-empty `examples` once for any number of fits."""
-    columns = ["features", "label", F.xxhash64("key").alias("key_hash")]
-    if trains_on:
-        columns.append(F.array(*trains_on).alias("trains_on"))
-    with cached_blocks(pack_partitions(spread(examples.rows).select(columns))) as blocks:
-        yield TreeTrainer(examples, blocks, _crown_bins(blocks, examples.size, seed), seed)
-
-
-def _crown_bins(blocks: Blocks, rows: int, seed: int) -> Bins:
-    """One bin per value where a feature has few, else bins around the quantiles of a sample."""
-    rate = _SAMPLES_PER_BIN * CROWN_BINS / rows
-
-    def lowest_values(*parts: np.ndarray) -> np.ndarray:
-        return np.unique(np.concatenate(parts))[: CROWN_BINS + 1]
-
-    def summarize(block: Block) -> tuple[list[np.ndarray], np.ndarray]:
-        features = block["features"]
-        return list(map(lowest_values, features.T)), features[mix(seed, block["key_hash"]) < rate]
-
-    def merge(a: tuple, b: tuple) -> tuple[list[np.ndarray], np.ndarray]:
-        return list(map(lowest_values, a[0], b[0])), np.concatenate([a[1], b[1]])
-
-    values, sample = blocks.aggregate(summarize, merge)
-    sampled = [feature for feature, found in enumerate(values) if len(found) > CROWN_BINS]
-    stride = max(round(len(sample) / CROWN_BINS), 1)
-    for feature in sampled:
-        values[feature] = np.unique(np.sort(sample[:, feature])[::stride])
-    return Bins.of(values, sampled)
-
-
-class TreeTrainer:
-    """Grows trees on cached blocks. Its results are lazy, so use them before it is closed."""
-
-    def __init__(self, examples: Examples, blocks: Blocks, bins: Bins, seed: int):
-        self.examples, self.blocks, self.bins, self.seed = examples, blocks, bins, seed
-        self.spark = examples.rows.sparkSession
-        self._task_rows = max(MAX_SUBTREE_VALUES // len(examples.feature_names), 2)
-
-    def rules(self, specs: Sequence[TreeSpec]) -> GrowthRules:
-        """`specs` in the form that the steps below take."""
-        return GrowthRules(specs, self.examples.feature_names, self.seed)
+def unstored_trees(
+    examples: Examples, specs: Sequence[TreeSpec], trains_on: Sequence[Column] = (), seed: int = 42
+) -> Iterator[Trees]:
+    """Like `grow_trees`, for a single use: the subtrees are grown when their nodes are read."""
+    if not examples.size:
+        nothing = local_table(examples.rows.sparkSession, [], NODE_SCHEMA)
+        yield Trees(nothing, examples.feature_names, examples.classes)
+        return
 
-    def grow(self, specs: Sequence[TreeSpec]) -> Trees:
-        """Run both phases."""
-        rules = self.rules(specs)
-        expected_nodes = 8 * math.ceil(self.examples.size / self._task_rows)
-        batches = math.ceil(len(specs) / max(MAX_CROWN_NODES // expected_nodes, 1))
+    rules = GrowthRules(specs, examples.feature_names, seed)
+    with training_data(examples, trains_on) as data:
+        crown_nodes = _CROWN_NODES_PER_FULL_TASK * math.ceil(examples.size / data.rows_per_task)
+        trees_at_once = max(MAX_CROWN_NODES // crown_nodes, 1)
         parts = []
-        for trees in np.array_split(np.arange(len(specs)), batches):
-            crown = self.grow_crown(rules, trees)
-            parts.append(self.finish(crown, self.subtree_rows(crown), rules).nodes)
-        nodes = reduce(DataFrame.unionByName, parts)
-        return Trees(nodes, self.examples.feature_names, self.examples.classes)
-
-    def grow_crown(self, rules: GrowthRules, trees: np.ndarray) -> Growth:
-        """Split the roots of `trees`, and all nodes that are too large for one task."""
-        counts = self.blocks.aggregate(self._sampler(rules, trees).class_counts, add)
-        sizes = counts.sum(axis=1)
-        crown = Growth(rules, tree=trees, node_id=np.ones_like(trees), counts=counts, parent_rows=sizes)
-        limit = min(self._task_rows, max(sizes.sum() // MIN_SUBTREES, MIN_SUBTREE_ROWS))
-        while True:
-            nodes, waiting = crown.nodes, crown.open_nodes()
-            large = waiting[(nodes["rows"][waiting] > limit) | (nodes["node_id"][waiting] == 1)]
-            if not len(large):
-                return crown
-            if len(nodes["tree"]) + 2 * len(large) > MAX_CROWN_NODES:
-                raise TooManyValuesError("The tree has too many large nodes; lower its max_depth.")
-            crown.split(large, self._split_level(crown, large))
-
-    def _sampler(self, rules: GrowthRules, trees: np.ndarray) -> "_Sampler":
-        return _Sampler(rules, np.unique(trees), np.array(self.examples.classes))
-
-    def _split_level(self, crown: Growth, chosen: np.ndarray) -> Block | None:
-        bins, sampler = self.bins, self._sampler(crown.rules, crown.nodes["tree"])
-        splits, slots, candidates = crown.splits(), crown.slots(chosen), crown.candidates(chosen)
-        node_counts, active = crown.nodes["counts"][chosen], np.unique(crown.nodes["tree"][chosen])
-        shape = len(bins.feature), node_counts.shape[1]
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in unpacked(batches):
-                entries, labels = bins.entries(block["features"]), sampler.labels(block)
-                for rows, leaves, weights in sampler.route(block, splits, active):
-                    row_slots = np.full(len(labels), -1)
-                    row_slots[rows] = slots[leaves]
-                    yield pa.record_batch(
-                        count_classes(entries, row_slots, candidates, labels, weights, shape)
-                    )
-
-        def choose(histogram: pa.Table) -> pa.Table:
-            ordered = histogram.sort_by([("slot", "ascending"), ("bin", "ascending")])
-            return pa.Table.from_batches([packed([choose_splits(to_block(ordered), node_counts, bins)])])
-
-        found = (
-            self.blocks.table.mapInArrow(count, "slot bigint, bin bigint, label bigint, count bigint")
-            .groupBy("slot", "bin", "label")
-            .agg(F.sum("count").alias("count"))
-            .withColumn("node_group", F.floor(F.col("slot") / _NODES_PER_GROUP))
-            .groupBy("node_group")
-            .applyInArrow(choose, "block binary")
-            .toArrow()
-        )
-        return _concatenate(list(unpacked([found]))) if len(found) else None
-
-    def subtree_rows(self, crown: Growth) -> DataFrame:
-        """Shuffle the training rows of each open node of `crown` to the task that will finish it."""
-        sampler = self._sampler(crown.rules, crown.nodes["tree"])
-        waiting = _largest_first(crown)
-        splits, slots = crown.splits(), crown.slots(waiting)
-        active = np.unique(crown.nodes["tree"][waiting])
-
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in unpacked(batches):
-                features, labels = block["features"], sampler.labels(block).astype(np.int16)
-                # Each row is sent once per tree, so flags and codes travel as single bytes.
-                is_byte = (features == features.clip(0, 255).astype(np.uint8)).all(axis=0)
-                narrow = np.ascontiguousarray(features[:, is_byte], np.uint8)
-                wide = np.ascontiguousarray(features[:, ~is_byte])
-                for rows, leaves, weights in sampler.route(block, splits, active):
-                    order = np.argsort(slots[leaves], kind="stable")
-                    found, starts = np.unique(slots[leaves][order], return_index=True)
-                    for slot, part in zip(found, np.split(rows[order], starts[1:])):
-                        if slot >= 0:
-                            columns = (column.take(part, axis=0) for column in (narrow, wide, labels, weights))
-                            yield packed([(is_byte, *columns)], slot=pa.array([slot], pa.int32()))
-
-        needed = math.ceil(2 * crown.nodes["rows"][waiting].sum() / self._task_rows)
-        tasks = max(min(len(waiting), task_count(self.spark, needed)), 1)
-        pieces = self.blocks.table.mapInArrow(deal, "slot int, block binary")
-        return pieces.repartitionById(tasks, "slot")
-
-    def finish(self, crown: Growth, subtree_rows: DataFrame, rules: GrowthRules) -> Trees:
-        """Grow the subtrees under `rules` and put them together with the crown."""
-        waiting = _largest_first(crown)
-        roots = {name: crown.nodes[name][waiting] for name in ("tree", "node_id", "counts", "parent_rows")}
-
-        def grow_subtree(pieces: pa.Table) -> pa.Table:
-            slot = pieces["slot"][0].as_py()
-            growth = Growth(rules, **{name: column[[slot]] for name, column in roots.items()})
-            _grow_in_task(growth, _concatenate([_widen(*piece) for piece in unpacked([pieces])]))
-            return growth.table(subtree=roots["node_id"][slot])
-
-        settled = crown.table(subtree=CROWN).filter(crown.slots(waiting) < 0)
-        nodes = self.spark.createDataFrame(settled, StructType.fromDDL(NODE_SCHEMA)).coalesce(1)
-        if len(waiting):
-            nodes = nodes.unionByName(subtree_rows.groupBy("slot").applyInArrow(grow_subtree, NODE_SCHEMA))
-        return Trees(nodes, self.examples.feature_names, self.examples.classes)
-
-
-class _Sampler:
-    """Tells, inside a task, which rows of a block each tree learns from."""
-
-    def __init__(self, rules: GrowthRules, trees: np.ndarray, classes: np.ndarray):
-        self.rules, self.trees, self.classes = rules, trees, classes
-
-    def labels(self, block: Block) -> np.ndarray:
-        return np.searchsorted(self.classes, block["label"])
-
-    def weights(self, block: Block, tree: int) -> np.ndarray:
-        weights = np.ones(len(block["label"]), np.int8)
-        if self.rules.bootstrap[tree]:
-            draws = mix(self.rules.seed, tree, block["key_hash"])
-            weights = (draws > _BOOTSTRAP_ODDS[:, None]).sum(axis=0, dtype=np.int8)
-        return weights * block["trains_on"][:, tree] if "trains_on" in block else weights
-
-    def class_counts(self, block: Block) -> np.ndarray:
-        labels = self.labels(block)
-        counts = [np.bincount(labels, self.weights(block, tree), len(self.classes)) for tree in self.trees]
-        return np.array(counts, dtype=np.int64)
-
-    def route(self, block: Block, splits: Splits, trees: np.ndarray) -> Iterator[tuple]:
-        """Per tree: its training rows, the crown leaf of each, and the weights of all rows."""
-        for tree in trees:
-            weights = self.weights(block, tree)
-            rows = np.flatnonzero(weights)
-            root = np.searchsorted(self.trees, tree)
-            yield rows, splits.descend(block["features"], root, rows), weights
-
-
-def _largest_first(crown: Growth) -> np.ndarray:
-    """The open nodes in an order that gives even loads when they are dealt to tasks in turn."""
-    waiting = crown.open_nodes()
-    return waiting[np.argsort(-crown.nodes["rows"][waiting], kind="stable")]
-
-
-def _concatenate(blocks: Sequence[Block]) -> Block:
-    return {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
-
-
-def _widen(is_byte, narrow, wide, labels, weights) -> Block:
-    features = np.hstack([narrow, wide]).take(np.argsort(np.argsort(~is_byte, kind="stable")), axis=1)
-    return {"features": features, "label": labels, "weight": weights}
-
-
-def _grow_in_task(growth: Growth, block: Block) -> None:
-    features, labels, weights = block["features"], block["label"], block["weight"]
-    bins = Bins.of([np.unique(column) for column in features.T])
-    entries = bins.entries(features)
-    shape = len(bins.feature), growth.nodes["counts"].shape[1]
-    leaves = np.zeros(len(features), np.int64)
-    indexed_rows = len(features)
-    while len(chosen := growth.open_nodes()):
-        slots = growth.slots(chosen)[leaves]
-        is_open = slots >= 0
-        if is_open.sum() < 0.7 * indexed_rows:
-            entries = [(rows[is_open[rows]], found[is_open[rows]]) for rows, found in entries]
-            indexed_rows = is_open.sum()
-        histogram = count_classes(entries, slots, growth.candidates(chosen), labels, weights, shape)
-        growth.split(chosen, choose_splits(histogram, growth.nodes["counts"][chosen], bins))
-        leaves = growth.splits().descend(features, leaves)
+        for trees in np.array_split(np.arange(len(specs)), math.ceil(len(specs) / trees_at_once)):
+            crown = grow_crown(data, rules, trees)
+            parts.append(finish_trees(crown, subtree_rows(data, crown), rules))
+        yield Trees(reduce(DataFrame.unionByName, parts), examples.feature_names, examples.classes)
+
+
+class ShrinkingTree(ExitStack):
+    """A full tree that is refitted on ever fewer features. Use it in a `with` statement.
+
+    A tree changes only below its splits on a dropped feature. The crown and the shuffled rows of
+    its subtrees are therefore kept for as long as the crown's own features remain.
+    """
+
+    def __init__(self, data: TrainingData):
+        super().__init__()
+        self._data = data
+        self._crown: Growth | None = None
+        self._rows: DataFrame | None = None
+
+    def importances(self, features: Sequence[str]) -> dict[str, float]:
+        """The importances of `features`, which must be among those of the last call."""
+        examples = self._data.examples
+        rules = GrowthRules([TreeSpec(features=tuple(features))], examples.feature_names)
+        if self._crown is None or not self._crown_keeps_to(rules):
+            self.close()
+            self._crown = grow_crown(self._data, rules, np.array([0]))
+            self._rows = self.enter_context(cached(subtree_rows(self._data, self._crown)))
+        nodes = finish_trees(self._crown, self._rows, rules)
+        found = Trees(nodes, examples.feature_names, examples.classes).importances()
+        return {name: found[name] for name in features}
+
+    def _crown_keeps_to(self, rules: GrowthRules) -> bool:
+        tested = self._crown.nodes["feature"]
+        return rules.allowed[0, tested[tested != LEAF]].all()

@@ -4,7 +4,7 @@ from reelsift.plans.catalogue_sql import LABELLED, REPORT_NAME
 
 
 def itemsets_of_baskets(one_in: int) -> str:
-    """From `baskets(grp, items)`, the sets of up to four items that one basket in `one_in` holds."""
+    """From `baskets(grp, items)`, the sets of 1-4 items that one basket in `one_in` holds."""
     return f"""
 subsets(grp, items, itemset, last_index) AS (
     SELECT grp, items, []::VARCHAR[], 0::BIGINT FROM baskets

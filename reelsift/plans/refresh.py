@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.columns import all_present
 from reelsift.operators.ordering import latest_per_key
-from reelsift.plans.catalogue import ESSENTIAL_COLUMNS, QUARTERED_COLUMNS, QUARTILE_LABELS, Catalogue
+from reelsift.plans.catalogue import (
+    ESSENTIAL_COLUMNS,
+    QUARTERED_COLUMNS,
+    QUARTILE_LABELS,
+    Catalogue,
+)
 from reelsift.plans.segmentation import Segmentation, engagement_points
 from reelsift.runtime import materialize, output_folder, run_together
 from reelsift.sources.tables import FILM_COLUMNS, REQUIRED_FILM_COLUMNS, SCHEMAS, read_table

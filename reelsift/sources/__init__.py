@@ -1 +1 @@
-"""Readers and writers: the input tables, CSV files, text reports and tables that change over time."""
+"""Readers and writers: the input tables, CSV files, text reports and versioned tables."""

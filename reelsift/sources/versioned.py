@@ -8,7 +8,6 @@ Finished versions are never rewritten or deleted.
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelsift.operators.joins import narrow_to
 from reelsift.operators.ordering import latest_per_key
@@ -98,7 +97,8 @@ class UpsertTable(AppendTable):
             rows = self._scan(numbers)
             if needed_by is None or not numbers:
                 return rows
-            return narrow_to(rows, needed_by, [name for name in self.key if name in needed_by.columns])
+            known_keys = [name for name in self.key if name in needed_by.columns]
+            return narrow_to(rows, needed_by, known_keys)
 
         base = scan(current[:1]).drop("version")
         if len(current) <= 1:

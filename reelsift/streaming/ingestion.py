@@ -1,7 +1,6 @@
 """Load CSV exports as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelsift.plans.ingestion import loaded_films, parse_film_records, quarantined_records
 from reelsift.runtime import cached, output_folder

@@ -129,6 +129,6 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def make_examples(spark, features: np.ndarray, labels: np.ndarray) -> Examples:
     """Examples whose keys are their row numbers and whose features are named f0, f1 and so on."""
-    rows = zip(range(len(labels)), np.asarray(labels).tolist(), np.asarray(features, float).tolist())
+    rows = zip(range(len(labels)), labels.tolist(), features.astype(float).tolist())
     table = local_table(spark, rows, "key bigint, label bigint, features array<double>")
     return Examples.of(materialize(table), [f"f{index}" for index in range(len(features[0]))])

@@ -82,7 +82,8 @@ def _labels(films: list[dict], chance: random.Random) -> list[dict]:
     def segment(values: dict) -> int | None:
         if values["genres"] == "Horror":
             return 2
-        by_engagement = [0, 2, 3, 1][(values["average_rating"] > 6.2) + 2 * (values["num_votes"] > 9000)]
+        liked, seen = values["average_rating"] > 6.2, values["num_votes"] > 9000
+        by_engagement = [0, 2, 3, 1][liked + 2 * seen]
         return by_engagement if chance.random() < 0.9 else chance.choice([None, 2**40])
 
     labels = {values["film_id"]: segment(values) for values in films if chance.random() < 0.9}
@@ -98,7 +99,8 @@ def _feed(chance: random.Random) -> list[dict]:
         if number % 3 == 0:
             values["film_id"] = "fm7"
         if chance.random() < 0.2:
-            values[chance.choice(["release_year", "runtime_minutes", "average_rating", "num_votes"])] = None
+            numbers = ["release_year", "runtime_minutes", "average_rating", "num_votes"]
+            values[chance.choice(numbers)] = None
         revised = datetime(2026, 7, 1, 23) + timedelta(hours=chance.randrange(80))
         delay = timedelta(seconds=chance.choice([0, 3600, 3601, 10**6]))
         times = {"revised_at": revised, "published_at": revised + delay}

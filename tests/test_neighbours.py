@@ -44,7 +44,7 @@ def assert_true_neighbours(found, points, is_allowed, k=5):
     ids=["one refinement", "several refinements", "full tree", "no tree"],
 )
 def test_no_true_neighbour_is_missed(spark, points, monkeypatch, limits):
-    monkeypatch.setattr(neighbours, "QUERIES_PER_GROUP", 200)
+    monkeypatch.setattr(neighbours, "GROUP_QUERIES", 200)
     monkeypatch.setattr(neighbours, "CELL_POINTS", 64)
     for name, value in limits.items():
         monkeypatch.setattr(cells, name, value)

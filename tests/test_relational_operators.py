@@ -41,10 +41,11 @@ def skewed():
 
 
 def test_positions_follow_the_order_within_each_group(spark, skewed, table_size):
-    order = [F.desc("x"), "id"]
-    found = ordering.with_position(spark.createDataFrame(pa.table(skewed)), order, ["group"], size="size")
+    df = spark.createDataFrame(pa.table(skewed))
+    found = ordering.with_position(df, [F.desc("x"), "id"], ["group"], size="size")
     found = found.toPandas().set_index("id").sort_index()
-    ordered = skewed.sort_values(["x", "id"], ascending=[False, True]).groupby("group", dropna=False)
+    ordered = skewed.sort_values(["x", "id"], ascending=[False, True])
+    ordered = ordered.groupby("group", dropna=False)
     assert found["position"].tolist() == ordered.cumcount().sort_index().tolist()
     assert found["size"].tolist() == ordered.id.transform("size").sort_index().tolist()
 
@@ -75,7 +76,7 @@ def test_quantiles_are_exact_however_close_the_values(spark, skewed, monkeypatch
 
 
 def test_a_hot_key_is_dealt_to_even_shards(spark):
-    rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 1000, -1).otherwise(F.col("id")))
+    rows = spark.range(3000).withColumn("key", F.greatest("id", F.lit(1000)))
     dealt, partners = joins.shard_hot_keys(rows, rows.select("key").distinct(), ["key"], "id", 100)
     assert dealt.groupBy("key", joins.SHARD).count().agg(F.max("count")).first()[0] < 150
     assert dealt.join(partners, ["key", joins.SHARD]).count() == 3000

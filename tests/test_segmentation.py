@@ -84,7 +84,8 @@ def test_every_film_joins_its_nearest_centre(spark, data_dir):
     distances = squared_distances(points, centres)
     assert (found.cluster_no == distances.argmin(axis=1)).all()
     np.testing.assert_allclose(found.squared_distance, distances.min(axis=1), atol=1e-12)
-    np.testing.assert_allclose(points.groupby(found.cluster_no.to_numpy()).mean(), centres, atol=0.01)
+    means = points.groupby(found.cluster_no.to_numpy()).mean()
+    np.testing.assert_allclose(means, centres, atol=0.01)
     assert (np.diff(centres[:, 2]) > 0).all()
     assert found.squared_distance.sum() <= 1.02 * best_sse(points.to_numpy(), 4)
 

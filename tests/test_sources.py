@@ -42,8 +42,15 @@ def test_a_catalogue_export_may_have_other_column_names(spark, tmp_path):
     header = ",".join(FILM_COLUMNS).replace("release_year", "year")
     (tmp_path / "films.csv").write_bytes(f"{header}\r\n{RECORDS[2]}\r\n".encode())
     film = read_catalogue(spark, str(tmp_path / "films.csv"), {"release_year": "year"}).first()
-    assert film[:8] == ("fm1", 'a "b", c', None, 1999, 97.0, "Crime,Drama", 7.1, 1200)
-    assert film.film_url == "https://films.example/1"
+    assert film == ("fm1", 'a "b", c', 1999, 97.0, "Crime,Drama", 7.1, 1200)
+    with pytest.raises(ValueError, match=r"lacks the columns \['release_year'\]"):
+        read_catalogue(spark, str(tmp_path / "films.csv"))
+
+
+def test_a_catalogue_with_an_unrated_film_is_refused(spark, tmp_path):
+    (tmp_path / "films.csv").write_text(",".join(FILM_COLUMNS) + "\nfm1,t,t,1999,97,Drama,NA,5,\n")
+    with pytest.raises(Exception, match="has no average_rating"):
+        read_catalogue(spark, str(tmp_path / "films.csv")).collect()
 
 
 def test_each_record_gets_the_first_status_that_applies(spark):

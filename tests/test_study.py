@@ -109,7 +109,7 @@ def test_redoing_a_stage_outdates_the_later_ones(spark, tmp_path, monkeypatch):
 
 
 def test_the_command_line_prepares_a_csv_catalogue(spark, tmp_path):
-    films = pd.read_parquet(write_tables(tmp_path, films=list(map(film, range(50)))) + "/films.parquet")
+    films = pd.DataFrame(map(film, range(50)))
     films.loc[0, "genres"] = None
     films.rename(columns={"release_year": "year"}).to_csv(tmp_path / "films.csv", index=False)
     arguments = [str(tmp_path / "films.csv"), str(tmp_path / "out"), "--stages", "prepare"]
@@ -125,4 +125,5 @@ def test_the_command_line_prepares_a_csv_catalogue(spark, tmp_path):
 def test_the_command_line_runs_a_single_job(spark, odd_dir, tmp_path):
     cli.main(["job", "inspect_catalogue", odd_dir, str(tmp_path)])
     assert len(pd.read_parquet(tmp_path / "result")) == 9
-    assert [row["film_id"] for row in read_csv_report(tmp_path / "preview")] == ["fm0", "fm1", "fm10"]
+    preview = read_csv_report(tmp_path / "preview")
+    assert [row["film_id"] for row in preview] == ["fm0", "fm1", "fm10"]

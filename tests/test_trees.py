@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelsift.operators.sampling import in_folds_with_holdout
 from reelsift.operators.selection import eliminate_features
-from reelsift.operators.trees import Trees, TreeSpec, grow_trees, model, training
+from reelsift.operators.trees import Trees, TreeSpec, grow_trees, model, training, training_data
 from reelsift.operators.trees.tuning import tune_tree
 from tests.helpers import assert_same_rows, make_examples
 
@@ -71,7 +71,7 @@ def examples(spark, data):
 @pytest.fixture
 def small_tasks(monkeypatch):
     """Subtrees of at most 60 rows, so that the crown has several levels."""
-    monkeypatch.setattr(training, "MAX_SUBTREE_VALUES", 360)
+    monkeypatch.setattr(training_data, "MAX_SUBTREE_VALUES", 360)
 
 
 def test_trees_equal_the_plain_ones_node_for_node(examples, data, small_tasks):
@@ -96,15 +96,15 @@ def test_saved_trees_route_rows_to_their_leaves(
     monkeypatch.setattr(model, "ROWS_PER_GROUP", 40)
     assert Trees.load(spark, str(tmp_path)) is None
     grow_trees(examples, [TreeSpec()]).save(str(tmp_path))
-    predictions = Trees.load(spark, str(tmp_path)).predict(examples.rows.withColumn("tree", F.lit(0)))
-    found = predictions.orderBy("key").toPandas()
+    rows = examples.rows.withColumn("tree", F.lit(0))
+    found = Trees.load(spark, str(tmp_path)).predict(rows).orderBy("key").toPandas()
     expected = plain_tree(*data, TreeSpec())
     assert found.node_id.tolist() == [plain_leaf(expected, row) for row in data[0]]
     assert (found.prediction == plain_predictions(expected, data[0])).all()
 
 
 def test_binned_splits_are_almost_the_best(spark, monkeypatch):
-    monkeypatch.setattr(training, "CROWN_BINS", 128)
+    monkeypatch.setattr(training_data, "MAX_BINS", 128)
     values = np.random.default_rng(1).pareto(1, 4000)
     examples = make_examples(spark, values[:, None], (values > 2).astype(int))
     root = grow_trees(examples, [TreeSpec(max_depth=1)]).nodes.where("node_id = 1").first()
