@@ -23,7 +23,7 @@ scores AS (
         WHEN is_constant OR c < 2 OR n = c THEN NULL
         WHEN ssw = 0 THEN 'inf'::DOUBLE
         ELSE (ssb / (c - 1)) / (ssw / (n - c)) END AS f_score
-    FROM squares
+    FROM (SELECT DISTINCT feature FROM features) LEFT JOIN squares USING (feature)
 )
 SELECT *,
     row_number() OVER (
@@ -50,8 +50,9 @@ joint AS (
     FROM levels GROUP BY feature, level, segment_id
 ),
 scores AS (
-    SELECT feature, sum(films / n * ln(films * n / (at_level * in_segment))) AS mutual_information
-    FROM joint GROUP BY feature
+    SELECT feature,
+        coalesce(sum(films / n * ln(films * n / (at_level * in_segment))), 0) AS mutual_information
+    FROM (SELECT DISTINCT feature FROM features) LEFT JOIN joint USING (feature) GROUP BY feature
 )
 SELECT *, row_number() OVER (ORDER BY round(mutual_information, 12) DESC, feature)::INT AS place,
     place <= 10 AS selected

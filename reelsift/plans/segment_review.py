@@ -1,0 +1,65 @@
+"""Review a segmentation: is four the right number, and do editors see the same audiences?"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from reelsift.operators.kmeans import fit_kmeans
+from reelsift.plans.catalogue import Catalogue, SegmentNames
+from reelsift.plans.segmentation import ELBOW_KS, Segmentation, engagement_points
+from reelsift.runtime import local_table
+
+
+def elbow_depths(errors: Mapping[int, float]) -> dict[int, float]:
+    """How far each k's error lies below the straight line from the first k to the last.
+
+    The depth is a share of the curve's whole drop, and is greatest where the curve bends most.
+    """
+    first, last = min(errors), max(errors)
+    drop = errors[first] - errors[last]
+    if not drop:
+        return dict.fromkeys(errors, 0.0)
+    return {k: (errors[first] - errors[k]) / drop - (k - first) / (last - first) for k in errors}
+
+
+def suggest_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the elbow off the curve, so that nobody has to pick the number of segments by eye.
+
+    One row per k, with the share of variance that it explains; one of them is `suggested`.
+    """
+    points = engagement_points(Catalogue.load(spark, data_dir))
+    errors = {k: fit.sse for k, fit in fit_kmeans(points, "point", ELBOW_KS).items()}
+    depths, total = elbow_depths(errors), errors[1]
+    elbow = max(depths, key=depths.get)
+    return local_table(
+        spark,
+        [
+            (k, error, 1 - error / total if total else None, depths[k], k == elbow)
+            for k, error in errors.items()
+        ],
+        "k int, sse double, explained_share double, elbow_depth double, suggested boolean",
+    )
+
+
+def audiences_by_editor_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the films of each editors' segment divide among the four discovered audiences.
+
+    A segment that spreads evenly is not a matter of engagement, and classifiers will miss it.
+    """
+    points = engagement_points(Catalogue.load_with_labels(spark, data_dir), "segment_id")
+    points = points.withColumnRenamed("segment_id", "label_id")
+    label_films = F.sum("films").over(Window.partitionBy("label_id"))
+    return (
+        Segmentation.discover(points)
+        .assign(points.where(F.isnotnull("label_id")))
+        .groupBy("label_id", F.col("segment_name").alias("audience"))
+        .agg(F.count("*").alias("films"))
+        .select(
+            "label_id",
+            SegmentNames.load(spark, data_dir).report_name("label_id").alias("label_name"),
+            "audience",
+            "films",
+            (F.col("films") / label_films).alias("share_of_label"),
+        )
+    )

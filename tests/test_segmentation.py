@@ -7,7 +7,7 @@ import pytest
 
 from reelsift.operators import blocks, kmeans
 from reelsift.operators.kmeans import fit_kmeans
-from reelsift.plans import segmentation
+from reelsift.plans import segment_review, segmentation
 from reelsift.plans.refresh import segment_moves_after_refresh
 from reelsift.plans.refresh_sql import MERGED_CATALOGUE
 from reelsift.runtime import local_table, materialize
@@ -117,6 +117,31 @@ def test_audiences_are_told_from_their_profiles():
     ]
 
 
+@pytest.fixture
+def four_corners(tmp_path):
+    """Films in four tight groups of rating and votes. Editors tell only the ratings apart."""
+    films = [
+        film(number, average_rating=3.0 + 5 * (number % 2), num_votes=1000 ** (1 + number % 4 // 2))
+        for number in range(80)
+    ]
+    labels = [{"film_id": f"fm{number}", "segment_id": number % 2} for number in range(40)]
+    return write_tables(tmp_path, films=films, film_labels=labels)
+
+
+def test_the_elbow_is_at_the_planted_number_of_groups(spark, four_corners):
+    suggested = segment_review.suggest_segment_count(spark, four_corners).where("suggested")
+    assert suggested.select("k", "explained_share").collect() == [(4, 1.0)]
+
+
+def test_editors_segments_divide_among_the_audiences(spark, four_corners):
+    assert sorted(segment_review.audiences_by_editor_label(spark, four_corners).collect()) == [
+        (0, "Cluster 0", "Forgotten Films", 10, 0.5),
+        (0, "Cluster 0", "Mainstream Popcorn", 10, 0.5),
+        (1, "Cluster 1", "Cult Darlings", 10, 0.5),
+        (1, "Cluster 1", "Mass Favorites", 10, 0.5),
+    ]
+
+
 def test_moves_cover_the_refreshed_catalogue(spark, odd_dir):
     moves = segment_moves_after_refresh(spark, odd_dir).toPandas().set_index("film_id")
     refreshed = run_sql(MERGED_CATALOGUE, odd_dir).to_pandas().set_index("film_id")
