@@ -5,6 +5,7 @@ than every row, and returns one partial result per partition, which Spark merges
 """
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -131,5 +132,6 @@ class Blocks:
 @contextmanager
 def cached_blocks(table: DataFrame) -> Iterator[Blocks]:
     """Keep packed blocks cached for the passes of one fit."""
-    with cached(table):
-        yield Blocks(table)
+    # Spark shares the cache of equal plans, so one fit could release it under another.
+    with cached(table.withColumn("fit", F.lit(uuid.uuid4().hex))) as own:
+        yield Blocks(own)

@@ -20,12 +20,13 @@ class Bins:
     def of(cls, values: list[np.ndarray], sampled: Container[int] = ()) -> "Bins":
         """One bin per sorted, distinct value of each feature.
 
-        The `sampled` features have other values too, so their bins extend until they meet.
+        The `sampled` features have other values too, so each of their bins reaches down to the
+        value before. A feature and its logarithm then have the same bins, and tie exactly.
         """
         low, high = list(values), list(values)
         for feature, found in enumerate(values):
             if feature in sampled:
-                edges = _midway(found[:-1], found[1:])
+                edges = found[:-1]
                 low[feature], high[feature] = np.append(-np.inf, edges), np.append(edges, np.inf)
         features = np.repeat(np.arange(len(values)), list(map(len, values)))
         return cls(features, np.concatenate(low), np.concatenate(high))
@@ -62,12 +63,13 @@ def count_classes(
     bin_bits, label_bits = (size.bit_length() for size in shape)
     # All parts of a key share one integer, because sorting plain integers is by far the fastest.
     row_keys = (((slots << (bin_bits + label_bits)) + labels) << weight_bits) + weights
-    keys = []
+    keys, low_bits = [], label_bits + weight_bits
     for (rows, bins), tried in zip(entries, np.pad(candidates, ((0, 0), (0, 1)))):
         if tried.any():
-            used = np.flatnonzero(tried[slots[rows]])
-            keys.append(row_keys[rows[used]] + (bins[used] << (label_bits + weight_bits)))
-    keys = np.sort(np.concatenate([np.empty(0, np.int64), *keys]))
+            used = np.flatnonzero(tried.take(slots.take(rows)))
+            keys.append(row_keys.take(rows.take(used)) + (bins.take(used) << low_bits))
+    keys = np.concatenate([np.empty(0, np.int64), *keys])
+    keys.sort()
 
     starts = np.flatnonzero(_changes(keys >> weight_bits))
     cells = keys[starts] >> weight_bits

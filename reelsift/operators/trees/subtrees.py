@@ -62,7 +62,7 @@ def finish_trees(crown: Growth, rows: DataFrame, rules: GrowthRules) -> DataFram
     nodes = rows.sparkSession.createDataFrame(settled, StructType.fromDDL(NODE_SCHEMA))
     if not len(waiting):
         return nodes
-    return rows.groupBy("slot").applyInArrow(grow, NODE_SCHEMA).unionByName(nodes)
+    return rows.groupBy("slot").applyInArrow(grow, NODE_SCHEMA).unionByName(nodes.coalesce(1))
 
 
 def _largest_first(crown: Growth) -> np.ndarray:
@@ -98,7 +98,8 @@ def _grow_fully(subtree: Growth, block: Block) -> None:
         slots = subtree.slots(chosen)[leaves]
         is_open = slots >= 0
         if is_open.sum() < _SWEEP_SHARE * unswept_rows:
-            entries = [(rows[is_open[rows]], found[is_open[rows]]) for rows, found in entries]
+            kept = (np.flatnonzero(is_open.take(rows)) for rows, _ in entries)
+            entries = [(rows[each], found[each]) for (rows, found), each in zip(entries, kept)]
             unswept_rows = is_open.sum()
         counts = count_classes(entries, slots, subtree.candidates(chosen), labels, weights, shape)
         subtree.split(chosen, choose_splits(counts, subtree.nodes["counts"][chosen], bins))
