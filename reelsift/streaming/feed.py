@@ -13,7 +13,7 @@ from reelsift.plans.refresh import (
     with_stored_row,
 )
 from reelsift.plans.rule_book import MAX_ITEMS, MIN_SUPPORT, describe_itemsets
-from reelsift.runtime import cached, output_folder
+from reelsift.runtime import materialize, output_folder
 from reelsift.sources.tables import SCHEMAS, stream_table
 from reelsift.sources.versioned import AppendTable, SnapshotTable, UpsertTable
 from reelsift.streaming.job import REVISION_SCHEMA, StreamJob, unseen_revisions
@@ -85,11 +85,11 @@ class FeedProfile(StreamJob):
             F.col("revised_at").cast("date").alias("revised_on"),
             *[value.alias(name) for name, (value, _) in figures.items()],
         )
-        with cached(unseen_revisions(singles, self.seen, batch_id)) as new:
-            self.seen.write(new, batch_id)
-            together = new.drop("revision_id").unionByName(self.days.read(before=batch_id))
-            combined = [combine(name).alias(name) for name, (_, combine) in figures.items()]
-            self.days.write(together.groupBy("revised_on").agg(*combined), batch_id)
+        new = materialize(unseen_revisions(singles, self.seen, batch_id))
+        self.seen.write(new, batch_id)
+        together = new.drop("revision_id").unionByName(self.days.read(before=batch_id))
+        combined = [combine(name).alias(name) for name, (_, combine) in figures.items()]
+        self.days.write(together.groupBy("revised_on").agg(*combined), batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -121,17 +121,17 @@ class GenreItemsets(StreamJob):
         items = F.when(F.isnotnull("runtime_minutes"), split_tags(F.col("genres")))
         arrivals = latest_revisions(batch).select("film_id", *REVISION_ORDER, items.alias("items"))
         compared = with_stored_row(arrivals, self.baskets.read(batch_id, needed_by=batch))
-        with cached(compared.where("is_newer")) as changes:
-            self.baskets.write(changes, batch_id)
-            counts = (
-                changes.select("items", F.lit(1).alias("films"))
-                .unionByName(changes.select("stored.items", F.lit(-1).alias("films")))
-                .unionByName(self.tag_sets.read(before=batch_id))
-                .dropna(subset=["items"])
-                .groupBy("items")
-                .agg(F.sum("films").alias("films"))
-            )
-            tag_sets = self.tag_sets.write(counts.where(F.col("films") > 0), batch_id)
+        changes = materialize(compared.where("is_newer"))
+        self.baskets.write(changes, batch_id)
+        counts = (
+            changes.select("items", F.lit(1).alias("films"))
+            .unionByName(changes.select("stored.items", F.lit(-1).alias("films")))
+            .unionByName(self.tag_sets.read(before=batch_id))
+            .dropna(subset=["items"])
+            .groupBy("items")
+            .agg(F.sum("films").alias("films"))
+        )
+        tag_sets = self.tag_sets.write(counts.where(F.col("films") > 0), batch_id)
         itemsets = mine_itemsets(tag_sets, MIN_SUPPORT, MAX_ITEMS, weight="films")
         self.itemsets.write(describe_itemsets(itemsets), batch_id)
 

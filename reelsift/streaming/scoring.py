@@ -24,7 +24,7 @@ from reelsift.plans.features import (
 )
 from reelsift.plans.refresh import REVISION_ORDER, latest_revisions, with_stored_row
 from reelsift.plans.tree_reports import CONTENT_TREE
-from reelsift.runtime import cached, output_folder
+from reelsift.runtime import materialize, output_folder
 from reelsift.sources.tables import stream_table
 from reelsift.sources.versioned import AppendTable, SnapshotTable, UpsertTable
 from reelsift.streaming.job import REVISION_SCHEMA, StreamJob, unseen_revisions
@@ -62,8 +62,8 @@ class EngagementScores(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         complete = batch.where(all_present([*ESSENTIAL_COLUMNS, *RANKED_COLUMNS]))
         revisions = complete.select("revision_id", "film_id", *RANKED_COLUMNS)
-        with cached(unseen_revisions(revisions, self.scores, batch_id)) as new:
-            self.scores.write(self.yardstick.score(new, "revision_id"), batch_id)
+        new = materialize(unseen_revisions(revisions, self.scores, batch_id))
+        self.scores.write(self.yardstick.score(new, "revision_id"), batch_id)
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -98,12 +98,12 @@ class NewFilmClassifier(StreamJob):
             F.when(all_present([*ESSENTIAL_COLUMNS, "release_year"]), features).alias("features"),
             F.lit(0).alias("tree"),
         )
-        with cached(changes):
-            predicted = self.tree.predict(changes.where(F.isnotnull("features")))
-            # An incomplete revision is stored without a prediction, which withdraws the last one.
-            withdrawn = changes.where(F.isnull("features"))
-            both = predicted.unionByName(withdrawn, allowMissingColumns=True)
-            self.predictions.write(as_films(both), batch_id)
+        changes = materialize(changes)
+        predicted = self.tree.predict(changes.where(F.isnotnull("features")))
+        # An incomplete revision is stored without a prediction, which withdraws the last one.
+        withdrawn = changes.where(F.isnull("features"))
+        both = predicted.unionByName(withdrawn, allowMissingColumns=True)
+        self.predictions.write(as_films(both), batch_id)
 
     def result(self) -> DataFrame:
         return self.predictions.read().dropna(subset=["predicted_id"]).drop("revised_at")

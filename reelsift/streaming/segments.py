@@ -24,7 +24,7 @@ from reelsift.plans.refresh import (
     with_stored_row,
 )
 from reelsift.plans.segmentation import AUDIENCES, Segmentation, audiences_of_centres, mean_points
-from reelsift.runtime import cached, materialize, output_folder
+from reelsift.runtime import materialize, output_folder
 from reelsift.sources.tables import stream_table
 from reelsift.sources.versioned import AppendTable, SnapshotTable, UpsertTable
 from reelsift.streaming.job import REVISION_SCHEMA, StreamJob, unseen_revisions
@@ -159,9 +159,9 @@ class AdaptiveSegments(StreamJob):
         centres = np.array([cluster.centre for cluster in clusters])
         sizes = np.array([cluster.films for cluster in clusters])
 
-        with cached(self._placed_changes(batch, centres, version)) as changes:
-            self.members.write(changes, version)
-            balances = self._balances(changes)
+        changes = materialize(self._placed_changes(batch, centres, version))
+        self.members.write(changes, version)
+        balances = self._balances(changes)
         for cluster, films_gained, coordinates_gained in balances:
             total = centres[cluster] * sizes[cluster] + coordinates_gained
             sizes[cluster] += films_gained
