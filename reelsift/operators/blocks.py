@@ -102,7 +102,7 @@ class Blocks:
 
     def __init__(self, table: DataFrame):
         self.table = table
-        self._partitions = table.rdd.getNumPartitions()
+        self.partitions = table.rdd.getNumPartitions()
 
     def aggregate[T](self, summarize: Callable[[Block], T], merge: Callable[[T, T], T]) -> T | None:
         """Merge the summaries of all blocks, in a fixed order. None if there are no rows."""
@@ -116,7 +116,7 @@ class Blocks:
             return run
 
         partial = self.table.mapInArrow(fold(summarize), PACKED)
-        partitions = self._partitions
+        partitions = self.partitions
         while partitions > FAN_IN:
             partitions = math.ceil(partitions / FAN_IN)
             partial = (

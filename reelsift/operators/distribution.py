@@ -61,7 +61,7 @@ class Ranking:
 
     def __init__(self, distribution: DataFrame):
         self.distribution = materialize(distribution)
-        self._size = self.distribution.count()
+        self._sizes = dict(self.distribution.groupBy("column_name").count().collect())
 
     def attach(self, df: DataFrame, key: str, names: Mapping[str, str]) -> DataFrame:
         """Add `<name>_pct` and `<name>_rank2` for each ranked column and its name in `names`.
@@ -78,5 +78,6 @@ class Ranking:
                 rank2.alias(f"{name}_rank2"),
             )
             keyed = df.withColumn("_value", named(column).cast("double"))
-            df = lookup(keyed, ranks, ["_value"], key, table_rows=self._size).drop("_value")
+            size = self._sizes.get(column, 0)
+            df = lookup(keyed, ranks, ["_value"], key, table_rows=size).drop("_value")
         return df

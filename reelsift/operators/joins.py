@@ -6,14 +6,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from reelsift.runtime import local_table
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 256 * 2**20
 SHARD_ROWS = 1_000_000
 MAX_HOT_KEYS = 100_000
 SHARD = "shard"
+# What is allowed for a cell of varying width, such as an id, a tag or a short list of them.
+_VARYING_CELL_BYTES = 128
+
+
+def fits_broadcast(table: DataFrame, rows: int) -> bool:
+    """Whether so many `rows` of the table's columns may be sent to every executor."""
+    is_number = [isinstance(field.dataType, NumericType) for field in table.schema]
+    row_bytes = 8 + sum(8 if fixed else _VARYING_CELL_BYTES for fixed in is_number)
+    return rows * row_bytes <= BROADCAST_BYTES
 
 
 def shard_hot_keys(
@@ -76,10 +85,10 @@ def narrow_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame
 
     If `rows` are too many to broadcast their keys, the table is returned whole.
     """
-    if rows.count() > BROADCAST_ROWS:
+    keys = rows.select(*on)
+    if not fits_broadcast(keys, keys.count()):
         return table
-    keys = F.broadcast(rows.select(*on).distinct())
-    return table.join(keys, list(on), "left_semi").select(table.columns)
+    return table.join(F.broadcast(keys.distinct()), list(on), "left_semi").select(table.columns)
 
 
 def lookup(
@@ -95,7 +104,7 @@ def lookup(
     `table` is counted unless `table_rows` already bounds its size, so it should be cheap to read
     twice. `row_key` is any column that varies among the rows of one join key.
     """
-    if (table.count() if table_rows is None else table_rows) <= BROADCAST_ROWS:
+    if fits_broadcast(table, table.count() if table_rows is None else table_rows):
         return rows.join(F.broadcast(table), list(on), how)
     rows, table = shard_hot_keys(rows, table, on, row_key, SHARD_ROWS)
     return rows.join(table, [*on, SHARD], how).drop(SHARD)

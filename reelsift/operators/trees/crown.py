@@ -1,7 +1,7 @@
 """The first phase of growing trees: split the large nodes, one level of all trees per pass.
 
 Tasks count classes per node and bin, Spark sums the counts and groups them by node, and only each
-node's chosen split is collected. No row is shuffled.
+node's chosen split is collected. Rows are not shuffled until a tree has hundreds of large nodes.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,8 @@ MAX_CROWN_NODES = 16_000_000
 MIN_SUBTREE_ROWS = 16_000
 # A constant rather than the number of cores, so that the trees do not depend on the cluster.
 MIN_SUBTREES = 8
+# The rows are regrouped by node whenever the open nodes have multiplied by this much.
+REGROUP_AT_GROWTH = 256
 _NODES_PER_GROUP = 32
 
 
@@ -57,8 +59,12 @@ def grow_crown(data: TrainingData, rules: GrowthRules, trees: np.ndarray) -> Gro
     rows = counts.sum(axis=1)
     crown = Growth(rules, tree=trees, node_id=np.ones_like(trees), counts=counts, parent_rows=rows)
     limit = min(data.rows_per_task, max(rows.sum() // MIN_SUBTREES, MIN_SUBTREE_ROWS))
+    nodes_at_regrouping = len(trees)
     while True:
         nodes, waiting = crown.nodes, crown.open_nodes()
+        if len(waiting) >= REGROUP_AT_GROWTH * nodes_at_regrouping:
+            data.regroup(crown.splits())
+            nodes_at_regrouping = len(waiting)
         large = waiting[(nodes["rows"][waiting] > limit) | (nodes["node_id"][waiting] == 1)]
         if not len(large):
             return crown

@@ -18,7 +18,7 @@ from reelsift.operators.trees.crown import MAX_CROWN_NODES, grow_crown
 from reelsift.operators.trees.growth import Growth, GrowthRules, TreeSpec
 from reelsift.operators.trees.model import NODE_SCHEMA, Trees
 from reelsift.operators.trees.subtrees import finish_trees, subtree_rows
-from reelsift.operators.trees.training_data import TrainingData, training_data
+from reelsift.operators.trees.training_data import TrainingData
 from reelsift.runtime import cached, local_table
 
 # Uneven splits leave subtrees well below the size limit, and each of them costs two crown nodes.
@@ -44,7 +44,7 @@ def unstored_trees(
         return
 
     rules = GrowthRules(specs, examples.feature_names, seed)
-    with training_data(examples, trains_on) as data:
+    with TrainingData(examples, trains_on) as data:
         crown_nodes = _CROWN_NODES_PER_FULL_TASK * math.ceil(examples.size / data.rows_per_task)
         trees_at_once = max(MAX_CROWN_NODES // crown_nodes, 1)
         parts = []

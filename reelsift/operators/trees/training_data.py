@@ -1,16 +1,18 @@
 """Examples in the form that tree growing passes over: cached blocks, and bins for large nodes."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelsift.operators.blocks import Block, Blocks, cached_blocks, pack_partitions
+from reelsift.operators.blocks import Block, Blocks, cached_blocks, pack_partitions, to_numpy
 from reelsift.operators.examples import Examples
+from reelsift.operators.splits import Splits
 from reelsift.operators.trees.gini import Bins
 from reelsift.operators.trees.growth import GrowthRules, mix
 from reelsift.runtime import spread
@@ -24,29 +26,45 @@ _SAMPLES_PER_BIN = 8
 _BOOTSTRAP_ODDS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(14)])
 
 
-@dataclass(frozen=True)
-class TrainingData:
-    """Blocks of `features`, `label` (a place among the classes), `key_hash` and `trains_on`."""
-
-    examples: Examples
-    blocks: Blocks
-    bins: Bins
-
-    @property
-    def rows_per_task(self) -> int:
-        """The most rows that a subtree may have."""
-        return max(MAX_SUBTREE_VALUES // len(self.examples.feature_names), 2)
-
-
-@contextmanager
-def training_data(examples: Examples, trains_on: Sequence[Column] = ()) -> Iterator[TrainingData]:
-    """Prepare non-empty `examples` once for any number of fits."""
-    label = F.array_position(F.lit(examples.classes), F.col("label")) - 1
-    columns = ["features", label.cast("short").alias("label"), F.xxhash64("key").alias("key_hash")]
-    if trains_on:
-        columns.append(F.array(*trains_on).alias("trains_on"))
-    with cached_blocks(pack_partitions(spread(examples.rows).select(columns))) as blocks:
-        yield TrainingData(examples, blocks, _fit_bins(blocks, examples.size))
+class TrainingData(ExitStack):
+    """Non-empty examples, prepared once for any number of fits. Use it in a `with` statement.
+
+    Its `blocks` hold `features`, `label` (a place among the classes), `key_hash` and, if given, one
+    `trains_on` condition per tree.
+    """
+
+    def __init__(self, examples: Examples, trains_on: Sequence[Column] = ()):
+        super().__init__()
+        self.examples = examples
+        self.rows_per_task = max(MAX_SUBTREE_VALUES // len(examples.feature_names), 2)
+        label = F.array_position(F.lit(examples.classes), F.col("label")) - 1
+        columns = [label.cast("short").alias("label"), F.xxhash64("key").alias("key_hash")]
+        if trains_on:
+            columns.append(F.array(*trains_on).alias("trains_on"))
+        self._rows = spread(examples.rows).select("features", *columns)
+        self.blocks: Blocks = self.enter_context(cached_blocks(pack_partitions(self._rows)))
+
+    @cached_property
+    def bins(self) -> Bins:
+        """Where large nodes may be cut."""
+        return _fit_bins(self.blocks, self.examples.size)
+
+    def regroup(self, splits: Splits) -> None:
+        """Pack the rows anew, so that a block holds few leaves of the first tree in `splits`.
+
+        Summing per block saves nothing once its rows are scattered over thousands of nodes. Rows
+        that share a leaf are alike, so they also fall into few nodes of the other trees.
+        """
+
+        @F.arrow_udf("bigint")
+        def leaf(features: pa.Array) -> pa.Array:
+            return pa.array(splits.descend(to_numpy(features), 0))
+
+        placed = self._rows.withColumn("leaf", leaf("features"))
+        ranged = placed.repartitionByRange(self.blocks.partitions, "leaf", "key_hash")
+        self.close()
+        packed = pack_partitions(ranged.sortWithinPartitions("leaf").drop("leaf"))
+        self.blocks = self.enter_context(cached_blocks(packed))
 
 
 def row_weights(block: Block, rules: GrowthRules, tree: int) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Review a segmentation: is four the right number, and do editors see the same audiences?"""
+"""Validate a segmentation: is four the right number, and do editors see the same audiences?"""
 
 from collections.abc import Mapping
 

@@ -23,7 +23,7 @@ from reelsift.runtime import TooManyValuesError, local_table
 def table_size(request, monkeypatch):
     """With 'large', no table counts as small enough for a broadcast or a single slice."""
     if request.param == "large":
-        monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(joins, "SHARD_ROWS", 50)
         monkeypatch.setattr(ordering, "SLICE_ROWS", 0)
         monkeypatch.setattr(runtime, "PINNED_ROWS", 0)

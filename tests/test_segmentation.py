@@ -7,7 +7,7 @@ import pytest
 
 from reelsift.operators import blocks, kmeans
 from reelsift.operators.kmeans import fit_kmeans
-from reelsift.plans import segment_review, segmentation
+from reelsift.plans import segment_validation, segmentation
 from reelsift.plans.refresh import segment_moves_after_refresh
 from reelsift.plans.refresh_sql import MERGED_CATALOGUE
 from reelsift.runtime import local_table, materialize
@@ -129,12 +129,12 @@ def four_corners(tmp_path):
 
 
 def test_the_elbow_is_at_the_planted_number_of_groups(spark, four_corners):
-    suggested = segment_review.suggest_segment_count(spark, four_corners).where("suggested")
+    suggested = segment_validation.suggest_segment_count(spark, four_corners).where("suggested")
     assert suggested.select("k", "explained_share").collect() == [(4, 1.0)]
 
 
 def test_editors_segments_divide_among_the_audiences(spark, four_corners):
-    assert sorted(segment_review.audiences_by_editor_label(spark, four_corners).collect()) == [
+    assert sorted(segment_validation.audiences_by_editor_label(spark, four_corners).collect()) == [
         (0, "Cluster 0", "Forgotten Films", 10, 0.5),
         (0, "Cluster 0", "Mainstream Popcorn", 10, 0.5),
         (1, "Cluster 1", "Cult Darlings", 10, 0.5),

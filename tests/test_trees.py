@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from reelsift.operators.sampling import in_folds_with_holdout
 from reelsift.operators.selection import eliminate_features
-from reelsift.operators.trees import Trees, TreeSpec, grow_trees, model, training, training_data
+from reelsift.operators.trees import (
+    Trees,
+    TreeSpec,
+    crown,
+    grow_trees,
+    model,
+    training,
+    training_data,
+)
 from reelsift.operators.trees.tuning import tune_tree
 from tests.helpers import assert_same_rows, make_examples
 
@@ -70,7 +78,8 @@ def examples(spark, data):
 
 @pytest.fixture
 def small_tasks(monkeypatch):
-    """Subtrees of at most 60 rows, so that the crown has several levels."""
+    """Subtrees of at most 60 rows, so that the crown has several levels and is regrouped."""
+    monkeypatch.setattr(crown, "REGROUP_AT_GROWTH", 3)
     monkeypatch.setattr(training_data, "MAX_SUBTREE_VALUES", 360)
 
 
