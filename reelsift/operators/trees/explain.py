@@ -1,8 +1,9 @@
 """The top of a single tree in forms that people read: a node table, rules and indented text."""
 
+import math
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelsift.operators.trees.model import Trees, node_depth
@@ -11,6 +12,16 @@ from reelsift.runtime import collect_bounded, local_table
 RULE_CONDITIONS = 6
 
 
+def on_printed_grid(value: Column) -> Column:
+    """Round a feature up to two decimals, the precision with which rules are printed.
+
+    A value is at most such a threshold exactly if its rounded form is, so the printed conditions of
+    a tree that learns from rounded features select the very rows that it counted.
+    """
+    nearest = F.rint(value * 100)
+    return F.when(nearest / 100 < value, nearest + 1).otherwise(nearest) / 100
+
+
 def top_nodes(tree: Trees, max_depth: int = 4) -> DataFrame:
     """The nodes down to `max_depth`; `truncated` marks those at which the tree goes on unseen."""
     shows_split = node_depth() < max_depth
@@ -45,8 +56,9 @@ class TreeOutline:
             return
         yield node, path
         if node.feature is not None:
+            threshold = math.floor(round(node.threshold * 100, 4)) / 100
             for child, sign in ((2 * node_id, "<="), (2 * node_id + 1, ">")):
-                yield from self._walk(child, (*path, f"{node.feature} {sign} {node.threshold:.2f}"))
+                yield from self._walk(child, (*path, f"{node.feature} {sign} {threshold:.2f}"))
 
     def rules(self) -> DataFrame:
         """One row per path, with the training `rows` it covers and how many it gets `correct`."""

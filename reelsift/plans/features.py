@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelsift.operators.encoding import QuartileBins
 from reelsift.operators.examples import Examples
+from reelsift.operators.trees.explain import on_printed_grid
 from reelsift.plans.catalogue import (
     GENRE_PREFIX,
     MEASURED_COLUMNS,
@@ -27,8 +28,12 @@ def genre_features(vocabulary: Sequence[str]) -> dict[str, Column]:
 
 
 def content_features(vocabulary: Sequence[str]) -> dict[str, Column]:
-    """What is known about a film before anyone has rated it."""
-    plain = {name: F.col(name) for name in ("release_year", "runtime_minutes", "decade")}
+    """What is known about a film before anyone has rated it, for trees that become rules."""
+    plain = {
+        "release_year": F.col("release_year"),
+        "runtime_minutes": on_printed_grid(F.col("runtime_minutes")),
+        "decade": F.col("decade"),
+    }
     return plain | genre_features(vocabulary)
 
 

@@ -13,7 +13,10 @@ from reelsift.sources.tables import read_table
 
 NEIGHBOURS = 5
 SIMILARITY_COLUMNS = ["average_rating", "log_votes", "release_year", "runtime_minutes"]
+EXACT_SHARE = 0.95
 EMBEDDING_SIZE = 64
+# In so many dense dimensions few cells can be ruled out, so large ones keep the shuffle small.
+EMBEDDING_CELL = 16_384
 
 
 def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,15 +34,17 @@ def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each clean film's five most similar labelled films, by scaled numbers and genre flags.
 
-    Callers can live with approximate neighbours here. Genre flags separate the search cells so
-    well, though, that the exact search costs little more, so the neighbours are the true ones.
+    At least 95% of the films get their true neighbours. The others have such rare genre lists that
+    most of the catalogue is about equally far from them; they settle for the best of nearby cells.
     """
     catalogue = Catalogue.load_with_labels(spark, data_dir)
     scaled = MinMaxScaling.fit(catalogue.clean, SIMILARITY_COLUMNS).columns()
     features = dict(zip(SIMILARITY_COLUMNS, scaled)) | genre_features(catalogue.vocabulary)
     rows = FeatureTable.of(with_genre_flags(catalogue.films, catalogue.vocabulary), features).rows
     labelled = rows.dropna(subset=["label"])
-    found = nearest_neighbours(rows.drop("label"), labelled, NEIGHBOURS, exclude_self=True)
+    found = nearest_neighbours(
+        rows.drop("label"), labelled, NEIGHBOURS, exclude_self=True, exact_share=EXACT_SHARE
+    )
 
     def with_root_taken(other: Column) -> Column:
         distance = F.sqrt(other["squared_distance"])
@@ -65,7 +70,9 @@ def embedding_knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         .toDF("key", "label", "features")
     )
     labelled = vectors.dropna(subset=["label"])
-    found = nearest_neighbours(vectors, labelled, NEIGHBOURS, decimals=9, exclude_self=True)
+    found = nearest_neighbours(
+        vectors, labelled, NEIGHBOURS, decimals=9, exclude_self=True, cell_points=EMBEDDING_CELL
+    )
     return with_majority_label(found).select(
         F.col("key").alias("vec_id"),
         "label",

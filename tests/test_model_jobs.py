@@ -13,7 +13,14 @@ from reelsift.plans import (
     tree_reports,
 )
 from reelsift.plans.catalogue_sql import FEATURES
-from tests.helpers import read_csv_report, read_text_report, run_sql, scored_films
+from tests.helpers import (
+    film,
+    read_csv_report,
+    read_text_report,
+    run_sql,
+    scored_films,
+    write_tables,
+)
 
 
 def labelled_features(data_dir):
@@ -181,6 +188,17 @@ def test_rules_cover_each_film_once(spark, data_dir, tmp_path):
     assert read_text_report(tmp_path / "rules")[3].startswith("if ")
 
 
+def test_printed_thresholds_part_close_runtimes_as_the_tree_does(spark, tmp_path):
+    runtimes = [97.001, 97.004, 97.01, 97.011, 97.02] * 10
+    films = [film(n, release_year=2000, runtime_minutes=value) for n, value in enumerate(runtimes)]
+    labels = [row | {"segment_id": int(row["runtime_minutes"] > 97.01)} for row in films]
+    rules = tree_reports.tree_rules(spark, write_tables(tmp_path, films=films, film_labels=labels))
+    assert rules.select("conditions", "films").collect() == [
+        (["runtime_minutes <= 97.01"], 30),
+        (["runtime_minutes > 97.01"], 20),
+    ]
+
+
 def test_each_tree_lists_its_own_features(spark, data_dir):
     found = tree_reports.tree_importance(spark, data_dir).toPandas().sort_values("place")
     final, content = (found[found.tree_name == name] for name in ("final", "content"))

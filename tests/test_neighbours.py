@@ -45,14 +45,23 @@ def assert_true_neighbours(found, points, is_allowed, k=5):
 )
 def test_no_true_neighbour_is_missed(spark, points, monkeypatch, limits):
     monkeypatch.setattr(neighbours, "GROUP_QUERIES", 200)
-    monkeypatch.setattr(neighbours, "CELL_POINTS", 64)
     for name, value in limits.items():
         monkeypatch.setattr(cells, name, value)
     rows = make_examples(spark, points, np.zeros(len(points), int)).rows
-    found = nearest_neighbours(rows, rows, 5, exclude_self=True)
+    found = nearest_neighbours(rows, rows, 5, exclude_self=True, cell_points=64)
     assert_true_neighbours(found, points, ~np.eye(len(points), dtype=bool))
 
 
+def test_an_approximate_search_is_exact_for_the_promised_share(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_CHEAP_VISITS", 0)
+    points = np.random.default_rng(1).random((2000, 2))
+    rows = make_examples(spark, points, np.zeros(len(points), int)).rows
+    found = nearest_neighbours(rows, rows, 5, exclude_self=True, exact_share=0.8, cell_points=64)
+    keys = np.array([row[0] for row in found.orderBy("key").select("neighbours.key").collect()])
+    is_exact = (keys == squared_distances(points, points).argsort(axis=1)[:, 1:6]).all(axis=1)
+    assert 0.8 <= is_exact.mean() < 1
+
+
 def test_searches_keep_to_their_space_and_skip_their_fold(spark, points):
     keys = np.arange(len(points))
     spaces, folds = np.where(keys < 3, 2, keys % 2), keys % 5

@@ -14,7 +14,7 @@ from reelsift.sources.tables import FILM_COLUMNS
 from reelsift.sources.versioned import UpsertTable
 from tests.odd_tables import RECORDS, TITLES
 
-AWKWARD_TEXT = st.text(alphabet="a\"',\\ \t\n\r#éル ", min_size=1, max_size=6)
+AWKWARD_TEXT = st.text(alphabet="a\"',\\ \t\n\r\0#éル ", min_size=1, max_size=6)
 
 
 @settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
