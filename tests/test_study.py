@@ -6,7 +6,7 @@ import pytest
 
 from reelsift import cli
 from reelsift.plans import study
-from reelsift.plans.association import mine_audience_rules
+from reelsift.plans.association import film_baskets, max_genre_lift, mine_audience_rules
 from reelsift.plans.classification import classify_audiences
 from reelsift.plans.segmentation import segment_audiences
 from reelsift.plans.study import MissingStageError, Study, run_full_study
@@ -67,6 +67,22 @@ def test_rule_tables_are_written_even_without_rules(spark, tmp_path):
     assert read_csv_report(tmp_path / "summary")[0]["audience_rules"] == "0"
 
 
+def test_wide_baskets_have_a_column_for_every_item(spark, data_dir, tmp_path):
+    baskets = dict(film_baskets(spark, data_dir, str(tmp_path)).collect())
+    wide = pd.read_parquet(tmp_path / "baskets_wide").set_index("film_id")
+    assert {film_id: list(flags.index[flags]) for film_id, flags in wide.iterrows()} == baskets
+
+
+def test_the_wide_lift_matrix_is_in_display_order(spark, odd_dir, tmp_path):
+    cells = max_genre_lift(spark, odd_dir, str(tmp_path)).collect()
+    matrix = read_csv_report(tmp_path / "max_genre_lift")
+    assert list(matrix[0]) == ["tag_place", "tag", "Twin", "Back, Shelf", "Cluster 2"]
+    for cell in cells:
+        assert matrix[cell.tag_place - 1][cell.segment_name] == str(cell.max_lift or "")
+    mentions = read_csv_report(tmp_path / "genre_mentions")
+    assert len(mentions) == sum(cell.rule_count for cell in cells)
+
+
 def test_a_stopped_study_resumes_after_its_finished_stages(spark, data_dir, tmp_path, monkeypatch):
     def stop_midway(films, folder, segments):
         films.limit(3).write.parquet(f"{folder}/films")
