@@ -69,18 +69,18 @@ def unpacked(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator:
             yield cloudpickle.loads(block.as_buffer())
 
 
-def pack_partitions(df: DataFrame) -> DataFrame:
-    """Pack the rows of each partition, where they are, into blocks of bounded size."""
+def pack_partitions(df: DataFrame, prepare: Callable[[Block], Block] = dict) -> DataFrame:
+    """Pack each partition's rows, where they are, into bounded blocks, and `prepare` each block."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
         for batch in batches:
             waiting.append(batch)
             if sum(part.nbytes for part in waiting) >= BLOCK_BYTES:
-                yield packed([to_block(pa.Table.from_batches(waiting))])
+                yield packed([prepare(to_block(pa.Table.from_batches(waiting)))])
                 waiting = []
         if waiting:
-            yield packed([to_block(pa.Table.from_batches(waiting))])
+            yield packed([prepare(to_block(pa.Table.from_batches(waiting)))])
 
     return df.mapInArrow(pack, PACKED)
 

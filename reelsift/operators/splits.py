@@ -18,6 +18,21 @@ class Splits:
     threshold: np.ndarray
     left: np.ndarray
 
+    def parents(self) -> np.ndarray:
+        """Each node's parent, or -1 for a root."""
+        inner = np.flatnonzero(self.feature != LEAF)
+        parents = np.full(len(self.feature), -1)
+        parents[self.left[inner]] = parents[self.left[inner] + 1] = inner
+        return parents
+
+    def leading_to(self, leaves: np.ndarray) -> "Splits":
+        """The same nodes, but rows stop as soon as they can no longer reach one of `leaves`."""
+        parents, is_on_the_way = self.parents(), np.zeros(len(self.feature), bool)
+        nodes = leaves
+        while len(nodes := np.setdiff1d(parents[nodes], [-1])):
+            is_on_the_way[nodes] = True
+        return Splits(np.where(is_on_the_way, self.feature, LEAF), self.threshold, self.left)
+
     def step(self, features: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The child that each of `rows` goes to from its inner node."""
         values = features.ravel().take(rows * features.shape[1] + self.feature[nodes])

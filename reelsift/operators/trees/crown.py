@@ -33,7 +33,8 @@ class CrownRouter:
     """Tells, inside a task, which of the `chosen` leaves of a crown each training row reaches."""
 
     def __init__(self, crown: Growth, chosen: np.ndarray):
-        self.rules, self.splits, self.slots = crown.rules, crown.splits(), crown.slots(chosen)
+        self.rules, self.slots = crown.rules, crown.slots(chosen)
+        self.splits = crown.splits().leading_to(chosen)
         trees, is_root = crown.nodes["tree"], crown.nodes["node_id"] == 1
         roots = np.flatnonzero(is_root & np.isin(trees, trees[chosen]))
         self.roots = dict(zip(trees[roots], roots))

@@ -62,6 +62,8 @@ def count_classes(
     weight_bits = int(weights.max()).bit_length()
     bin_bits, label_bits = (size.bit_length() for size in shape)
     # All parts of a key share one integer, because sorting plain integers is by far the fastest.
+    if candidates.shape[1].bit_length() + bin_bits + label_bits + weight_bits > 63:
+        raise OverflowError("Too many nodes, values and classes at once; lower the tree's depth.")
     row_keys = (((slots << (bin_bits + label_bits)) + labels) << weight_bits) + weights
     keys, low_bits = [], label_bits + weight_bits
     for (rows, bins), tried in zip(entries, np.pad(candidates, ((0, 0), (0, 1)))):

@@ -7,7 +7,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.operators.blocks import Block, Blocks, cached_blocks, pack_partitions, to_numpy
@@ -22,6 +22,8 @@ MAX_BINS = 1024
 # A task that finishes a subtree holds at most this many feature values.
 MAX_SUBTREE_VALUES = 8_000_000
 _SAMPLES_PER_BIN = 8
+# Keeps a row's weight to a few bits, since it shares an integer with the row's node and bin.
+_MAX_COPIES_PER_ROW = 32
 # P(X <= x) of a Poisson(1) count: how often a bootstrap sample of a large table holds a row.
 _BOOTSTRAP_ODDS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(14)])
 
@@ -29,8 +31,8 @@ _BOOTSTRAP_ODDS = np.cumsum([math.exp(-1) / math.factorial(count) for count in r
 class TrainingData(ExitStack):
     """Non-empty examples, prepared once for any number of fits. Use it in a `with` statement.
 
-    Its `blocks` hold `features`, `label` (a place among the classes), `key_hash` and, if given, one
-    `trains_on` condition per tree.
+    The rows of its `blocks` are `features` and a `label` (a place among the classes). Equal
+    examples share a row; each example has its `row`, `key_hash` and `trains_on` conditions.
     """
 
     def __init__(self, examples: Examples, trains_on: Sequence[Column] = ()):
@@ -42,7 +44,7 @@ class TrainingData(ExitStack):
         if trains_on:
             columns.append(F.array(*trains_on).alias("trains_on"))
         self._rows = spread(examples.rows).select("features", *columns)
-        self.blocks: Blocks = self.enter_context(cached_blocks(pack_partitions(self._rows)))
+        self.blocks = self._pack(self._rows)
 
     @cached_property
     def bins(self) -> Bins:
@@ -63,17 +65,34 @@ class TrainingData(ExitStack):
         placed = self._rows.withColumn("leaf", leaf("features"))
         ranged = placed.repartitionByRange(self.blocks.partitions, "leaf", "key_hash")
         self.close()
-        packed = pack_partitions(ranged.sortWithinPartitions("leaf").drop("leaf"))
-        self.blocks = self.enter_context(cached_blocks(packed))
+        self.blocks = self._pack(ranged.sortWithinPartitions("leaf").drop("leaf"))
+
+    def _pack(self, rows: DataFrame) -> Blocks:
+        return self.enter_context(cached_blocks(pack_partitions(rows, _merge_copies)))
+
+
+def _merge_copies(block: Block) -> Block:
+    """Let equal examples share rows. A large group of them stays in the crown down to its end."""
+    features, labels = block["features"], block["label"]
+    fingerprint = (features * mix(np.arange(features.shape[1]))).sum(axis=1)
+    order = np.lexsort((labels, fingerprint))
+    features, labels = features[order], labels[order]
+    opens_row = np.arange(len(order)) % _MAX_COPIES_PER_ROW == 0
+    opens_row[1:] |= (labels[1:] != labels[:-1]) | (features[1:] != features[:-1]).any(axis=1)
+    per_example = {name: block[name][order] for name in block.keys() - {"features", "label"}}
+    rows = {"features": features[opens_row], "label": labels[opens_row]}
+    return rows | per_example | {"row": np.cumsum(opens_row) - 1}
 
 
 def row_weights(block: Block, rules: GrowthRules, tree: int) -> np.ndarray:
     """How many times each row of a block counts in a tree."""
-    weights = np.ones(len(block["label"]), np.int8)
+    weights = np.ones(len(block["row"]), np.int8)
     if rules.bootstrap[tree]:
         draws = mix(rules.seed, tree, block["key_hash"])
         weights = (draws > _BOOTSTRAP_ODDS[:, None]).sum(axis=0, dtype=np.int8)
-    return weights * block["trains_on"][:, tree] if "trains_on" in block else weights
+    if "trains_on" in block:
+        weights *= block["trains_on"][:, tree]
+    return np.bincount(block["row"], weights).astype(np.int16)
 
 
 def _fit_bins(blocks: Blocks, rows: int) -> Bins:
@@ -85,7 +104,8 @@ def _fit_bins(blocks: Blocks, rows: int) -> Bins:
 
     def summarize(block: Block) -> tuple[list[np.ndarray], np.ndarray]:
         features = block["features"]
-        return list(map(lowest_values, features.T)), features[mix(block["key_hash"]) < rate]
+        sampled_rows = block["row"][mix(block["key_hash"]) < rate]
+        return list(map(lowest_values, features.T)), features[sampled_rows]
 
     def merge(a: tuple, b: tuple) -> tuple[list[np.ndarray], np.ndarray]:
         return list(map(lowest_values, a[0], b[0])), np.concatenate([a[1], b[1]])
