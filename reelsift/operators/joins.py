@@ -80,6 +80,18 @@ def cogroup_in_shards(
     return left.cogroup(right).applyInArrow(apply, schema)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate by `on` back to its rows, so that Spark can split a hot key among tasks.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
+    An extra join key keeps the aggregate from reusing its own partitioning, which would forbid it.
+    """
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, summary))
+    return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
+
+
 def narrow_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Before a large `table` is joined to few `rows`, drop what cannot match without a shuffle.
 

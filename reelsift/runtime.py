@@ -46,6 +46,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_shuffles(df: DataFrame) -> None:
+    """Let executors drop the shuffle files of a DataFrame that was collected or materialized.
+
+    Spark would keep them until the next garbage collection, which may be half an hour away.
+    """
+    df.rdd.cleanShuffleDependencies(blocking=True)
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Materialize the result of large shuffles and release those at once."""
+    stored = materialize(df)
+    release_shuffles(df)
+    return stored
+
+
 def pin(df: DataFrame) -> tuple[DataFrame, int]:
     """Compute an aggregate that is usually tiny, for repeated use, and count its rows.
 
