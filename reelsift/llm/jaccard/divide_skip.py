@@ -13,104 +13,93 @@ import heapq
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import islice
 
 import numpy as np
 
-from reelsift.llm.arrays import GOLDEN, Ragged, find_sorted, mix_bits, row_numbers, run_bounds
+from reelsift.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    bounds_of,
+    find_sorted,
+    mix_bits,
+    ranges,
+    row_numbers,
+    run_bounds,
+)
 
 # The paper's mu: how dear a binary probe is, against a step of the merge.
-PROBE_COST = 0.0085
-
-
-class WeightedList(NamedTuple):
-    """The ascending documents that hold each of `weight` shingles of a query."""
-
-    docs: list[int]
-    weight: int
+PROBE_COST = 0.001
+# Candidates are probed in rounds that double in size, up to so many probes.
+_PROBES_PER_ROUND = 2**17
 
 
 class InvertedIndex:
-    """For each shingle of a shard, the numbers of the documents that hold it."""
+    """For each shingle of a shard, the ascending numbers of the documents that hold it."""
 
     def __init__(self, sets: Ragged):
+        self.sizes = np.diff(sets.bounds)
         order = np.argsort(sets.values, kind="stable")
-        postings = Ragged(row_numbers(sets.bounds)[order], run_bounds(sets.values[order]))
-        firsts = postings.bounds[:-1]
-        self._shingles = sets.values[order[firsts]]
-        signatures = np.add.reduceat(mix_bits(postings.values.astype(np.uint64) + GOLDEN), firsts)
+        docs, bounds = row_numbers(sets.bounds)[order], run_bounds(sets.values[order])
+        self._shingles = sets.values[order[bounds[:-1]]]
+        signatures = np.add.reduceat(mix_bits(docs.astype(np.uint64) + GOLDEN), bounds[:-1])
         _, distinct, self._list_of = np.unique(signatures, return_index=True, return_inverse=True)
-        self._lists = [postings.row(number).tolist() for number in distinct]
-
-    def lists_of(self, shingles: np.ndarray) -> list[WeightedList]:
-        """The lists of a query's shingles, the shortest first."""
+        self._lengths = np.diff(bounds)[distinct]
+        self._lists = Ragged(docs[ranges(bounds[distinct], self._lengths)], bounds_of(self._lengths))
+        # One ascending key per posting lets a single binary search probe any number of lists.
+        self._keys = row_numbers(self._lists.bounds) * len(self.sizes) + self._lists.values
+
+    def divide_skip(
+        self, shingles: np.ndarray, required: np.ndarray, wanted: np.ndarray
+    ) -> Iterator[int]:
+        """The `wanted` documents that hold as many of `shingles` as is `required` of each.
+
+        They come in order, and the caller may clear flags of `wanted` between them.
+        """
         _, places = find_sorted(self._shingles, shingles)
-        numbers, weights = np.unique(self._list_of[places], return_counts=True)
-        lists = map(WeightedList, (self._lists[n] for n in numbers.tolist()), weights.tolist())
-        return sorted(lists, key=lambda found: len(found.docs))
-
-
-def divide_skip(
-    lists: list[WeightedList], required: np.ndarray, wanted: np.ndarray
-) -> Iterator[int]:
-    """The `wanted` documents whose lists weigh at least what is `required` of them, in order.
-
-    `lists` come the shortest first. The caller may clear flags of `wanted` between results.
-    """
-    wanted &= required <= sum(weight for _, weight in lists)
-    if not wanted.any():
-        return
-    threshold = int(required[wanted].min())
-    # Being less than the threshold, the long lists alone can never make a result.
-    room = min(threshold - 1, threshold / (PROBE_COST * math.log2(len(lists[-1].docs)) + 1))
-    cut, long_weight = len(lists), 0
-    while long_weight + lists[cut - 1].weight <= room:
-        cut -= 1
-        long_weight += lists[cut].weight
-
-    short, long = lists[:cut], lists[cut:]
-    for doc, weight in merge_skip(short, threshold - long_weight, wanted):
-        if _misses_at_most(long, doc, weight + long_weight - int(required[doc])):
-            yield doc
+        wanted &= required <= len(places)
+        if not wanted.any():
+            return
+        lists, weights = np.unique(self._list_of[places], return_counts=True)
+        longest_first = np.argsort(-self._lengths[lists], kind="stable")
+        lists, weights = lists[longest_first], weights[longest_first]
+
+        # Weighing less than the threshold, the long lists alone can never make a result.
+        threshold = int(required[wanted].min())
+        room = threshold / (PROBE_COST * math.log2(self._lengths[lists[0]]) + 1)
+        long = np.searchsorted(np.cumsum(weights), min(room, threshold - 1), "right")
+        short = [docs[wanted[docs]].tolist() for docs in map(self._lists.row, lists[long:])]
+        merged = merge_skip(short, weights[long:].tolist(), threshold - int(weights[:long].sum()))
+
+        round_size = 4
+        while wanted.any() and (candidates := list(islice(merged, round_size))):
+            docs, counts = np.array(candidates).T
+            held, _ = find_sorted(self._keys, lists[:long, None] * len(self.sizes) + docs)
+            reaching = docs[counts + weights[:long] @ held >= required[docs]]
+            yield from (doc for doc in reaching.tolist() if wanted[doc])
+            round_size = min(2 * round_size, _PROBES_PER_ROUND // (long + 1) + 1)
 
 
 def merge_skip(
-    lists: list[WeightedList], threshold: int, wanted: np.ndarray
+    lists: list[list[int]], weights: list[int], threshold: int
 ) -> Iterator[tuple[int, int]]:
-    """The `wanted` documents whose lists weigh at least `threshold`, each with that weight."""
-    heap = [(docs[0], number) for number, (docs, _) in enumerate(lists)]
+    """The documents whose lists weigh at least `threshold`, in order and with that weight."""
+    heap = [(docs[0], number) for number, docs in enumerate(lists) if docs]
     heapq.heapify(heap)
     while heap:
         doc, weight, popped = heap[0][0], 0, []
         # Pop the lists at `doc`, and as many more as cannot reach the threshold even together.
-        while heap and (heap[0][0] == doc or weight + lists[heap[0][1]].weight < threshold):
+        while heap and (heap[0][0] == doc or weight + weights[heap[0][1]] < threshold):
             popped.append(heapq.heappop(heap)[1])
-            weight += lists[popped[-1]].weight
+            weight += weights[popped[-1]]
         if weight >= threshold:
-            if wanted[doc]:
-                yield doc, weight
+            yield doc, weight
             target = doc + 1
         elif heap:
             target = heap[0][0]
         else:
             return
-
-        ahead = wanted[target:]
-        if not len(ahead) or not ahead[gap := int(ahead.argmax())]:
-            return
         for number in popped:
-            docs = lists[number].docs
-            place = bisect_left(docs, target + gap)
-            if place < len(docs):
-                heapq.heappush(heap, (docs[place], number))
-
-
-def _misses_at_most(lists: list[WeightedList], doc: int, slack: int) -> bool:
-    """Whether the lists that lack `doc` weigh no more than `slack`."""
-    for docs, weight in lists:
-        if slack < 0:
-            break
-        place = bisect_left(docs, doc)
-        if place == len(docs) or docs[place] != doc:
-            slack -= weight
-    return slack >= 0
+            place = bisect_left(lists[number], target)
+            if place < len(lists[number]):
+                heapq.heappush(heap, (lists[number][place], number))

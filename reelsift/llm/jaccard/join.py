@@ -4,8 +4,8 @@
 2. Documents with equal sets are represented by the first of them.
 3. Each document's *prefix* is found: so many of its rarest shingles that any two linked documents
    have a prefix shingle in common.
-4. Each document searches for its *leader*, the most typical document that its prefix meets, and
-   takes that one's label if they are linked. This labels a group of near copies in linear time.
+4. Each document joins a *leader*, the most typical document that its prefix meets. A leader searches
+   its followers, and those that it finds share a *label*. This settles near copies in linear time.
 5. The documents are indexed in shards of bounded size. Each one searches every shard in which its
    prefix meets a larger labelled group, so no link between different labels is missed.
 6. The labels are joined into components.
@@ -14,20 +14,17 @@ Both searches are T-occurrence searches by DivideSkip. Nothing is sampled or cap
 spares step 5 the pairs that are known to be connected.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsift.functions.columns import named
-from reelsift.llm.batches import batch_of, map_batches, slices, text_of
+from reelsift.llm.batches import from_texts, text_of
 from reelsift.llm.jaccard.components import connected_components
 from reelsift.llm.jaccard.screening import screen
-from reelsift.llm.jaccard.search import search_shards
+from reelsift.llm.jaccard.search import search_followers, search_shards
 from reelsift.llm.jaccard.shingles import Similarity
 from reelsift.operators.joins import join_summary
 from reelsift.operators.ordering import top_per_group
@@ -36,13 +33,8 @@ from reelsift.runtime import settle, task_count
 # A shard of the index holds about so many documents or so many shingles, whichever comes first.
 SHARD_DOCS = 1_000
 SHARD_SHINGLES = 500_000
-# How often documents try another leader while more than a shard of them fail with the same one.
-LEADER_ROUNDS = 4
 
-_SETS = pa.schema(
-    {"doc_id": pa.int64(), "size": pa.int64(), "least_overlap": pa.int64()}
-    | {"fingerprint": pa.binary(), "shingles": pa.list_(pa.int64())}
-)
+_SET = pa.schema({"size": pa.int64(), "fingerprint": pa.binary(), "shingles": pa.list_(pa.int64())})
 
 
 def similar_groups(
@@ -60,13 +52,18 @@ def similar_groups(
     ids = named(doc_id).cast("bigint")
     texts = docs.where(ids.isNotNull()).select(ids.alias("doc_id"), text_of(text).alias("text"))
     screened = settle(screen(texts, similarity))
-    suspects = screened.where("may_link").select("doc_id", "n_shingles").hint("shuffle_hash")
-    sets, copies = _distinct_sets(texts.join(suspects, "doc_id"), similarity)
-
-    prefixes = settle(_prefixes(sets))
-    labelled = _label_by_leaders(sets, prefixes, similarity)
-    links = settle(_links_between_labels(sets, prefixes, labelled, similarity))
-    components = _components(copies, labelled, connected_components(links))
+    suspects = screened.where("may_link").select("doc_id", "n_shingles")
+    sets = settle(_shingle_sets(texts.join(suspects.hint("shuffle_hash"), "doc_id"), similarity))
+    distinct = settle(top_per_group(sets, ["fingerprint"], ["doc_id"], 1).drop("place"))
+
+    followers = settle(_with_leaders(distinct, settle(_prefixes(distinct, similarity))))
+    shards = suspects.agg(_shards_for("n_shingles")).first()[0]
+    placed = settle(_label_and_place(settle(search_followers(followers, similarity)), shards))
+    links = settle(search_shards(settle(_visits(placed, similarity)), placed, similarity))
+
+    rooted = placed.join(connected_components(links).toDF("label", "root"), "label", "left")
+    by_set = rooted.select("fingerprint", F.coalesce("root", "label").alias("component_id"))
+    components = sets.select("doc_id", "fingerprint").join(by_set, "fingerprint")
     return screened.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
@@ -91,105 +88,85 @@ def drop_near_duplicates(
     return kept.union(docs.where(ids.isNull()))
 
 
-def _distinct_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The distinct shingle sets under their first ids, and (doc_id, first) for all documents."""
+def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """(doc_id, size, fingerprint, shingles) of each id's largest set."""
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in map(batch.__getitem__, slices(batch["text"])):
-                sets = similarity.shingle_sets(rows["text"])
-                sizes = np.diff(sets.bounds)
-                fingerprints = [xxhash.xxh3_128_digest(sets.row(n)) for n in range(len(rows))]
-                facts = sizes, similarity.least_overlap(sizes), fingerprints, sets.to_arrow()
-                is_largest = sizes == rows["n_shingles"].to_numpy()
-                yield batch_of(_SETS, rows["doc_id"], *facts).filter(is_largest)
+    def shingle(batch: pa.Array) -> tuple:
+        sets = similarity.shingle_sets(batch)
+        fingerprints = [xxhash.xxh3_128_digest(sets.row(row)) for row in range(len(batch))]
+        return np.diff(sets.bounds), fingerprints, sets.to_arrow()
 
-    sets = settle(map_batches(texts, shingle, _SETS))
-    members = sets.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint"))
-    firsts = members.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    copies = settle(join_summary(members, firsts, ["fingerprint"]))
-    chosen = copies.where("doc_id = first").select("doc_id", F.col("fingerprint").alias("chosen"))
-    candidates = sets.join(chosen.hint("shuffle_hash"), "doc_id")
-    distinct = top_per_group(candidates, ["doc_id"], [F.expr("fingerprint != chosen")], 1)
-    distinct = distinct.select("doc_id", "size", "least_overlap", "shingles")
-    return settle(distinct), copies.select("doc_id", "first")
+    sets = texts.select("doc_id", from_texts("text", shingle, _SET, "shingle").alias("set"))
+    largest = top_per_group(sets, ["doc_id"], [F.desc("set.size"), "set.fingerprint"], 1)
+    return largest.select("doc_id", "set.*")
 
 
-def _prefixes(sets: DataFrame) -> DataFrame:
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """(shingle, doc_id, size, shared) for the prefix shingles that other documents have too.
 
-    In any fixed order, the first shingle that two linked sets share is followed by at least
-    `least_overlap - 1` more shared ones. Rare shingles come first, so common passages drop out.
+    Linked sets share at least the threshold's share of either. In any fixed order, the first
+    shingle that they share is therefore one from which on so many shared ones are still to come.
+    Rare shingles come first, so common passages drop out.
     """
-    postings = sets.select(F.explode("shingles").alias("shingle"), "doc_id")
+    postings = sets.select(F.explode("shingles").alias("shingle"), "doc_id", "size")
     list_lengths = postings.groupBy("shingle").count().where("count > 1")
-    sizes = sets.drop("shingles").hint("shuffle_hash")
-    common = join_summary(postings, list_lengths, ["shingle"]).join(sizes, "doc_id")
-
-    rarest_first = Window.partitionBy("doc_id").orderBy("count", "shingle")
-    everything = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = common.withColumns(
-        {"place": F.row_number().over(rarest_first), "shared": F.count("*").over(everything)}
+    rarest_last = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    everything = rarest_last.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = join_summary(postings, list_lengths, ["shingle"]).withColumns(
+        {"to_come": F.row_number().over(rarest_last), "shared": F.count("*").over(everything)}
     )
-    in_prefix = ranked.where("place <= shared - least_overlap + 1")
+    numerator, denominator = similarity.ratio()
+    in_prefix = ranked.where(f"bigint(to_come) * {denominator} >= size * {numerator}")
     return in_prefix.select("shingle", "doc_id", "size", "shared")
 
 
-def _leaders(prefixes: DataFrame) -> DataFrame:
-    """(doc_id, size, shared, leader): of those its prefix meets, the one with the least of its own."""
+def _with_leaders(sets: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Add `prefix`, `shared` and `leader`: whom the prefix meets that has the least of its own."""
     standing = F.struct(-F.col("shared") / F.col("size"), -F.col("size"), "doc_id")
     best = prefixes.groupBy("shingle").agg(F.min(standing).alias("best"))
-    met = join_summary(prefixes, best, ["shingle"])
-    return met.groupBy("doc_id", "size", "shared").agg(F.min("best")["doc_id"].alias("leader"))
-
-
-def _shard_count(members: DataFrame) -> int:
-    docs, shingles = members.agg(F.count("*"), F.sum("size")).first()
-    wanted = max(docs / SHARD_DOCS, (shingles or 0) / SHARD_SHINGLES)
-    return task_count(members.sparkSession, math.ceil(wanted))
-
-
-def _follow_leaders(sets: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """(doc_id, size, shared, leader, label); the label is null if no leader was linked."""
-    members = settle(_leaders(prefixes)).withColumn("label", F.col("doc_id"))
-    shards = _shard_count(members)
-    leading = members.select(F.col("leader").alias("doc_id"), F.lit(True).alias("leads")).distinct()
-    members = members.join(leading, "doc_id", "left")
-    leaders = members.where("leads").withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards))
-    others = members.where("leads IS NULL").withColumn("shard", F.pmod(F.xxhash64("leader"), shards))
+    chosen = (
+        join_summary(prefixes, best, ["shingle"])
+        .groupBy("doc_id")
+        .agg(
+            F.collect_list("shingle").alias("prefix"),
+            F.max("shared").alias("shared"),
+            F.min("best")["doc_id"].alias("leader"),
+        )
+    )
+    # A set without a prefix is linked to no other, and its shingles are not needed any more.
+    shingles = F.when(F.isnotnull("prefix"), F.col("shingles")).otherwise(F.array())
+    changes = {"leader": F.coalesce("leader", "doc_id"), "shingles": shingles}
+    return sets.join(chosen, "doc_id", "left").withColumns(changes)
 
-    links = search_shards(sets, others, leaders, similarity, first_link_only=True)
-    linked = members.drop("label").join(links.toDF("doc_id", "label"), "doc_id", "left")
-    label = F.when(F.col("leads"), F.col("doc_id")).otherwise(F.col("label"))
-    return settle(linked.withColumn("label", label).drop("leads"))
 
+def _shards_for(size: str) -> Column:
+    return F.ceil(F.greatest(F.count("*") / SHARD_DOCS, F.sum(size) / SHARD_SHINGLES))
 
-def _label_by_leaders(sets: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """(doc_id, size, shared, leader, label), where equal labels mark connected documents."""
-    members = _follow_leaders(sets, prefixes, similarity)
-    for _ in range(LEADER_ROUNDS - 1):
-        unlinked = members.where("label IS NULL")
-        if unlinked.groupBy("leader").count().where(F.col("count") > SHARD_DOCS).isEmpty():
-            break
-        again = _follow_leaders(sets, prefixes.join(unlinked, "doc_id", "semi"), similarity)
-        members = members.where("label IS NOT NULL").unionByName(again)
-    return members.withColumn("label", F.coalesce("label", "doc_id"))
 
+def _label_and_place(followers: DataFrame, shards: int) -> DataFrame:
+    """Add `shard`, `label`, the smallest id known to be connected, and the label's `rank`.
 
-def _links_between_labels(
-    sets: DataFrame, prefixes: DataFrame, labelled: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Enough links to connect any two labels that have linked documents."""
-    members = labelled.groupBy("label").agg(F.count("*").alias("members"))
-    # Documents with one leader lie side by side, so a query finds its partners in few shards.
-    placed = settle(
-        join_summary(labelled, members, ["label"])
-        .repartitionByRange(_shard_count(labelled), "leader", "label", "doc_id")
-        .withColumn("shard", F.spark_partition_id())
+    The followers of one leader stay together, so a query finds its partners in few shards.
+    """
+    groups = followers.groupBy("leader").agg(
+        F.count_if("is_linked").alias("linked"),
+        F.min(F.when(F.col("is_linked"), F.col("doc_id"))).alias("first"),
+        _shards_for("size").alias("pieces"),
+    )
+    together = F.struct(F.col("linked").alias("members"), F.least("first", "leader").alias("label"))
+    alone = F.struct(F.lit(1).cast("bigint").alias("members"), F.col("doc_id").alias("label"))
+    rank = F.when(F.col("is_linked"), together).otherwise(alone)
+    piece = F.pmod(F.xxhash64("doc_id"), "pieces")
+    shard = F.pmod(F.hash("leader") + piece, task_count(followers.sparkSession, shards))
+    return join_summary(followers, groups, ["leader"]).select(
+        *["doc_id", "fingerprint", "size", "shared", "prefix", "shingles"],
+        *[shard.alias("shard"), rank["label"].alias("label"), rank.alias("rank")],
     )
-    ranks = placed.select("doc_id", "shard", F.struct("members", "label").alias("rank"))
-    postings = prefixes.join(ranks, "doc_id")
 
+
+def _visits(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document as a query, once for every shard that may hold a partner with another label."""
+    postings = placed.drop("shingles").withColumn("shingle", F.explode("prefix"))
     # Of two documents, the one in the smaller group asks. The largest group never has to.
     highest = postings.groupBy("shingle").agg(F.max("rank").alias("highest"))
     asking = join_summary(postings, highest, ["shingle"]).where("rank < highest").drop("shard")
@@ -198,16 +175,6 @@ def _links_between_labels(
     )
     numerator, denominator = similarity.ratio()
     shares_enough = f"shared * {numerator + denominator} >= (size + least_size) * {numerator}"
-    visits = asking.join(offered, "shingle").where("rank < best_rank").where(shares_enough)
-    queries = visits.select("doc_id", "shard").distinct().join(placed.drop("shard"), "doc_id")
-    return search_shards(sets, settle(queries), placed, similarity)
-
-
-def _components(copies: DataFrame, labelled: DataFrame, roots: DataFrame) -> DataFrame:
-    """(doc_id, component_id), by way of a document's first copy, that one's label and its root."""
-    labels = labelled.select(F.col("doc_id").alias("first"), F.col("label").alias("node"))
-    rooted = labels.join(roots, "node", "left")
-    group = F.coalesce("root", "node", "first").alias("group")
-    grouped = copies.join(rooted, "first", "left").select("doc_id", group)
-    smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return join_summary(grouped, smallest, ["group"]).drop("group")
+    met = asking.join(offered, "shingle").where("rank < best_rank").where(shares_enough)
+    visits = met.select("doc_id", "shard").distinct()
+    return visits.join(placed.select("doc_id", "label", "shared", "shingles"), "doc_id")

@@ -23,12 +23,14 @@ from reelsift.runtime import task_count
 BATCH_BYTES = 4 * 2**20
 # A bucket receives the shingles of about this much text.
 BUCKET_BYTES = 24 * 2**20
+# Beyond this, a task takes several buckets, one after the other.
+_MAX_TASKS = 200_000
 
 # Tallies say that the document has `sizes` shingles, and that `shared` more of them are shared.
 _TALLIES = dict.fromkeys(["docs", "sizes", "shared"], pa.list_(pa.int64()))
-_TALLY_PACKETS = pa.schema({"bucket": pa.int64()} | _TALLIES)
+_TALLY_PACKETS = pa.schema({"bucket": pa.int32()} | _TALLIES)
 _MARK_PACKETS = pa.schema(
-    {"bucket": pa.int64(), "marks": pa.list_(pa.int32()), "owners": pa.list_(pa.int64())}
+    {"bucket": pa.int32(), "marks": pa.list_(pa.int32()), "owners": pa.list_(pa.int64())}
     | {"common_marks": pa.list_(pa.int32())}
     | _TALLIES
 )
@@ -39,6 +41,7 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """(doc_id, n_shingles, may_link) for each id of the (doc_id, text) rows."""
     size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     buckets = task_count(texts.sparkSession, math.ceil(size / BUCKET_BYTES))
+    tasks = min(buckets, _MAX_TASKS)
 
     def send_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,8 +59,10 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     return (
         map_batches(texts, send_marks, _MARK_PACKETS)
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(match_marks, from_arrow_schema(_TALLY_PACKETS))
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(decide, from_arrow_schema(_VERDICTS))
     )

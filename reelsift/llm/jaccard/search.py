@@ -1,71 +1,86 @@
-"""Sending queries to shards of the inverted index, and collecting the links that they find."""
+"""The two searches of the join: leaders among their followers, and queries in shards."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelsift.llm.arrays import Ragged
-from reelsift.llm.jaccard.divide_skip import InvertedIndex, divide_skip
+from reelsift.llm.arrays import Ragged, run_bounds
+from reelsift.llm.jaccard.divide_skip import InvertedIndex
 from reelsift.llm.jaccard.shingles import Similarity
 from reelsift.operators.joins import cogroup_in_shards
 
-QUERIES_PER_TASK = 2_000
+QUERIES_PER_TASK = 200
+_FOLLOWER_SHINGLES_PER_INDEX = 2**19
 
 
-def search_shards(
-    sets: DataFrame,
-    queries: DataFrame,
-    indexed: DataFrame,
-    similarity: Similarity,
-    first_link_only: bool = False,
-) -> DataFrame:
+def search_followers(followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add whether each row of (doc_id, leader, shingles) `is_linked` to its leader.
+
+    The followers of one leader that a task meets in a row are indexed, and the leader is the query.
+    They need not all meet, so Spark is free to split a large group among tasks.
+    """
+
+    @F.arrow_udf("boolean")
+    def found_by_leader(leaders: pa.Array, queries: pa.Array, shingles: pa.Array) -> pa.Array:
+        is_found = np.zeros(len(leaders), dtype=bool)
+        lots = Ragged.from_arrow(shingles).bounds[:-1] // _FOLLOWER_SHINGLES_PER_INDEX
+        for first, end in pairwise(np.union1d(run_bounds(leaders.to_numpy()), run_bounds(lots))):
+            sets = Ragged.from_arrow(shingles[first:end])
+            if len(sets.values):
+                index, query = InvertedIndex(sets), queries[first].values.to_numpy()
+                required = similarity.required_overlap(len(query), index.sizes)
+                found = list(index.divide_skip(query, required, required <= index.sizes))
+                is_found[first:end][found] = True
+        return pa.array(is_found)
+
+    leads = F.col("doc_id") == F.col("leader")
+    to_index = F.when(leads, F.array()).otherwise(F.col("shingles"))
+    queries = followers.select("doc_id", "shingles").toDF("leader", "query")
+    is_linked = leads | found_by_leader("leader", "query", to_index)
+    return followers.join(queries, "leader").withColumn("is_linked", is_linked).drop("query")
+
+
+def search_shards(queries: DataFrame, indexed: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (label, other) between the labels of queries and those of documents in their shards.
 
-    `queries` and `indexed` hold (doc_id, shard, label, shared), and `sets` the shingles of their
-    documents. Equal labels mark documents that are known to be connected, and `shared` bounds a
-    document's overlap with any other. A link between labels that a task has connected already is
-    neither searched for nor returned, so a group of near copies costs one link per member. With
-    `first_link_only`, a query just names the label of one document that it is linked to.
+    Both tables hold (doc_id, shard, label, shared, shingles). Equal labels mark documents that are
+    known to be connected, and `shared` bounds a document's overlap with any other. A link between
+    labels that a task has connected already is neither searched for nor returned.
     """
 
     def search(asking: pa.Table, shard: pa.Table) -> pa.Table:
-        found = list(_links(asking, shard, similarity, first_link_only))
-        links = np.array(found, dtype=np.int64).reshape(-1, 2)
+        links = np.array(list(_new_links(asking, shard, similarity)), np.int64).reshape(-1, 2)
         return pa.table({"label": links[:, 0], "other": links[:, 1]})
 
-    shingles = sets.select("doc_id", "shingles")
+    columns = "doc_id", "shard", "label", "shared", "shingles"
     sides = [
-        shingles.join(side.select("doc_id", "shard", "label", "shared"), "doc_id")
+        side.where("shared > 0").select(*columns).withColumnRenamed("shard", "index_shard")
         for side in (queries, indexed)
     ]
     schema = StructType.fromDDL("label bigint, other bigint")
-    return cogroup_in_shards(*sides, ["shard"], "doc_id", QUERIES_PER_TASK, search, schema)
+    return cogroup_in_shards(*sides, ["index_shard"], "doc_id", QUERIES_PER_TASK, search, schema)
 
 
-def _links(
-    queries: pa.Table, shard: pa.Table, similarity: Similarity, first_link_only: bool
+def _new_links(
+    queries: pa.Table, shard: pa.Table, similarity: Similarity
 ) -> Iterator[tuple[int, int]]:
-    query_sets, sets = Ragged.from_arrow(queries["shingles"]), Ragged.from_arrow(shard["shingles"])
-    index, sizes = InvertedIndex(sets), np.diff(sets.bounds)
+    index = InvertedIndex(Ragged.from_arrow(shard["shingles"]))
+    query_sets = Ragged.from_arrow(queries["shingles"])
     shared, query_shared = shard["shared"].to_numpy(), queries["shared"].to_numpy()
     labels = np.concatenate([shard["label"].to_numpy(), queries["label"].to_numpy()])
     doc_labels, query_labels = labels[: len(shard)], labels[len(shard) :]
-    numerator, denominator = similarity.ratio()
 
     for query in range(len(queries)):
         shingles, label = query_sets.row(query), int(query_labels[query])
-        # overlap / (size + other size - overlap) >= threshold, solved for the overlap.
-        required = -(-numerator * (sizes + len(shingles)) // (numerator + denominator))
+        required = similarity.required_overlap(len(shingles), index.sizes)
         wanted = (doc_labels != label) & (required <= np.minimum(shared, query_shared[query]))
-        if not wanted.any():
-            continue
-        for doc in divide_skip(index.lists_of(shingles), required, wanted):
+        for doc in index.divide_skip(shingles, required, wanted):
             other = int(doc_labels[doc])
             yield label, other
-            if first_link_only:
-                break
             wanted &= doc_labels != other
             labels[labels == other] = label

@@ -35,6 +35,11 @@ class Similarity:
         numerator, denominator = self.ratio()
         return -(-numerator * sizes // denominator)
 
+    def required_overlap(self, size: int, other_sizes: np.ndarray) -> np.ndarray:
+        """The least overlap at which overlap / (size + other size - overlap) is enough."""
+        numerator, denominator = self.ratio()
+        return -(-numerator * (size + other_sizes) // (numerator + denominator))
+
     def shingle_sets(self, texts: pa.Array) -> Ragged:
         """The distinct shingles of each text, in ascending order."""
         found = Words.find(texts, NON_SPACE)
