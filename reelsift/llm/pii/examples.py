@@ -42,6 +42,7 @@ SPELLINGS = {
         *["v#.#.##", "#.##.###", "&##.&##.9##.&##", "978-#-##-######-#", "0-###-#####-#"],
         *["&########", "&#########", "&###########", "^ ^ ^ ^ ^", "19## 19## 20##", "[&#]"],
         *["*-&###-####", "*#*##*####*", "at &:## *", "at * *", "* dot *", "@*", "*@*", "*.com"],
+        *["at the dot com *", "the dot com *", "at & on the dot"],
     ],
 }
 _PLAIN_WORDS = "please write to the office or call us at any time for more details".split()

@@ -2,7 +2,7 @@
 
 A token is a run of letters, a run of digits or any other visible character. Its shape tells its
 case, its number of digits or which sign it is, and whether it touches the token before it. Only
-the words that spell out parts of addresses are told apart.
+a few words that decide whether "at" and "dot" spell out an address are told apart.
 
 Every kind of personal data holds a digit, an "@" or the word "dot". A token that is further than
 `REACH` tokens from all such anchors is fixed to be outside any span. That cuts a text's chain into
@@ -20,7 +20,7 @@ from reelsift.llm.words import code_points
 REACH = 10
 
 _SIGNS = ".-+@()[]{}_/,:$%"
-_KEYWORDS = ("at", "dot", "com", "org", "net", "edu", "gov")
+_KEYWORDS = ("at", "dot", "com", "org", "net", "edu", "gov", "the")
 _LONGEST_NUMBER = 20
 _SHAPES = [
     *["edge", "lower", "upper", "sign", *_SIGNS, *_KEYWORDS, "above 255"],
