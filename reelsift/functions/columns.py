@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain, count
 from operator import and_
 
 from pyspark.sql import Column
@@ -13,6 +14,16 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Column names that Spark, which ignores case, can tell apart: a repeat gets ",2" and so on."""
+    taken, distinct = set(), []
+    for name in names:
+        options = chain([name], (f"{name},{copy}" for copy in count(2)))
+        distinct.append(next(option for option in options if option.lower() not in taken))
+        taken.add(distinct[-1].lower())
+    return distinct
+
+
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this is pushed down into scans."""
     return reduce(and_, map(F.isnotnull, names))

@@ -1,13 +1,12 @@
 """Fitted encoders: one aggregation finds a little state, then a projection applies it."""
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.columns import map_values, named
+from reelsift.functions.columns import distinct_names, map_values, named
 from reelsift.functions.numeric import min_max
 from reelsift.functions.tags import MASK_BITS, tag_mask
 from reelsift.operators.quantiles import QUARTILE_EDGES, exact_quantiles
@@ -33,13 +32,7 @@ def flag_column_names(vocabulary: Sequence[str], prefix: str) -> list[str]:
     Spark ignores case in column names, so of tags that differ only in case the later ones get a
     suffix: `genre_Horror` and `genre_horror,2`. A tag holds no comma, so no other name can clash.
     """
-    seen = Counter()
-    names = []
-    for tag in vocabulary:
-        seen[tag.lower()] += 1
-        copy = seen[tag.lower()]
-        names.append(f"{prefix}{tag}" if copy == 1 else f"{prefix}{tag},{copy}")
-    return names
+    return distinct_names(prefix + tag for tag in vocabulary)
 
 
 def multi_hot(

@@ -8,21 +8,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
-from reelsift.runtime import local_table
+from reelsift.functions.columns import named
+from reelsift.runtime import PINNED_ROWS, local_table
 
 BROADCAST_BYTES = 256 * 2**20
 SHARD_ROWS = 1_000_000
 MAX_HOT_KEYS = 100_000
 SHARD = "shard"
-# What is allowed for a cell of varying width, such as an id, a tag or a short list of them.
-_VARYING_CELL_BYTES = 128
+_CELL_BYTES = 16
 
 
 def fits_broadcast(table: DataFrame, rows: int) -> bool:
-    """Whether so many `rows` of the table's columns may be sent to every executor."""
-    is_number = [isinstance(field.dataType, NumericType) for field in table.schema]
-    row_bytes = 8 + sum(8 if fixed else _VARYING_CELL_BYTES for fixed in is_number)
-    return rows * row_bytes <= BROADCAST_BYTES
+    """Whether the table, which has at most so many `rows`, may be sent to every executor.
+
+    Texts and arrays are measured, unless the table is as small as a pinned one.
+    """
+    size = rows * (len(table.columns) + 1) * _CELL_BYTES
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+    if varying and rows > PINNED_ROWS and size <= BROADCAST_BYTES:
+        as_text = F.struct(*map(named, varying)).cast("string")
+        size += table.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
+    return size <= BROADCAST_BYTES
 
 
 def shard_hot_keys(
@@ -32,7 +38,7 @@ def shard_hot_keys(
 
     The rows of a key that has more than `shard_rows` are dealt to shards by a hash of `row_key`,
     and that key's partners are repeated for each shard. Only the `MAX_HOT_KEYS` heaviest keys
-    need this, since no other can hold a notable share of the rows; that bounds the broadcast.
+    are broadcast. If there are more, all others get as many shards as the lightest of those.
     """
     heaviest = (
         rows.groupBy(*on)
@@ -46,7 +52,8 @@ def shard_hot_keys(
         return rows.withColumn(SHARD, F.lit(0)), partners.withColumn(SHARD, F.lit(0))
 
     hot = F.broadcast(local_table(rows.sparkSession, hot_keys, heaviest.schema))
-    shards = F.coalesce("shards", F.lit(1))
+    for_others = hot_keys[-1].shards if len(hot_keys) == MAX_HOT_KEYS else 1
+    shards = F.coalesce("shards", F.lit(for_others))
     dealt = rows.join(hot, list(on), "left").withColumn(SHARD, F.pmod(F.xxhash64(row_key), shards))
     repeated = partners.join(hot, list(on), "left").withColumn(
         SHARD, F.explode(F.sequence(F.lit(0), shards - 1))

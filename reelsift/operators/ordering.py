@@ -19,6 +19,7 @@ Order = Sequence[Column | str]
 # Groups of up to this many rows fit a task: cutting them would cost more than it saves.
 SLICE_ROWS = 1_000_000
 _SLICE_KEYS = ["_group", "_slice"]
+_FEW_SLICES = 1_000
 
 
 def _with_offsets(
@@ -37,7 +38,8 @@ def _with_offsets(
                 "_before": F.sum("_amount").over(group.orderBy("_slice")) - F.col("_amount"),
                 "_total": F.sum("_amount").over(group),
             }
-        )
+        ),
+        may_be_large=frozen.rdd.getNumPartitions() > _FEW_SLICES,
     )
     return lookup(frozen, offsets, _SLICE_KEYS, row_key, how="inner", table_rows=size)
 

@@ -61,16 +61,17 @@ def settle(df: DataFrame) -> DataFrame:
     return stored
 
 
-def pin(df: DataFrame) -> tuple[DataFrame, int]:
+def pin(df: DataFrame, may_be_large: bool = False) -> tuple[DataFrame, int]:
     """Compute an aggregate that is usually tiny, for repeated use, and count its rows.
 
     Up to `PINNED_ROWS` rows become part of later plans, which spares each of them a job. A larger
-    result is materialized instead.
+    result is materialized instead, and one that `may_be_large` before anything else is tried.
     """
-    head = df.limit(PINNED_ROWS + 1).collect()
+    source = materialize(df) if may_be_large else df
+    head = source.limit(PINNED_ROWS + 1).collect()
     if len(head) <= PINNED_ROWS:
         return local_table(df.sparkSession, head, df.schema), len(head)
-    stored = materialize(df)
+    stored = source if may_be_large else materialize(df)
     return stored, stored.count()
 
 
@@ -115,8 +116,10 @@ def local_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+def run_together(
+    spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None
+) -> list:
+    """Submit independent Spark actions, by default all at once; return their results in order."""
+    with ThreadPoolExecutor(max_workers=at_once or len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
