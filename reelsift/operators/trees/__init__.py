@@ -5,8 +5,8 @@ minimum node size for splitting. A full-depth tree has about as many nodes as th
 here it stays distributed, and importances, pruning and rules are queries on its node table.
 """
 
-from reelsift.operators.trees.growth import MAX_DEPTH, TreeSpec
+from reelsift.operators.trees.growth import TreeSpec
 from reelsift.operators.trees.model import Trees
 from reelsift.operators.trees.training import grow_trees
 
-__all__ = ["MAX_DEPTH", "TreeSpec", "Trees", "grow_trees"]
+__all__ = ["TreeSpec", "Trees", "grow_trees"]

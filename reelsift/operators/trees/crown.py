@@ -1,7 +1,9 @@
-"""The first phase of growing trees: split the large nodes, one level of all trees per pass.
+"""The first phase of growing trees: split the large nodes, one level of all trees at a time.
 
-Tasks count classes per node and bin, Spark sums the counts and groups them by node, and only each
-node's chosen split is collected. Rows are not shuffled until a tree has hundreds of large nodes.
+Tasks count classes per node and value, Spark sums the counts and groups them by node, and only each
+node's best split is collected. Features with many values take a second pass, rarely more, over the
+ranges that could hold a better split (`narrowing`). Every split is the exact best, so a tree does
+not depend on where its crown ends. Rows are not shuffled until a tree has hundreds of large nodes.
 """
 
 from collections.abc import Iterator
@@ -12,21 +14,20 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reelsift.operators.blocks import PACKED, Block, concatenate, packed_table, to_block, unpacked
+from reelsift.operators.trees import narrowing
 from reelsift.operators.trees.gini import choose_splits, count_classes
 from reelsift.operators.trees.growth import Growth, GrowthRules
+from reelsift.operators.trees.model import MAX_CROWN_NODES
 from reelsift.operators.trees.training_data import TrainingData, row_weights
-from reelsift.runtime import TooManyValuesError
+from reelsift.runtime import TooManyValuesError, task_count
 
-# A crown's splits go to every task, at 32 bytes per node. A crown of this size holds one tree on
-# about 10^12 rows.
-MAX_CROWN_NODES = 16_000_000
 # Below this many rows, another pass over the table costs more than finishing the node in one task.
-MIN_SUBTREE_ROWS = 16_000
-# A constant rather than the number of cores, so that the trees do not depend on the cluster.
-MIN_SUBTREES = 8
+MIN_SUBTREE_ROWS = 50_000
 # The rows are regrouped by node whenever the open nodes have multiplied by this much.
 REGROUP_AT_GROWTH = 256
-_NODES_PER_GROUP = 32
+_PARTS_PER_GROUP = 16
+# A part is a range of a fine feature or, as -1 - slot, all other features of a node.
+_COUNTS = "part bigint, cell double, label bigint, count bigint, low double, high double"
 
 
 class CrownRouter:
@@ -58,8 +59,10 @@ def grow_crown(data: TrainingData, rules: GrowthRules, trees: np.ndarray) -> Gro
 
     counts = data.blocks.aggregate(class_counts, add)
     rows = counts.sum(axis=1)
-    crown = Growth(rules, tree=trees, node_id=np.ones_like(trees), counts=counts, parent_rows=rows)
-    limit = min(data.rows_per_task, max(rows.sum() // MIN_SUBTREES, MIN_SUBTREE_ROWS))
+    roots = {"tree": trees, "node_id": np.ones_like(trees), "depth": np.zeros_like(trees)}
+    crown = Growth(rules, **roots, counts=counts, parent_rows=rows)
+    share_of_a_core = rows.sum() // task_count(data.blocks.table.sparkSession)
+    limit = min(data.rows_per_task, max(share_of_a_core, MIN_SUBTREE_ROWS))
     nodes_at_regrouping = len(trees)
     while True:
         nodes, waiting = crown.nodes, crown.open_nodes()
@@ -75,28 +78,60 @@ def grow_crown(data: TrainingData, rules: GrowthRules, trees: np.ndarray) -> Gro
 
 
 def _best_splits(data: TrainingData, crown: Growth, chosen: np.ndarray) -> Block | None:
-    bins, router = data.bins, CrownRouter(crown, chosen)
-    candidates, node_counts = crown.candidates(chosen), crown.nodes["counts"][chosen]
-    shape = len(bins.feature), node_counts.shape[1]
+    """The best split of each of the `chosen` nodes that has one."""
+    router, node_counts = CrownRouter(crown, chosen), crown.nodes["counts"][chosen]
+    candidates, (_, quantiles) = crown.candidates(chosen), data.cuts
+    ranges, splits = narrowing.whole_ranges(candidates, list(quantiles), node_counts), []
+    while candidates is not None or len(ranges["slot"]):
+        results = _search_pass(data, router, node_counts, ranges, candidates)
+        if not results:
+            break
+        splits = [narrowing.best_per_slot(concatenate([*splits, *(best for best, _ in results)]))]
+        open_ranges = [left for _, left in results if left is not None]
+        if not open_ranges:
+            break
+        ranges = narrowing.still_promising(concatenate(open_ranges), splits[0], len(chosen))
+        candidates = None
+    return splits[0] if splits else None
+
+
+def _search_pass(
+    data: TrainingData,
+    router: CrownRouter,
+    node_counts: np.ndarray,
+    ranges: Block,
+    candidates: np.ndarray | None,
+) -> list[tuple[Block, Block | None]]:
+    """Pairs of splits and narrower ranges. Only a node's first pass is given its `candidates`."""
+    bins, quantiles = data.cuts
+    is_first, shape = candidates is not None, (len(bins.feature), node_counts.shape[1])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpacked(batches):
-            entries = bins.entries(block["features"])
+            entries = bins.entries(block["features"]) if is_first else None
             for slots, weights in router.route(block):
-                counts = count_classes(entries, slots, candidates, block["label"], weights, shape)
-                yield pa.record_batch(counts)
-
-    def choose(histogram: pa.Table) -> pa.Table:
-        ordered = histogram.sort_by([("slot", "ascending"), ("bin", "ascending")])
-        return packed_table(choose_splits(to_block(ordered), node_counts, bins))
-
+                edges = quantiles if is_first else None
+                yield from narrowing.count_cells(block, slots, weights, ranges, edges)
+                if is_first:
+                    found = count_classes(entries, slots, candidates, block["label"], weights, shape)
+                    values = bins.value[found["bin"]]
+                    cells = {"part": -1 - found.pop("slot"), "cell": found.pop("bin") * 1.0}
+                    yield pa.record_batch(cells | found | {"low": values, "high": values})
+
+    def choose(group: pa.Table) -> pa.Table:
+        cells = to_block(group.sort_by([("part", "descending"), ("cell", "ascending")]))
+        if cells["part"][0] >= 0:
+            return packed_table(narrowing.search_cells(cells, ranges, node_counts))
+        histogram = cells | {"slot": -1 - cells["part"], "bin": cells["cell"].astype(np.int64)}
+        return packed_table((choose_splits(histogram, node_counts, bins), None))
+
+    totals = F.sum("count").alias("count"), F.min("low").alias("low"), F.max("high").alias("high")
     found = (
-        data.blocks.table.mapInArrow(count, "slot bigint, bin bigint, label bigint, count bigint")
-        .groupBy("slot", "bin", "label")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("node_group", F.floor(F.col("slot") / _NODES_PER_GROUP))
-        .groupBy("node_group")
+        data.blocks.table.mapInArrow(count, _COUNTS)
+        .groupBy("part", "cell", "label")
+        .agg(*totals)
+        .withColumn("group", F.floor(F.col("part") / _PARTS_PER_GROUP))
+        .groupBy("group")
         .applyInArrow(choose, PACKED)
-        .toArrow()
     )
-    return concatenate(list(unpacked([found]))) if len(found) else None
+    return list(unpacked([found.toArrow()]))

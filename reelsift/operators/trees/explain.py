@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelsift.operators.trees.model import Trees, node_depth
+from reelsift.operators.trees.model import Trees
 from reelsift.runtime import collect_bounded, local_table
 
 RULE_CONDITIONS = 6
@@ -24,13 +24,13 @@ def on_printed_grid(value: Column) -> Column:
 
 def top_nodes(tree: Trees, max_depth: int = 4) -> DataFrame:
     """The nodes down to `max_depth`; `truncated` marks those at which the tree goes on unseen."""
-    shows_split = node_depth() < max_depth
+    shows_split = F.col("depth") < max_depth
     purity = F.aggregate(
         "class_counts", F.lit(0.0), lambda total, count: total + F.pow(count / F.col("rows"), 2)
     )
-    return tree.nodes.where((F.col("node_id") < 2 ** (max_depth + 1)) & (F.col("rows") > 0)).select(
+    return tree.nodes.where((F.col("depth") <= max_depth) & (F.col("rows") > 0)).select(
         "node_id",
-        node_depth().alias("depth"),
+        "depth",
         F.when(shows_split, F.get(F.lit(list(tree.feature_names)), "feature")).alias("feature"),
         F.when(shows_split, F.col("threshold")).alias("threshold"),
         "rows",

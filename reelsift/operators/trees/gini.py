@@ -1,6 +1,5 @@
 """The arithmetic of one tree level: count classes per node and bin, then pick the best splits."""
 
-from collections.abc import Container
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,26 +9,16 @@ from reelsift.operators.blocks import Block
 
 @dataclass(frozen=True)
 class Bins:
-    """The value ranges between which a tree may cut, numbered through all features in order."""
+    """The values between which a tree may cut, numbered through all features in order."""
 
     feature: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    value: np.ndarray
 
     @classmethod
-    def of(cls, values: list[np.ndarray], sampled: Container[int] = ()) -> "Bins":
-        """One bin per sorted, distinct value of each feature.
-
-        The `sampled` features have other values too, so each of their bins reaches down to the
-        value before. A feature and its logarithm then have the same bins, and tie exactly.
-        """
-        low, high = list(values), list(values)
-        for feature, found in enumerate(values):
-            if feature in sampled:
-                edges = found[:-1]
-                low[feature], high[feature] = np.append(-np.inf, edges), np.append(edges, np.inf)
+    def of(cls, values: list[np.ndarray]) -> "Bins":
+        """One bin per sorted, distinct value of each feature."""
         features = np.repeat(np.arange(len(values)), list(map(len, values)))
-        return cls(features, np.concatenate(low), np.concatenate(high))
+        return cls(features, np.concatenate(values))
 
     def first(self, feature: np.ndarray) -> np.ndarray:
         """The lowest bin of each given feature."""
@@ -40,8 +29,8 @@ class Bins:
         bounds = self.first(np.arange(features.shape[1] + 1))
         entries = []
         for column, start, stop in zip(np.ascontiguousarray(features.T), bounds, bounds[1:]):
-            rows = np.flatnonzero(column > self.high[start])
-            bins = start + np.searchsorted(self.high[start : stop - 1], column[rows])
+            rows = np.flatnonzero(column > self.value[start])
+            bins = start + np.searchsorted(self.value[start : stop - 1], column[rows])
             entries.append((rows, bins))
         return entries
 
@@ -73,7 +62,7 @@ def count_classes(
     keys = np.concatenate([np.empty(0, np.int64), *keys])
     keys.sort()
 
-    starts = np.flatnonzero(_changes(keys >> weight_bits))
+    starts = np.flatnonzero(changes(keys >> weight_bits))
     cells = keys[starts] >> weight_bits
     return {
         "slot": cells >> (bin_bits + label_bits),
@@ -88,7 +77,7 @@ def choose_splits(histogram: Block, node_counts: np.ndarray, bins: Bins) -> Bloc
 
     Ties go to the earlier feature and the lower threshold, which lies midway between two values.
     """
-    is_new = _changes(histogram["slot"], histogram["bin"])
+    is_new = changes(histogram["slot"], histogram["bin"])
     slot, bin_no = histogram["slot"][is_new], histogram["bin"][is_new]
     running = np.zeros((node_counts.shape[1], len(slot) + 1))
     running[histogram["label"], np.cumsum(is_new)] = histogram["count"]
@@ -96,34 +85,40 @@ def choose_splits(histogram: Block, node_counts: np.ndarray, bins: Bins) -> Bloc
 
     # Cutting just below a bin sends it and all later bins of the node and feature to the right.
     feature = bins.feature[bin_no]
-    opens_run = _changes(slot, feature)
+    opens_run = changes(slot, feature)
     run_ends = np.append(np.flatnonzero(opens_run)[1:], len(slot))
     right = running.take(run_ends[np.cumsum(opens_run) - 1], axis=1) - running[:, :-1]
     left = node_counts.T.astype(np.float64, order="C").take(slot, axis=1) - right
     left_rows = left.sum(axis=0)
-    purity = np.einsum("ij,ij->j", left, left) / np.maximum(left_rows, 1)
-    purity += np.einsum("ij,ij->j", right, right) / right.sum(axis=0)
+    purity = purity_of(left) + purity_of(right)
     purity[left_rows == 0] = 0
 
     best_purity = np.zeros(len(node_counts))
     np.maximum.at(best_purity, slot, purity)
     best = np.flatnonzero((purity == best_purity[slot]) & (left_rows > 0))
-    best = best[_changes(slot[best])]
-    below = bins.high[np.where(opens_run[best], bins.first(feature[best]), bin_no[best - 1])]
+    best = best[changes(slot[best])]
+    below = bins.value[np.where(opens_run[best], bins.first(feature[best]), bin_no[best - 1])]
     return {
         "slot": slot[best],
         "feature": feature[best],
-        "threshold": _midway(below, bins.low[bin_no[best]]),
+        "threshold": midway(below, bins.value[bin_no[best]]),
         "left_counts": left[:, best].T.astype(np.int64),
+        "purity": purity[best],
     }
 
 
-def _midway(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+def purity_of(counts: np.ndarray) -> np.ndarray:
+    """Rows times (1 - Gini impurity), for class counts that are indexed [class, group]."""
+    return np.einsum("ij,ij->j", counts, counts) / np.maximum(counts.sum(axis=0), 1)
+
+
+def midway(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The threshold between two values; the lower one if no number lies between them."""
     middle = below / 2 + above / 2
     return np.where(middle < above, middle, below)
 
 
-def _changes(*columns: np.ndarray) -> np.ndarray:
+def changes(*columns: np.ndarray) -> np.ndarray:
     """True at the first row and wherever a column differs from the row before."""
     changed = np.zeros(len(columns[0]), bool)
     changed[:1] = True

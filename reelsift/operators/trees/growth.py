@@ -8,16 +8,18 @@ import pyarrow as pa
 
 from reelsift.operators.blocks import Block, to_lists
 from reelsift.operators.splits import LEAF, Splits
+from reelsift.operators.trees.gini import purity_of
 
-# Node i has the children 2i and 2i + 1, so ids of this depth still fit 32 bits.
-MAX_DEPTH = 30
+# Node i has the children 2i and 2i + 1 for as long as those stay below this, that is to depth 61.
+_FIRST_HASHED_ID = 2**62
 
 
 @dataclass(frozen=True)
 class TreeSpec:
     """How one tree is grown. Nodes with fewer than `min_split` rows are not split."""
 
-    max_depth: int = MAX_DEPTH
+    # None means no limit at all.
+    max_depth: int | None = None
     min_split: int = 2
     # The features that the tree may use, by default all.
     features: tuple[str, ...] | None = None
@@ -26,15 +28,31 @@ class TreeSpec:
     bootstrap: bool = False
 
 
-def mix(*parts: np.ndarray | int) -> np.ndarray:
-    """Hash integers into numbers that are uniform in [0, 1), with the SplitMix64 finalizer."""
+def _hash(*parts: np.ndarray | int) -> np.ndarray:
+    """Hash integers into 64 bits, with the SplitMix64 finalizer."""
     state = np.zeros(1, np.uint64)
     for part in parts:
         state = state + np.asarray(part).astype(np.uint64) + 0x9E3779B97F4A7C15
         state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
         state = (state ^ (state >> 27)) * 0x94D049BB133111EB
         state ^= state >> 31
-    return (state >> 11).astype(np.int64) / 2.0**53
+    return state
+
+
+def mix(*parts: np.ndarray | int) -> np.ndarray:
+    """Hash integers into numbers that are uniform in [0, 1)."""
+    return (_hash(*parts) >> 11).astype(np.int64) / 2.0**53
+
+
+def left_child(node_ids: np.ndarray) -> np.ndarray:
+    """The even id of each node's left child; the right one has the next.
+
+    Where doubling would overflow, the id is a hash of the parent's, so depth has no limit.
+    """
+    children = 2 * node_ids
+    if len(deep := np.flatnonzero(node_ids >= _FIRST_HASHED_ID // 2)):
+        children[deep] = _FIRST_HASHED_ID + 2 * (_hash(node_ids[deep]) >> 3).astype(np.int64)
+    return children
 
 
 class GrowthRules:
@@ -43,7 +61,8 @@ class GrowthRules:
     def __init__(self, specs: Sequence[TreeSpec], feature_names: Sequence[str], seed: int = 0):
         self.seed = seed
         self.bootstrap = [spec.bootstrap for spec in specs]
-        self.last_parent = np.array([2 ** min(spec.max_depth, MAX_DEPTH) - 1 for spec in specs])
+        depths = (spec.max_depth for spec in specs)
+        self.max_depth = np.array([np.inf if depth is None else depth for depth in depths])
         self.min_split = np.array([spec.min_split for spec in specs])
         self.allowed = np.array(
             [np.isin(feature_names, spec.features or feature_names) for spec in specs]
@@ -56,7 +75,7 @@ class Growth:
     """The nodes grown so far from some roots, as parallel arrays that gain one level at a time."""
 
     def __init__(self, rules: GrowthRules, **roots: np.ndarray):
-        """Start from roots given by `tree`, `node_id`, `counts` and `parent_rows`."""
+        """Start from roots given by `tree`, `node_id`, `depth`, `counts` and `parent_rows`."""
         self.rules = rules
         self.nodes = self._unsplit(roots)
 
@@ -84,7 +103,7 @@ class Growth:
         leaves = np.flatnonzero((nodes["feature"] == LEAF) & nodes["is_mixed"])
         tree = nodes["tree"][leaves]
         return leaves[
-            (nodes["node_id"][leaves] <= rules.last_parent[tree])
+            (nodes["depth"][leaves] < rules.max_depth[tree])
             & (nodes["rows"][leaves] >= rules.min_split[tree])
             & (nodes["attempts"][leaves] * rules.draws[tree] < rules.width[tree])
         ]
@@ -129,29 +148,49 @@ class Growth:
         children = self._unsplit(
             {
                 "tree": nodes["tree"][parents],
-                "node_id": 2 * nodes["node_id"][parents] + np.arange(len(parents)) % 2,
+                "node_id": left_child(nodes["node_id"][parents]) + np.arange(len(parents)) % 2,
+                "depth": nodes["depth"][parents] + 1,
                 "counts": both_sides.reshape(-1, nodes["counts"].shape[1]),
                 "parent_rows": nodes["rows"][parents],
             }
         )
         self.nodes = {name: np.concatenate([nodes[name], children[name]]) for name in nodes}
 
+    def restrict(self, rules: GrowthRules) -> None:
+        """Go on under `rules` that allow fewer features: undo all splits on the others."""
+        nodes, self.rules = self.nodes, rules
+        is_inner = nodes["feature"] != LEAF
+        undone = np.flatnonzero(is_inner & ~rules.allowed[nodes["tree"], nodes["feature"]])
+        stays, level = np.ones(len(is_inner), bool), undone
+        while len(level):
+            level = np.union1d(nodes["left"][level], nodes["left"][level] + 1)
+            stays[level] = False
+            level = level[is_inner[level]]
+        nodes["feature"][undone], nodes["attempts"][undone], nodes["left"][undone] = LEAF, 0, 0
+        nodes["left"] = (np.cumsum(stays) - 1)[nodes["left"]]
+        self.nodes = {name: column[stays] for name, column in nodes.items()}
+
+    def decreases(self) -> np.ndarray:
+        """Each node's drop in Gini impurity times its rows; 0 for a leaf."""
+        left, purity = self.nodes["left"], purity_of(self.nodes["counts"].T.astype(np.float64))
+        gained = purity[left] + purity.take(left + 1, mode="clip") - purity
+        return np.where(self.nodes["feature"] == LEAF, 0.0, np.maximum(gained, 0.0))
+
     def table(self, subtree: int) -> pa.Table:
-        """The nodes as rows. `decrease` is a split's drop in Gini impurity times its rows."""
+        """The nodes as rows."""
         nodes = self.nodes
         counts, left, is_leaf = nodes["counts"], nodes["left"], nodes["feature"] == LEAF
-        purity = (counts.astype(np.float64) ** 2).sum(axis=1) / np.maximum(nodes["rows"], 1)
-        gained = purity[left] + purity.take(left + 1, mode="clip") - purity
         return pa.table(
             {
                 "tree": nodes["tree"].astype(np.int32),
                 "node_id": nodes["node_id"],
+                "depth": nodes["depth"].astype(np.int32),
                 "subtree": np.full(len(left), subtree),
                 "feature": pa.array(nodes["feature"], pa.int32(), mask=is_leaf),
                 "threshold": pa.array(nodes["threshold"], mask=is_leaf),
                 "class_counts": to_lists(counts.ravel(), np.full(len(left), counts.shape[1])),
                 "rows": nodes["rows"],
                 "parent_rows": nodes["parent_rows"],
-                "decrease": np.where(is_leaf, 0.0, np.maximum(gained, 0.0)),
+                "decrease": self.decreases(),
             }
         )

@@ -1,10 +1,11 @@
 """Fitted trees as a node table, and the queries that apply and assess them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -12,26 +13,43 @@ from pyspark.sql.types import LongType, StructType
 from reelsift.operators.blocks import to_numpy
 from reelsift.operators.joins import cogroup_in_shards, lookup
 from reelsift.operators.splits import LEAF, Splits
-from reelsift.operators.trees.growth import TreeSpec
-from reelsift.runtime import local_table, materialize, spread
+from reelsift.operators.trees.growth import TreeSpec, left_child
+from reelsift.runtime import TooManyValuesError, local_table, materialize
 from reelsift.sources.files import is_complete, write_table
 
-# The root is node 1, and node i sends rows with `feature` <= `threshold` to 2i, others to 2i + 1.
-# `subtree` is the node from which one task grew this one, or CROWN.
+# The root is node 1. A node sends rows with `feature` <= `threshold` to its `left_child`, which is
+# 2i for node i, and others to the next id. `subtree` is the node from which one task grew this one,
+# or CROWN. `decrease` is a split's drop in Gini impurity times its rows.
 NODE_SCHEMA = (
-    "tree int, node_id bigint, subtree bigint, feature int, threshold double, "
+    "tree int, node_id bigint, depth int, subtree bigint, feature int, threshold double, "
     "class_counts array<bigint>, rows bigint, parent_rows bigint, decrease double"
 )
 CROWN = 0
 # Up to this many nodes go to every task. Larger trees meet their rows in a shuffle.
 MAX_BROADCAST_NODES = 1_000_000
+# A crown's splits go to every task, at 32 bytes per node. A crown of this size holds one tree on
+# about 10^12 rows.
+MAX_CROWN_NODES = 16_000_000
 ROWS_PER_GROUP = 100_000
+_VISITS_SCHEMA = "tree int, node_id bigint, label bigint, hits bigint"
 _LEGEND_SCHEMA = "feature_names array<string>, classes array<bigint>"
 
 
-def node_depth() -> Column:
-    """The depth of `node_id`; the root has 0."""
-    return F.length(F.bin("node_id")) - 1
+def decrease_by_feature(nodes: DataFrame) -> DataFrame:
+    """The sum of `decrease` per `tree` and `feature`."""
+    # Decimal sums do not depend on the order of the rows, so ranks are the same in every run.
+    exact = F.col("decrease").cast("decimal(28,12)")
+    return nodes.where("decrease > 0").groupBy("tree", "feature").agg(F.sum(exact).cast("double"))
+
+
+def mean_shares(decreases: Sequence[Sequence], feature_names: Sequence[str]) -> dict[str, float]:
+    """From (tree, feature, decrease), each feature's share, averaged over the trees that split."""
+    shares = np.zeros((max((tree for tree, _, _ in decreases), default=0) + 1, len(feature_names)))
+    for tree, feature, decrease in decreases:
+        shares[tree, feature] = decrease
+    shares = shares[shares.any(axis=1)]
+    mean = (shares / shares.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(shares), 1)
+    return dict(zip(feature_names, mean.tolist()))
 
 
 @dataclass(frozen=True)
@@ -42,10 +60,6 @@ class Trees:
     feature_names: Sequence[str]
     classes: Sequence[int]
 
-    def materialized(self) -> "Trees":
-        """The same trees with their nodes computed and stored."""
-        return replace(self, nodes=materialize(self.nodes))
-
     def save(self, path: str) -> None:
         """Store the nodes together with the feature names and classes that they refer to."""
         write_table(self.nodes, f"{path}/nodes")
@@ -75,13 +89,9 @@ class Trees:
 
     def with_leaves(self, rows: DataFrame) -> DataFrame:
         """Add the `node_id` of the leaf that each row's `features` reach in its `tree`."""
-        routes = self.nodes.select("tree", "node_id", "subtree", "feature", "threshold")
-        if routes.count() <= MAX_BROADCAST_NODES:
-            return rows.withColumn("node_id", _Router(routes.toArrow()).column())
-
-        crown = routes.where(F.col("subtree").isin(CROWN, F.col("node_id")))
-        placed = rows.withColumn("subtree", _Router(crown.toArrow()).column())
-        subtrees = routes.where(F.col("subtree") != CROWN)
+        top, subtrees = self._routes()
+        if subtrees is None:
+            return rows.withColumn("node_id", top.column())
 
         def descend(group: pa.Table, subtree: pa.Table) -> pa.Table:
             reached = group["subtree"]
@@ -89,6 +99,7 @@ class Trees:
                 reached = _Router(subtree).leaves(group["features"], group["tree"], reached)
             return group.append_column("node_id", reached)
 
+        placed = rows.withColumn("subtree", top.column())
         keys, schema = ["tree", "subtree"], StructType(list(rows.schema)).add("node_id", LongType())
         return cogroup_in_shards(placed, subtrees, keys, "key", ROWS_PER_GROUP, descend, schema)
 
@@ -104,20 +115,7 @@ class Trees:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's impurity decrease, averaged over trees that split."""
-        # Decimal sums do not depend on the order of the rows, so ranks are the same in every run.
-        per_tree = (
-            self.nodes.where(F.col("decrease") > 0)
-            .groupBy("tree", "feature")
-            .agg(F.sum(F.col("decrease").cast("decimal(28,12)")).cast("double"))
-            .collect()
-        )
-        trees = sorted({tree for tree, _, _ in per_tree})
-        shares = np.zeros((len(trees), len(self.feature_names)))
-        for tree, feature, decrease in per_tree:
-            shares[trees.index(tree), feature] = decrease
-        shares = shares[shares.any(axis=1)]
-        mean = (shares / shares.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(shares), 1)
-        return dict(zip(self.feature_names, mean.tolist()))
+        return mean_shares(decrease_by_feature(self.nodes).collect(), self.feature_names)
 
     def accuracy_when_pruned(self, rows: DataFrame, specs: Sequence[TreeSpec]) -> DataFrame:
         """Per `tree`, `max_depth` and `min_split`: the `accuracy` on `rows` after such pruning.
@@ -125,13 +123,9 @@ class Trees:
         Growth is greedy, so a stricter setting gives the top of the same tree. Each row is routed
         once; its label is then credited to all nodes on its path, and a setting adds up its leaves.
         """
-        arrivals = materialize(self.with_leaves(rows).groupBy("tree", "node_id", "label").count())
-        visits = (
-            spread(arrivals)
-            .withColumn("steps_up", F.explode(F.sequence(F.lit(0), node_depth())))
-            .groupBy("tree", F.expr("node_id >> steps_up").alias("node_id"), "label")
-            .agg(F.sum("count").alias("hits"))
-        )
+        visits = self._visits(rows).groupBy("tree", "node_id", "label").sum("hits")
+        visits = materialize(visits.withColumnRenamed("sum(hits)", "hits"))
+        scored = visits.where("node_id = 1").groupBy("tree").agg(F.sum("hits").alias("scored"))
         settings = F.array(*[F.struct(*_limits(spec)) for spec in specs])
         limits = F.col("max_depth"), F.col("min_split")
         return (
@@ -141,28 +135,57 @@ class Trees:
             .where(_survives(*limits) & _ends_here(*limits))
             .groupBy("tree", *limits)
             .agg(F.sum(F.coalesce("hits", F.lit(0))).alias("hits"))
-            .join(arrivals.groupBy("tree").agg(F.sum("count").alias("scored")), "tree")
+            .join(scored, "tree")
             .select("tree", *limits, (F.col("hits") / F.col("scored")).alias("accuracy"))
         )
 
-
-def _limits(spec: TreeSpec) -> tuple[Column, Column]:
-    return F.lit(spec.max_depth).alias("max_depth"), F.lit(spec.min_split).alias("min_split")
+    def _routes(self) -> tuple["_Router", DataFrame | None]:
+        """The nodes that go to every task and, if those are only the crown, the other ones."""
+        routes = self.nodes.select("tree", "node_id", "subtree", "feature", "threshold")
+        if routes.count() <= MAX_BROADCAST_NODES:
+            return _Router(routes.toArrow()), None
+        crown = routes.where(F.col("subtree").isin(CROWN, F.col("node_id")))
+        if crown.count() > MAX_CROWN_NODES:
+            raise TooManyValuesError("These trees have too many large nodes to be applied at once.")
+        return _Router(crown.toArrow()), routes.where(F.col("subtree") != CROWN)
+
+    def _visits(self, rows: DataFrame) -> DataFrame:
+        """Partial counts of the rows of each `label` that pass through each node."""
+        top, subtrees = self._routes()
+        rows = rows.select("key", "features", "tree", "label")
+
+        def from_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from top.visits(batch).to_batches()
+
+        def below_crown(group: pa.Table, subtree: pa.Table) -> pa.Table:
+            visits = _Router(subtree).visits(group, group["subtree"])
+            return visits.filter(pc.field("node_id") != group["subtree"][0])
+
+        visits = rows.drop("key").mapInArrow(from_roots, _VISITS_SCHEMA)
+        if subtrees is None:
+            return visits
+        placed, keys = rows.withColumn("subtree", top.column()), ["tree", "subtree"]
+        deeper = cogroup_in_shards(
+            placed, subtrees, keys, "key", ROWS_PER_GROUP, below_crown, visits.schema
+        )
+        return visits.union(deeper)
 
 
-def _first_id_below(depth: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(2).cast("bigint"), depth)
+def _limits(spec: TreeSpec) -> tuple[Column, Column]:
+    max_depth = F.lit(spec.max_depth).cast("int")
+    return max_depth.alias("max_depth"), F.lit(spec.min_split).alias("min_split")
 
 
 def _survives(max_depth: Column, min_split: Column) -> Column:
     """Whether a node is part of the tree under these limits."""
-    is_shallow = F.col("node_id") < _first_id_below(max_depth)
-    return (F.col("node_id") == 1) | (is_shallow & (F.col("parent_rows") >= min_split))
+    is_shallow = max_depth.isNull() | (F.col("depth") <= max_depth)
+    return (F.col("depth") == 0) | (is_shallow & (F.col("parent_rows") >= min_split))
 
 
 def _ends_here(max_depth: Column, min_split: Column) -> Column:
     """Whether a surviving node is a leaf under these limits."""
-    is_deepest = 2 * F.col("node_id") >= _first_id_below(max_depth)
+    is_deepest = F.col("depth").eqNullSafe(max_depth)
     return F.col("feature").isNull() | is_deepest | (F.col("rows") < min_split)
 
 
@@ -171,24 +194,31 @@ class _Router:
 
     def __init__(self, nodes: pa.Table):
         nodes = nodes.sort_by([("tree", "ascending"), ("node_id", "ascending")])
-        self.node_ids = to_numpy(nodes["node_id"])
-        self.keys = self._key(nodes["tree"], self.node_ids)
-        left_keys = self._key(nodes["tree"], 2 * self.node_ids)
+        self.trees, self.node_ids = to_numpy(nodes["tree"]), to_numpy(nodes["node_id"])
+        children = left_child(self.node_ids)
+        left = self._places(self.trees, children)
         # A node whose children are not among these nodes is where routing ends.
-        goes_on = np.isin(left_keys, self.keys)
+        goes_on = self.node_ids[left] == children
         feature = np.where(goes_on, to_numpy(nodes["feature"].fill_null(LEAF)), LEAF)
-        threshold = to_numpy(nodes["threshold"].fill_null(0.0))
-        self.splits = Splits(feature, threshold, np.searchsorted(self.keys, left_keys))
+        self.splits = Splits(feature, to_numpy(nodes["threshold"].fill_null(0.0)), left)
 
-    @staticmethod
-    def _key(tree: pa.Array, node_id: np.ndarray | int) -> np.ndarray:
-        return (to_numpy(tree).astype(np.int64) << 32) + node_id
+    def _places(self, trees: np.ndarray, node_ids: np.ndarray) -> np.ndarray:
+        """Where the given nodes are; for a missing one, where another node of its tree is."""
+        places = np.empty(len(trees), np.int64)
+        for tree in np.unique(trees):
+            first, end = np.searchsorted(self.trees, [tree, tree + 1])
+            asked = trees == tree
+            places[asked] = first + np.searchsorted(self.node_ids[first : end - 1], node_ids[asked])
+        return places
+
+    def _descend(self, features: pa.Array, tree: pa.Array, start: pa.Array | None) -> np.ndarray:
+        start_ids = np.ones(len(tree), np.int64) if start is None else to_numpy(start)
+        return self.splits.descend(to_numpy(features), self._places(to_numpy(tree), start_ids))
 
     def leaves(self, features: pa.Array, tree: pa.Array, start: pa.Array | None = None) -> pa.Array:
-        if not len(self.keys):
+        if not len(self.trees):
             return pa.nulls(len(tree), pa.int64())
-        nodes = np.searchsorted(self.keys, self._key(tree, 1 if start is None else to_numpy(start)))
-        return pa.array(self.node_ids[self.splits.descend(to_numpy(features), nodes)])
+        return pa.array(self.node_ids[self._descend(features, tree, start)])
 
     def column(self) -> Column:
         @F.arrow_udf("bigint")
@@ -196,3 +226,17 @@ class _Router:
             return self.leaves(features, tree)
 
         return leaf("features", "tree")
+
+    def visits(self, rows: pa.Table | pa.RecordBatch, start: pa.Array | None = None) -> pa.Table:
+        """How many of the rows of each label pass through each node."""
+        labels, label_no = np.unique(to_numpy(rows["label"]), return_inverse=True)
+        passed, parents = [np.empty(0, np.int64)], self.splits.parents()
+        nodes = self._descend(rows["features"], rows["tree"], start) if len(parents) else parents
+        while len(nodes):
+            passed.append(nodes * len(labels) + label_no)
+            has_parent = parents[nodes] >= 0
+            nodes, label_no = parents[nodes[has_parent]], label_no[has_parent]
+        cells, hits = np.unique(np.concatenate(passed), return_counts=True)
+        nodes, label_no = np.divmod(cells, len(labels))
+        columns = [self.trees[nodes], self.node_ids[nodes], labels[label_no], hits]
+        return pa.table(columns, ["tree", "node_id", "label", "hits"])

@@ -1,7 +1,6 @@
 """The second phase of growing trees: each node that the crown left open is finished by one task.
 
-Its rows, which are bounded in number, are shuffled to that task, and there the tree may cut between
-any two distinct values.
+Its rows, which are bounded in number, are shuffled to that task.
 """
 
 import math
@@ -22,85 +21,137 @@ from reelsift.runtime import task_count
 
 # The rows of finished leaves are swept out once the open ones fall to this share.
 _SWEEP_SHARE = 0.7
-
-
-def subtree_rows(data: TrainingData, crown: Growth) -> DataFrame:
-    """The training rows of each open node of `crown`, packed and shuffled to that node's task."""
-    waiting = _largest_first(crown)
+# A row is shuffled once per tree, so each feature travels as the first type that holds it exactly.
+_TRAVEL_TYPES = ("bool", "uint8", "float32", "float64")
+
+
+class Subtrees:
+    """The open nodes of some `trees` of a crown, and their rows on the way to their tasks."""
+
+    def __init__(self, data: TrainingData, crown: Growth, trees: np.ndarray):
+        self._crown, self._is_own = crown, np.isin(crown.nodes["tree"], trees)
+        waiting = crown.open_nodes()
+        waiting = waiting[self._is_own[waiting]]
+        # Dealt to tasks in turn, the largest first, the nodes give even loads.
+        self._waiting = waiting[np.argsort(-crown.nodes["rows"][waiting], kind="stable")]
+        inherited = "tree", "node_id", "depth", "counts", "parent_rows"
+        self._roots = {name: crown.nodes[name][self._waiting] for name in inherited}
+        needed = math.ceil(2 * crown.nodes["rows"][waiting].sum() / data.rows_per_task)
+        self._tasks = max(min(len(waiting), task_count(data.blocks.table.sparkSession, needed)), 1)
+        self.rows = _deal_rows(data, crown, self._waiting).repartitionById(self._tasks, "slot")
+
+    def nodes(self) -> DataFrame:
+        """The node table of the finished trees. Reading it grows them."""
+        crown, rules, roots = self._crown, self._crown.rules, self._roots
+
+        def grow(pieces: pa.Table) -> pa.Table:
+            subtree = _planted(roots, pieces, rules)
+            _grow_fully(subtree, pieces)
+            return subtree.table(subtree=subtree.nodes["node_id"][0])
+
+        settled = crown.table(subtree=CROWN).filter(self._is_own & (crown.slots(self._waiting) < 0))
+        nodes = self.rows.sparkSession.createDataFrame(settled, StructType.fromDDL(NODE_SCHEMA))
+        if not len(self._waiting):
+            return nodes
+        return self.rows.groupBy("slot").applyInArrow(grow, NODE_SCHEMA).union(nodes.coalesce(1))
+
+    def regrown(self, rules: GrowthRules, earlier: DataFrame | None) -> DataFrame:
+        """Each subtree under `rules`: its `slot`, `decreases` by feature, and its packed nodes.
+
+        Of an `earlier` such result, under rules with more features, all that still holds is kept.
+        """
+        roots = self._roots
+
+        def regrow(pieces: pa.Table, before: pa.Table | None) -> pa.Table:
+            subtree = _planted(roots, pieces, rules)
+            if before is not None:
+                subtree.nodes = concatenate(list(unpacked([before])))
+                subtree.restrict(rules)
+            _grow_fully(subtree, pieces)
+            slot, decreases = pieces["slot"].chunk(0)[:1], [decrease_of_features(subtree)]
+            return pa.table(packed([subtree.nodes], slot=slot, decreases=decreases))
+
+        rows, schema = self.rows.groupBy("slot"), f"slot int, decreases array<double>, {PACKED}"
+        if earlier is None:
+            return rows.applyInArrow(lambda pieces: regrow(pieces, None), schema)
+        beside_rows = earlier.repartitionById(self._tasks, "slot")
+        return rows.cogroup(beside_rows.groupBy("slot")).applyInArrow(regrow, schema)
+
+
+def decrease_of_features(growth: Growth) -> np.ndarray:
+    """What the splits on each feature gain, over all nodes grown so far."""
+    features = growth.rules.allowed.shape[1]
+    return np.bincount(growth.nodes["feature"].clip(0), growth.decreases(), features)
+
+
+def _deal_rows(data: TrainingData, crown: Growth, waiting: np.ndarray) -> DataFrame:
     router = CrownRouter(crown, waiting)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpacked(batches):
-            is_byte, compact = _compact(block)
+            types, compact = _compact(block)
             for slots, weights in router.route(block):
                 columns = compact | {"weight": weights}
                 order = np.argsort(slots)[np.count_nonzero(slots < 0) :]
                 found, starts = np.unique(slots[order], return_index=True)
                 for slot, rows in zip(found, np.split(order, starts[1:])):
                     piece = {name: column.take(rows, axis=0) for name, column in columns.items()}
-                    yield packed([(is_byte, piece)], slot=pa.array([slot], pa.int32()))
-
-    table = data.blocks.table
-    needed = math.ceil(2 * crown.nodes["rows"][waiting].sum() / data.rows_per_task)
-    tasks = max(min(len(waiting), task_count(table.sparkSession, needed)), 1)
-    return table.mapInArrow(deal, f"slot int, {PACKED}").repartitionById(tasks, "slot")
-
-
-def finish_trees(crown: Growth, rows: DataFrame, rules: GrowthRules) -> DataFrame:
-    """The node table of `crown` and of the subtrees that its `subtree_rows` give under `rules`."""
-    waiting = _largest_first(crown)
-    inherited = "tree", "node_id", "counts", "parent_rows"
-    roots = {name: crown.nodes[name][waiting] for name in inherited}
-
-    def grow(pieces: pa.Table) -> pa.Table:
-        slot = pieces["slot"][0].as_py()
-        subtree = Growth(rules, **{name: column[[slot]] for name, column in roots.items()})
-        _grow_fully(subtree, concatenate([_expand(*piece) for piece in unpacked([pieces])]))
-        return subtree.table(subtree=roots["node_id"][slot])
-
-    settled = crown.table(subtree=CROWN).filter(crown.slots(waiting) < 0)
-    nodes = rows.sparkSession.createDataFrame(settled, StructType.fromDDL(NODE_SCHEMA))
-    if not len(waiting):
-        return nodes
-    return rows.groupBy("slot").applyInArrow(grow, NODE_SCHEMA).unionByName(nodes.coalesce(1))
+                    yield packed([(types, piece)], slot=pa.array([slot], pa.int32()))
 
-
-def _largest_first(crown: Growth) -> np.ndarray:
-    """The open nodes in an order that gives even loads when they are dealt to tasks in turn."""
-    waiting = crown.open_nodes()
-    return waiting[np.argsort(-crown.nodes["rows"][waiting], kind="stable")]
+    return data.blocks.table.mapInArrow(deal, f"slot int, {PACKED}")
 
 
 def _compact(block: Block) -> tuple[np.ndarray, Block]:
-    """A row is shuffled once per tree, so its flags and codes travel as single bytes."""
+    """Each feature's place among the `_TRAVEL_TYPES`, and one matrix of features per type."""
     features = block["features"]
-    is_byte = (features == features.clip(0, 255).astype(np.uint8)).all(axis=0)
-    return is_byte, {
-        "bytes": np.ascontiguousarray(features[:, is_byte], np.uint8),
-        "doubles": np.ascontiguousarray(features[:, ~is_byte]),
-        "label": block["label"],
+    with np.errstate(invalid="ignore", over="ignore"):
+        fits = [(features == features.astype(name)).all(axis=0) for name in _TRAVEL_TYPES]
+    types = np.argmax(fits, axis=0)
+    columns = {
+        name: np.ascontiguousarray(features[:, types == place], name)
+        for place, name in enumerate(_TRAVEL_TYPES)
     }
+    return types, columns | {"bool": np.packbits(columns["bool"], axis=1), "label": block["label"]}
 
 
-def _expand(is_byte: np.ndarray, piece: Block) -> Block:
-    places = np.argsort(np.argsort(~is_byte, kind="stable"))
-    features = np.hstack([piece["bytes"], piece["doubles"]]).take(places, axis=1)
+def _expand(types: np.ndarray, piece: Block) -> Block:
+    piece["bool"] = np.unpackbits(piece["bool"], axis=1, count=np.count_nonzero(types == 0))
+    places = np.argsort(np.argsort(types, kind="stable"))
+    features = np.hstack([piece[name] for name in _TRAVEL_TYPES]).take(places, axis=1)
     return {"features": features, "label": piece["label"], "weight": piece["weight"]}
 
 
-def _grow_fully(subtree: Growth, block: Block) -> None:
-    features, labels, weights = block["features"], block["label"], block["weight"]
-    bins = Bins.of([np.unique(column) for column in features.T])
-    entries, unswept_rows = bins.entries(features), len(features)
-    shape = len(bins.feature), subtree.nodes["counts"].shape[1]
-    leaves = np.zeros(len(features), np.int64)
-    while len(chosen := subtree.open_nodes()):
+def _planted(roots: Block, pieces: pa.Table, rules: GrowthRules) -> Growth:
+    slot = pieces["slot"][0].as_py()
+    return Growth(rules, **{name: column[[slot]] for name, column in roots.items()})
+
+
+def _grow_fully(subtree: Growth, pieces: pa.Table) -> None:
+    """Split the open nodes, a level at a time, until none is left."""
+    if not len(chosen := subtree.open_nodes()):
+        return
+    block = concatenate([_expand(*piece) for piece in unpacked([pieces])])
+    features = block["features"]
+    leaves = subtree.splits().leading_to(chosen).descend(features, 0)
+    rows = np.flatnonzero(subtree.slots(chosen)[leaves] >= 0)
+    leaves, labels, weights = leaves[rows], block["label"][rows], block["weight"][rows]
+    columns = np.asfortranarray(features[rows])
+    bins = Bins.of([np.unique(column) for column in columns.T])
+    entries, shape = bins.entries(columns), (len(bins.feature), subtree.nodes["counts"].shape[1])
+
+    while len(chosen):
         slots = subtree.slots(chosen)[leaves]
         is_open = slots >= 0
-        if is_open.sum() < _SWEEP_SHARE * unswept_rows:
-            kept = (np.flatnonzero(is_open.take(rows)) for rows, _ in entries)
-            entries = [(rows[each], found[each]) for (rows, found), each in zip(entries, kept)]
-            unswept_rows = is_open.sum()
+        if np.count_nonzero(is_open) < _SWEEP_SHARE * len(rows):
+            entries = _entries_of_rows(entries, is_open)
+            per_row = (each[is_open] for each in (rows, leaves, slots, labels, weights))
+            rows, leaves, slots, labels, weights = per_row
         counts = count_classes(entries, slots, subtree.candidates(chosen), labels, weights, shape)
         subtree.split(chosen, choose_splits(counts, subtree.nodes["counts"][chosen], bins))
-        leaves = subtree.splits().descend(features, leaves)
+        leaves, chosen = subtree.splits().descend(features, leaves, rows), subtree.open_nodes()
+
+
+def _entries_of_rows(entries: list[tuple], is_kept: np.ndarray) -> list[tuple]:
+    new_number = np.cumsum(is_kept) - 1
+    kept = (np.flatnonzero(is_kept.take(rows)) for rows, _ in entries)
+    return [(new_number[rows[each]], bins[each]) for (rows, bins), each in zip(entries, kept)]

@@ -1,26 +1,37 @@
 """Grow many trees at once, in the two phases of PLANET (Panda et al., 2009).
 
 The *crown* of a tree is its large nodes, which are split by passes over the whole table. Below it
-hang *subtrees*, each small enough to be finished by one task.
+hang *subtrees*, each small enough to be finished by one task. All trees share the passes. The rows
+of subtrees are shuffled for a few trees at a time, and released before those of the next few.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from functools import reduce
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 
 from reelsift.operators.examples import Examples
 from reelsift.operators.splits import LEAF
-from reelsift.operators.trees.crown import MAX_CROWN_NODES, grow_crown
+from reelsift.operators.trees.crown import grow_crown
 from reelsift.operators.trees.growth import Growth, GrowthRules, TreeSpec
-from reelsift.operators.trees.model import NODE_SCHEMA, Trees
-from reelsift.operators.trees.subtrees import finish_trees, subtree_rows
+from reelsift.operators.trees.model import (
+    MAX_CROWN_NODES,
+    NODE_SCHEMA,
+    Trees,
+    decrease_by_feature,
+    mean_shares,
+)
+from reelsift.operators.trees.subtrees import Subtrees, decrease_of_features
 from reelsift.operators.trees.training_data import TrainingData
-from reelsift.runtime import cached, local_table
+from reelsift.runtime import cached, local_table, materialize, release_shuffles, run_together, settle
 
+# A shuffle holds the rows once for each of its trees. A second one is under way meanwhile, so that
+# no core waits for the last task of the first.
+TREES_PER_SHUFFLE = 4
+_SHUFFLES_AT_ONCE = 2
 # Uneven splits leave subtrees well below the size limit, and each of them costs two crown nodes.
 _CROWN_NODES_PER_FULL_TASK = 8
 
@@ -29,54 +40,83 @@ def grow_trees(
     examples: Examples, specs: Sequence[TreeSpec], trains_on: Sequence[Column] = (), seed: int = 42
 ) -> Trees:
     """Grow one tree per spec: tree i on the rows where `trains_on[i]` holds, by default on all."""
-    with unstored_trees(examples, specs, trains_on, seed) as trees:
-        return trees.materialized()
-
-
-@contextmanager
-def unstored_trees(
-    examples: Examples, specs: Sequence[TreeSpec], trains_on: Sequence[Column] = (), seed: int = 42
-) -> Iterator[Trees]:
-    """Like `grow_trees`, for a single use: the subtrees are grown when their nodes are read."""
+    parts = _grow_in_batches(examples, specs, trains_on, seed, settle)
+    parts = parts or [local_table(examples.rows.sparkSession, [], NODE_SCHEMA)]
+    return Trees(reduce(DataFrame.union, parts), examples.feature_names, examples.classes)
+
+
+def importances_of_trees(
+    examples: Examples, specs: Sequence[TreeSpec], seed: int = 42
+) -> dict[str, float]:
+    """What `grow_trees(...).importances()` gives, without storing a node."""
+
+    def sum_up(nodes: DataFrame) -> list[Row]:
+        totals = decrease_by_feature(nodes)
+        rows = totals.collect()
+        release_shuffles(totals)
+        return rows
+
+    parts = _grow_in_batches(examples, specs, (), seed, sum_up)
+    return mean_shares([row for part in parts for row in part], examples.feature_names)
+
+
+def _grow_in_batches[T](
+    examples: Examples,
+    specs: Sequence[TreeSpec],
+    trains_on: Sequence[Column],
+    seed: int,
+    consume: Callable[[DataFrame], T],
+) -> list[T]:
+    """Hand the node table of every few trees to `consume`, and return its results."""
     if not examples.size:
-        nothing = local_table(examples.rows.sparkSession, [], NODE_SCHEMA)
-        yield Trees(nothing, examples.feature_names, examples.classes)
-        return
+        return []
 
-    rules = GrowthRules(specs, examples.feature_names, seed)
+    def finish(crown: Growth, trees: np.ndarray) -> T:
+        return consume(Subtrees(data, crown, trees).nodes())
+
+    rules, results = GrowthRules(specs, examples.feature_names, seed), []
     with TrainingData(examples, trains_on) as data:
         crown_nodes = _CROWN_NODES_PER_FULL_TASK * math.ceil(examples.size / data.rows_per_task)
-        trees_at_once = max(MAX_CROWN_NODES // crown_nodes, 1)
-        parts = []
-        for trees in np.array_split(np.arange(len(specs)), math.ceil(len(specs) / trees_at_once)):
+        for trees in _batches(np.arange(len(specs)), max(MAX_CROWN_NODES // crown_nodes, 1)):
             crown = grow_crown(data, rules, trees)
-            parts.append(finish_trees(crown, subtree_rows(data, crown), rules))
-        yield Trees(reduce(DataFrame.unionByName, parts), examples.feature_names, examples.classes)
+            steps = [partial(finish, crown, some) for some in _batches(trees, TREES_PER_SHUFFLE)]
+            results += run_together(examples.rows.sparkSession, *steps, at_once=_SHUFFLES_AT_ONCE)
+    return results
+
+
+def _batches(trees: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.array_split(trees, math.ceil(len(trees) / size))
 
 
 class ShrinkingTree(ExitStack):
     """A full tree that is refitted on ever fewer features. Use it in a `with` statement.
 
-    A tree changes only below its splits on a dropped feature. The crown and the shuffled rows of
-    its subtrees are therefore kept for as long as the crown's own features remain.
+    A tree changes only below its splits on a dropped feature, and only those parts are grown again.
+    The crown and the shuffled rows are kept for as long as the crown's own features remain.
     """
 
     def __init__(self, data: TrainingData):
         super().__init__()
         self._data = data
         self._crown: Growth | None = None
-        self._rows: DataFrame | None = None
+        self._subtrees: Subtrees | None = None
+        self._grown: DataFrame | None = None
 
     def importances(self, features: Sequence[str]) -> dict[str, float]:
-        """The importances of `features`, which must be among those of the last call."""
-        examples = self._data.examples
-        rules = GrowthRules([TreeSpec(features=tuple(features))], examples.feature_names)
+        """The impurity decrease of `features`, which must be among those of the last call."""
+        names, only_tree = self._data.examples.feature_names, np.array([0])
+        rules = GrowthRules([TreeSpec(features=tuple(features))], names)
         if self._crown is None or not self._crown_keeps_to(rules):
             self.close()
-            self._crown = grow_crown(self._data, rules, np.array([0]))
-            self._rows = self.enter_context(cached(subtree_rows(self._data, self._crown)))
-        nodes = finish_trees(self._crown, self._rows, rules)
-        found = Trees(nodes, examples.feature_names, examples.classes).importances()
+            self._crown, self._grown = grow_crown(self._data, rules, only_tree), None
+            self._subtrees = Subtrees(self._data, self._crown, only_tree)
+            self.enter_context(cached(self._subtrees.rows))
+
+        self._grown = materialize(self._subtrees.regrown(rules, self._grown))
+        below = [row.decreases for row in self._grown.select("decreases").collect()]
+        totals = map(math.fsum, zip(decrease_of_features(self._crown), *below))
+        # Rounding hides how the nodes were divided among subtrees.
+        found = {name: float(f"{total:.10e}") for name, total in zip(names, totals)}
         return {name: found[name] for name in features}
 
     def _crown_keeps_to(self, rules: GrowthRules) -> bool:

@@ -17,7 +17,7 @@ from reelsift.operators.trees.gini import Bins
 from reelsift.operators.trees.growth import GrowthRules, mix
 from reelsift.runtime import spread
 
-# In large nodes, a feature with more distinct values than this is cut at about as many quantiles.
+# A feature with more distinct values than this is *fine*: large nodes search it by narrowing.
 MAX_BINS = 1024
 # A task that finishes a subtree holds at most this many feature values.
 MAX_SUBTREE_VALUES = 8_000_000
@@ -47,9 +47,9 @@ class TrainingData(ExitStack):
         self.blocks = self._pack(self._rows)
 
     @cached_property
-    def bins(self) -> Bins:
-        """Where large nodes may be cut."""
-        return _fit_bins(self.blocks, self.examples.size)
+    def cuts(self) -> tuple[Bins, dict[int, np.ndarray]]:
+        """Where a large node looks first: all values of a feature, or quantiles of a fine one."""
+        return _fit_cuts(self.blocks, self.examples.size)
 
     def regroup(self, splits: Splits) -> None:
         """Pack the rows anew, so that a block holds few leaves of the first tree in `splits`.
@@ -95,8 +95,8 @@ def row_weights(block: Block, rules: GrowthRules, tree: int) -> np.ndarray:
     return np.bincount(block["row"], weights).astype(np.int16)
 
 
-def _fit_bins(blocks: Blocks, rows: int) -> Bins:
-    """One bin per value where a feature has few, else bins around the quantiles of a sample."""
+def _fit_cuts(blocks: Blocks, rows: int) -> tuple[Bins, dict[int, np.ndarray]]:
+    """The quantiles come from a sample. They steer the search, but never change its outcome."""
     rate = _SAMPLES_PER_BIN * MAX_BINS / rows
 
     def lowest_values(*parts: np.ndarray) -> np.ndarray:
@@ -111,8 +111,9 @@ def _fit_bins(blocks: Blocks, rows: int) -> Bins:
         return list(map(lowest_values, a[0], b[0])), np.concatenate([a[1], b[1]])
 
     values, sample = blocks.aggregate(summarize, merge)
-    sampled = [feature for feature, found in enumerate(values) if len(found) > MAX_BINS]
+    fine = [feature for feature, found in enumerate(values) if len(found) > MAX_BINS]
     stride = max(round(len(sample) / MAX_BINS), 1)
-    for feature in sampled:
-        values[feature] = np.unique(np.sort(sample[:, feature])[::stride])
-    return Bins.of(values, sampled)
+    quantiles = {feature: np.unique(np.sort(sample[:, feature])[::stride]) for feature in fine}
+    for feature in fine:
+        values[feature] = np.array([np.inf])
+    return Bins.of(values), quantiles

@@ -7,17 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelsift.operators.sampling import in_folds_with_holdout
-from reelsift.operators.selection import eliminate_features
+from reelsift.operators.selection import eliminate_features, forest_importances
 from reelsift.operators.trees import (
     Trees,
     TreeSpec,
     crown,
     grow_trees,
     model,
+    narrowing,
     training,
     training_data,
 )
+from reelsift.operators.trees.growth import left_child
 from reelsift.operators.trees.tuning import tune_tree
+from reelsift.runtime import release_shuffles
 from tests.helpers import assert_same_rows, make_examples
 
 CLASSES = np.array([-4, 3, 2**40])
@@ -27,11 +30,15 @@ def purity(labels):
     return (np.unique(labels, return_counts=True)[1] ** 2).sum() / len(labels)
 
 
-def plain_tree(features, labels, spec, node_id=1):
+def child_of(node_id):
+    return 2 * node_id if node_id < 2**61 else int(left_child(np.array([node_id]))[0])
+
+
+def plain_tree(features, labels, spec, node_id=1, depth=0):
     """Node id -> (feature, threshold, class counts, decrease), by trying every split."""
     counts = (labels == CLASSES[:, None]).sum(axis=1).tolist()
     best = None
-    if node_id < 2**spec.max_depth and len(labels) >= spec.min_split and len(set(labels)) > 1:
+    if depth != spec.max_depth and len(labels) >= spec.min_split and len(set(labels)) > 1:
         for feature, column in enumerate(features.T):
             values = np.unique(column)
             for threshold in values[:-1] / 2 + values[1:] / 2:
@@ -44,15 +51,15 @@ def plain_tree(features, labels, spec, node_id=1):
     left = features[:, feature] <= threshold
     return {
         node_id: (feature, threshold, counts, score - purity(labels)),
-        **plain_tree(features[left], labels[left], spec, 2 * node_id),
-        **plain_tree(features[~left], labels[~left], spec, 2 * node_id + 1),
+        **plain_tree(features[left], labels[left], spec, child_of(node_id), depth + 1),
+        **plain_tree(features[~left], labels[~left], spec, child_of(node_id) + 1, depth + 1),
     }
 
 
 def plain_leaf(tree, row):
     node_id = 1
     while (feature := tree[node_id][0]) is not None:
-        node_id = 2 * node_id + int(row[feature] > tree[node_id][1])
+        node_id = child_of(node_id) + int(row[feature] > tree[node_id][1])
     return node_id
 
 
@@ -83,18 +90,58 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(training_data, "MAX_SUBTREE_VALUES", 360)
 
 
-def test_trees_equal_the_plain_ones_node_for_node(examples, data, small_tasks):
+def assert_equals_plain_tree(nodes, expected):
+    assert sorted(node.node_id for node in nodes) == sorted(expected)
+    for node in nodes:
+        feature, threshold, counts, decrease = expected[node.node_id]
+        assert (node.feature, node.threshold, node.class_counts) == (feature, threshold, counts)
+        assert node.decrease == pytest.approx(decrease)
+
+
+@pytest.mark.parametrize("bins", [1024, 8])
+def test_trees_equal_the_plain_ones_node_for_node(examples, data, small_tasks, monkeypatch, bins):
+    monkeypatch.setattr(training_data, "MAX_BINS", bins)
+    monkeypatch.setattr(narrowing, "RUN_ROWS", 10)
+    monkeypatch.setattr(narrowing, "CELLS_PER_RANGE", 3)
     features, labels = data
     specs = [TreeSpec(), TreeSpec(max_depth=4, min_split=30)]
     trees = grow_trees(examples, specs, [F.lit(True), F.col("key") < 300])
     for number, rows in enumerate([slice(None), slice(300)]):
         expected = plain_tree(features[rows], labels[rows], specs[number])
-        nodes = trees.nodes.where(F.col("tree") == number).collect()
-        assert sorted(node.node_id for node in nodes) == sorted(expected)
-        for node in nodes:
-            feature, threshold, counts, decrease = expected[node.node_id]
-            assert (node.feature, node.class_counts) == (feature, counts)
-            assert (node.threshold, node.decrease) == pytest.approx((threshold, decrease))
+        assert_equals_plain_tree(trees.nodes.where(F.col("tree") == number).collect(), expected)
+
+
+def test_a_few_rows_beside_a_huge_tie_get_a_leaf_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(crown, "MIN_SUBTREE_ROWS", 16_000)
+    steps = 10 * np.arange(12_000)
+    values = np.concatenate([1_000 + steps, [200_000] * 22_000, [199_999] * 6, 300_000 + steps])
+    examples = make_examples(spark, values[:, None], np.repeat(range(4), [12_000, 22_000, 6, 12_000]))
+    leaves = grow_trees(examples, [TreeSpec()]).nodes.where("feature IS NULL").collect()
+    assert sorted(max(leaf.class_counts) for leaf in leaves) == [6, 12_000, 12_000, 22_000]
+
+
+def test_a_tree_is_the_same_alone_and_beside_others(spark, monkeypatch):
+    monkeypatch.setattr(crown, "MIN_SUBTREE_ROWS", 1_500)
+    random = np.random.default_rng(1)
+    values = random.pareto(1, (4_000, 2))
+    examples = make_examples(spark, values, (values + random.normal(size=(4_000, 2)) > 1).sum(1))
+    alone, beside = (grow_trees(examples, [TreeSpec()] * n).nodes.where("tree = 0") for n in (1, 7))
+    assert_same_rows(alone.drop("subtree"), beside.drop("subtree"))
+
+
+@pytest.mark.parametrize("broadcast_nodes", [10**6, 0])
+def test_depth_has_no_limit(spark, monkeypatch, broadcast_nodes):
+    monkeypatch.setattr(model, "MAX_BROADCAST_NODES", broadcast_nodes)
+    features, labels = np.arange(90.0)[:, None], CLASSES[np.arange(90) % 3]
+    examples = make_examples(spark, features, labels)
+    chain = grow_trees(examples, [TreeSpec()])
+    assert chain.nodes.agg(F.max("depth")).first()[0] == 89
+    assert_equals_plain_tree(chain.nodes.collect(), plain_tree(features, labels, TreeSpec()))
+
+    rows, specs = examples.rows.withColumn("tree", F.lit(0)), [TreeSpec(), TreeSpec(70)]
+    assert chain.predict(rows).where("prediction = label").count() == 90
+    found = chain.accuracy_when_pruned(rows, specs).select("max_depth", "accuracy").collect()
+    assert dict(found) == {None: 1.0, 70: 77 / 90}
 
 
 @pytest.mark.parametrize("broadcast_nodes", [10**6, 0])
@@ -112,14 +159,6 @@ def test_saved_trees_route_rows_to_their_leaves(
     assert (found.prediction == plain_predictions(expected, data[0])).all()
 
 
-def test_binned_splits_are_almost_the_best(spark, monkeypatch):
-    monkeypatch.setattr(training_data, "MAX_BINS", 128)
-    values = np.random.default_rng(1).pareto(1, 4000)
-    examples = make_examples(spark, values[:, None], (values > 2).astype(int))
-    root = grow_trees(examples, [TreeSpec(max_depth=1)]).nodes.where("node_id = 1").first()
-    assert abs((values <= root.threshold).mean() - (values <= 2).mean()) < 0.01
-
-
 def test_forests_do_not_depend_on_partitions_or_batches(examples, monkeypatch):
     specs = [TreeSpec(features_per_split=2, bootstrap=True)] * 6
     forest = grow_trees(examples, specs)
@@ -133,13 +172,30 @@ def test_forests_do_not_depend_on_partitions_or_batches(examples, monkeypatch):
     importances = forest.importances()
     assert sum(importances.values()) == pytest.approx(1) and importances["f5"] == 0
     assert min(importances["f0"], importances["f1"]) > importances["f2"] > importances["f3"]
+    monkeypatch.setattr(training, "TREES_PER_SHUFFLE", 1)
+    assert forest_importances(examples, trees=6) == importances
+
+
+def test_a_forest_holds_the_shuffles_of_only_a_few_trees_at_a_time(spark, examples, monkeypatch):
+    def live_shuffles():
+        return spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses().size()
+
+    def release(df):
+        live.append(live_shuffles())
+        release_shuffles(df)
+
+    live = []
+    monkeypatch.setattr(training, "TREES_PER_SHUFFLE", 1)
+    monkeypatch.setattr(training, "release_shuffles", release)
+    forest_importances(examples, trees=16)
+    assert len(live) == 16 and max(live) - live[0] <= 4
 
 
 def test_grid_accuracies_equal_those_of_direct_fits(examples, data):
     features, labels = data
     folded = in_folds_with_holdout(examples)
     parts = folded.rows.orderBy("key").toPandas()
-    tuned = tune_tree(folded, [2, 30], [2, 40])
+    tuned = tune_tree(folded, [2, None], [2, 40])
 
     def accuracy(spec, held_out):
         tree = plain_tree(features[~held_out], labels[~held_out], spec)
@@ -147,7 +203,8 @@ def test_grid_accuracies_equal_those_of_direct_fits(examples, data):
 
     grid = tuned.grid.orderBy("place").collect()
     assert len(grid) == 4 and tuned.best == TreeSpec(grid[0].max_depth, grid[0].min_split)
-    assert grid == sorted(grid, key=lambda row: (-row.accuracy_cv, row.max_depth, row.min_split))
+    order = [(-row.accuracy_cv, row.max_depth or np.inf, row.min_split) for row in grid]
+    assert order == sorted(order)
     for row in grid:
         spec = TreeSpec(row.max_depth, row.min_split)
         by_fold = [accuracy(spec, parts.fold == fold) for fold in range(5)]
