@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelsift.operators.classifiers import NeighbourVote
 from reelsift.operators.classifiers.neighbour_vote import with_majority_label
+from reelsift.operators.dense_neighbours import dense_neighbours
 from reelsift.operators.encoding import MinMaxScaling
 from reelsift.operators.neighbours import nearest_neighbours
 from reelsift.plans.catalogue import Catalogue, with_genre_flags
@@ -13,10 +14,7 @@ from reelsift.sources.tables import read_table
 
 NEIGHBOURS = 5
 SIMILARITY_COLUMNS = ["average_rating", "log_votes", "release_year", "runtime_minutes"]
-EXACT_SHARE = 0.95
 EMBEDDING_SIZE = 64
-# In so many dense dimensions few cells can be ruled out, so large ones keep the shuffle small.
-EMBEDDING_CELL = 16_384
 
 
 def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +29,14 @@ def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def approximate_neighbours(
+    spark: SparkSession, data_dir: str, exact_share: float = 1.0
+) -> DataFrame:
     """List each clean film's five most similar labelled films, by scaled numbers and genre flags.
 
-    At least 95% of the films get their true neighbours. The others have such rare genre lists that
-    most of the catalogue is about equally far from them; they settle for the best of nearby cells.
+    At least `exact_share` of the films get their true neighbours, by default all. A lower share,
+    such as 0.95, saves the dearest searches: those of films with such rare genre lists that most of
+    the catalogue is about equally far from them. These settle for the best of nearby cells.
     """
     catalogue = Catalogue.load_with_labels(spark, data_dir)
     scaled = MinMaxScaling.fit(catalogue.clean, SIMILARITY_COLUMNS).columns()
@@ -43,7 +44,7 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = FeatureTable.of(with_genre_flags(catalogue.films, catalogue.vocabulary), features).rows
     labelled = rows.dropna(subset=["label"])
     found = nearest_neighbours(
-        rows.drop("label"), labelled, NEIGHBOURS, exclude_self=True, exact_share=EXACT_SHARE
+        rows.drop("label"), labelled, NEIGHBOURS, exclude_self=True, exact_share=exact_share
     )
 
     def with_root_taken(other: Column) -> Column:
@@ -66,13 +67,11 @@ def embedding_knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = (
         read_table(spark, data_dir, "embeddings")
         .where((F.size("embedding") == EMBEDDING_SIZE) & is_finite)
-        .select("vec_id", "label", F.col("embedding").cast("array<double>"))
+        .select("vec_id", "label", "embedding")
         .toDF("key", "label", "features")
     )
     labelled = vectors.dropna(subset=["label"])
-    found = nearest_neighbours(
-        vectors, labelled, NEIGHBOURS, decimals=9, exclude_self=True, cell_points=EMBEDDING_CELL
-    )
+    found = dense_neighbours(vectors, labelled, NEIGHBOURS, decimals=9, exclude_self=True)
     return with_majority_label(found).select(
         F.col("key").alias("vec_id"),
         "label",

@@ -5,9 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from reelsift.operators import cells, neighbours
+from reelsift.operators import cells, dense_neighbours, neighbours
+from reelsift.operators.classifiers import NeighbourVote
 from reelsift.operators.neighbours import nearest_neighbours
 from reelsift.operators.oversampling import Oversampler
+from reelsift.operators.sampling import in_folds
 from reelsift.plans.features import load_examples
 from reelsift.plans.similarity import SIMILARITY_COLUMNS, approximate_neighbours
 from reelsift.plans.training_sets import oversample_segments
@@ -62,6 +64,27 @@ def test_an_approximate_search_is_exact_for_the_promised_share(spark, monkeypatc
     assert 0.8 <= is_exact.mean() < 1
 
 
+def test_block_pairs_miss_no_true_neighbour(spark, points, monkeypatch):
+    monkeypatch.setattr(dense_neighbours, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(dense_neighbours, "POINT_BLOCKS_PER_TASK", 3)
+    rows = make_examples(spark, points, np.zeros(len(points), int)).rows
+    rows = rows.withColumn("features", F.col("features").cast("array<float>"))
+    found = dense_neighbours.dense_neighbours(rows, rows, 5, exclude_self=True)
+    assert_true_neighbours(found, points, ~np.eye(len(points), dtype=bool))
+
+
+def test_scaled_neighbours_use_the_deviations_of_their_training_folds(spark):
+    points = np.random.default_rng(2).normal(size=(300, 3)) * [1, 1000, 0]
+    examples = in_folds(make_examples(spark, points, (points[:, 0] > 0).astype(int)), folds=3)
+    found = examples.rows.transform(NeighbourVote(scale=True).fit(examples)).orderBy("key")
+    rows = found.select("fold", "neighbours.key", "features").collect()
+    folds = np.array([row.fold for row in rows])
+    assert [row.features for row in rows] == points.tolist()
+    for point, (fold, keys, _) in zip(points[:, :2], rows):
+        gaps = ((points[:, :2] - point) / points[folds != fold, :2].std(axis=0)) ** 2
+        assert keys == np.argsort(np.where(folds != fold, gaps.sum(axis=1), np.inf))[:5].tolist()
+
+
 def test_searches_keep_to_their_space_and_skip_their_fold(spark, points):
     keys = np.arange(len(points))
     spaces, folds = np.where(keys < 3, 2, keys % 2), keys % 5
@@ -71,14 +94,36 @@ def test_searches_keep_to_their_space_and_skip_their_fold(spark, points):
     assert_true_neighbours(found, points, (spaces == spaces[:, None]) & (folds != folds[:, None]))
 
 
-def test_similar_films_are_the_five_nearest(spark, odd_dir):
-    films = scored_films(odd_dir)
+def film_distances(films):
     numbers = films[SIMILARITY_COLUMNS]
     flags = films.genres.map(lambda text: ",".join(map(str.strip, text.split(","))))
     scaled = (numbers - numbers.min()) / (numbers.max() - numbers.min())
     vectors = scaled.join(flags.str.get_dummies(","))
-    distances = pd.DataFrame(np.sqrt(squared_distances(vectors, vectors)), films.index, films.index)
+    return pd.DataFrame(np.sqrt(squared_distances(vectors, vectors)), films.index, films.index)
 
+
+def test_nine_in_ten_similar_films_stay_true_when_visits_are_cut(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "_CHEAP_VISITS", 0)
+    monkeypatch.setattr(neighbours, "task_count", lambda spark: 100)
+    cut_queries, affordable = [], neighbours._affordable_buckets
+
+    def watching(home, share):
+        buckets = affordable(home, share)
+        cut_queries.append(home.where(F.size(buckets) < F.size("further")).count())
+        return buckets
+
+    monkeypatch.setattr(neighbours, "_affordable_buckets", watching)
+    found = approximate_neighbours(spark, data_dir, exact_share=0.9).toPandas()
+    films = scored_films(data_dir)
+    to_others = film_distances(films).mask(np.eye(len(films), dtype=bool))[films.segment_id.notna()]
+    fifth = to_others.apply(lambda column: column.nsmallest(5).max())
+    assert cut_queries[0] > 0 and len(found) == 5 * len(films)
+    assert (found.distance <= found.film_id.map(fifth) + 1e-9).mean() >= 0.9
+
+
+def test_similar_films_are_the_five_nearest(spark, odd_dir):
+    films = scored_films(odd_dir)
+    distances = film_distances(films)
     found = approximate_neighbours(spark, odd_dir).toPandas().sort_values("place")
     assert set(found.film_id) == set(films.index)
     for film_id, rows in found.groupby("film_id"):
