@@ -1,12 +1,14 @@
 """Parquet tables, header CSV files and text reports on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from reelsift.functions.columns import named
+from reelsift.functions.columns import distinct_names
 from reelsift.runtime import local_table
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and white space is part of the value.
@@ -19,6 +21,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _STRICT_READING = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -27,9 +30,30 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder of header CSV files at `path`. Null and empty text give an empty field."""
-    df.write.mode("overwrite").options(**_CSV_DIALECT, lineSep="\n", emptyValue="").csv(path)
+def write_csv(df: DataFrame, path: str, header: Sequence[str] | None = None) -> None:
+    """Replace the folder of header CSV files at `path`. Null and empty text give an empty field.
+
+    The names in `header`, by default those of the columns, may differ in case alone.
+    """
+    options = {"lineSep": "\n", "emptyValue": "", "timestampNTZFormat": _ISO_TIMESTAMP}
+    with _renamed(df, list(header or df.columns)) as table:
+        table.write.mode("overwrite").options(**_CSV_DIALECT, **options).csv(path)
+
+
+@contextmanager
+def _renamed(df: DataFrame, names: list[str]) -> Iterator[DataFrame]:
+    """The rows under `names`; if need be in a session of their own, which heeds case."""
+    if len({name.lower() for name in names}) == len(names):
+        yield df.toDF(*names)
+        return
+    view, strict = f"renamed_{uuid.uuid4().hex}", df.sparkSession.newSession()
+    strict.conf.set("spark.sql.caseSensitive", True)
+    df.createGlobalTempView(view)
+    try:
+        database = strict.conf.get("spark.sql.globalTempDatabase")
+        yield strict.table(f"{database}.{view}").toDF(*names)
+    finally:
+        strict.catalog.dropGlobalTempView(view)
 
 
 def write_csv_report(df: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
@@ -44,12 +68,38 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
     return spark.read.schema(schema).options(**_STRICT_READING, lineSep="\n").csv(path)
 
 
-def read_csv_export(spark: SparkSession, path: str, null_tokens: Sequence[str]) -> DataFrame:
-    """Read another tool's header CSV files as text, with any line ending and words for null."""
-    texts = spark.read.options(**_STRICT_READING).csv(path)
-    return texts.select(
-        [F.when(~named(name).isin(*null_tokens), named(name)).alias(name) for name in texts.columns]
-    )
+def read_csv_fields(
+    spark: SparkSession,
+    path: str,
+    null_tokens: Sequence[str],
+    quoted_line_breaks: bool = True,
+    line_ending: str | None = None,
+) -> tuple[list[str], DataFrame]:
+    """The header of any CSV files, and their fields as text in the columns `field_0` and so on.
+
+    A file that may have `quoted_line_breaks` can only be read from its start, by one task. Any
+    other is split among tasks. The `line_ending` is by default the one that ends the header.
+    """
+    line_ending = line_ending or _first_line_ending(spark, path)
+    options = {**_CSV_DIALECT, "multiLine": quoted_line_breaks, "lineSep": line_ending}
+    first = spark.read.options(**options).csv(path, header=False)
+    header = first.first()
+    if header is None:
+        raise ValueError(f"There is no CSV header at {path}.")
+    names = [name or f"column_{place}" for place, name in enumerate(header, start=1)]
+
+    # Spark checks every file's header against the schema, if the names can make a schema.
+    is_plain = distinct_names(names) == list(header)
+    schema = StructType([StructField(name, StringType()) for name in distinct_names(names)])
+    reader = spark.read.options(**options, mode="FAILFAST", enforceSchema=not is_plain)
+    texts = reader.csv(path, schema).toDF(*(f"field_{place}" for place in range(len(names))))
+    fields = [F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in texts.columns]
+    return names, texts.select(fields)
+
+
+def _first_line_ending(spark: SparkSession, path: str) -> str:
+    first = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if first and first.value.endswith("\r") else "\n"
 
 
 def write_text_report(lines: DataFrame, path: str, order: Sequence[str]) -> None:
@@ -72,6 +122,13 @@ def complete_outputs(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in found or [])
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes with the names, sizes or times of the files at `path`; none is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    summary = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return "{} files, hash {}".format(*summary.first())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether Spark finished writing the output at `path`."""
     return bool(complete_outputs(spark, path))

@@ -96,6 +96,25 @@ def read_csv_report(folder: Path) -> list[dict]:
         return list(csv.DictReader(file))
 
 
+def read_csv_table(folder: Path) -> pd.DataFrame:
+    """All CSV files of a folder, as text."""
+    rows = []
+    for path in folder.glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return pd.DataFrame(rows)
+
+
+def assert_report_holds(folder: Path, expected: pa.Table, order: list[str]) -> None:
+    """Compare a CSV report with the `expected` rows in the given `order`."""
+    wanted = expected.sort_by([(name, "ascending") for name in order]).to_pylist()
+    found = read_csv_report(folder)
+    assert len(found) == len(wanted) > 0
+    for row, values in zip(found, wanted):
+        typed = [type(value)(row[name]) for name, value in values.items() if value is not None]
+        assert _is_close(typed, [value for value in values.values() if value is not None])
+
+
 def read_text_report(folder: Path) -> list[str]:
     """The lines of a report, which must be a single text file."""
     (path,) = folder.glob("*.txt")
