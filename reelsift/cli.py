@@ -1,18 +1,22 @@
-"""The command line: run the whole study, or any single job."""
+"""The command line: run the whole study or any single job, or profile CSV files."""
 
 import argparse
 import importlib
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift import plans, streaming
-from reelsift.plans.segmentation import SEGMENT_COUNT
+from reelsift.plans.exports import inspect_csv
+from reelsift.plans.settings import StudySettings, with_changes
 from reelsift.plans.study import STAGES, Study
 from reelsift.session import get_session
 from reelsift.sources.files import write_table
+from reelsift.sources.unknown_csv import UnknownCsv
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -38,7 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("catalogue", help="a Parquet table, or header CSV if it ends in .csv")
     study.add_argument("output_dir")
     study.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    study.add_argument("--segments", type=int, default=SEGMENT_COUNT, help="number of clusters")
+    study.add_argument("--settings", type=Path, help="a JSON file of settings to change")
+    study.add_argument("--segments", type=int, help="number of clusters")
     study.add_argument("--force", action="store_true", help="redo finished stages")
     study.add_argument(
         "--column",
@@ -48,6 +53,17 @@ def _parser() -> argparse.ArgumentParser:
         help="a catalogue column that has another name in the source",
     )
 
+    profile = commands.add_parser("inspect", help="profile header CSV files of any shape")
+    profile.add_argument("path")
+    profile.add_argument("output_dir")
+    for command in (study, profile):
+        command.add_argument(
+            "--one-line-records",
+            dest="quoted_line_breaks",
+            action="store_false",
+            help="no CSV field holds a line break, so many tasks may share a file",
+        )
+
     job = commands.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name", choices=available_jobs(), metavar="name")
     job.add_argument("data_dir", help="the folder that holds the input tables")
@@ -57,12 +73,22 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run_study(spark: SparkSession, options: argparse.Namespace) -> None:
     source_names = dict(entry.split("=", 1) for entry in options.column)
-    study = Study(spark, options.catalogue, options.output_dir, source_names, options.segments)
+    changes = json.loads(options.settings.read_bytes()) if options.settings else {}
+    if options.segments:
+        changes.setdefault("segment", {})["k"] = options.segments
+    settings = with_changes(StudySettings(), changes)
+    paths = options.catalogue, options.output_dir
+    study = Study(spark, *paths, source_names, settings, options.quoted_line_breaks)
     print("Stages run:", ", ".join(study.run(options.stages, options.force)) or "none")
     if all(map(study.is_finished, STAGES)):
         study.findings().orderBy("segment_id").drop("centre").show(truncate=False)
 
 
+def _run_inspection(spark: SparkSession, options: argparse.Namespace) -> None:
+    csv = UnknownCsv(spark, options.path, quoted_line_breaks=options.quoted_line_breaks)
+    inspect_csv(csv, options.output_dir).show(len(csv.names), truncate=False)
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = available_jobs()[options.name]
     writes_more = "output_dir" in inspect.signature(job).parameters
@@ -76,7 +102,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "list":
         for name, job in available_jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-    elif options.command == "study":
-        _run_study(get_session(options.master), options)
     else:
-        _run_job(get_session(options.master), options)
+        commands = {"study": _run_study, "inspect": _run_inspection, "job": _run_job}
+        commands[options.command](get_session(options.master), options)

@@ -17,6 +17,29 @@ from reelsift.operators.joins import lookup
 from reelsift.runtime import materialize, pin, spread
 
 
+def merge_baskets(
+    baskets: DataFrame, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """One materialized row per group and distinct `items`, with its summed `weight`."""
+    merged = baskets.groupBy(*by, "items").agg(F.sum(weight or F.lit(1)).alias("weight"))
+    return spread(materialize(merged))
+
+
+def subsets(df: DataFrame, items: str, part: str, rest: str | None = None) -> DataFrame:
+    """Repeat each row for every `part` of its `items` but none and all, and name the `rest`."""
+
+    def side(bit: int) -> Column:
+        return F.filter(items, lambda _, index: F.getbit("_split", index) == bit)
+
+    last_split = F.pow(F.lit(2), F.size(items)).cast("bigint") - 2
+    return (
+        df.where(F.size(items) > 1)
+        .withColumn("_split", F.explode(F.sequence(F.lit(1), last_split)))
+        .withColumns({part: side(1)} | ({rest: side(0)} if rest else {}))
+        .drop("_split")
+    )
+
+
 def mine_itemsets(
     baskets: DataFrame,
     min_support: float,
@@ -29,8 +52,7 @@ def mine_itemsets(
     `baskets.items` must be sorted and free of repeats; a row counts `weight` times. The result
     has `by`, the sorted `itemset`, the number of `baskets` that hold it and the group's `total`.
     """
-    merged = baskets.groupBy(*by, "items").agg(F.sum(weight or F.lit(1)).alias("weight"))
-    merged = spread(materialize(merged))
+    merged = merge_baskets(baskets, by, weight)
     totals = merged.groupBy(*by).agg(F.sum("weight").alias("total"))
     if by:
         totals, groups = pin(totals)
@@ -66,16 +88,7 @@ def derive_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Both sides are frequent too, so their counts come from `itemsets` and no basket is read again.
     """
-
-    def side(bit: int) -> Column:
-        return F.filter("itemset", lambda _, index: F.getbit("split", index) == bit)
-
-    last_split = F.pow(F.lit(2), F.size("itemset")).cast("bigint") - 2
-    rules = (
-        itemsets.where(F.size("itemset") > 1)
-        .withColumn("split", F.explode(F.sequence(F.lit(1), last_split)))
-        .select(*by, side(1).alias("antecedents"), side(0).alias("consequents"), "baskets", "total")
-    )
+    rules = subsets(itemsets, "itemset", "antecedents", "consequents").drop("itemset")
     for name in ("antecedent", "consequent"):
         counts = itemsets.select(
             *by, F.col("itemset").alias(f"{name}s"), F.col("baskets").alias(f"{name}_baskets")

@@ -1,6 +1,7 @@
 """The fourth stage: mine which genres, in which context, lead to which audience."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +11,21 @@ from reelsift.operators.itemsets import mine_itemsets
 from reelsift.plans.catalogue import QUARTILE_LABELS, Catalogue, SegmentNames
 from reelsift.plans.rule_book import (
     CONTEXT_COLUMNS,
-    MAX_ITEMS,
     METRICS,
-    MIN_SUPPORT,
     RuleBook,
     describe_itemsets,
     lift_matrix,
     segment_item,
     with_basket,
 )
+from reelsift.plans.settings import RuleSettings
 from reelsift.runtime import materialize, output_folder, run_together
 from reelsift.sources.files import write_csv_report, write_table
 
 NICHE_SUPPORT = 0.02
 AUDIENCE_RULES_SCHEMA = (
     "antecedents string, consequent string, films bigint, support double, confidence double, "
-    "lift double, place int"
+    "lift double, place int, conditions array<string>"
 )
 
 
@@ -39,6 +39,10 @@ def load_baskets(
     return with_basket(catalogue.binned(films) if context else films, context)
 
 
+def _load_rules(spark: SparkSession, data_dir: str, settings: RuleSettings) -> RuleBook:
+    return RuleBook(load_baskets(spark, data_dir), settings)
+
+
 def _write_top_rules(book: RuleBook, folder: str) -> DataFrame:
     top = book.top_per_segment()
     write_csv_report(top, f"{folder}/top_rules", ["segment_place", "place"])
@@ -61,12 +65,14 @@ def _write_max_lift(book: RuleBook, names: SegmentNames, folder: str) -> DataFra
     return cells
 
 
-def write_association(baskets: DataFrame, names: SegmentNames, folder: str) -> DataFrame:
+def write_association(
+    baskets: DataFrame, names: SegmentNames, folder: str, settings: RuleSettings
+) -> DataFrame:
     """Mine the baskets, write the stage's tables and matrices, and return the audience rules."""
-    book = RuleBook(baskets)
+    book = RuleBook(baskets, settings)
 
     def write_audience_rules() -> DataFrame:
-        rules = book.ranked_audience_rules()
+        rules = write_table(book.ranked_audience_rules(), f"{folder}/rules").drop("conditions")
         write_csv_report(rules, f"{folder}/audience_rules", ["place"])
         return rules
 
@@ -86,14 +92,18 @@ def write_association(baskets: DataFrame, names: SegmentNames, folder: str) -> D
 
 
 def mine_audience_rules(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """Return all audience rules of the labelled films, strongest first.
 
     Also writes them, each segment's best, both lift matrices, the exploratory rules and a summary.
     """
     baskets, names = load_baskets(spark, data_dir), SegmentNames.load(spark, data_dir)
-    return write_association(baskets, names, output_folder(spark, output_dir, "associate"))
+    folder = output_folder(spark, output_dir, "associate")
+    return write_association(baskets, names, folder, settings)
 
 
 def film_baskets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,9 +115,14 @@ def film_baskets(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return baskets
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all sets of up to four items that at least 5% of the labelled films share."""
-    return describe_itemsets(mine_itemsets(load_baskets(spark, data_dir), MIN_SUPPORT, MAX_ITEMS))
+def frequent_itemsets(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = RuleSettings().min_support,
+    max_items: int = RuleSettings.max_items,
+) -> DataFrame:
+    """Find all sets of items, by default up to four, that 5% or more of labelled films share."""
+    return describe_itemsets(mine_itemsets(load_baskets(spark, data_dir), min_support, max_items))
 
 
 def approximate_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,65 +131,92 @@ def approximate_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     An estimate would do here, but merging equal baskets already shrinks a large catalogue about as
     much as sampling would, so the supports are exact.
     """
-    itemsets = mine_itemsets(load_baskets(spark, data_dir), NICHE_SUPPORT, MAX_ITEMS)
-    return describe_itemsets(itemsets).select(
+    return frequent_itemsets(spark, data_dir, NICHE_SUPPORT).select(
         "itemset", "item_count", F.col("support").alias("support_estimate")
     )
 
 
-def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive every rule with a lift of at least 1.2, including those with several consequents."""
-    book = RuleBook(load_baskets(spark, data_dir))
-    return book.rules.select("antecedents", "consequents", *METRICS)
+def association_rules(
+    spark: SparkSession, data_dir: str, settings: RuleSettings = RuleSettings()
+) -> DataFrame:
+    """Derive every rule of enough lift, by default 1.2, also those with several consequents."""
+    book = _load_rules(spark, data_dir, settings)
+    return book.rules.where("is_any_rule").select("antecedents", "consequents", *METRICS)
 
 
 def top_rules_per_segment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """Keep the eight strongest rules of each segment. Also writes them as `top_rules`."""
-    book = RuleBook(load_baskets(spark, data_dir))
+    book = _load_rules(spark, data_dir, settings)
     return _write_top_rules(book, output_folder(spark, output_dir, "top-rules"))
 
 
-def single_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the lift matrix of the genres that point to a segment without any context."""
-    return RuleBook(load_baskets(spark, data_dir, context=()), max_items=2).single_genre_lift()
+def single_genre_lift(
+    spark: SparkSession,
+    data_dir: str,
+    settings: RuleSettings = RuleSettings(),
+    fill: float | None = 1.0,
+) -> DataFrame:
+    """Build the lift matrix of the genres that point to a segment without any context.
+
+    Cells without a rule hold `fill`. None keeps them from passing for measured independence.
+    """
+    book = RuleBook(load_baskets(spark, data_dir, context=()), replace(settings, max_items=2))
+    return book.single_genre_lift(fill)
 
 
-def max_genre_lift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def max_genre_lift(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RuleSettings = RuleSettings(),
+) -> DataFrame:
     """Give the strongest lift from each genre to each segment over all rules that mention it.
 
     Also writes the long form `genre_mentions` and the wide form `max_genre_lift`.
     """
-    book, names = RuleBook(load_baskets(spark, data_dir)), SegmentNames.load(spark, data_dir)
+    book, names = _load_rules(spark, data_dir, settings), SegmentNames.load(spark, data_dir)
     return _write_max_lift(book, names, output_folder(spark, output_dir, "max-lift"))
 
 
 def exploratory_rules(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """Find the 30 strongest rules from a genre to anything but a segment, and write them too."""
-    book = RuleBook(load_baskets(spark, data_dir))
+    book = _load_rules(spark, data_dir, settings)
     return _write_exploratory_rules(book, output_folder(spark, output_dir, "explore"))
 
 
-def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_summary(
+    spark: SparkSession, data_dir: str, settings: RuleSettings = RuleSettings()
+) -> DataFrame:
     """Count the itemsets, rules, audience rules and exploratory rules."""
-    return RuleBook(load_baskets(spark, data_dir)).summary()
+    return _load_rules(spark, data_dir, settings).summary()
 
 
-def audience_rules_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_rules_by_decade(
+    spark: SparkSession, data_dir: str, settings: RuleSettings = RuleSettings()
+) -> DataFrame:
     """Mine the audience rules within each decade, in shared passes, to see which hold over time."""
-    book = RuleBook(load_baskets(spark, data_dir, list(QUARTILE_LABELS)), by=["decade"])
+    book = RuleBook(load_baskets(spark, data_dir, list(QUARTILE_LABELS)), settings, by=["decade"])
     return book.audience_rules.select("decade", "antecedents", "consequent", *METRICS)
 
 
-def rule_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_exceptions(
+    spark: SparkSession, data_dir: str, settings: RuleSettings = RuleSettings()
+) -> DataFrame:
     """List the films whose most confident matching rule names another segment than their own."""
     actual_item = segment_item().alias("actual_item")
     baskets = materialize(load_baskets(spark, data_dir).select("film_id", "items", actual_item))
     return (
-        RuleBook(baskets)
+        RuleBook(baskets, settings)
         .strongest_matches(baskets)
         .where(F.col("consequent") != F.col("actual_item"))
         .select("film_id", "actual_item", "antecedents", "consequent", "confidence", "lift")

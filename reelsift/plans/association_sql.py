@@ -3,15 +3,15 @@
 from reelsift.plans.catalogue_sql import LABELLED, REPORT_NAME
 
 
-def itemsets_of_baskets(one_in: int) -> str:
-    """From `baskets(grp, items)`, the sets of 1-4 items that one basket in `one_in` holds."""
+def itemsets_of_baskets(one_in: int, max_items: int = 4) -> str:
+    """From `baskets(grp, items)`, the itemsets that one basket in `one_in` holds."""
     return f"""
 subsets(grp, items, itemset, last_index) AS (
     SELECT grp, items, []::VARCHAR[], 0::BIGINT FROM baskets
     UNION ALL
     SELECT grp, items, list_append(itemset, items[next_index]), next_index
     FROM (SELECT *, unnest(range(last_index + 1, len(items) + 1)) AS next_index FROM subsets)
-    WHERE len(itemset) < 4
+    WHERE len(itemset) < {max_items}
 ),
 itemsets AS (
     SELECT grp, itemset, count(*) AS films, max(count(*)) OVER (PARTITION BY grp) AS total
@@ -33,7 +33,7 @@ film_items AS (
     ) USING (film_id)
 )"""
 
-_BASKETS = f"""{_ITEMS},
+BASKETS = f"""{_ITEMS},
 baskets AS (
     SELECT film_id, 0 AS grp, list_sort(items || ['decade_' || decade]) AS items FROM film_items
 )"""
@@ -67,31 +67,31 @@ exploratory AS (
         AND 10 * films >= 7 * left_films AND 10 * observed >= 14 * expected
 )"""
 
-_RULES = f"RECURSIVE {_BASKETS}, {itemsets_of_baskets(20)}, {_RULES_OF_ITEMSETS}"
+RULES = f"RECURSIVE {BASKETS}, {itemsets_of_baskets(20)}, {_RULES_OF_ITEMSETS}"
 
 _ALL_CELLS = """(
     FROM (SELECT DISTINCT tag FROM cells), (SELECT DISTINCT segment_name FROM cells)
 ) LEFT JOIN cells USING (tag, segment_name)"""
 
-FILM_BASKETS = f"WITH {_BASKETS} SELECT film_id, items FROM baskets"
+FILM_BASKETS = f"WITH {BASKETS} SELECT film_id, items FROM baskets"
 
-FREQUENT_ITEMSETS = f"WITH RECURSIVE {_BASKETS}, {itemsets_of_baskets(20)} {ITEMSET_TABLE}"
+FREQUENT_ITEMSETS = f"WITH RECURSIVE {BASKETS}, {itemsets_of_baskets(20)} {ITEMSET_TABLE}"
 
 NICHE_ITEMSETS = f"""
-WITH RECURSIVE {_BASKETS}, {itemsets_of_baskets(50)}
+WITH RECURSIVE {BASKETS}, {itemsets_of_baskets(50)}
 SELECT itemset, item_count, support AS support_estimate FROM ({ITEMSET_TABLE})"""
 
 ASSOCIATION_RULES = f"""
-WITH {_RULES} SELECT antecedents, consequents, support, confidence, lift FROM rules"""
+WITH {RULES} SELECT antecedents, consequents, support, confidence, lift FROM rules"""
 
 AUDIENCE_RULES = f"""
-WITH {_RULES}
+WITH {RULES}
 SELECT antecedents, consequent, films, support, confidence, lift,
     row_number() OVER (ORDER BY lift DESC, antecedents, consequent)::INT AS place
 FROM audience"""
 
 TOP_RULES_PER_SEGMENT = f"""
-WITH {_RULES}
+WITH {RULES}
 SELECT consequent,
     row_number() OVER (PARTITION BY consequent ORDER BY lift DESC, antecedents)::INT AS place,
     dense_rank() OVER (ORDER BY best_lift DESC, consequent)::INT AS segment_place,
@@ -100,13 +100,13 @@ FROM (SELECT *, max(lift) OVER (PARTITION BY consequent) AS best_lift FROM audie
 QUALIFY place <= 8"""
 
 SINGLE_GENRE_LIFT = f"""
-WITH {_RULES},
+WITH {RULES},
 cells AS (SELECT genres[1] AS tag, segment_name, lift FROM audience WHERE len(left_side) = 1)
 SELECT tag, segment_name, lift IS NOT NULL AS has_rule, coalesce(lift, 1) AS lift
 FROM {_ALL_CELLS}"""
 
 MAX_GENRE_LIFT = f"""
-WITH {_RULES},
+WITH {RULES},
 cells AS (SELECT unnest(genres) AS tag, segment_name, lift FROM audience),
 matrix AS (
     SELECT tag, segment_name, count(lift) AS rule_count, max(lift) AS max_lift,
@@ -117,13 +117,13 @@ SELECT * EXCLUDE (best_lift), dense_rank() OVER (ORDER BY best_lift DESC, tag)::
 FROM matrix"""
 
 EXPLORATORY_RULES = f"""
-WITH {_RULES}
+WITH {RULES}
 SELECT antecedents, consequents, support, confidence, lift,
     row_number() OVER (ORDER BY lift DESC, antecedents, consequents)::INT AS place
 FROM exploratory QUALIFY place <= 30"""
 
 RULE_SUMMARY = f"""
-WITH {_RULES}
+WITH {RULES}
 SELECT (SELECT count(*) FROM itemsets) AS itemsets, (SELECT count(*) FROM rules) AS raw_rules,
     (SELECT count(*) FROM audience) AS audience_rules,
     (SELECT count(*) FROM exploratory) AS exploratory_rules"""
@@ -135,7 +135,7 @@ baskets AS (SELECT decade AS grp, list_sort(items) AS items FROM film_items),
 SELECT grp AS decade, antecedents, consequent, support, confidence, lift FROM audience"""
 
 RULE_EXCEPTIONS = f"""
-WITH {_RULES}
+WITH {RULES}
 SELECT film_id, [item FOR item IN items IF starts_with(item, 'ClusterName_')][1] AS actual_item,
     antecedents, consequent, confidence, lift
 FROM baskets JOIN audience ON list_has_all(items, left_side)

@@ -67,6 +67,11 @@ def with_engagement(ranked: DataFrame) -> DataFrame:
     )
 
 
+def with_quartile_labels(films: DataFrame, bins: QuartileBins) -> DataFrame:
+    """Add the labels of the quartiles of rating, votes and runtime."""
+    return films.withColumns({name: bins.assign(*cut) for name, cut in QUARTILE_LABELS.items()})
+
+
 def exact_love() -> Column:
     """A whole number that orders scored films like `love_score`, free of rounding."""
     return exact_product(F.col("rating_rank2"), F.col("votes_rank2"))
@@ -133,10 +138,7 @@ class Catalogue:
 
     def binned(self, films: DataFrame | None = None) -> DataFrame:
         """Add the three quartile labels to `films`, by default to all clean films."""
-        films = self.films if films is None else films
-        return films.withColumns(
-            {name: self.quartiles.assign(*source) for name, source in QUARTILE_LABELS.items()}
-        )
+        return with_quartile_labels(self.films if films is None else films, self.quartiles)
 
 
 @dataclass(frozen=True)

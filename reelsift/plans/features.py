@@ -1,11 +1,12 @@
 """The feature vectors from which models learn a film's segment."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsift.functions.columns import distinct_names
 from reelsift.operators.encoding import QuartileBins
 from reelsift.operators.examples import Examples
 from reelsift.operators.trees.explain import on_printed_grid
@@ -62,9 +63,13 @@ def vocabulary_of(feature_names: Sequence[str]) -> list[str]:
     return [name.removeprefix(GENRE_PREFIX) for name in flags]
 
 
-def content_names(feature_names: Sequence[str]) -> tuple[str, ...]:
-    """The content features among the given ones."""
-    return tuple(content_features(vocabulary_of(feature_names)))
+def content_examples(examples: Examples) -> Examples:
+    """From examples with all features, those that `FeatureTable.of_content` would give."""
+    content = content_features(vocabulary_of(examples.feature_names))
+    values = {name: F.col("features")[examples.feature_names.index(name)] for name in content}
+    unpacked = examples.rows.withColumns(dict(zip(distinct_names(values), values.values())))
+    rows = unpacked.withColumn("features", feature_vector(content)).select(examples.rows.columns)
+    return replace(examples, rows=rows, feature_names=tuple(content))
 
 
 @dataclass(frozen=True)

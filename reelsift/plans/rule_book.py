@@ -1,7 +1,7 @@
 """Baskets of films, the rules mined from them, and the tables that are cut from those rules.
 
 A film's *basket* holds its genres, decade, quartile labels and segment. An *audience rule* leads
-from up to three items, one of them a genre, to a single segment. An *exploratory rule* leads from
+from a few items, one of them a genre, to a single segment. An *exploratory rule* leads from
 such items to anything but a segment.
 """
 
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.functions.columns import distinct_names
 from reelsift.functions.tags import (
     format_itemset,
     has_item_of,
@@ -17,23 +18,16 @@ from reelsift.functions.tags import (
     items_of,
     strip_prefix,
 )
-from reelsift.operators.encoding import flag_column_names
 from reelsift.operators.groups import MAX_GROUPS
-from reelsift.operators.itemsets import RuleThresholds, derive_rules, mine_itemsets
+from reelsift.operators.itemsets import derive_rules, mine_itemsets
 from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import top_k, top_per_group, with_position
 from reelsift.plans.catalogue import GENRE_PREFIX, QUARTILE_LABELS, SegmentNames
+from reelsift.plans.settings import RuleSettings
 from reelsift.runtime import collect_bounded, materialize
 
 SEGMENT_PREFIX = "ClusterName_"
 CONTEXT_COLUMNS = ("decade", *QUARTILE_LABELS)
-MAX_ITEMS = 4
-MIN_SUPPORT = 0.05
-ANY_RULE = RuleThresholds(support=MIN_SUPPORT, lift=1.2)
-AUDIENCE_RULE = RuleThresholds(support=MIN_SUPPORT, confidence=0.4, lift=1.3)
-EXPLORATORY_RULE = RuleThresholds(support=MIN_SUPPORT, confidence=0.7, lift=1.4)
-RULES_PER_SEGMENT = 8
-EXPLORATORY_RULES = 30
 METRICS = ("support", "confidence", "lift")
 
 
@@ -59,24 +53,48 @@ def describe_itemsets(itemsets: DataFrame) -> DataFrame:
     )
 
 
+def with_matching_rules(
+    baskets: DataFrame, rules: DataFrame, row_key: str, max_items: int
+) -> DataFrame:
+    """One row for each basket and each of the stored `rules` whose `conditions` it holds.
+
+    A basket can only match a rule whose first genre it has, so matching is an equi-join.
+    """
+    keyed = rules.withColumn("item", F.get(items_of(F.col("conditions"), GENRE_PREFIX), 0))
+    held = baskets.withColumn("item", F.explode("items"))
+    matches = lookup(held, keyed, ["item"], row_key, how="inner")
+    for index in range(max_items):
+        condition = F.get("conditions", index)
+        matches = matches.where(condition.isNull() | F.array_contains("items", condition))
+    return matches.drop("item")
+
+
 class RuleBook:
     """The itemsets and rules of some baskets, mined once for any number of tables."""
 
-    def __init__(self, baskets: DataFrame, by: Sequence[str] = (), max_items: int = MAX_ITEMS):
-        self.itemsets = mine_itemsets(baskets, MIN_SUPPORT, max_items, by)
+    def __init__(
+        self,
+        baskets: DataFrame,
+        settings: RuleSettings = RuleSettings(),
+        by: Sequence[str] = (),
+        weight: str | None = None,
+    ):
+        self.settings = settings
+        self.itemsets = mine_itemsets(baskets, settings.min_support, settings.max_items, by, weight)
         antecedents, consequents = F.col("antecedents"), F.col("consequents")
         from_genre = has_item_of(antecedents, GENRE_PREFIX)
         to_segment = is_one_item_of(consequents, SEGMENT_PREFIX)
         avoids_segments = ~has_item_of(consequents, SEGMENT_PREFIX)
         described = {
-            "is_audience_rule": from_genre & to_segment & AUDIENCE_RULE.are_met(),
-            "is_exploratory": from_genre & avoids_segments & EXPLORATORY_RULE.are_met(),
+            "is_any_rule": settings.any_rule.are_met(),
+            "is_audience_rule": from_genre & to_segment & settings.audience.are_met(),
+            "is_exploratory": from_genre & avoids_segments & settings.exploratory.are_met(),
             "conditions": antecedents,
             "antecedents": format_itemset(antecedents),
             "consequents": format_itemset(consequents),
         }
-        rules = derive_rules(self.itemsets, by).where(ANY_RULE.are_met())
-        self.rules = materialize(rules.withColumns(described))
+        rules = derive_rules(self.itemsets, by).withColumns(described)
+        self.rules = materialize(rules.where("is_any_rule OR is_audience_rule OR is_exploratory"))
 
     @property
     def audience_rules(self) -> DataFrame:
@@ -84,7 +102,7 @@ class RuleBook:
         return self.rules.where("is_audience_rule").withColumnRenamed("consequents", "consequent")
 
     def ranked_audience_rules(self) -> DataFrame:
-        """All audience rules, numbered by descending lift."""
+        """All audience rules, numbered by descending lift; `conditions` lists the antecedents."""
         order = [F.desc("lift_key"), "antecedents", "consequent"]
         return with_position(self.audience_rules, order).select(
             "antecedents",
@@ -92,14 +110,13 @@ class RuleBook:
             F.col("baskets").alias("films"),
             *METRICS,
             (F.col("position") + 1).cast("int").alias("place"),
+            "conditions",
         )
 
     def top_per_segment(self) -> DataFrame:
         """Each segment's strongest rules; `segment_place` orders segments by their best lift."""
-        by_lift = F.desc("lift_key")
-        top = top_per_group(
-            self.audience_rules, ["consequent"], [by_lift, "antecedents"], RULES_PER_SEGMENT
-        )
+        by_lift, wanted = F.desc("lift_key"), self.settings.rules_per_segment
+        top = top_per_group(self.audience_rules, ["consequent"], [by_lift, "antecedents"], wanted)
         best = top.where(F.col("place") == 1)
         segments = top_k(best, [by_lift, "consequent"], MAX_GROUPS, "segment_place")
         return top.join(segments.select("consequent", "segment_place"), "consequent").select(
@@ -109,7 +126,7 @@ class RuleBook:
     def exploratory(self) -> DataFrame:
         """The strongest exploratory rules."""
         order = [F.desc("lift_key"), "antecedents", "consequents"]
-        top = top_k(self.rules.where("is_exploratory"), order, EXPLORATORY_RULES)
+        top = top_k(self.rules.where("is_exploratory"), order, self.settings.exploratory_rules)
         return top.select("antecedents", "consequents", *METRICS, "place")
 
     def genre_mentions(self) -> DataFrame:
@@ -122,15 +139,15 @@ class RuleBook:
             }
         )
 
-    def single_genre_lift(self) -> DataFrame:
-        """The lift of genres that point to a segment on their own; other cells hold a neutral 1."""
+    def single_genre_lift(self, fill: float | None = 1.0) -> DataFrame:
+        """The lift of genres that point to a segment on their own; other cells hold `fill`."""
         alone = self.genre_mentions().where(F.size("conditions") == 1)
         cells = alone.select("tag", "segment_name", "lift")
         return _all_cells(cells.select("tag").distinct(), cells).select(
             "tag",
             "segment_name",
             F.isnotnull("lift").alias("has_rule"),
-            F.coalesce("lift", F.lit(1.0)).alias("lift"),
+            F.coalesce("lift", F.lit(fill)).alias("lift"),
         )
 
     def max_genre_lift(self) -> DataFrame:
@@ -150,29 +167,16 @@ class RuleBook:
         """Each film that some audience rule applies to, with the most confident such rule."""
         order = [F.desc("confidence_key"), F.desc("lift_key"), "antecedents", "consequent"]
         rules = materialize(with_position(self.audience_rules, order, name="rank"))
-        rule_count = rules.count()
-
-        # A film can only match a rule whose first genre it has, so matching is an equi-join.
-        first_genre = F.get(items_of(F.col("conditions"), GENRE_PREFIX), 0).alias("item")
-        candidates = lookup(
-            baskets.withColumn("item", F.explode("items")),
-            rules.select(first_genre, "conditions", "rank"),
-            ["item"],
-            "film_id",
-            how="inner",
-            table_rows=rule_count,
-        )
-        for index in range(MAX_ITEMS - 1):
-            condition = F.get("conditions", index)
-            candidates = candidates.where(condition.isNull() | F.array_contains("items", condition))
-        best = candidates.groupBy(baskets.drop("items").columns).agg(F.min("rank").alias("rank"))
-        return lookup(best, rules, ["rank"], "film_id", how="inner", table_rows=rule_count)
+        conditions = rules.select("conditions", "rank")
+        matches = with_matching_rules(baskets, conditions, "film_id", self.settings.max_items)
+        best = matches.groupBy(baskets.drop("items").columns).agg(F.min("rank").alias("rank"))
+        return lookup(best, rules, ["rank"], "film_id", how="inner")
 
     def summary(self) -> DataFrame:
         """One row that counts what survives each step."""
         return self.rules.agg(
             F.lit(self.itemsets.count()).cast("bigint").alias("itemsets"),
-            F.count("*").alias("raw_rules"),
+            F.count_if("is_any_rule").alias("raw_rules"),
             F.count_if("is_audience_rule").alias("audience_rules"),
             F.count_if("is_exploratory").alias("exploratory_rules"),
         )
@@ -197,4 +201,4 @@ def lift_matrix(
     listed = [name for name in names.listed.values() if name in present]
     ordered = list(dict.fromkeys(listed + present))
     wide = cells.groupBy(*rows).pivot("segment_name", ordered).agg(F.max(value))
-    return wide.toDF(*flag_column_names([*rows, *ordered], prefix=""))
+    return wide.toDF(*distinct_names([*rows, *ordered]))

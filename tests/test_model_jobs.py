@@ -4,17 +4,22 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from reelsift.operators.sampling import in_folds_with_holdout
 from reelsift.plans import (
     distributions,
     feature_selection,
     inspection,
     prediction,
+    segmentation,
     training_sets,
     tree_reports,
 )
 from reelsift.plans.catalogue_sql import FEATURES
+from reelsift.plans.features import content_examples, load_examples
 from tests.helpers import (
+    assert_same_rows,
     film,
+    make_examples,
     read_csv_report,
     read_text_report,
     run_sql,
@@ -91,7 +96,12 @@ def test_predictions_are_accurate_on_held_out_films(spark, data_dir, job):
     assert ((found.usage == "unlabelled") == found.segment_id.isna()).all()
     assert ((found.usage == "test") == (found.groupby("segment_id").cumcount() % 5 == 4)).all()
     held_out = found[found.usage == "test"]
-    assert (held_out.predicted_id == held_out.segment_id).mean() > 0.6
+    is_right = held_out.predicted_id == held_out.segment_id
+    assert is_right.mean() > 0.6
+    if job is prediction.neural_network_predictions:
+        assert found.probability.between(1 / found.segment_id.nunique(), 1).all()
+        assert held_out.probability.mean() == pytest.approx(is_right.mean(), abs=0.15)
+        assert held_out.probability[is_right].mean() > held_out.probability[~is_right].mean()
 
 
 @pytest.mark.parametrize(
@@ -110,6 +120,18 @@ def test_elimination_drops_one_feature_at_a_time(spark, odd_dir):
     assert sorted(found.dropped_round[~found.selected]) == list(range(1, len(found) - 9))
 
 
+def test_the_number_of_picks_and_of_clusters_can_be_chosen(spark, odd_dir):
+    assert feature_selection.anova_scores(spark, odd_dir, keep=3).where("selected").count() == 3
+    clusters = segmentation.kmeans_assignments(spark, odd_dir, k=7).toPandas().cluster_no
+    assert set(clusters) == set(range(7))
+
+
+def test_each_class_gives_its_own_fifth_to_the_tuning_holdout(spark):
+    labels = np.repeat([0, 1, 2], [904, 51, 46])
+    rows = in_folds_with_holdout(make_examples(spark, labels[:, None], labels)).rows
+    assert dict(rows.where("is_test").groupBy("label").count().collect()) == {0: 181, 1: 10, 2: 9}
+
+
 def test_the_vote_counts_the_picks_that_it_writes(spark, odd_dir, tmp_path):
     found = feature_selection.feature_vote(spark, odd_dir, str(tmp_path)).toPandas()
     picks = pd.DataFrame(read_csv_report(tmp_path / "feature_picks")).drop(columns="place")
@@ -197,6 +219,8 @@ def test_printed_thresholds_part_close_runtimes_as_the_tree_does(spark, tmp_path
         (["runtime_minutes <= 97.01"], 30),
         (["runtime_minutes > 97.01"], 20),
     ]
+    from_all, direct = (load_examples(spark, str(tmp_path), only) for only in (False, True))
+    assert_same_rows(content_examples(from_all).rows, direct.rows)
 
 
 def test_each_tree_lists_its_own_features(spark, data_dir):

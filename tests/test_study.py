@@ -1,26 +1,52 @@
 """The four stages, their output and their restart."""
 
+import json
+from fractions import Fraction
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from reelsift import cli
-from reelsift.plans import study
-from reelsift.plans.association import film_baskets, max_genre_lift, mine_audience_rules
+from reelsift.operators.trees import grow_trees, tuning
+from reelsift.plans import association_sql, distributions_sql, study
+from reelsift.plans.association import (
+    film_baskets,
+    max_genre_lift,
+    mine_audience_rules,
+    single_genre_lift,
+)
 from reelsift.plans.classification import classify_audiences
+from reelsift.plans.inspection import PREVIEW_GENRES
+from reelsift.plans.preparation import prepare_catalogue
 from reelsift.plans.segmentation import segment_audiences
-from reelsift.plans.study import MissingStageError, Study, run_full_study
+from reelsift.plans.settings import RuleSettings, SegmentSettings, StudySettings, with_changes
+from reelsift.plans.study import MissingStageError, Study, run_configured_study, run_full_study
+from reelsift.runtime import run_together
 from tests.helpers import (
+    assert_report_holds,
+    assert_same_rows,
     engagement_points,
     film,
     read_csv_report,
+    read_csv_table,
     read_text_report,
+    run_sql,
     scored_films,
     squared_distances,
     write_tables,
 )
 
 
+def test_the_first_stage_writes_its_charts(spark, data_dir, tmp_path):
+    prepare_catalogue(spark, data_dir, str(tmp_path))
+    histograms = run_sql(distributions_sql.FEATURE_HISTOGRAMS, data_dir)
+    assert_report_holds(tmp_path / "histograms", histograms, ["column_name", "bin_no"])
+    boxes = run_sql(distributions_sql.BOX_STATISTICS, data_dir)
+    assert_report_holds(tmp_path / "box_statistics", boxes, ["scaling", "column_name"])
+
+
 def test_segments_describe_their_members(spark, odd_dir, tmp_path):
     found = segment_audiences(spark, odd_dir, str(tmp_path)).orderBy("segment_id").toPandas()
     films = scored_films(odd_dir)
@@ -46,7 +72,14 @@ def test_segments_describe_their_members(spark, odd_dir, tmp_path):
     ]
 
 
-def test_the_holdout_of_uneven_segments_holds_no_synthetic_films(spark, data_dir, tmp_path):
+def test_uneven_segments_are_balanced_for_training_only(spark, data_dir, tmp_path, monkeypatch):
+    def keeping_roots(*arguments):
+        trees = grow_trees(*arguments)
+        roots.extend(trees.nodes.where("node_id = 1").orderBy("tree").toPandas().class_counts)
+        return trees
+
+    roots = []
+    monkeypatch.setattr(tuning, "grow_trees", keeping_roots)
     found = classify_audiences(spark, data_dir, str(tmp_path)).toPandas()
     sizes = scored_films(data_dir).segment_id.value_counts().sort_index()
     assert 2 * sizes.min() < sizes.max() and len(found) == len(sizes) ** 2
@@ -57,6 +90,49 @@ def test_the_holdout_of_uneven_segments_holds_no_synthetic_films(spark, data_dir
     assert float(best["accuracy_holdout"]) == pytest.approx(accuracy, abs=1e-4)
     assert len(read_csv_report(tmp_path / "holdout_report")) == len(sizes) + 3
 
+    *tested, final = roots
+    assert len(tested) == 6 and all(np.ptp(counts) == 0 for counts in tested)
+    nodes = pd.read_parquet(tmp_path / "nodes").set_index("node_id")
+    assert list(final) == list(nodes.class_counts[1]) == sizes.tolist()
+    rules = read_text_report(tmp_path / "rules")
+    assert rules[0].endswith(f"min_split={best['min_split']}")
+    assert rules[4].startswith(f"if {nodes.feature[1]} <= ")
+    importances = {row["feature"]: row for row in read_csv_report(tmp_path / "importance")}
+    assert all(float(importances[name]["importance"]) > 0 for name in nodes.feature[[1, 2, 3]])
+    assert len(read_csv_report(tmp_path / "feature_picks")) == 10
+    assert len(read_csv_report(tmp_path / "classifier_comparison")) == 5
+
+
+def test_the_fourth_stage_writes_what_its_single_jobs_return(spark, data_dir, tmp_path):
+    mine_audience_rules(spark, data_dir, str(tmp_path))
+    for report, definition, order in (
+        ("audience_rules", association_sql.AUDIENCE_RULES, ["place"]),
+        ("top_rules", association_sql.TOP_RULES_PER_SEGMENT, ["segment_place", "place"]),
+        ("exploratory_rules", association_sql.EXPLORATORY_RULES, ["place"]),
+        ("summary", association_sql.RULE_SUMMARY, ["itemsets"]),
+    ):
+        assert_report_holds(tmp_path / report, run_sql(definition, data_dir), order)
+    matrix = {row["tag"]: row for row in read_csv_report(tmp_path / "single_genre_lift")}
+    for cell in run_sql(association_sql.SINGLE_GENRE_LIFT, data_dir).to_pylist():
+        assert float(matrix[cell["tag"]][cell["segment_name"]]) == pytest.approx(cell["lift"])
+
+
+def test_cells_without_a_rule_can_stay_empty(spark, data_dir):
+    cells = single_genre_lift(spark, data_dir, fill=None).toPandas()
+    assert cells.lift.isna().any() and (cells.lift.notna() == cells.has_rule).all()
+
+
+def test_looser_thresholds_are_not_cut_short_by_the_other_ones(spark, odd_dir, tmp_path):
+    changes = {"audience": {"support": 0.01, "confidence": 0, "lift": 0}, "rules_per_segment": 1}
+    settings = with_changes(RuleSettings(max_items=2, exploratory_rules=2), changes)
+    rules = mine_audience_rules(spark, odd_dir, str(tmp_path), settings).toPandas()
+    assert rules.lift.min() < 1 and 0.01 <= rules.support.min() < 0.05
+    assert not rules.antecedents.str.contains(", ").any()
+    assert len(read_csv_report(tmp_path / "top_rules")) == rules.consequent.nunique()
+    assert len(read_csv_report(tmp_path / "exploratory_rules")) == 2
+    with pytest.raises(ValueError, match="Unknown settings"):
+        with_changes(settings, {"audience": {"lifts": 2}})
+
 
 def test_rule_tables_are_written_even_without_rules(spark, tmp_path):
     labels = [{"film_id": f"fm{number}", "segment_id": 0} for number in range(20)]
@@ -84,7 +160,7 @@ def test_the_wide_lift_matrix_is_in_display_order(spark, odd_dir, tmp_path):
 
 
 def test_a_stopped_study_resumes_after_its_finished_stages(spark, data_dir, tmp_path, monkeypatch):
-    def stop_midway(films, folder, segments):
+    def stop_midway(films, folder, settings):
         films.limit(3).write.parquet(f"{folder}/films")
         raise InterruptedError
 
@@ -93,7 +169,13 @@ def test_a_stopped_study_resumes_after_its_finished_stages(spark, data_dir, tmp_
         run_full_study(spark, data_dir, str(tmp_path))
     prepared = set((tmp_path / "prepare").rglob("*"))
 
-    found = run_full_study(spark, data_dir, str(tmp_path)).orderBy("segment_id").toPandas()
+    resumed, unbroken = run_together(
+        spark,
+        lambda: run_full_study(spark, data_dir, str(tmp_path)),
+        lambda: run_full_study(spark, data_dir),
+    )
+    assert_same_rows(resumed, unbroken)
+    found = resumed.orderBy("segment_id").toPandas()
     assert set((tmp_path / "prepare").rglob("*")) == prepared
     assert found.segment_name.tolist() == [
         "Forgotten Films",
@@ -109,28 +191,81 @@ def test_a_stopped_study_resumes_after_its_finished_stages(spark, data_dir, tmp_
     assert len(read_csv_report(tmp_path / "classify/content/tree_grid")) == 12
 
 
+def test_a_configured_study_follows_its_settings(spark, data_dir, tmp_path):
+    found = run_configured_study(spark, data_dir, str(tmp_path)).toPandas().set_index("film_id")
+    films = pd.read_parquet(tmp_path / "segment/films").set_index("film_id").loc[found.index]
+    centres = np.stack(found.groupby("segment_id").centre.first())
+    points = engagement_points(scored_films(data_dir))
+    assert len(found) == len(points) and len(centres) == 6 and (np.diff(centres[:, 2]) > 0).all()
+    assert (found.segment_id == squared_distances(points.loc[found.index], centres).argmin(1)).all()
+    listed = pd.read_parquet(f"{data_dir}/segment_names.parquet").set_index("segment_id")
+    names = found.segment_id.map(listed.segment_name)
+    assert (found.segment_name == names.fillna("Cluster " + found.segment_id.astype(str))).all()
+
+    assert (found.predicted_id == found.segment_id).mean() > 0.8
+    assert len(read_csv_report(tmp_path / "classify/feature_picks")) == 6
+    for folder in ("classify/content", "classify"):
+        grid = read_csv_report(tmp_path / folder / "tree_grid")
+        settings = [(int(row["max_depth"]), int(row["min_split"])) for row in grid]
+        assert sorted(settings) == [(4, 5), (4, 40), (6, 5), (6, 40)]
+    assert set(zip(found.max_depth, found.min_split)) == {settings[0]}
+
+    context = pd.get_dummies(films.filter(regex="decade|_cat").astype(str))
+    items = context.join(films.tags.str.join("|").str.get_dummies().add_prefix("genre_") > 0)
+    best = dict.fromkeys(found.index, (0, None))
+    for antecedents in [*combinations(sorted(items), 1), *combinations(sorted(items), 2)]:
+        holders = found[items[list(antecedents)].all(axis=1)]
+        for segment, members in holders.groupby("segment_id"):
+            confidence = Fraction(len(members), len(holders))
+            lift = confidence * len(found) / int((found.segment_id == segment).sum())
+            is_strong = 100 * len(members) >= 3 * len(found) and confidence >= 0.5 and lift >= 3
+            if is_strong and any(item.startswith("genre_") for item in antecedents):
+                rule = -lift, ", ".join(antecedents)
+                best |= {film_id: min(best[film_id], rule) for film_id in members.index}
+    lifts, texts = zip(*best.values())
+    assert found.best_antecedents.tolist() == list(texts) and any(texts)
+    np.testing.assert_allclose(found.best_lift.fillna(0), -np.array(lifts, float))
+
+
 def test_a_stage_without_its_input_stops(spark, tmp_path):
     with pytest.raises(MissingStageError, match="'associate' needs the output of .* 'segment'"):
         Study(spark, "films.csv", str(tmp_path)).run(["associate"])
 
 
-def test_redoing_a_stage_outdates_the_later_ones(spark, tmp_path, monkeypatch):
+def test_every_change_outdates_the_stages_that_depend_on_it(spark, tmp_path, monkeypatch):
+    def run(*arguments, stages=study.STAGES, force=False):
+        return Study(spark, str(source), str(tmp_path / "out"), *arguments).run(stages, force)
+
     for stage in study.STAGES:
         monkeypatch.setattr(Study, f"_{stage}", lambda self, folder: None)
-    run = Study(spark, "films.csv", str(tmp_path)).run
+    source, mapping = tmp_path / "films.csv", {"average_rating": "stars"}
+    source.write_text("one export")
     assert run() == list(study.STAGES)
     assert run() == []
-    assert run(["segment"], force=True) == ["segment"]
+    assert run(stages=["segment"], force=True) == ["segment"]
     assert run() == ["classify", "associate"]
+    source.write_text("another export")
+    assert run() == run(mapping) == list(study.STAGES)
+    assert run(mapping, StudySettings(associate=RuleSettings(max_items=3))) == ["associate"]
+    assert run(mapping, StudySettings(SegmentSettings(names={0: "Ours"}))) == list(study.STAGES[1:])
 
 
-def test_the_command_line_prepares_a_csv_catalogue(spark, tmp_path):
+def test_the_command_line_studies_a_csv_catalogue(spark, tmp_path):
     films = pd.DataFrame(map(film, range(50)))
     films.loc[0, "genres"] = None
     films.rename(columns={"release_year": "year"}).to_csv(tmp_path / "films.csv", index=False)
-    arguments = [str(tmp_path / "films.csv"), str(tmp_path / "out"), "--stages", "prepare"]
+    arguments = [str(tmp_path / "films.csv"), str(tmp_path / "out"), "--segments", "3"]
+    settings = {"segment": {"names": {2: "Hits"}}, "csv_tables": True}
+    (tmp_path / "s.json").write_text(json.dumps(settings))
+    arguments += ["--settings", str(tmp_path / "s.json"), "--stages", "prepare", "segment"]
     cli.main(["study", *arguments, "--column", "release_year=year"])
 
+    for table in ("prepare/clean", "prepare/encoded", "prepare/normalized", "segment/films"):
+        as_csv = read_csv_table(tmp_path / f"out/{table}.csv").set_index("film_id")
+        stored = pd.read_parquet(tmp_path / "out" / table).set_index("film_id")
+        assert as_csv.love_score.map(float).to_dict() == stored.love_score.to_dict()
+    assert set(as_csv.segment_name) == {"Cluster 0", "Cluster 1", "Hits"}
+
     summary = read_csv_report(tmp_path / "out/prepare/summary")
     assert summary == [{"raw_films": "50", "clean_films": "49", "tag_count": "1", "tags": "Drama"}]
     normalized = pd.read_parquet(tmp_path / "out/prepare/normalized").set_index("film_id")
@@ -143,3 +278,5 @@ def test_the_command_line_runs_a_single_job(spark, odd_dir, tmp_path):
     assert len(pd.read_parquet(tmp_path / "result")) == 9
     preview = read_csv_report(tmp_path / "preview")
     assert [row["film_id"] for row in preview] == ["fm0", "fm1", "fm10"]
+    first = run_sql(f"SELECT film_id, genres FROM films ORDER BY 1 LIMIT {PREVIEW_GENRES}", odd_dir)
+    assert_report_holds(tmp_path / "genre_preview", first, ["film_id"])
