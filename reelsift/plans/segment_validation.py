@@ -1,14 +1,19 @@
-"""Validate a segmentation: is four the right number, and do editors see the same audiences?"""
+"""Validate a segmentation: is four the right number, are they stable, and do editors agree?"""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelsift.operators.kmeans import fit_kmeans
-from reelsift.plans.catalogue import Catalogue, SegmentNames
-from reelsift.plans.segmentation import ELBOW_KS, Segmentation, engagement_points
-from reelsift.runtime import local_table
+from reelsift.functions.numeric import ratio_or_zero
+from reelsift.operators.kmeans import centre_of, fit_kmeans, nearest_centre, squared_distance
+from reelsift.operators.ordering import with_position
+from reelsift.operators.sampling import FOLDS
+from reelsift.plans.catalogue import ENGAGEMENT_COLUMNS, Catalogue, SegmentNames
+from reelsift.plans.segmentation import AUDIENCES, ELBOW_KS, Segmentation, engagement_points
+from reelsift.runtime import local_table, materialize, output_folder, run_together
+from reelsift.sources.files import write_csv_report
 
 
 def elbow_depths(errors: Mapping[int, float]) -> dict[int, float]:
@@ -42,6 +47,73 @@ def suggest_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_silhouette(films: DataFrame) -> DataFrame:
+    """Add each film's exact `silhouette` under squared distance, and its nearest `rival_name`.
+
+    The mean squared distance from a point to a segment is that to the segment's mean, plus the
+    segment's variance. No two films are ever compared.
+    """
+    axes = [F.col("point")[axis] for axis in range(len(ENGAGEMENT_COLUMNS))]
+    moments = F.count("*"), F.array(*map(F.avg, axes)), sum(map(F.var_pop, axes))
+    segments = films.groupBy("segment_name").agg(*moments).collect()
+
+    def standing(segment: Row) -> Column:
+        name, size, mean, variance = segment
+        return F.struct(squared_distance("point", mean) + variance, F.lit(name), F.lit(size))
+
+    standings = F.array(*map(standing, segments))
+    standings = standings.cast("array<struct<distance: double, name: string, size: bigint>>")
+    own = F.array_min(F.filter(standings, lambda each: each["name"] == F.col("segment_name")))
+    rival = F.array_min(F.filter(standings, lambda each: each["name"] != F.col("segment_name")))
+    # The film's distance of 0 to itself does not count.
+    inside = F.try_divide(F.col("own.distance") * F.col("own.size"), F.col("own.size") - 1)
+    outside = F.col("rival.distance")
+    return films.withColumns({"own": own, "rival": rival}).select(
+        *films.columns,
+        F.col("rival.name").alias("rival_name"),
+        ratio_or_zero(outside - inside, F.greatest(inside, outside)).alias("silhouette"),
+    )
+
+
+def validate_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Test how clearly each film belongs to its audience, and whether it stays there if held out.
+
+    The films take turns in five folds, and each is placed again by a clustering of the other four.
+    Also writes `stability`: the mean silhouette and the share that stays, per audience and in all.
+    """
+    points = engagement_points(Catalogue.load(spark, data_dir), "film_id")
+    fold = (F.col("position") % FOLDS).cast("int").alias("fold")
+    points = with_position(points, ["film_id"]).select("film_id", "point", fold)
+    training_sets = [points, *(points.where(F.col("fold") != fold) for fold in range(FOLDS))]
+    fits = (partial(Segmentation.discover, films) for films in training_sets)
+    whole, *refits = run_together(spark, *fits)
+
+    def placement(refit: Segmentation) -> Column:
+        nearest = nearest_centre("point", dict(enumerate(refit.fit.centres)))["id"]
+        return F.struct(nearest.alias("id"), centre_of(nearest, refit.fit.centres).alias("centre"))
+
+    by_fold = (F.when(F.col("fold") == fold, placement(refit)) for fold, refit in enumerate(refits))
+    judged = with_silhouette(whole.assign(points)).withColumn("holdout", F.coalesce(*by_fold))
+    result = materialize(
+        judged.select(
+            *["film_id", "segment_name", "rival_name", "silhouette", "fold"],
+            AUDIENCES.report_name("holdout.id").alias("holdout_name"),
+            F.col("holdout.centre").alias("holdout_centre"),
+        )
+    )
+    stays = F.col("holdout_name").eqNullSafe(F.col("segment_name")).cast("int")
+    stability = result.rollup("segment_name").agg(
+        F.count("*").alias("films"),
+        F.avg("silhouette").alias("silhouette_mean"),
+        F.avg(stays).alias("kept_share"),
+    )
+    path = f"{output_folder(spark, output_dir, 'validate')}/stability"
+    write_csv_report(stability.fillna({"segment_name": "all"}), path, ["segment_name"])
+    return result
+
+
 def audiences_by_editor_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the films of each editors' segment divide among the four discovered audiences.
 
