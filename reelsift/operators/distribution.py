@@ -38,12 +38,6 @@ def value_distribution(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return accumulate(long_values(df, columns).withColumn("ties", F.lit(1)), ["column_name"])
 
 
-def extend_distribution(distribution: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Place further `values` in a distribution without letting them count: new ones get 0 ties."""
-    known = distribution.select(*by, "value", "ties")
-    return accumulate(known.unionByName(values.select(*by, "value", F.lit(0).alias("ties"))), by)
-
-
 def medians(distribution: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact `median` of each `by` group, for when there are too many groups to collect."""
 

@@ -7,7 +7,7 @@ piece by piece, and only the piece that a late row falls into has to be redone.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,17 +34,12 @@ def join_stretches(stretches: DataFrame, by: Sequence[str], order: Sequence[str]
     )
 
 
-def to_stretches(df: DataFrame, value: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Sum up the non-null `value` of each group as one stretch, however large the group is."""
-    # Range partitioning cuts a hot group into consecutive slices, which are summed up separately.
-    ranged = df.select(*by, *order, value).repartitionByRange(*by, *order)
-    singles = ranged.withColumns(
-        {
-            "slice": F.spark_partition_id(),
-            "rows": F.lit(1),
-            "first": F.col(value),
-            "last": F.col(value),
-            "changes": F.lit(0),
-        }
-    )
-    return join_stretches(join_stretches(singles, [*by, "slice"], order), by, ["slice"])
+def stretch_of(values: Column) -> list[Column]:
+    """Sum up a non-empty array of consecutive values as one stretch."""
+    changed = F.filter(values, lambda value, place: value != F.get(values, place - 1))
+    return [
+        F.size(values).cast("bigint").alias("rows"),
+        F.element_at(values, 1).alias("first"),
+        F.element_at(values, -1).alias("last"),
+        F.size(changed).cast("bigint").alias("changes"),
+    ]

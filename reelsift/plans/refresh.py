@@ -80,6 +80,7 @@ class StoredCatalogue:
             lambda: self.quarantine.add(newly_invalid),
             lambda: self.films.add(changes),
         )
+        self.films.compact()
 
     def read(self) -> DataFrame:
         """The current films, with the revision that each came from and how it got there."""

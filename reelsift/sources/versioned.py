@@ -14,6 +14,8 @@ from reelsift.operators.ordering import latest_per_key
 from reelsift.runtime import local_table, materialize
 from reelsift.sources.files import complete_outputs, is_complete
 
+COMPACT_AFTER_VERSIONS = 32
+
 
 class AppendTable:
     """A table whose rows are those of all its versions."""
@@ -23,21 +25,24 @@ class AppendTable:
         self._empty = local_table(spark, [], f"{schema}, version bigint")
         self.columns = self._empty.columns[:-1]
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The finished versions in rising order, optionally only those `before` a given one."""
+    def versions(self) -> list[int]:
+        """The finished versions in rising order."""
         names = complete_outputs(self.spark, f"{self.path}/version=*")
-        numbers = sorted(int(name.removeprefix("version=")) for name in names)
-        return [number for number in numbers if before is None or number < before]
+        return sorted(int(name.removeprefix("version=")) for name in names)
+
+    def read(self) -> DataFrame:
+        """The table as it is."""
+        return self._scan(self.versions()).drop("version")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was `before` a version was written."""
-        return self._scan(self.versions(before)).drop("version")
+    def read_version(self, version: int) -> DataFrame:
+        """The rows of one finished version, without listing the others. Version -1 has none."""
+        return self._scan([version] if version >= 0 else []).drop("version")
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Store `rows` as `version` unless it is already there, and return its stored rows."""
         if not is_complete(self.spark, self._folder(version)):
             rows.select(self.columns).write.mode("overwrite").parquet(self._folder(version))
-        return self._scan([version]).drop("version")
+        return self.read_version(version)
 
     def write_rows(self, rows: Iterable[Sequence], version: int) -> DataFrame:
         """Like `write`, for a little fitted state given as tuples."""
@@ -60,62 +65,55 @@ class AppendTable:
 
 
 class SnapshotTable(AppendTable):
-    """A small table that each version replaces as a whole."""
+    """A table that each version replaces as a whole."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._scan(self.versions(before)[-1:]).drop("version")
+    def read(self) -> DataFrame:
+        return self._scan(self.versions()[-1:]).drop("version")
 
 
 class UpsertTable(AppendTable):
     """A table with one row per key, in which a version holds only the rows that it changed.
 
-    Every `snapshot_every`-th version also takes over the unchanged rows, so a reader never opens
-    more folders than that, and older ones can be expired by the storage's retention rules.
+    Writing never reads. `compact` sums up all versions in a snapshot, so that readers open only the
+    folders after it, and older ones can be expired by the storage's retention rules.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        snapshot_every: int = 32,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, schema)
-        self.key, self.snapshot_every = list(key), snapshot_every
+        self.key, self._snapshots = list(key), SnapshotTable(spark, f"{path}/_snapshots", schema)
 
-    def read(self, before: int | None = None, needed_by: DataFrame | None = None) -> DataFrame:
+    def read(self, needed_by: DataFrame | None = None) -> DataFrame:
         """With `needed_by`, rows whose key does not occur there may be left out.
 
-        That lets a small batch find its stored rows without shuffling the whole table.
+        That lets a small merge find its stored rows without shuffling the whole table.
         """
-        versions = self.versions(before)
-        start = max((number for number in versions if self._is_snapshot(number)), default=0)
-        current = [number for number in versions if number >= start]
-
-        def scan(numbers: list[int]) -> DataFrame:
-            rows = self._scan(numbers)
-            if needed_by is None or not numbers:
-                return rows
-            known_keys = [name for name in self.key if name in needed_by.columns]
-            return narrow_to(rows, needed_by, known_keys)
-
-        base = scan(current[:1]).drop("version")
-        if len(current) <= 1:
+        return self._overlay(*self._base_and_changes(), needed_by)
+
+    def compact(self, after_versions: int = COMPACT_AFTER_VERSIONS) -> None:
+        """Write a snapshot, if at least so many versions have come since the last one."""
+        base, changes = self._base_and_changes()
+        if changes and len(changes) >= after_versions:
+            self._snapshots.write(self._overlay(base, changes), changes[-1])
+
+    def _base_and_changes(self) -> tuple[DataFrame, list[int]]:
+        """The latest snapshot or else the first version, and the versions after it."""
+        snapshots, versions = self._snapshots.versions(), self.versions()
+        if not snapshots:
+            return self._scan(versions[:1]), versions[1:]
+        later = [version for version in versions if version > snapshots[-1]]
+        return self._snapshots.read_version(snapshots[-1]), later
+
+    def _overlay(
+        self, base: DataFrame, versions: list[int], needed_by: DataFrame | None = None
+    ) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if needed_by is None else narrow_to(rows, needed_by, self.key)
+
+        base = narrowed(base).select(self.columns)
+        if not versions:
             return base
-        changes = scan(current[1:])
-        if len(current) > 2:
+        changes = narrowed(self._scan(versions))
+        if len(versions) > 1:
             changes = latest_per_key(changes, self.key, ["version"])
-        return self._overlay(base, changes)
-
-    def write(self, rows: DataFrame, version: int) -> DataFrame:
-        if self._is_snapshot(version):
-            rows = self._overlay(self.read(before=version), rows)
-        return super().write(rows, version)
-
-    def _is_snapshot(self, version: int) -> bool:
-        return version % self.snapshot_every == 0
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         kept = base.join(changes.select(self.key), self.key, "left_anti")
         return kept.select(self.columns).unionByName(changes.select(self.columns))

@@ -1,6 +1,5 @@
 """Structured Streaming jobs over arriving CSV records and film revisions.
 
-Revisions count however late they come, so no watermark could ever expire their state. The jobs
-therefore keep it in versioned Parquet tables rather than in Spark's state store: a micro-batch
-reads only earlier versions and writes its own, which makes replaying it after a stop harmless.
+A job keeps what it knows of each film in Spark's state store, and writes the changes of every
+micro-batch as a version of its Parquet tables, which makes replaying a batch after a stop harmless.
 """

@@ -1,22 +1,18 @@
 """Tables that follow the revision stream: current values, daily profile and genre combinations."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.tags import split_tags
 from reelsift.operators.itemsets import mine_itemsets
-from reelsift.plans.refresh import (
-    REVISED_VALUES,
-    REVISION_ORDER,
-    latest_revisions,
-    valid_revisions,
-    with_stored_row,
-)
-from reelsift.plans.rule_book import MAX_ITEMS, MIN_SUPPORT, describe_itemsets
-from reelsift.runtime import materialize, output_folder
+from reelsift.plans.refresh import REVISED_VALUES, valid_revisions
+from reelsift.plans.rule_book import describe_itemsets
+from reelsift.plans.settings import RuleSettings
+from reelsift.runtime import output_folder
 from reelsift.sources.tables import SCHEMAS, stream_table
-from reelsift.sources.versioned import AppendTable, SnapshotTable, UpsertTable
-from reelsift.streaming.job import REVISION_SCHEMA, StreamJob, unseen_revisions
+from reelsift.sources.versioned import SnapshotTable, UpsertTable
+from reelsift.streaming.job import StreamJob
+from reelsift.streaming.revisions import latest, signed_changes
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -26,25 +22,21 @@ class LatestFilms(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.revisions = AppendTable(spark, f"{folder}/revisions", SCHEMAS["film_feed"])
         self.films = UpsertTable(
             spark, f"{folder}/films", f"{SCHEMAS['film_feed']}, revisions bigint", ["film_id"]
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = unseen_revisions(valid_revisions(batch), self.revisions, batch_id)
-        new = self.revisions.write(unseen, batch_id)
-        arrivals = latest_revisions(new).join(new.groupBy("film_id").count(), "film_id")
-
-        def current(name: str) -> Column:
-            value = F.when(F.col("is_newer"), F.col(name)).otherwise(F.col("stored")[name])
-            return value.alias(name)
-
-        revisions = F.col("count") + F.coalesce("stored.revisions", F.lit(0))
-        films = with_stored_row(arrivals, self.films.read(batch_id, needed_by=new)).select(
-            *map(current, new.columns), revisions.alias("revisions")
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return (
+            valid_revisions(stream)
+            .dropDuplicates(["revision_id"])
+            .groupBy("film_id")
+            .agg(latest(*stream.columns).alias("latest"), F.count("*").alias("revisions"))
+            .select("latest.*", "revisions")
         )
-        self.films.write(films, batch_id)
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self.films.write(changes, batch_id)
 
     def result(self) -> DataFrame:
         films = self.films.read()
@@ -56,40 +48,35 @@ class FeedProfile(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = AppendTable(spark, f"{folder}/seen", "revision_id bigint")
-        self.days = SnapshotTable(
-            spark,
-            f"{folder}/days",
+        schema = (
             "revised_on date, revisions bigint, late bigint, null_genres bigint, "
             "null_runtime bigint, null_rating bigint, null_votes bigint, rating_min double, "
-            "rating_max double, votes_min bigint, votes_max bigint",
+            "rating_max double, votes_min bigint, votes_max bigint"
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        counted = {
-            "revisions": F.lit(True),
-            "late": F.col("published_at") > F.col("revised_at") + F.expr(LATE_AFTER),
-            "null_genres": F.isnull("genres"),
-            "null_runtime": F.isnull("runtime_minutes"),
-            "null_rating": F.isnull("average_rating"),
-            "null_votes": F.isnull("num_votes"),
-        }
-        # Each figure, with its value for a single revision and the way that values combine.
-        figures = {name: (condition.cast("bigint"), F.sum) for name, condition in counted.items()}
-        for stem, column in (("rating", "average_rating"), ("votes", "num_votes")):
-            figures[f"{stem}_min"] = F.col(column), F.min
-            figures[f"{stem}_max"] = F.col(column), F.max
-
-        singles = batch.select(
-            "revision_id",
-            F.col("revised_at").cast("date").alias("revised_on"),
-            *[value.alias(name) for name, (value, _) in figures.items()],
+        self.days = UpsertTable(spark, f"{folder}/days", schema, ["revised_on"])
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        is_late = F.col("published_at") > F.col("revised_at") + F.expr(LATE_AFTER)
+        return (
+            stream.drop("film_id", "title", "release_year")
+            .dropDuplicates(["revision_id"])
+            .groupBy(F.col("revised_at").cast("date").alias("revised_on"))
+            .agg(
+                F.count("*").alias("revisions"),
+                F.count_if(is_late).alias("late"),
+                F.count_if(F.isnull("genres")).alias("null_genres"),
+                F.count_if(F.isnull("runtime_minutes")).alias("null_runtime"),
+                F.count_if(F.isnull("average_rating")).alias("null_rating"),
+                F.count_if(F.isnull("num_votes")).alias("null_votes"),
+                F.min("average_rating").alias("rating_min"),
+                F.max("average_rating").alias("rating_max"),
+                F.min("num_votes").alias("votes_min"),
+                F.max("num_votes").alias("votes_max"),
+            )
         )
-        new = materialize(unseen_revisions(singles, self.seen, batch_id))
-        self.seen.write(new, batch_id)
-        together = new.drop("revision_id").unionByName(self.days.read(before=batch_id))
-        combined = [combine(name).alias(name) for name, (_, combine) in figures.items()]
-        self.days.write(together.groupBy("revised_on").agg(*combined), batch_id)
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self.days.write(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -102,11 +89,9 @@ class GenreItemsets(StreamJob):
     and added to the new one. Itemsets are mined from those counts, never from the films again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, settings: RuleSettings = RuleSettings()):
         super().__init__(spark, folder)
-        self.baskets = UpsertTable(
-            spark, f"{folder}/baskets", f"{REVISION_SCHEMA}, items array<string>", ["film_id"]
-        )
+        self._limits = settings.min_support, settings.max_items
         self.tag_sets = SnapshotTable(
             spark, f"{folder}/tag_sets", "items array<string>, films bigint"
         )
@@ -116,23 +101,17 @@ class GenreItemsets(StreamJob):
             "itemset string, item_count int, films bigint, support double",
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def changes(self, stream: DataFrame) -> DataFrame:
         # A film without genres or runtime has no basket, but its revision still supersedes others.
-        items = F.when(F.isnotnull("runtime_minutes"), split_tags(F.col("genres")))
-        arrivals = latest_revisions(batch).select("film_id", *REVISION_ORDER, items.alias("items"))
-        compared = with_stored_row(arrivals, self.baskets.read(batch_id, needed_by=batch))
-        changes = materialize(compared.where("is_newer"))
-        self.baskets.write(changes, batch_id)
-        counts = (
-            changes.select("items", F.lit(1).alias("films"))
-            .unionByName(changes.select("stored.items", F.lit(-1).alias("films")))
-            .unionByName(self.tag_sets.read(before=batch_id))
-            .dropna(subset=["items"])
-            .groupBy("items")
-            .agg(F.sum("films").alias("films"))
-        )
+        genres = F.when(F.isnotnull("runtime_minutes"), F.col("genres"))
+        changes = signed_changes(stream.withColumn("genres", genres), ["genres"]).dropna()
+        return changes.select(split_tags(F.col("genres")), "sign").toDF("items", "films")
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        together = changes.unionByName(self.tag_sets.read_version(batch_id - 1))
+        counts = together.groupBy("items").agg(F.sum("films").alias("films"))
         tag_sets = self.tag_sets.write(counts.where(F.col("films") > 0), batch_id)
-        itemsets = mine_itemsets(tag_sets, MIN_SUPPORT, MAX_ITEMS, weight="films")
+        itemsets = mine_itemsets(tag_sets, *self._limits, weight="films")
         self.itemsets.write(describe_itemsets(itemsets), batch_id)
 
     def result(self) -> DataFrame:

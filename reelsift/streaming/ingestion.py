@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.plans.ingestion import loaded_films, parse_film_records, quarantined_records
-from reelsift.runtime import cached, output_folder
+from reelsift.runtime import output_folder
 from reelsift.sources.records import FAULTS, OK, SKIPPED
 from reelsift.sources.tables import SCHEMAS, stream_table
 from reelsift.sources.versioned import AppendTable
@@ -25,11 +25,13 @@ class CsvIngestion(StreamJob):
             spark, f"{folder}/tallies", "file_name string, status string, count bigint"
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_film_records(batch)) as parsed:
-            self.films.write(loaded_films(parsed), batch_id)
-            self.quarantine.write(quarantined_records(parsed), batch_id)
-            self.tallies.write(parsed.groupBy("file_name", "status").count(), batch_id)
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return parse_film_records(stream)
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self.films.write(loaded_films(changes), batch_id)
+        self.quarantine.write(quarantined_records(changes), batch_id)
+        self.tallies.write(changes.groupBy("file_name", "status").count(), batch_id)
 
     def result(self) -> DataFrame:
         return (

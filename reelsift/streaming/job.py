@@ -1,15 +1,28 @@
-"""What all streaming jobs share: how they are run, and how they recognize repeated revisions."""
+"""What all streaming jobs share: how they keep their state, and how they are run.
 
+Whatever a job has to remember about a film or a revision lives in Spark's state store, in RocksDB.
+A micro-batch looks up and rewrites only its own keys there, and appends what has changed to the
+job's tables, so its cost does not grow with the history. There is no watermark: no row is too late.
+"""
+
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelsift.operators.joins import narrow_to
-from reelsift.sources.versioned import AppendTable
+from reelsift.runtime import materialize
+from reelsift.sources.versioned import UpsertTable
 
-REVISION_SCHEMA = "film_id string, revised_at timestamp_ntz, revision_id bigint"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -19,8 +32,12 @@ class StreamJob(ABC):
         self.spark, self.folder = spark, folder
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch. Doing so again with the same id must change nothing."""
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """The streaming plan, which gives in each micro-batch what its rows have changed."""
+
+    @abstractmethod
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch of changes. Doing so again with the same id must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -28,23 +45,38 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Process `stream` in the background, for example with `processingTime="5 minutes"`."""
-        writer = stream.writeStream.foreachBatch(self.process)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            # Reading the batch commits its state, which has to happen once, even in a replay.
+            self.store(materialize(batch), batch_id)
+
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(write)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_settings(stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def compact(self) -> None:
+        """Keep reading the result fast. This may run beside the stream, which never needs it."""
+        for table in vars(self).values():
+            if isinstance(table, UpsertTable):
+                table.compact()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
+        self.compact()
         return self.result()
 
 
-def unseen_revisions(batch: DataFrame, log: AppendTable, batch_id: int) -> DataFrame:
-    """The batch's revisions, once each, without those that earlier batches put in `log`."""
-    revisions = batch.distinct()
-    if not log.versions(before=batch_id):
-        return revisions
-    # Where ids rise over time, Parquet's statistics let the scan skip most of the log.
-    lowest, highest = batch.agg(F.min("revision_id"), F.max("revision_id")).first()
-    seen = log.read(before=batch_id).where(F.col("revision_id").between(lowest, highest))
-    repeated = narrow_to(seen.select("revision_id"), batch, ["revision_id"])
-    return revisions.join(repeated, "revision_id", "left_anti")
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a starting query copies them."""
+    with _STARTING:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

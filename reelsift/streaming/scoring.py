@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.columns import all_present
-from reelsift.operators.distribution import Ranking, extend_distribution, long_values
-from reelsift.operators.joins import narrow_to
 from reelsift.operators.trees import Trees, grow_trees
 from reelsift.plans.catalogue import (
     ESSENTIAL_COLUMNS,
     RANKED_COLUMNS,
     Catalogue,
     with_derived_columns,
-    with_engagement,
     with_genre_flags,
 )
 from reelsift.plans.features import (
@@ -22,28 +19,16 @@ from reelsift.plans.features import (
     feature_vector,
     vocabulary_of,
 )
-from reelsift.plans.refresh import REVISION_ORDER, latest_revisions, with_stored_row
+from reelsift.plans.refresh import REVISED_VALUES
 from reelsift.plans.tree_reports import CONTENT_TREE
-from reelsift.runtime import materialize, output_folder
+from reelsift.plans.yardstick import Yardstick
+from reelsift.runtime import output_folder
 from reelsift.sources.tables import stream_table
-from reelsift.sources.versioned import AppendTable, SnapshotTable, UpsertTable
-from reelsift.streaming.job import REVISION_SCHEMA, StreamJob, unseen_revisions
+from reelsift.sources.versioned import AppendTable, UpsertTable
+from reelsift.streaming.job import StreamJob
+from reelsift.streaming.revisions import latest, seeded_with
 
-
-class Yardstick:
-    """The catalogue's distributions of rating and votes, stored once and never changed."""
-
-    def __init__(self, catalogue: Catalogue, path: str):
-        schema = "column_name string, value double, ties bigint"
-        values = long_values(catalogue.clean, list(RANKED_COLUMNS))
-        counts = values.groupBy("column_name", "value").agg(F.count("*").alias("ties"))
-        self._counts = SnapshotTable(counts.sparkSession, path, schema).write(counts, version=0)
-
-    def score(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the ranks and engagement scores that `rows` have against the catalogue."""
-        values = long_values(rows, list(RANKED_COLUMNS))
-        ranking = Ranking(extend_distribution(self._counts, values, ["column_name"]))
-        return with_engagement(ranking.attach(rows, key, RANKED_COLUMNS))
+_CONTENT_COLUMNS = [*ESSENTIAL_COLUMNS, "release_year"]
 
 
 class EngagementScores(StreamJob):
@@ -51,7 +36,7 @@ class EngagementScores(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: Catalogue):
         super().__init__(spark, folder)
-        self.yardstick = Yardstick(catalogue, f"{folder}/yardstick")
+        self.yardstick = Yardstick.frozen(catalogue, f"{folder}/yardstick")
         self.scores = AppendTable(
             spark,
             f"{folder}/scores",
@@ -59,11 +44,13 @@ class EngagementScores(StreamJob):
             "love_score double, cult_factor double",
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        complete = batch.where(all_present([*ESSENTIAL_COLUMNS, *RANKED_COLUMNS]))
+    def changes(self, stream: DataFrame) -> DataFrame:
+        complete = stream.where(all_present([*ESSENTIAL_COLUMNS, *RANKED_COLUMNS]))
         revisions = complete.select("revision_id", "film_id", *RANKED_COLUMNS)
-        new = materialize(unseen_revisions(revisions, self.scores, batch_id))
-        self.scores.write(self.yardstick.score(new, "revision_id"), batch_id)
+        return revisions.dropDuplicates(["revision_id"])
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        self.scores.write(self.yardstick.score(changes, "revision_id"), batch_id)
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -82,31 +69,36 @@ class NewFilmClassifier(StreamJob):
             examples = FeatureTable.of_content(catalogue).examples()
             grow_trees(examples, [CONTENT_TREE]).save(f"{folder}/tree")
         self.tree = Trees.load(spark, f"{folder}/tree")
-        schema = f"{REVISION_SCHEMA}, predicted_id bigint, probability double"
+        schema = "film_id string, revision_id bigint, predicted_id bigint, probability double"
         self.predictions = UpsertTable(spark, f"{folder}/predictions", schema, ["film_id"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = narrow_to(self.known_films, batch, ["film_id"])
-        arrivals = latest_revisions(batch).join(known, "film_id", "left_anti")
-        compared = with_stored_row(arrivals, self.predictions.read(batch_id, needed_by=batch))
+    def changes(self, stream: DataFrame) -> DataFrame:
+        is_known = F.bool_or(F.isnull("revision_id")).alias("is_known")
+        return (
+            seeded_with(stream, self.known_films, f"{self.folder}/known_films")
+            .groupBy("film_id")
+            .agg(latest("revision_id", *REVISED_VALUES).alias("latest"), is_known)
+            .where(~F.col("is_known"))
+            .select("film_id", "latest.*")
+        )
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
         vocabulary = vocabulary_of(self.tree.feature_names)
         features = feature_vector(content_features(vocabulary))
-        newer = with_derived_columns(compared.where("is_newer"))
-        changes = with_genre_flags(newer, vocabulary).select(
+        rows = with_genre_flags(with_derived_columns(changes), vocabulary).select(
             F.col("film_id").alias("key"),
-            *REVISION_ORDER,
-            F.when(all_present([*ESSENTIAL_COLUMNS, "release_year"]), features).alias("features"),
+            "revision_id",
+            F.when(all_present(_CONTENT_COLUMNS), features).alias("features"),
             F.lit(0).alias("tree"),
         )
-        changes = materialize(changes)
-        predicted = self.tree.predict(changes.where(F.isnotnull("features")))
+        predicted = self.tree.predict(rows.where(F.isnotnull("features")))
         # An incomplete revision is stored without a prediction, which withdraws the last one.
-        withdrawn = changes.where(F.isnull("features"))
+        withdrawn = rows.where(F.isnull("features"))
         both = predicted.unionByName(withdrawn, allowMissingColumns=True)
         self.predictions.write(as_films(both), batch_id)
 
     def result(self) -> DataFrame:
-        return self.predictions.read().dropna(subset=["predicted_id"]).drop("revised_at")
+        return self.predictions.read().dropna(subset=["predicted_id"])
 
 
 def stream_engagement_scores(

@@ -1,14 +1,15 @@
 """Follow audience segments while revisions arrive, with fixed centres or with moving ones."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.columns import all_present
+from reelsift.operators.blocks import to_block
+from reelsift.operators.centres import Assignment, settle_on_grid
 from reelsift.operators.encoding import MinMaxScaling
-from reelsift.operators.joins import lookup
 from reelsift.operators.kmeans import nearest_centre
-from reelsift.operators.sequences import join_stretches, to_stretches
+from reelsift.operators.sequences import join_stretches, stretch_of
 from reelsift.plans.catalogue import (
     ENGAGEMENT_COLUMNS,
     ESSENTIAL_COLUMNS,
@@ -16,21 +17,19 @@ from reelsift.plans.catalogue import (
     Catalogue,
     with_derived_columns,
 )
-from reelsift.plans.refresh import (
-    REVISION_ORDER,
-    latest_revisions,
-    unrevised,
-    valid_revisions,
-    with_stored_row,
-)
+from reelsift.plans.refresh import REVISION_ORDER, valid_revisions
 from reelsift.plans.segmentation import AUDIENCES, Segmentation, audiences_of_centres, mean_points
+from reelsift.plans.yardstick import Yardstick
 from reelsift.runtime import materialize, output_folder
 from reelsift.sources.tables import stream_table
-from reelsift.sources.versioned import AppendTable, SnapshotTable, UpsertTable
-from reelsift.streaming.job import REVISION_SCHEMA, StreamJob, unseen_revisions
-from reelsift.streaming.scoring import Yardstick
+from reelsift.sources.versioned import SnapshotTable, UpsertTable
+from reelsift.streaming.job import StreamJob
+from reelsift.streaming.revisions import revision_time, seeded_with, signed_changes
 
 PLACEMENT_COLUMNS = ["average_rating", "log_votes"]
+# Films are summed up in a grid of so many steps of rating rank by so many of votes rank.
+GRID_STEPS = 128
+_MINUTE = 60 * 10**6
 _STRETCH_SCHEMA = "rows bigint, first bigint, last bigint, changes bigint"
 
 
@@ -54,8 +53,9 @@ class _FrozenRanges:
 class SegmentTracker(StreamJob):
     """Places each revision in the nearest labelled segment and counts each film's moves.
 
-    A late revision can fall anywhere in a film's history. Histories are therefore summed up per
-    day in `days`; a batch redoes only the days it touches, and then those films' rows in `films`.
+    A late revision can fall anywhere in a film's history. Histories are therefore kept by the
+    minute, which also spreads a much-revised film over all tasks. A batch redoes only the `minutes`
+    that it touches, and `result` stores their sum per film in the table `films`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: Catalogue):
@@ -69,62 +69,51 @@ class SegmentTracker(StreamJob):
             centres.write_rows(mean_points(points, len(PLACEMENT_COLUMNS)).items(), version=0)
         self.scaling, self.centres = ranges.load(), dict(centres.read().collect())
 
-        self.placements = AppendTable(
-            spark, f"{folder}/placements", f"{REVISION_SCHEMA}, day date, segment_id bigint"
-        )
         film_schema = f"film_id string, {_STRETCH_SCHEMA}"
-        self.films = UpsertTable(spark, f"{folder}/films", film_schema, ["film_id"])
-        self.days = UpsertTable(
-            spark, f"{folder}/days", f"{film_schema}, day date", ["film_id", "day"]
+        self.films = SnapshotTable(spark, f"{folder}/films", film_schema)
+        self.minutes = UpsertTable(
+            spark, f"{folder}/minutes", f"{film_schema}, minute bigint", ["film_id", "minute"]
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.centres:
-            return
-        placed = (
-            with_derived_columns(batch.where(all_present(RANKED_COLUMNS)))
+    def changes(self, stream: DataFrame) -> DataFrame:
+        placement = F.struct(*REVISION_ORDER, "segment_id")
+        return (
+            with_derived_columns(stream.where(all_present(RANKED_COLUMNS)))
             .withColumn("point", self.scaling.point())
             .withColumn("segment_id", nearest_centre("point", self.centres)["id"])
-            .withColumn("day", F.col("revised_at").cast("date"))
-            .select(self.placements.columns)
+            .groupBy("film_id", F.floor(revision_time() / _MINUTE).alias("minute"))
+            .agg(F.sort_array(F.collect_set(placement))["segment_id"].alias("segments"))
+            .select(*self.minutes.key, *stretch_of(F.col("segments")))
         )
-        new = self.placements.write(unseen_revisions(placed, self.placements, batch_id), batch_id)
-        history = self._with_earlier_of_same_days(new, batch_id)
-        redone = to_stretches(history, "segment_id", self.days.key, REVISION_ORDER)
-        self.days.write(redone, batch_id)
-
-        revised = new.select("film_id")
-        days = self.days.read(batch_id + 1, needed_by=revised)
-        days = days.join(revised.distinct(), "film_id", "left_semi")
-        self.films.write(join_stretches(days, ["film_id"], ["day"]), batch_id)
-
-    def _with_earlier_of_same_days(self, new: DataFrame, batch_id: int) -> DataFrame:
-        if not self.placements.versions(before=batch_id):
-            return new
-        first_day, last_day = new.agg(F.min("day"), F.max("day")).first()
-        earlier = self.placements.read(before=batch_id)
-        earlier = earlier.where(F.col("day").between(first_day, last_day))
-        touched = new.select(self.days.key).distinct()
-        return new.unionByName(lookup(earlier, touched, self.days.key, "revision_id", "left_semi"))
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        if self.centres:
+            self.minutes.write(changes, batch_id)
 
     def result(self) -> DataFrame:
+        if versions := self.minutes.versions():
+            films = join_stretches(self.minutes.read(), ["film_id"], ["minute"])
+            self.films.write(films, versions[-1])
         names = "film_id", "revisions", "first_segment_id", "last_segment_id", "moves"
         return self.films.read().toDF(*names)
 
 
 class AdaptiveSegments(StreamJob):
-    """Online k-means (MacQueen, 1967) in which a revision replaces its film's earlier point.
+    """Online k-means in which a revision replaces its film's earlier point.
 
-    Version 0 of the tables is the clustered catalogue. A batch takes each revised film out of its
-    cluster and puts it into the nearest one, so a centre is always the mean of its present members
-    and a much-revised film weighs no more than any other. Ranks and scaling stay frozen.
+    The table `cells` sums up the present films in a bounded grid; version 0 is the catalogue. A
+    batch moves each revised film from its old cell to its new one, so a much-revised film weighs no
+    more than any other. The centres then go on from where they were until they have settled on the
+    cells again, each at the mean of its present members. Ranks and scaling stay frozen.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalogue: Catalogue):
         super().__init__(spark, folder)
-        self.yardstick = Yardstick(catalogue, f"{folder}/yardstick")
-        schema = f"{REVISION_SCHEMA}, cluster bigint, point array<double>"
-        self.members = UpsertTable(spark, f"{folder}/members", schema, ["film_id"])
+        self._first_values = catalogue.clean.select("film_id", *RANKED_COLUMNS)
+        self.yardstick = Yardstick.frozen(catalogue, f"{folder}/yardstick")
+        self.cells = SnapshotTable(
+            spark, f"{folder}/cells", "cell array<bigint>, films bigint, total array<double>"
+        )
         self.centres = SnapshotTable(
             spark,
             f"{folder}/centres",
@@ -133,67 +122,53 @@ class AdaptiveSegments(StreamJob):
         )
         ranges = _FrozenRanges(spark, f"{folder}/ranges", ENGAGEMENT_COLUMNS)
         if not self.centres.versions():
-            scored = materialize(catalogue.scored().select("film_id", *ENGAGEMENT_COLUMNS))
-            self._cluster_catalogue(scored.withColumn("point", ranges.fit(scored).point()))
+            columns = "rating_pct", "votes_pct", *ENGAGEMENT_COLUMNS, F.lit(1).alias("sign")
+            scored = materialize(catalogue.scored().select(*columns))
+            points = scored.withColumn("point", ranges.fit(scored).point())
+            self._advance(points, Segmentation.discover(points).fit.centres, version=0)
         self.scaling = ranges.load()
 
-    def _cluster_catalogue(self, points: DataFrame) -> None:
-        segmentation = Segmentation.discover(points)
-        members = segmentation.assign(points).withColumnRenamed("segment_id", "cluster")
-        self.members.write(members.withColumns(unrevised()), version=0)
-        self._write_centres(segmentation.fit.centres, segmentation.fit.sizes, version=0)
-
-    def _write_centres(self, centres: np.ndarray, sizes: np.ndarray, version: int) -> None:
-        audiences = audiences_of_centres(centres) if len(centres) else {}
-        rows = [
-            (cluster, audiences[cluster], AUDIENCES.of(audiences[cluster]), size, centre)
-            for cluster, (size, centre) in enumerate(zip(sizes.tolist(), centres.tolist()))
-        ]
+    def changes(self, stream: DataFrame) -> DataFrame:
+        # A film that is no longer clean gives up its values and takes on none.
+        is_clean = all_present(ESSENTIAL_COLUMNS)
+        values = {name: F.when(is_clean, F.col(name)) for name in RANKED_COLUMNS}
+        revisions = valid_revisions(stream).withColumns(values)
+        seeded = seeded_with(revisions, self._first_values, f"{self.folder}/first_values")
+        return signed_changes(seeded, list(RANKED_COLUMNS)).dropna()
+
+    def store(self, changes: DataFrame, batch_id: int) -> None:
+        clusters = sorted(self.centres.read_version(batch_id).collect())
+        numbered = changes.withColumn("row", F.monotonically_increasing_id())
+        points = self.yardstick.score(numbered, "row").withColumn("log_votes", F.log1p("num_votes"))
+        centres = np.array([cluster.centre for cluster in clusters])
+        self._advance(points.withColumn("point", self.scaling.point()), centres, batch_id + 1)
+
+    def _advance(self, points: DataFrame, centres: np.ndarray, version: int) -> None:
+        """Add the signed points to the cells, and let the centres settle on those."""
+        cells, rows = self.cells.write(self._cells_with(points, version), version), []
+        if len(centres):
+            centres, sizes = _settle(cells, centres)
+            audiences = audiences_of_centres(centres)
+            rows = [
+                (cluster, audiences[cluster], AUDIENCES.of(audiences[cluster]), int(size), centre)
+                for cluster, (size, centre) in enumerate(zip(sizes, centres.tolist()))
+            ]
         self.centres.write_rows(rows, version)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        clusters = sorted(self.centres.read(before=version).collect())
-        if not clusters:
-            return
-        centres = np.array([cluster.centre for cluster in clusters])
-        sizes = np.array([cluster.films for cluster in clusters])
-
-        changes = materialize(self._placed_changes(batch, centres, version))
-        self.members.write(changes, version)
-        balances = self._balances(changes)
-        for cluster, films_gained, coordinates_gained in balances:
-            total = centres[cluster] * sizes[cluster] + coordinates_gained
-            sizes[cluster] += films_gained
-            if sizes[cluster]:
-                centres[cluster] = total / sizes[cluster]
-        self._write_centres(centres, sizes, version)
-
-    def _placed_changes(self, batch: DataFrame, centres: np.ndarray, version: int) -> DataFrame:
-        """The revised films with their new `cluster`, null if they are no longer clean."""
-        arrivals = latest_revisions(valid_revisions(batch.drop("title")))
-        compared = with_stored_row(arrivals, self.members.read(version, needed_by=batch))
-        scored = self.yardstick.score(materialize(compared.where("is_newer")), "film_id")
-        nearest = nearest_centre("point", dict(enumerate(centres)))
+    def _cells_with(self, points: DataFrame, version: int) -> DataFrame:
+        cell = F.array(*[F.ceil(F.col(rank) * GRID_STEPS) for rank in ("rating_pct", "votes_pct")])
+        moves = points.select(cell, "sign", F.transform("point", lambda x: x * F.col("sign")))
+        total = F.array(*[F.sum(F.col("total")[axis]) for axis in range(len(ENGAGEMENT_COLUMNS))])
         return (
-            with_derived_columns(scored)
-            .withColumn("point", self.scaling.point())
-            .withColumn("cluster", F.when(all_present(ESSENTIAL_COLUMNS), nearest["id"]))
-            .select(*self.members.columns, "stored")
+            self.cells.read_version(version - 1)
+            .union(moves)
+            .groupBy("cell")
+            .agg(F.sum("films").alias("films"), total.alias("total"))
+            .where("films > 0")
         )
 
-    @staticmethod
-    def _balances(changes: DataFrame) -> list[Row]:
-        """Per cluster, the net number of films and the net sum of points that it gains."""
-        joining = changes.select("cluster", "point", F.lit(1).alias("sign"))
-        leaving = changes.select("stored.cluster", "stored.point", F.lit(-1).alias("sign"))
-        axes = range(len(ENGAGEMENT_COLUMNS))
-        coordinates = F.array(*[F.sum(F.col("sign") * F.col("point")[axis]) for axis in axes])
-        moves = joining.unionByName(leaving).dropna(subset=["cluster"])
-        return moves.groupBy("cluster").agg(F.sum("sign"), coordinates).collect()
-
     def result(self) -> DataFrame:
-        initial = self.centres.read(before=1).select(
+        initial = self.centres.read_version(0).select(
             "cluster", F.col("films").alias("initial_films"), F.col("centre").alias("start")
         )
         squared_gaps = F.zip_with("centre", "start", lambda now, then: (now - then) ** 2)
@@ -206,6 +181,18 @@ class AdaptiveSegments(StreamJob):
         )
 
 
+def _settle(cells: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centres after Lloyd iterations on the at most `GRID_STEPS`² cells, and their films."""
+    table = cells.coalesce(1).sortWithinPartitions("cell").toArrow()
+    if not len(table):
+        return centres, np.zeros(len(centres))
+    found = to_block(table)
+    grid = {"point": found["total"] / found["films"][:, None], "weight": found["films"] * 1.0}
+    centres = settle_on_grid(grid, centres)
+    members = Assignment.of(grid["point"], centres, grid["weight"])
+    return members.move(centres, refill_empty=False)[0], members.sizes
+
+
 def stream_assign_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

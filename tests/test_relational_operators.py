@@ -14,7 +14,7 @@ from reelsift.operators import encoding, joins, ordering, quantiles
 from reelsift.operators.distribution import Ranking, accumulate, medians, value_distribution
 from reelsift.operators.itemsets import derive_rules, mine_itemsets
 from reelsift.operators.profiling import correlations, histograms
-from reelsift.operators.sequences import to_stretches
+from reelsift.operators.sequences import join_stretches, stretch_of
 from reelsift.operators.sketches import with_estimated_percentiles
 from reelsift.runtime import TooManyValuesError, local_table
 
@@ -82,11 +82,26 @@ def test_a_hot_key_is_dealt_to_even_shards(spark):
     assert dealt.join(partners, ["key", joins.SHARD]).count() == 3000
 
 
+def test_hot_keys_beyond_the_broadcast_ones_are_sharded_too(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+    rows = spark.range(3000).withColumn("key", F.col("id") % 6)
+    dealt, partners = joins.shard_hot_keys(rows, rows.select("key").distinct(), ["key"], "id", 100)
+    assert dealt.groupBy("key", joins.SHARD).count().agg(F.max("count")).first()[0] < 150
+    assert dealt.join(partners, ["key", joins.SHARD]).count() == 3000
+
+
+def test_long_texts_count_against_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2 * 2**20)
+    short, long = (spark.range(25_000).select(F.lit("x" * n).alias("text")) for n in (10, 100))
+    assert joins.fits_broadcast(short, 25_000) and not joins.fits_broadcast(long, 25_000)
+
+
 def test_changes_are_counted_across_slices(spark):
     values = np.random.default_rng(1).integers(0, 3, 500).tolist()
-    df = local_table(spark, [(1, *row) for row in enumerate(values)], "g int, at int, v int")
+    pieces = [(1, at, values[at : at + 7]) for at in range(0, 500, 7)]
+    df = local_table(spark, pieces, "g int, at int, v array<int>")
     changes = int(np.count_nonzero(np.diff(values)))
-    found = to_stretches(df, "v", ["g"], ["at"]).collect()
+    found = join_stretches(df.select("g", "at", *stretch_of(F.col("v"))), ["g"], ["at"]).collect()
     assert found == [(1, 500, values[0], values[-1], changes)]
 
 

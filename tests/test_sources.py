@@ -71,15 +71,18 @@ def test_a_second_load_replaces_both_tables(spark, odd_dir, tmp_path):
 
 
 def test_upserts_give_every_version_of_the_table(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=4)
-    states = [{}]
+    table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"])
+    state = {}
     for version in range(7):
         changes = {version % 3: version, 10 + version: version}
         table.write_rows(changes.items(), version)
-        states.append(states[-1] | changes)
-    table.write_rows([(0, -1)], version=6)
-    for version, state in enumerate(states):
-        assert sorted(table.read(before=version).collect()) == sorted(state.items())
+        table.write_rows([(0, -1)], version)
+        table.compact(after_versions=4)
+        state |= changes
+        assert sorted(table.read().collect()) == sorted(state.items())
+    files = [path.split(f"{tmp_path}/")[1] for path in table.read().inputFiles()]
+    folders = {path.rpartition("/")[0] for path in files}
+    assert folders == {"_snapshots/version=4", "version=5", "version=6"}
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):

@@ -1,6 +1,10 @@
 """Streaming jobs give the batch result, whatever the batches, their order and the stops."""
 
 import shutil
+from collections import Counter
+from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -8,10 +12,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelsift.plans.catalogue import Catalogue
+from reelsift.plans.catalogue_sql import TAGS
+from reelsift.plans.ingestion_sql import PARSED_RECORDS
 from reelsift.plans.refresh_sql import IS_LATEST, MERGED_CATALOGUE
+from reelsift.runtime import run_together
+from reelsift.sources.tables import stream_table
 from reelsift.sources.versioned import AppendTable
 from reelsift.streaming import feed, ingestion, results_sql, scoring, segments
-from tests.helpers import assert_same_rows, run_sql, scored_films
+from tests.helpers import arrow_table, assert_same_rows, film, run_sql, scored_films
 
 STREAMED_TABLES = ("film_feed", "film_records")
 
@@ -69,14 +78,88 @@ def test_a_stopped_stream_loses_and_doubles_nothing(run_with_stop, odd_dir, job,
     assert_same_rows(run_with_stop(job), run_sql(definition, odd_dir))
 
 
-def test_new_films_are_classified_by_their_latest_revision(spark, run_with_stop, odd_dir):
-    found = run_with_stop(scoring.stream_classify_new_films)
-    expected = f"""
-        SELECT film_id, revision_id
-        FROM (FROM film_feed QUALIFY {IS_LATEST}) ANTI JOIN films USING (film_id)
-        WHERE COLUMNS('genres|runtime_minutes|release_year') IS NOT NULL"""
-    assert_same_rows(found.select("film_id", "revision_id"), run_sql(expected, odd_dir))
-    assert_same_rows(found, scoring.stream_classify_new_films(spark, odd_dir))
+def test_each_record_lands_once_in_the_films_or_the_quarantine(
+    spark, run_with_stop, odd_dir, tmp_path
+):
+    run_with_stop(ingestion.stream_ingest_csv)
+    job = ingestion.CsvIngestion(spark, str(tmp_path / "output"))
+    loaded = f"SELECT * EXCLUDE (status) FROM ({PARSED_RECORDS}) WHERE status = 'ok'"
+    assert_same_rows(job.films.read(), run_sql(loaded, odd_dir))
+    faulty = f"""
+        SELECT film_records.*, status
+        FROM film_records JOIN ({PARSED_RECORDS}) USING (record_id) WHERE status <> 'ok'"""
+    assert_same_rows(job.quarantine.read(), run_sql(faulty, odd_dir))
+
+
+def test_new_films_get_the_majority_of_the_training_films_in_their_leaf(
+    run_with_stop, odd_dir, tmp_path
+):
+    found = run_with_stop(scoring.stream_classify_new_films).collect()
+    nodes = pd.read_parquet(tmp_path / "output/tree/nodes").set_index("node_id")
+    names = pd.read_parquet(tmp_path / "output/tree/legend").feature_names[0]
+
+    def leaf_of(row):
+        values = row | {"decade": row["release_year"] // 10 * 10}
+        values |= {f"genre_{tag}": 1 for tag in row["tags"]}
+        node = 1
+        while pd.notna(feature := nodes.feature[node]):
+            node = 2 * node + (values.get(names[int(feature)], 0) > nodes.threshold[node])
+        return node
+
+    def complete(table):
+        condition = "COLUMNS('genres|runtime_minutes|release_year|_id') IS NOT NULL"
+        return run_sql(f"SELECT *, {TAGS} AS tags FROM {table} WHERE {condition}", odd_dir)
+
+    training = complete("films JOIN film_labels USING (film_id)").to_pylist()
+    segments_by_leaf = pd.Series([row["segment_id"] for row in training], map(leaf_of, training))
+    new_films = complete(f"(FROM film_feed QUALIFY {IS_LATEST}) ANTI JOIN films USING (film_id)")
+    expected = []
+    for row in new_films.to_pylist():
+        shares = segments_by_leaf[[leaf_of(row)]].value_counts(normalize=True).sort_index()
+        expected.append((row["film_id"], row["revision_id"], shares.idxmax(), shares.max()))
+    assert sorted(found) == sorted(expected) and len({row.probability for row in found}) > 1
+
+
+def test_a_batch_costs_the_same_however_long_the_history_is(spark, odd_dir, tmp_path, monkeypatch):
+    (tmp_path / "film_feed.parquet").mkdir()
+    for batch in range(40):
+        moment = dict.fromkeys(["revised_at", "published_at"], datetime(2026, 7, 1, 0, batch))
+        ids = [f"new{batch}-{number}" for number in range(9)] + ["fm7"]
+        rows = [film(n, film_id=ids[n], revision_id=40 * n + batch, **moment) for n in range(10)]
+        path = tmp_path / f"film_feed.parquet/{batch}.parquet"
+        pq.write_table(arrow_table("film_feed", rows), path)
+
+    reads, scan, listing = Counter(), AppendTable._scan, AppendTable.versions
+
+    def note(table, versions):
+        job = Path(table.path).relative_to(tmp_path).parts[0]
+        batch = len(list((tmp_path / job).glob("checkpoint/commits/[0-9]*")))
+        for version in versions:
+            reads[job, batch] += 1 + len(pq.read_table(f"{table.path}/version={version}"))
+        return versions
+
+    monkeypatch.setattr(AppendTable, "_scan", lambda table, some: scan(table, note(table, some)))
+    monkeypatch.setattr(AppendTable, "versions", lambda table: note(table, listing(table)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    catalogue = Catalogue.load_with_labels(session, odd_dir)
+
+    def check(job_type, *arguments):
+        job = job_type(session, str(tmp_path / job_type.__name__), *arguments)
+        query = job.start(stream_table(session, str(tmp_path), "film_feed", 1), availableNow=True)
+        query.awaitTermination()
+        assert len(query.recentProgress) == 40
+        for progress in query.recentProgress[1:]:
+            for state in progress.stateOperators:
+                assert state.numRowsUpdated <= 10 and state.customMetrics["rocksdbGetCount"] <= 40
+        per_batch = [reads[job_type.__name__, batch] for batch in range(1, 40)]
+        assert max(per_batch) == per_batch[0]
+
+    plain = feed.LatestFilms, feed.FeedProfile, feed.GenreItemsets
+    fitted = scoring.EngagementScores, scoring.NewFilmClassifier
+    fitted += segments.SegmentTracker, segments.AdaptiveSegments
+    checks = [partial(check, job) for job in plain]
+    run_together(session, *checks, *(partial(check, job, catalogue) for job in fitted))
 
 
 def test_adaptive_centres_average_the_present_films(run_with_stop, odd_dir):
