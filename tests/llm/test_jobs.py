@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from reelsift.llm import jobs, jobs_sql
+from reelsift.llm.__main__ import JOBS, main
 from reelsift.llm.tables import COLUMNS
 from reelsift.llm.tokens import TokenStore
 from tests.helpers import assert_same_rows
@@ -47,6 +48,12 @@ def test_empty_tables_give_an_empty_result(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
+def test_the_command_line_writes_a_report_beside_the_files(spark, odd_corpus, tmp_path):
+    main(["formatted_chats", odd_corpus, str(tmp_path)])
+    report, parts = (pd.read_parquet(tmp_path / name) for name in ("result", "files"))
+    assert len(JOBS) == 10 and report.n_turns.sum() == parts.n_turns.sum() > 0
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_path):
     chance = random.Random(0)
     item = prose(chance, 40)
