@@ -88,15 +88,23 @@ class QuartileBins:
         return result.otherwise(outcomes[3])
 
 
-def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each text value by its place, from 0, among the sorted values of its column."""
-    levels = df.unpivot([], list(columns), "column_name", "level").dropna().distinct()
-    codes = {column: {} for column in columns}
-    for column, level in sorted(collect_bounded(levels, MAX_LEVELS, "levels")):
-        codes[column][level] = len(codes[column])
-    return df.withColumns(
-        {column: map_values(F.col(column), codes[column]).cast("int") for column in columns}
-    )
+def label_encode(
+    df: DataFrame, columns: Sequence[str], levels: Sequence[Sequence[str]] | None = None
+) -> DataFrame:
+    """Replace each text value by its place, from 0, among the sorted `levels` of its column.
+
+    By default these are the values that occur.
+    """
+    if levels is None:
+        distinct = df.unpivot([], list(columns), "column_name", "level").dropna().distinct()
+        found = collect_bounded(distinct, MAX_LEVELS, "levels")
+        levels = [[level for name, level in found if name == column] for column in columns]
+
+    def code(column: str, values: Sequence[str]) -> Column:
+        places = {value: place for place, value in enumerate(sorted(values))}
+        return map_values(F.col(column), places).cast("int")
+
+    return df.withColumns(dict(zip(columns, map(code, columns, levels))))
 
 
 @dataclass(frozen=True)
@@ -108,10 +116,17 @@ class MinMaxScaling:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "MinMaxScaling":
         """Find all ranges in one pass."""
+        return cls.fit_along_with(df, columns)[0]
+
+    @classmethod
+    def fit_along_with(
+        cls, df: DataFrame, columns: Sequence[str], *aggregates: Column
+    ) -> tuple["MinMaxScaling", list]:
+        """The scaling, and the values of other `aggregates` from the same pass."""
         values = list(map(named, columns))
         extremes = [F.array(*map(each, values)).cast("array<double>") for each in (F.min, F.max)]
-        lows, highs = df.agg(*extremes).first()
-        return cls(dict(zip(columns, zip(lows, highs))))
+        lows, highs, *others = df.agg(*extremes, *aggregates).first()
+        return cls(dict(zip(columns, zip(lows, highs)))), others
 
     def columns(self) -> list[Column]:
         """The scaled columns, under their own names."""

@@ -105,15 +105,15 @@ def _search_pass(
     """Pairs of splits and narrower ranges. Only a node's first pass is given its `candidates`."""
     bins, quantiles = data.cuts
     is_first, shape = candidates is not None, (len(bins.feature), node_counts.shape[1])
+    edges = quantiles if is_first else None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpacked(batches):
-            entries = bins.entries(block["features"]) if is_first else None
+            entries, labels = bins.entries(block["features"]) if is_first else None, block["label"]
             for slots, weights in router.route(block):
-                edges = quantiles if is_first else None
                 yield from narrowing.count_cells(block, slots, weights, ranges, edges)
                 if is_first:
-                    found = count_classes(entries, slots, candidates, block["label"], weights, shape)
+                    found = count_classes(entries, slots, candidates, labels, weights, shape)
                     values = bins.value[found["bin"]]
                     cells = {"part": -1 - found.pop("slot"), "cell": found.pop("bin") * 1.0}
                     yield pa.record_batch(cells | found | {"low": values, "high": values})

@@ -26,7 +26,14 @@ from reelsift.operators.trees.model import (
 )
 from reelsift.operators.trees.subtrees import Subtrees, decrease_of_features
 from reelsift.operators.trees.training_data import TrainingData
-from reelsift.runtime import cached, local_table, materialize, release_shuffles, run_together, settle
+from reelsift.runtime import (
+    cached,
+    local_table,
+    materialize,
+    release_shuffles,
+    run_together,
+    settle,
+)
 
 # A shuffle holds the rows once for each of its trees. A second one is under way meanwhile, so that
 # no core waits for the last task of the first.

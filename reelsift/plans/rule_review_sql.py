@@ -38,7 +38,8 @@ FROM tails"""
 THRESHOLD_COVERAGE = f"""
 WITH RECURSIVE {BASKETS}, {itemsets_of_baskets(100, max_items=5)},
 settings(support_pct, max_items, confidence_pct, lift_pct) AS (
-    FROM unnest([1, 2, 5]), unnest([2, 3, 4, 5]), unnest([40, 70]), unnest([130, 300])
+    FROM unnest([1, 2, 5]) AS supports, unnest([2, 3, 4, 5]) AS lengths,
+        unnest([40, 70]) AS confidences, unnest([130, 300]) AS lifts
 ),
 candidates AS (
     SELECT *, [item FOR item IN itemset IF starts_with(item, 'ClusterName_')] AS segment,

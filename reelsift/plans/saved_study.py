@@ -70,7 +70,8 @@ class SavedStudy:
         and `key` is any column that tells its rows apart.
         """
         scored = with_derived_columns(self._yardstick.score(films, key))
-        located = with_quartile_labels(scored, self._bins).withColumn("point", self._scaling.point())
+        labelled = with_quartile_labels(scored, self._bins)
+        located = labelled.withColumn("point", self._scaling.point())
         nearest = nearest_centre("point", dict(enumerate(self._centres)))
         return located.withColumn("segment_id", nearest["id"]).withColumns(
             {

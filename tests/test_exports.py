@@ -19,7 +19,9 @@ RECORDS = [
 ]
 
 
-@pytest.mark.parametrize(("ending", "quoting"), [("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_ALL)])
+@pytest.mark.parametrize(
+    ("ending", "quoting"), [("\n", csv.QUOTE_MINIMAL), ("\r\n", csv.QUOTE_ALL)]
+)
 def test_any_csv_file_is_profiled_and_typed_from_its_path(spark, tmp_path, ending, quoting):
     with (tmp_path / "in.csv").open("w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator=ending, quoting=quoting).writerows(RECORDS)

@@ -115,7 +115,8 @@ def test_a_few_rows_beside_a_huge_tie_get_a_leaf_of_their_own(spark, monkeypatch
     monkeypatch.setattr(crown, "MIN_SUBTREE_ROWS", 16_000)
     steps = 10 * np.arange(12_000)
     values = np.concatenate([1_000 + steps, [200_000] * 22_000, [199_999] * 6, 300_000 + steps])
-    examples = make_examples(spark, values[:, None], np.repeat(range(4), [12_000, 22_000, 6, 12_000]))
+    labels = np.repeat(range(4), [12_000, 22_000, 6, 12_000])
+    examples = make_examples(spark, values[:, None], labels)
     leaves = grow_trees(examples, [TreeSpec()]).nodes.where("feature IS NULL").collect()
     assert sorted(max(leaf.class_counts) for leaf in leaves) == [6, 12_000, 12_000, 22_000]
 
