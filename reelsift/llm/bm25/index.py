@@ -27,6 +27,7 @@ SHARD_POSTINGS = 3_000_000
 # Documents are numbered within their shard by 16 bits.
 SHARD_DOCS = 2**16
 
+_SHARD_FILES = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": False}
 _ARRAY_TYPES = {"doc_ids": "<i8", "doc_lengths": "<u4", "docs": "<u2", "frequencies": "<u4"}
 _SHARDS = pa.schema(
     {"lot": pa.float64(), "n_docs": pa.int64(), "n_words": pa.int64()}
@@ -141,10 +142,10 @@ class SearchIndex:
         spark, ids = docs.sparkSession, named(doc_id).cast("bigint")
         texts = docs.where(ids.isNotNull()).select(ids.alias("doc_id"), text_of(text).alias("text"))
         shards = map_batches(texts, lambda batches: _shards(batches, shard_postings), _SHARDS)
-        options = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": False}
-        shards.write.options(**options).parquet(f"{path}/shards")
+        shards.write.options(**_SHARD_FILES).parquet(f"{path}/shards")
 
         stored = spark.read.schema(shards.schema).parquet(f"{path}/shards")
-        lists = stored.select(F.inline(F.arrays_zip("terms", "list_lengths"))).toDF("term", "length")
-        lists.groupBy("term").agg(F.sum("length").alias("holders")).write.parquet(f"{path}/terms")
+        lists = stored.select(F.inline(F.arrays_zip("terms", "list_lengths")))
+        holders = lists.groupBy("terms").sum("list_lengths").toDF("term", "holders")
+        holders.write.parquet(f"{path}/terms")
         return cls(spark, path)

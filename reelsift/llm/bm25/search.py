@@ -48,7 +48,7 @@ def search(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    weighted = settle(_weighted_queries(index, queries, query_id, text))
+    weighted = settle(_weigh_terms(index, queries, query_id, text))
     blocks = math.ceil((weighted.agg(F.sum(F.size("terms"))).first()[0] or 1) / block_terms)
     best = local_table(queries.sparkSession, [], from_arrow_schema(_HITS).add("rank", "integer"))
     for shards in _waves(index):
@@ -61,7 +61,7 @@ def search(
     return best.select("query_id", "rank", "doc_id", score.alias("score"))
 
 
-def _weighted_queries(index: SearchIndex, queries: DataFrame, query_id: str, text: str) -> DataFrame:
+def _weigh_terms(index: SearchIndex, queries: DataFrame, query_id: str, text: str) -> DataFrame:
     """(query_id, terms, idf), with the terms that the corpus has, in ascending order."""
     ids = named(query_id).cast("bigint")
     found = from_texts(text, lambda texts: [term_counts(texts)[0].to_arrow()], _TERMS, "terms_of")

@@ -63,10 +63,10 @@ class SpanTagger:
         found = [[] for _ in texts]
         for run in np.flatnonzero(labels[edges[:-1]] % 2):
             first, last = edges[run], edges[run + 1] - 1
-            span = Span(KINDS[kinds[first]], int(stretches.starts[first]), int(stretches.ends[last]))
-            text = stretches.texts[first]
-            if is_plausible(span.kind, texts[text][span.start : span.end]):
-                found[text].append(span)
+            kind, text = KINDS[kinds[first]], stretches.texts[first]
+            start, end = int(stretches.starts[first]), int(stretches.ends[last])
+            if is_plausible(kind, texts[text][start:end]):
+                found[text].append(Span(kind, start, end))
         return found
 
 

@@ -44,8 +44,8 @@ _SYLLABLES = {
 
 def prose(chance: random.Random, words: int, lang: str = "en") -> str:
     """So many invented words of a language."""
-    syllables = _SYLLABLES[lang]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    syllables = (chance.choices(_SYLLABLES[lang], k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def edited(chance: random.Random, text: str, edits: int) -> str:
@@ -96,7 +96,8 @@ def write_odd_corpus(folder: Path) -> str:
     texts += ODD_TEXTS
     langs += [None] * (len(texts) - len(langs))
     sources = ["web", "web", "web", "Books", "é", "", None]
-    pages = ["<p>é" * 25, "x" * 99, None, "", "WARC/1.1\r\nContent-Length: 1\r\n\r\n" * 9, "y" * 100]
+    like_a_record = "WARC/1.1\r\nContent-Length: 1\r\n\r\n"
+    pages = ["<p>é" * 25, "x" * 99, None, "", like_a_record * 9, "y" * 100]
     return write_corpus(
         folder,
         documents=[

@@ -30,7 +30,10 @@ def render(template, messages):
         ("{{ m.role | upper }}:{{ m['content'] | trim }};", "USER:hi;BOT:ho;"),
         ("{{ loop.index }}/{{ loop.length }}{{ ', ' if not loop.last }}", "1/2, 2/2"),
         ("{{ loop.index0 + 1 - 3 % 2 ~ '}}' }}", "0}}1}}"),
-        ("{% if loop.last and 'x' in m.role %}a{% elif m.role < 'c' %}b{% else %}c{% endif %}", "cb"),
+        (
+            "{% if loop.last and 'x' in m.role %}a{% elif m.role < 'c' %}b{% else %}c{% endif %}",
+            "cb",
+        ),
         (" {#- note -#} \n {{- '\\n' + \"'\" -}} ", "\n'\n'"),
         ("{{ (m.content | length) >= 3 or false }}", "TrueFalse"),
     ],
@@ -67,7 +70,8 @@ def test_a_filter_cannot_bring_a_control_string_back():
     assert render(template, [("", "<S> #####")]).text == r"###<\s> #\#\#\##"
 
 
-TRICKY = st.lists(st.sampled_from([*"\\<>/\né", "<turn>", "</turn>", "<text>", "turn>"])).map("".join)
+PIECES = [*"\\<>/\né", "<turn>", "</turn>", "<text>", "turn>"]
+TRICKY = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 @settings(database=None, deadline=None, max_examples=300)
@@ -85,7 +89,7 @@ def test_the_parts_of_a_long_conversation_join_up_to_the_whole(spark):
     rows = [("hot", number, "user", f" {number} ") for number in numbers] + [(None, 0, None, None)]
     schema = "conv_id string, turn int, role string, text string"
     turns = with_clashing_columns(local_table(spark, rows[::-1], schema))
-    parts = format_conversations(turns, template, part_turns=10).toPandas().sort_values("first_turn")
+    parts = format_conversations(turns, template, part_turns=10).orderBy("first_turn").toPandas()
     assert parts.n_turns.max() == 10
     whole = render(template, [row[2:] for row in rows[:-1]]).text
     assert "".join(parts.text[parts.conv_id == "hot"]) == whole
@@ -102,6 +106,6 @@ def test_the_audit_finds_the_turns_that_went_in(spark, request, tables):
     for conv_id, turns in table.sort_values(["turn", "role", "text"]).groupby("conv_id"):
         said = "".join(turns.role + "\n" + turns.text + "\n")
         trained = "".join(turns.text[turns.role == "assistant"])
-        whole = render(TAGGED_TURNS, list(zip(turns.role, turns.text))).text
-        expected.append((conv_id, len(turns), digest(said), len(trained), digest(trained), len(whole)))
+        chars = len(render(TAGGED_TURNS, list(zip(turns.role, turns.text))).text)
+        expected.append((conv_id, len(turns), digest(said), len(trained), digest(trained), chars))
     assert sorted(jobs.formatted_chats(spark, folder).collect()) == expected

@@ -84,7 +84,8 @@ def test_texts_without_letters_are_undetermined_and_filtered_out(spark, model):
     docs = with_clashing_columns(documents(spark, list(enumerate(ODD_TEXTS)) * 2))
     undetermined = model.predict(docs).where("lang_pred = 'und' AND score = 0")
     assert sorted(row.doc_id for row in undetermined.collect()) == [0, 0, 1, 1, 2, 2, 4, 4]
-    assert model.keep_identified(docs).collect() == docs.where("doc_id NOT IN (0, 1, 2, 4)").collect()
+    lettered = docs.where("doc_id NOT IN (0, 1, 2, 4)")
+    assert model.keep_identified(docs).collect() == lettered.collect()
 
 
 def test_a_tie_goes_to_the_first_language_and_no_labels_give_none(spark):

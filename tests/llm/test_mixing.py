@@ -79,7 +79,7 @@ def test_shards_are_even_mixed_shuffled_and_repeatable(spark):
 
 
 def test_repeated_rows_and_nulls_are_mixed_like_any_others(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (1, "a", "z z"), (None, None, "u v w"), (2, "a", None)]
+    rows = [*[(1, "a", "x y")] * 2, (1, "a", "z z"), (None, None, "u v w"), (2, "a", None)]
     docs = local_table(spark, [*rows, (3, "unweighted", "p q r")], SCHEMA)
     mix = Mix(docs, {"a": 1, None: 1})
     assert sorted(mix.documents().toPandas().text) == ["u v w", "u v w", "x y", "x y", "z z"]
