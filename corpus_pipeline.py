@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`, each written as Parquet under `output_dir` and read again."""
+    """Apply all stages to `documents`, each written as Parquet under `output_dir` and reread."""
     folder = output_folder(spark, output_dir, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
