@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.columns import named
-from reelsift.llm.arrays import row_numbers
+from reelsift.llm.arrays import Ragged, distinct_in_rows, row_numbers
 from reelsift.llm.batches import batch_of, map_batches, slices, text_of
 from reelsift.llm.tokens.tokenizer import BATCH_BYTES, BatchTokenizer, share_definition
 from reelsift.runtime import settle
@@ -60,7 +60,8 @@ def count_tokens(
     # A document's own row has no pre-token; the salt keeps all those rows out of one task.
     salt = F.when(F.col("pre_token").isNull(), F.col("doc_id")).otherwise(0)
     terms = _terms(texts, definition, known).withColumn("key", F.struct("pre_token", salt))
-    pieces = vocabulary.select(F.struct("pre_token", F.lit(0).cast("bigint")).alias("key"), "pieces")
+    unsalted = F.struct("pre_token", F.lit(0).cast("bigint"))
+    pieces = vocabulary.select(unsalted.alias("key"), "pieces")
     tokens = F.coalesce("counted", F.col("frequency") * F.col("pieces"))
     return (
         terms.join(pieces.hint("shuffle_hash"), "key", "left")
@@ -76,8 +77,9 @@ def _vocabulary(texts: DataFrame, definition: Broadcast) -> DataFrame:
         tokenizer = BatchTokenizer(definition.value)
         for batch in batches:
             for rows in slices(batch["text"], BATCH_BYTES):
-                pre_tokens, places = tokenizer.pre_tokenize(batch["text"][rows])
-                yield batch_of(_OCCURRENCES, pre_tokens, np.bincount(places.values))
+                pre_tokens, parts = tokenizer.pre_tokenize(batch["text"][rows])
+                counts = (np.bincount(part.values, minlength=len(pre_tokens)) for part in parts)
+                yield batch_of(_OCCURRENCES, pre_tokens, sum(counts))
 
     @F.arrow_udf("bigint")
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -108,27 +110,28 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
 def _terms(texts: DataFrame, definition: Broadcast, known: Broadcast) -> DataFrame:
     """Per document, a row with the tokens `counted` so far, and one for each rare pre-token."""
 
-    def terms_of(batch: pa.RecordBatch, tokenizer: BatchTokenizer) -> Iterator[pa.RecordBatch]:
-        pre_tokens, places = tokenizer.pre_tokenize(batch["text"])
-        pairs = row_numbers(places.bounds) << 32 | places.values
-        pairs, frequencies = np.unique(pairs, return_counts=True)
-        rows, columns = pairs >> 32, pairs.astype(np.uint32)
-
-        matches = pc.index_in(pre_tokens, known.value["pre_token"])
-        pieces = known.value["pieces"].take(matches).fill_null(0).to_numpy()
-        counted = np.bincount(rows, frequencies * pieces[columns], len(batch)).astype(np.int64)
-        blank = pa.nulls(len(batch))
-        sizes = pc.binary_length(batch["text"])
-        yield batch_of(_TERMS, batch["doc_id"], sizes, counted, blank, blank)
-
-        rare = np.flatnonzero(matches.is_null().to_numpy(zero_copy_only=False)[columns])
-        ids, blank = batch["doc_id"].take(rows[rare]), pa.nulls(len(rare))
-        yield batch_of(_TERMS, ids, blank, blank, pre_tokens.take(columns[rare]), frequencies[rare])
-
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = BatchTokenizer(definition.value)
         for batch in batches:
-            for rows in slices(batch["text"], BATCH_BYTES):
-                yield from terms_of(batch[rows], tokenizer)
+            for docs in (batch[rows] for rows in slices(batch["text"], BATCH_BYTES)):
+                pre_tokens, parts = tokenizer.pre_tokenize(docs["text"])
+                matches = pc.index_in(pre_tokens, known.value["pre_token"])
+                pieces = known.value["pieces"].take(matches).fill_null(-1).to_numpy()
+                for rows, places in zip(slices(docs["text"]), parts):
+                    yield from _terms_of_slice(docs[rows], places, pre_tokens, pieces)
 
     return map_batches(texts, list_terms, _TERMS)
+
+
+def _terms_of_slice(
+    docs: pa.RecordBatch, places: Ragged, pre_tokens: pa.Array, pieces: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """`pieces` is -1 for the rare ones among the `pre_tokens`."""
+    (columns, bounds), frequencies = distinct_in_rows(places)
+    rows, blank = row_numbers(bounds), pa.nulls(len(docs))
+    counted = np.bincount(rows, frequencies * pieces[columns].clip(0), len(docs)).astype(np.int64)
+    yield batch_of(_TERMS, docs["doc_id"], pc.binary_length(docs["text"]), counted, blank, blank)
+
+    rare = np.flatnonzero(pieces[columns] < 0)
+    ids, blank = docs["doc_id"].take(rows[rare]), pa.nulls(len(rare))
+    yield batch_of(_TERMS, ids, blank, blank, pre_tokens.take(columns[rare]), frequencies[rare])

@@ -16,7 +16,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from typing import Self
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.columns import named
-from reelsift.llm.batches import batch_of, map_batches, map_rows, slices, text_of
+from reelsift.llm.batches import batches_of_rows, map_batches, map_rows, slices, text_of
 from reelsift.llm.frames import add_earlier_parts, hash_sample
 from reelsift.llm.storage import Folder, open_file
 from reelsift.llm.tokens.tokenizer import BATCH_BYTES, BatchTokenizer, share_definition
@@ -86,12 +86,13 @@ class _Codec:
 
 def _serialize(
     tokenizer: BatchTokenizer, texts: pa.Array, end_id: int, id_bytes: int
-) -> list[bytes]:
+) -> Iterator[bytes]:
     """The ids of each text and the end id, as little-endian unsigned integers."""
-    ids, bounds = tokenizer.encode(texts)
-    data = np.insert(ids.astype(f"<u{id_bytes}"), bounds[1:], end_id).tobytes()
-    edges = ((bounds + np.arange(len(bounds))) * id_bytes).tolist()
-    return [data[start:end] for start, end in zip(edges, edges[1:])]
+    ending = end_id.to_bytes(id_bytes, "little")
+    for ids, bounds in tokenizer.encode(texts):
+        data = ids.astype(f"<u{id_bytes}").tobytes()
+        for start, end in pairwise(bounds.tolist()):
+            yield data[start * id_bytes : end * id_bytes] + ending
 
 
 def _train_codec(
@@ -102,7 +103,7 @@ def _train_codec(
     short = F.when(F.octet_length("text") <= settings.sample_text_bytes, F.col("text"))
     sample = hash_sample(texts.withColumn("text", short), ["doc_id"], settings.sample_documents)
     examples = sample.toArrow()["text"].drop_null().combine_chunks()
-    samples = _serialize(tokenizer, examples, end_id, id_bytes)
+    samples = list(_serialize(tokenizer, examples, end_id, id_bytes))
     if sum(map(len, samples)) <= settings.dictionary_bytes or len(samples) < 10:
         # There is too little to train on, so the samples themselves serve as the dictionary.
         return _Codec(id_bytes, (bytes(8) + b"".join(samples))[: settings.dictionary_bytes])
@@ -115,16 +116,15 @@ def _train_codec(
 def _compress(
     texts: DataFrame, definition: Broadcast, end_id: int, codec: _Codec, level: int
 ) -> DataFrame:
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tokenizer, compressor = BatchTokenizer(definition.value), codec.compressor(level)
         for batch in batches:
             for rows in slices(batch["text"], BATCH_BYTES):
                 arrays = _serialize(tokenizer, batch["text"][rows], end_id, codec.id_bytes)
-                counts = [len(array) // codec.id_bytes for array in arrays]
-                frames = [compressor.compress(array) for array in arrays]
-                yield batch_of(_FRAMES, batch["doc_id"][rows], counts, frames)
+                for doc_id, array in zip(batch["doc_id"][rows].to_pylist(), arrays):
+                    yield doc_id, len(array) // codec.id_bytes, compressor.compress(array)
 
-    return map_batches(texts, compress, _FRAMES)
+    return map_batches(texts, lambda batches: batches_of_rows(_FRAMES, compress(batches)), _FRAMES)
 
 
 def _write_files(frames: DataFrame, folder: Folder, header: bytes, files: int) -> DataFrame:

@@ -8,7 +8,7 @@ to every occurrence. A tokenizer whose rules are not known to allow this gets wh
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,12 +18,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reelsift.llm.arrays import Ragged
+from reelsift.llm.arrays import Ragged, list_array, run_bounds
+from reelsift.llm.batches import slices
 from reelsift.llm.words import byte_class, cut_bytes, in_class, utf8_bytes
 
 # The more text a batch holds, the smaller is the share of its words that are distinct.
 BATCH_BYTES = 32 * 2**20
-_CHUNKS_PER_CALL = 2_000
+_CHUNKS_PER_CALL = 500
 
 # Steps of a tokenizer's definition that never look across the cuts of `_chunk_bounds`.
 _LOCAL_NORMALIZERS = [
@@ -67,6 +68,8 @@ def _steps(stage: dict | None, list_name: str) -> list[dict]:
 def _allows_chunks(definition: dict) -> bool:
     normalizers = _steps(definition["normalizer"], "normalizers")
     splitting = _steps(definition["pre_tokenizer"], "pretokenizers")
+    if any(token["rstrip"] or " " in token["content"] for token in definition["added_tokens"]):
+        return False
     if splitting == _SPLIT_KEEPING_SPACE:
         return not normalizers
     return (
@@ -107,25 +110,33 @@ class BatchTokenizer:
         """The largest id of the vocabulary."""
         return max(self._library.get_vocab().values())
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The token ids of each text."""
+    def encode(self, texts: pa.Array) -> Iterator[Ragged]:
+        """The token ids of each text, for one of the batch's `slices` at a time."""
 
-        def encode_chunks(chunks: list[str]) -> list[list[int]]:
+        def encode_chunks(chunks: list[str], are_words: bool) -> pa.ListArray:
+            if are_words:
+                joined = self._library.encode("".join(chunks), add_special_tokens=False)
+                bounds = run_bounds(np.array(joined.word_ids))
+                if len(bounds) == len(chunks) + 1:
+                    return list_array(np.array(joined.ids, np.uint32), bounds)
             encodings = self._library.encode_batch_fast(chunks, add_special_tokens=False)
-            return [encoding.ids for encoding in encodings]
+            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
-        ids, chunks = self._per_distinct_chunk(texts, encode_chunks, pa.uint32())
-        return _expand(ids, chunks)
+        return _expand(*self._per_distinct_chunk(texts, encode_chunks))
 
-    def pre_tokenize(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
-        """The distinct pre-tokens of a batch, and each text as a sequence of places among them.
+    def pre_tokenize(self, texts: pa.Array) -> tuple[pa.Array, Iterator[Ragged]]:
+        """The distinct pre-tokens of a batch, and its `slices` of texts as places among them.
 
         A pre-token is a piece of text that the model splits into tokens without looking further.
         """
         split = self._splitter()
-        pre_tokens, chunks = self._per_distinct_chunk(
-            texts, lambda chunks: [split(chunk) for chunk in chunks], pa.string()
-        )
+
+        def split_chunks(chunks: list[str], are_words: bool) -> pa.ListArray:
+            if are_words and len(joined := split("".join(chunks))) == len(chunks):
+                return list_array(pa.array(joined), np.arange(len(chunks) + 1))
+            return pa.array(map(split, chunks), pa.list_(pa.string()))
+
+        pre_tokens, chunks = self._per_distinct_chunk(texts, split_chunks)
         coded = pre_tokens.flatten().dictionary_encode()
         places = pa.ListArray.from_arrays(pre_tokens.offsets, coded.indices)
         return coded.dictionary, _expand(places, chunks)
@@ -159,27 +170,45 @@ class BatchTokenizer:
 
         return split
 
-    def _per_distinct_chunk(
-        self, texts: pa.Array, function: Callable[[list[str]], list[list]], item_type: pa.DataType
-    ) -> tuple[pa.ListArray, Ragged]:
-        """The results for the distinct chunks, and each text as a sequence of places among them."""
+    def _chunks(self, texts: pa.Array) -> pa.ListArray:
+        """Each text as a list of chunks. One that holds an added token stays whole."""
         is_whole = np.full(len(texts), not self._allows_chunks)
         data, text_bounds = utf8_bytes(texts)
         for token in self._added:
             if token.encode() in data:
                 is_whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         bounds = _chunk_bounds(data, text_bounds, is_whole)
-        chunks = cut_bytes(data, bounds).dictionary_encode()
+        chunks = cut_bytes(data, bounds).cast(pa.string())
+        return list_array(chunks, np.searchsorted(bounds, text_bounds))
+
+    def _per_distinct_chunk(
+        self, texts: pa.Array, function: Callable[[list[str], bool], pa.ListArray]
+    ) -> tuple[pa.ListArray, list[Ragged]]:
+        """The results for the distinct chunks, and each slice of texts as places among them.
+
+        Most chunks are a space and letters, and nearly always one pre-token. `function` is told
+        when it gets such words, since the library takes them twice as fast as a single text.
+        """
+        parts = [self._chunks(texts[rows]) for rows in slices(texts)]
+        coded = pa.chunked_array([part.values for part in parts], pa.string()).dictionary_encode()
+        coded = coded.combine_chunks()
+        is_word = pc.match_substring_regex(coded.dictionary, r"^ \p{L}+$")
+        is_word = is_word.to_numpy(zero_copy_only=False) & self._allows_chunks
+
+        results = [function([], False)]
+        for are_words in (False, True):
+            alike = coded.dictionary.filter(is_word == are_words)
+            for at in range(0, len(alike), _CHUNKS_PER_CALL):
+                results.append(function(alike[at : at + _CHUNKS_PER_CALL].to_pylist(), are_words))
 
-        results = [pa.array([], pa.list_(item_type))]
-        for first in range(0, len(chunks.dictionary), _CHUNKS_PER_CALL):
-            some = chunks.dictionary[first : first + _CHUNKS_PER_CALL].to_pylist()
-            results.append(pa.array(function(some), pa.list_(item_type)))
-        places = Ragged(chunks.indices.to_numpy(), np.searchsorted(bounds, text_bounds))
-        return pa.concat_arrays(results), places
+        places = np.argsort(np.argsort(is_word, kind="stable")).astype(np.int32)[coded.indices]
+        by_part = np.split(places, np.cumsum([len(part.values) for part in parts], dtype=int))
+        rows = [Ragged(own, part.offsets.to_numpy()) for own, part in zip(by_part, parts)]
+        return pa.concat_arrays(results), rows
 
 
-def _expand(per_chunk: pa.ListArray, chunks: Ragged) -> Ragged:
+def _expand(per_chunk: pa.ListArray, slices_of_chunks: list[Ragged]) -> Iterator[Ragged]:
     """For each text, the lists of its chunks end to end."""
-    repeated = per_chunk.take(chunks.values)
-    return Ragged(repeated.values.to_numpy(), repeated.offsets.to_numpy()[chunks.bounds])
+    for chunks in slices_of_chunks:
+        repeated = per_chunk.take(chunks.values)
+        yield Ragged(repeated.values.to_numpy(), repeated.offsets.to_numpy()[chunks.bounds])

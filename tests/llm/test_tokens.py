@@ -38,17 +38,28 @@ def plain_ids(name, text):
     return library(name).encode(text or "", add_special_tokens=False).ids
 
 
+def rows_of(parts):
+    return [row for part in parts for row in part.to_arrow().to_pylist()]
+
+
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=10))
 def test_cutting_texts_into_chunks_changes_no_token(name, texts):
     tokenizer, batch = batch_tokenizer(name), pa.array(texts, pa.string())
     expected = [plain_ids(name, text) for text in texts]
-    assert tokenizer.encode(batch).to_arrow().to_pylist() == expected
+    assert rows_of(tokenizer.encode(batch)) == expected
 
-    pre_tokens, places = tokenizer.pre_tokenize(batch)
+    pre_tokens, parts = tokenizer.pre_tokenize(batch)
     pieces = np.array(tokenizer.count_pieces(pre_tokens))
-    assert [pieces[places.row(row)].sum() for row in range(len(texts))] == list(map(len, expected))
+    assert [pieces[places].sum() for places in rows_of(parts)] == list(map(len, expected))
+
+
+def test_a_batch_of_several_slices_keeps_its_texts_apart():
+    chance = random.Random(0)
+    texts = [prose(chance, 100_000, lang) for lang in ("en", "de", "ru")] + [""]
+    found = rows_of(batch_tokenizer(WORD_BPE).encode(pa.array(texts)))
+    assert found == [plain_ids(WORD_BPE, text) for text in texts]
 
 
 def test_a_tokenizer_with_other_rules_gets_whole_texts():
@@ -56,7 +67,7 @@ def test_a_tokenizer_with_other_rules_gets_whole_texts():
     definition["pre_tokenizer"]["add_prefix_space"] = True
     source, text = json.dumps(definition), "one,two.three"
     found = BatchTokenizer(source).encode(pa.array([text]))
-    assert found.values.tolist() == Tokenizer.from_str(source).encode(text).ids
+    assert rows_of(found) == [Tokenizer.from_str(source).encode(text).ids]
 
 
 @pytest.mark.parametrize(("name", "frequent"), [(BYTE_BPE, 0), (BYTE_BPE, 20), (WORD_BPE, 10**6)])
