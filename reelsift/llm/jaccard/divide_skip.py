@@ -45,7 +45,8 @@ class InvertedIndex:
         signatures = np.add.reduceat(mix_bits(docs.astype(np.uint64) + GOLDEN), bounds[:-1])
         _, distinct, self._list_of = np.unique(signatures, return_index=True, return_inverse=True)
         self._lengths = np.diff(bounds)[distinct]
-        self._lists = Ragged(docs[ranges(bounds[distinct], self._lengths)], bounds_of(self._lengths))
+        postings = docs[ranges(bounds[distinct], self._lengths)]
+        self._lists = Ragged(postings, bounds_of(self._lengths))
         # One ascending key per posting lets a single binary search probe any number of lists.
         self._keys = row_numbers(self._lists.bounds) * len(self.sizes) + self._lists.values
 

@@ -4,7 +4,7 @@
 2. Documents with equal sets are represented by the first of them.
 3. Each document's *prefix* is found: so many of its rarest shingles that any two linked documents
    have a prefix shingle in common.
-4. Each document joins a *leader*, the most typical document that its prefix meets. A leader searches
+4. Each document joins a *leader*, the most typical one that its prefix meets. A leader searches
    its followers, and those that it finds share a *label*. This settles near copies in linear time.
 5. The documents are indexed in shards of bounded size. Each one searches every shard in which its
    prefix meets a larger labelled group, so no link between different labels is missed.
@@ -102,11 +102,11 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """(shingle, doc_id, size, shared) for the prefix shingles that other documents have too.
+    """(shingle, to_come, doc_id, size, shared) for the prefix shingles that others have too.
 
-    Linked sets share at least the threshold's share of either. In any fixed order, the first
-    shingle that they share is therefore one from which on so many shared ones are still to come.
-    Rare shingles come first, so common passages drop out.
+    With all shingles in one order, `to_come` counts a set's shared shingles from this one on. At
+    the first shingle that two sets share, it bounds their overlap. The prefix is where that bound
+    still reaches the threshold. Rare shingles come first, so common passages drop out.
     """
     postings = sets.select(F.explode("shingles").alias("shingle"), "doc_id", "size")
     list_lengths = postings.groupBy("shingle").count().where("count > 1")
@@ -117,7 +117,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     numerator, denominator = similarity.ratio()
     in_prefix = ranked.where(f"bigint(to_come) * {denominator} >= size * {numerator}")
-    return in_prefix.select("shingle", "doc_id", "size", "shared")
+    return in_prefix.select("shingle", "to_come", "doc_id", "size", "shared")
 
 
 def _with_leaders(sets: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def _with_leaders(sets: DataFrame, prefixes: DataFrame) -> DataFrame:
         join_summary(prefixes, best, ["shingle"])
         .groupBy("doc_id")
         .agg(
-            F.collect_list("shingle").alias("prefix"),
+            F.collect_list(F.struct("shingle", "to_come")).alias("prefix"),
             F.max("shared").alias("shared"),
             F.min("best")["doc_id"].alias("leader"),
         )
@@ -165,16 +165,25 @@ def _label_and_place(followers: DataFrame, shards: int) -> DataFrame:
 
 
 def _visits(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document as a query, once for every shard that may hold a partner with another label."""
-    postings = placed.drop("shingles").withColumn("shingle", F.explode("prefix"))
+    """Each document as a query, once for every shard that may hold a partner with another label.
+
+    A shingle leads there only if it could be the first that the two share. Near copies that are too
+    far from their leader are so led by their own rare shingles alone, not by the group's.
+    """
+    numerator, denominator = similarity.ratio()
+    largest_partner = F.expr(f"bigint(to_come) * {numerator + denominator} div {numerator} - size")
+    postings = placed.select("doc_id", "size", "shard", "rank", F.inline("prefix"))
+    postings = postings.withColumn("largest_partner", largest_partner)
+
     # Of two documents, the one in the smaller group asks. The largest group never has to.
     highest = postings.groupBy("shingle").agg(F.max("rank").alias("highest"))
     asking = join_summary(postings, highest, ["shingle"]).where("rank < highest").drop("shard")
     offered = postings.groupBy("shingle", "shard").agg(
-        F.max("rank").alias("best_rank"), F.min("size").alias("least_size")
+        F.max("rank").alias("best_rank"),
+        F.min("size").alias("least_size"),
+        F.max("largest_partner").alias("largest_wanted"),
     )
-    numerator, denominator = similarity.ratio()
-    shares_enough = f"shared * {numerator + denominator} >= (size + least_size) * {numerator}"
-    met = asking.join(offered, "shingle").where("rank < best_rank").where(shares_enough)
-    visits = met.select("doc_id", "shard").distinct()
-    return visits.join(placed.select("doc_id", "label", "shared", "shingles"), "doc_id")
+    fits = "rank < best_rank AND least_size <= largest_partner AND size <= largest_wanted"
+    met = asking.join(offered, "shingle").where(fits)
+    visits = met.groupBy("doc_id", "shard").agg(F.max("to_come").cast("bigint").alias("shared"))
+    return visits.join(placed.select("doc_id", "label", "shingles"), "doc_id")

@@ -19,7 +19,7 @@ _FOLLOWER_SHINGLES_PER_INDEX = 2**19
 
 
 def search_followers(followers: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add whether each row of (doc_id, leader, shingles) `is_linked` to its leader.
+    """Add whether each row of (doc_id, leader, size, shingles) `is_linked` to its leader.
 
     The followers of one leader that a task meets in a row are indexed, and the leader is the query.
     They need not all meet, so Spark is free to split a large group among tasks.
@@ -28,28 +28,31 @@ def search_followers(followers: DataFrame, similarity: Similarity) -> DataFrame:
     @F.arrow_udf("boolean")
     def found_by_leader(leaders: pa.Array, queries: pa.Array, shingles: pa.Array) -> pa.Array:
         is_found = np.zeros(len(leaders), dtype=bool)
+        rows = np.flatnonzero(shingles.value_lengths())
+        leaders, shingles = leaders.take(rows), shingles.take(rows)
         lots = Ragged.from_arrow(shingles).bounds[:-1] // _FOLLOWER_SHINGLES_PER_INDEX
         for first, end in pairwise(np.union1d(run_bounds(leaders.to_numpy()), run_bounds(lots))):
-            sets = Ragged.from_arrow(shingles[first:end])
-            if len(sets.values):
-                index, query = InvertedIndex(sets), queries[first].values.to_numpy()
-                required = similarity.required_overlap(len(query), index.sizes)
-                found = list(index.divide_skip(query, required, required <= index.sizes))
-                is_found[first:end][found] = True
+            index = InvertedIndex(Ragged.from_arrow(shingles[first:end]))
+            query = queries[rows[first]].values.to_numpy()
+            required = similarity.required_overlap(len(query), index.sizes)
+            found = list(index.divide_skip(query, required, required <= index.sizes))
+            is_found[rows[first:end][found]] = True
         return pa.array(is_found)
 
-    leads = F.col("doc_id") == F.col("leader")
-    to_index = F.when(leads, F.array()).otherwise(F.col("shingles"))
-    queries = followers.select("doc_id", "shingles").toDF("leader", "query")
-    is_linked = leads | found_by_leader("leader", "query", to_index)
-    return followers.join(queries, "leader").withColumn("is_linked", is_linked).drop("query")
+    leads, (numerator, denominator) = F.col("doc_id") == F.col("leader"), similarity.ratio()
+    # A long leader would be copied for each short follower, although none can be linked to it.
+    is_worth_it = ~leads & (F.col("size") * denominator >= F.col("query_size") * numerator)
+    pair = (F.when(is_worth_it, F.col(name)).otherwise(F.array()) for name in ("query", "shingles"))
+    queries = followers.select("doc_id", "size", "shingles").toDF("leader", "query_size", "query")
+    is_linked = (leads | found_by_leader("leader", *pair)).alias("is_linked")
+    return followers.join(queries, "leader").select(*followers.columns, is_linked)
 
 
 def search_shards(queries: DataFrame, indexed: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (label, other) between the labels of queries and those of documents in their shards.
 
     Both tables hold (doc_id, shard, label, shared, shingles). Equal labels mark documents that are
-    known to be connected, and `shared` bounds a document's overlap with any other. A link between
+    known to be connected, and `shared` bounds the overlaps that have to be found. A link between
     labels that a task has connected already is neither searched for nor returned.
     """
 
