@@ -1,6 +1,6 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles."""
 
-from reelsift.llm.jaccard.join import drop_near_duplicates, similar_groups
+from reelsift.llm.jaccard.join import JaccardJoin, drop_near_duplicates
 from reelsift.llm.jaccard.shingles import Similarity
 
-__all__ = ["Similarity", "drop_near_duplicates", "similar_groups"]
+__all__ = ["JaccardJoin", "Similarity", "drop_near_duplicates"]

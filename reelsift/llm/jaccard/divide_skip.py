@@ -52,10 +52,10 @@ class InvertedIndex:
 
     def divide_skip(
         self, shingles: np.ndarray, required: np.ndarray, wanted: np.ndarray
-    ) -> Iterator[int]:
+    ) -> Iterator[tuple[int, int]]:
         """The `wanted` documents that hold as many of `shingles` as is `required` of each.
 
-        They come in order, and the caller may clear flags of `wanted` between them.
+        They come in order, with their overlaps. The caller may clear flags of `wanted` meanwhile.
         """
         _, places = find_sorted(self._shingles, shingles)
         wanted &= required <= len(places)
@@ -76,8 +76,9 @@ class InvertedIndex:
         while wanted.any() and (candidates := list(islice(merged, round_size))):
             docs, counts = np.array(candidates).T
             held, _ = find_sorted(self._keys, lists[:long, None] * len(self.sizes) + docs)
-            reaching = docs[counts + weights[:long] @ held >= required[docs]]
-            yield from (doc for doc in reaching.tolist() if wanted[doc])
+            overlaps = counts + weights[:long] @ held
+            reaching = np.column_stack([docs, overlaps])[overlaps >= required[docs]]
+            yield from ((doc, overlap) for doc, overlap in reaching.tolist() if wanted[doc])
             round_size = min(2 * round_size, _PROBES_PER_ROUND // (long + 1) + 1)
 
 

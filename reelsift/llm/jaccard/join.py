@@ -1,4 +1,4 @@
-"""Groups of similar documents: the connected components of an exact Jaccard self-join.
+"""An exact Jaccard self-join: its links, and the groups that they connect.
 
 1. A count filter rules out documents that share too few shingles with the rest (`screening`).
 2. Documents with equal sets are represented by the first of them.
@@ -24,7 +24,7 @@ from reelsift.functions.columns import named
 from reelsift.llm.batches import from_texts, text_of
 from reelsift.llm.jaccard.components import connected_components
 from reelsift.llm.jaccard.screening import screen
-from reelsift.llm.jaccard.search import search_followers, search_shards
+from reelsift.llm.jaccard.search import all_links, connecting_links, search_followers
 from reelsift.llm.jaccard.shingles import Similarity
 from reelsift.operators.joins import join_summary
 from reelsift.operators.ordering import top_per_group
@@ -37,36 +37,75 @@ SHARD_SHINGLES = 500_000
 _SET = pa.schema({"size": pa.int64(), "fingerprint": pa.binary(), "shingles": pa.list_(pa.int64())})
 
 
-def similar_groups(
-    docs: DataFrame,
-    similarity: Similarity = Similarity(),
-    doc_id: str = "doc_id",
-    text: str = "text",
-) -> DataFrame:
-    """One row for each integer `doc_id`, with `n_shingles` and `component_id`.
+class JaccardJoin:
+    """The links between the whole texts of `docs`, which have integer ids.
 
-    The component is the smallest id that links lead to, the document's own included. A text that
-    is null or has no words has no shingles and is linked to nothing. Rows without an id and other
-    columns are ignored. Rows that share an id are one document, with the largest of their sets.
+    A text that is null or has no words has no shingles and is linked to nothing. Rows without an
+    id and other columns are ignored. Rows that share an id are one document, with the largest of
+    their sets.
     """
-    ids = named(doc_id).cast("bigint")
-    texts = docs.where(ids.isNotNull()).select(ids.alias("doc_id"), text_of(text).alias("text"))
-    screened = settle(screen(texts, similarity))
-    suspects = screened.where("may_link").select("doc_id", "n_shingles")
-    sets = settle(_shingle_sets(texts.join(suspects.hint("shuffle_hash"), "doc_id"), similarity))
-    distinct = settle(top_per_group(sets, ["fingerprint"], ["doc_id"], 1).drop("place"))
-
-    followers = settle(_with_leaders(distinct, settle(_prefixes(distinct, similarity))))
-    shards = suspects.agg(_shards_for("n_shingles")).first()[0]
-    placed = settle(_label_and_place(settle(search_followers(followers, similarity)), shards))
-    links = settle(search_shards(settle(_visits(placed, similarity)), placed, similarity))
-
-    rooted = placed.join(connected_components(links).toDF("label", "root"), "label", "left")
-    by_set = rooted.select("fingerprint", F.coalesce("root", "label").alias("component_id"))
-    components = sets.select("doc_id", "fingerprint").join(by_set, "fingerprint")
-    return screened.join(components, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        similarity: Similarity = Similarity(),
+        doc_id: str = "doc_id",
+        text: str = "text",
+    ):
+        ids, self._similarity = named(doc_id).cast("bigint"), similarity
+        texts = docs.where(ids.isNotNull()).select(ids.alias("doc_id"), text_of(text).alias("text"))
+        self._screened = settle(screen(texts, similarity))
+        suspects = self._screened.where("may_link").select("doc_id", "n_shingles")
+        self._shards = suspects.agg(_shards_for("n_shingles")).first()[0]
+
+        suspect_texts = texts.join(suspects.hint("shuffle_hash"), "doc_id")
+        sets = settle(_shingle_sets(suspect_texts, similarity))
+        self._members = sets.select("doc_id", "fingerprint")
+        distinct = settle(top_per_group(sets, ["fingerprint"], ["doc_id"], 1).drop("place"))
+        self._followers = settle(_with_leaders(distinct, settle(_prefixes(distinct, similarity))))
+
+    def groups(self) -> DataFrame:
+        """(doc_id, n_shingles, component_id): the smallest id that links lead to, or its own."""
+        labelled = settle(search_followers(self._followers, self._similarity))
+        placed = settle(_label_and_place(labelled, self._shards))
+        visits = settle(_visits(placed, self._similarity))
+        links = settle(connecting_links(visits, placed, self._similarity))
+
+        rooted = placed.join(connected_components(links).toDF("label", "root"), "label", "left")
+        by_set = rooted.select("fingerprint", F.coalesce("root", "label").alias("component_id"))
+        components = self._members.join(by_set, "fingerprint")
+        return self._screened.join(components, "doc_id", "left").select(
+            "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        )
+
+    def representatives(self) -> DataFrame:
+        """(doc_id, representative_id): the smallest id with the same set, which stands for it."""
+        firsts = self._followers.select("fingerprint", F.col("doc_id").alias("first"))
+        copies = self._screened.join(self._members.join(firsts, "fingerprint"), "doc_id", "left")
+        return copies.select("doc_id", F.coalesce("first", "doc_id").alias("representative_id"))
+
+    def pairs(self) -> DataFrame:
+        """(doc_id, other_id, similarity) for every link between representatives, smaller id first.
+
+        Unlike `groups`, this grows with the square of a group of near copies.
+        """
+        unlabelled = self._followers.withColumn("is_linked", F.lit(False))
+        placed = settle(_label_and_place(unlabelled, self._shards))
+        links = all_links(settle(_visits(placed, self._similarity)), placed, self._similarity)
+        similarity = F.col("overlap") / F.col("union")
+        return links.select("doc_id", "other_id", similarity.alias("similarity"))
+
+    def link_counts(self) -> DataFrame:
+        """(doc_id, n_links): how many other documents it is linked to, its copies included."""
+        members = settle(self.representatives())
+        copies = members.groupBy("representative_id").count()
+        both_ways = F.array(F.array("doc_id", "other_id"), F.array("other_id", "doc_id"))
+        links = self.pairs().select(F.explode(both_ways).alias("ends"))
+        partners = links.select(F.col("ends")[0], F.col("ends")[1]).toDF("own", "representative_id")
+        reached = join_summary(partners, copies, ["representative_id"]).select("own", "count")
+        totals = copies.union(reached).groupBy("representative_id").agg(F.sum("count").alias("all"))
+        counted = join_summary(members, totals, ["representative_id"])
+        return counted.select("doc_id", (F.col("all") - 1).alias("n_links"))
 
 
 def drop_near_duplicates(
@@ -75,11 +114,11 @@ def drop_near_duplicates(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Keep one row of each group of `similar_groups`, that with the smallest id, as it came.
+    """Keep one row of each of `JaccardJoin.groups`, that with the smallest id, as it came.
 
     Of the rows that share that id, one with the longest text stays. Rows without an id all stay.
     """
-    groups = similar_groups(docs, similarity, doc_id, text)
+    groups = JaccardJoin(docs, similarity, doc_id, text).groups()
     firsts = groups.where("doc_id = component_id").select("doc_id").hint("shuffle_hash")
     ids = named(doc_id).cast("bigint")
     rows = docs.select(ids.alias("doc_id"), F.struct("*").alias("row")).join(firsts, "doc_id")

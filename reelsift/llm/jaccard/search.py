@@ -1,13 +1,13 @@
 """The two searches of the join: leaders among their followers, and queries in shards."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from reelsift.llm.arrays import Ragged, run_bounds
 from reelsift.llm.jaccard.divide_skip import InvertedIndex
@@ -35,7 +35,7 @@ def search_followers(followers: DataFrame, similarity: Similarity) -> DataFrame:
             index = InvertedIndex(Ragged.from_arrow(shingles[first:end]))
             query = queries[rows[first]].values.to_numpy()
             required = similarity.required_overlap(len(query), index.sizes)
-            found = list(index.divide_skip(query, required, required <= index.sizes))
+            found = [doc for doc, _ in index.divide_skip(query, required, required <= index.sizes)]
             is_found[rows[first:end][found]] = True
         return pa.array(is_found)
 
@@ -48,7 +48,7 @@ def search_followers(followers: DataFrame, similarity: Similarity) -> DataFrame:
     return followers.join(queries, "leader").select(*followers.columns, is_linked)
 
 
-def search_shards(queries: DataFrame, indexed: DataFrame, similarity: Similarity) -> DataFrame:
+def connecting_links(queries: DataFrame, indexed: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (label, other) between the labels of queries and those of documents in their shards.
 
     Both tables hold (doc_id, shard, label, shared, shingles). Equal labels mark documents that are
@@ -56,34 +56,62 @@ def search_shards(queries: DataFrame, indexed: DataFrame, similarity: Similarity
     labels that a task has connected already is neither searched for nor returned.
     """
 
-    def search(asking: pa.Table, shard: pa.Table) -> pa.Table:
-        links = np.array(list(_new_links(asking, shard, similarity)), np.int64).reshape(-1, 2)
-        return pa.table({"label": links[:, 0], "other": links[:, 1]})
-
-    columns = "doc_id", "shard", "label", "shared", "shingles"
-    sides = [
-        side.where("shared > 0").select(*columns).withColumnRenamed("shard", "index_shard")
-        for side in (queries, indexed)
-    ]
-    schema = StructType.fromDDL("label bigint, other bigint")
-    return cogroup_in_shards(*sides, ["index_shard"], "doc_id", QUERIES_PER_TASK, search, schema)
-
-
-def _new_links(
-    queries: pa.Table, shard: pa.Table, similarity: Similarity
-) -> Iterator[tuple[int, int]]:
-    index = InvertedIndex(Ragged.from_arrow(shard["shingles"]))
-    query_sets = Ragged.from_arrow(queries["shingles"])
-    shared, query_shared = shard["shared"].to_numpy(), queries["shared"].to_numpy()
-    labels = np.concatenate([shard["label"].to_numpy(), queries["label"].to_numpy()])
-    doc_labels, query_labels = labels[: len(shard)], labels[len(shard) :]
-
-    for query in range(len(queries)):
-        shingles, label = query_sets.row(query), int(query_labels[query])
-        required = similarity.required_overlap(len(shingles), index.sizes)
-        wanted = (doc_labels != label) & (required <= np.minimum(shared, query_shared[query]))
-        for doc in index.divide_skip(shingles, required, wanted):
-            other = int(doc_labels[doc])
-            yield label, other
-            wanted &= doc_labels != other
-            labels[labels == other] = label
+    def search(asking: pa.Table, shard: pa.Table) -> Iterator[tuple]:
+        searcher = _ShardSearch(asking, shard, similarity)
+        labels = np.concatenate([shard["label"].to_numpy(), asking["label"].to_numpy()])
+        doc_labels, query_labels = labels[: len(shard)], labels[len(shard) :]
+        for query in range(len(asking)):
+            label = int(query_labels[query])
+            wanted = doc_labels != label
+            for doc, _, _ in searcher.partners(query, wanted):
+                other = int(doc_labels[doc])
+                yield label, other
+                wanted &= doc_labels != other
+                labels[labels == other] = label
+
+    return _search_shards(queries, indexed, search, ["label", "other"])
+
+
+def all_links(queries: DataFrame, indexed: DataFrame, similarity: Similarity) -> DataFrame:
+    """(doc_id, other_id, overlap, union) for each link of a query to a larger id in its shard."""
+
+    def search(asking: pa.Table, shard: pa.Table) -> Iterator[tuple]:
+        searcher, ids = _ShardSearch(asking, shard, similarity), shard["doc_id"].to_numpy()
+        for query, doc_id in enumerate(asking["doc_id"].to_pylist()):
+            for doc, overlap, union in searcher.partners(query, ids > doc_id):
+                yield doc_id, ids[doc], overlap, union
+
+    return _search_shards(queries, indexed, search, ["doc_id", "other_id", "overlap", "union"])
+
+
+def _search_shards(
+    queries: DataFrame,
+    indexed: DataFrame,
+    search: Callable[[pa.Table, pa.Table], Iterator[tuple]],
+    names: list[str],
+) -> DataFrame:
+    """Call `search` with a bounded number of queries and the documents of their shard."""
+
+    def apply(asking: pa.Table, shard: pa.Table) -> pa.Table:
+        rows = np.array(list(search(asking, shard)), np.int64).reshape(-1, len(names))
+        return pa.table(list(rows.T), names)
+
+    columns = "doc_id", "label", "shared", "shingles", F.col("shard").alias("index_shard")
+    sides = [side.where("shared > 0").select(*columns) for side in (queries, indexed)]
+    schema = StructType([StructField(name, LongType()) for name in names])
+    return cogroup_in_shards(*sides, ["index_shard"], "doc_id", QUERIES_PER_TASK, apply, schema)
+
+
+class _ShardSearch:
+    def __init__(self, queries: pa.Table, shard: pa.Table, similarity: Similarity):
+        self._index = InvertedIndex(Ragged.from_arrow(shard["shingles"]))
+        self._queries, self._similarity = Ragged.from_arrow(queries["shingles"]), similarity
+        self._shared, self._query_shared = shard["shared"].to_numpy(), queries["shared"].to_numpy()
+
+    def partners(self, query: int, wanted: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The `wanted` documents that are linked to a query, each with overlap and union."""
+        shingles, sizes = self._queries.row(query), self._index.sizes
+        required = self._similarity.required_overlap(len(shingles), sizes)
+        wanted &= required <= np.minimum(self._shared, self._query_shared[query])
+        for doc, overlap in self._index.divide_skip(shingles, required, wanted):
+            yield doc, overlap, len(shingles) + sizes[doc] - overlap

@@ -61,7 +61,7 @@ def near_duplicate_groups(
     spark: SparkSession, data_dir: str, similarity: jaccard.Similarity = CLOSE_COPIES
 ) -> DataFrame:
     """Give every document the smallest id among its copies and near copies."""
-    return jaccard.similar_groups(read_corpus_table(spark, data_dir, "documents"), similarity)
+    return jaccard.JaccardJoin(read_corpus_table(spark, data_dir, "documents"), similarity).groups()
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

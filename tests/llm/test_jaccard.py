@@ -1,6 +1,7 @@
 """The Jaccard join and its parts against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelsift.llm.arrays import Ragged, bounds_of
-from reelsift.llm.jaccard import Similarity, drop_near_duplicates, join, search, similar_groups
+from reelsift.llm.jaccard import JaccardJoin, Similarity, drop_near_duplicates, join, search
 from reelsift.llm.jaccard.components import connected_components
 from reelsift.llm.jaccard.divide_skip import InvertedIndex
 from reelsift.runtime import local_table, materialize
@@ -26,17 +27,19 @@ def plain_components(nodes, links):
     return root
 
 
-def plain_groups(texts, similarity):
+def plain_sets(texts, similarity):
     def shingles(text):
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - similarity.words + 1, bool(words)))
         return {tuple(words[at : at + similarity.words]) for at in starts}
 
-    sets, bar = list(map(shingles, texts)), Fraction(str(similarity.threshold))
-    pairs = combinations(enumerate(sets), 2)
-    links = [(i, j) for (i, a), (j, b) in pairs if a and len(a & b) >= bar * len(a | b)]
-    roots = plain_components(range(len(texts)), links)
-    return [(number, len(found), roots[number]) for number, found in enumerate(sets)]
+    return list(map(shingles, texts))
+
+
+def plain_links(sets, similarity):
+    pairs, bar = combinations(enumerate(sets), 2), Fraction(str(similarity.threshold))
+    ratios = {(i, j): Fraction(len(a & b), len(a | b)) for (i, a), (j, b) in pairs if a}
+    return {pair: float(ratio) for pair, ratio in ratios.items() if ratio >= bar}
 
 
 def tangled_texts(seed):
@@ -64,8 +67,9 @@ def test_divide_skip_finds_the_documents_that_occur_often_enough(docs, query):
     sets, required, wanted = zip(*docs)
     flat = np.array([shingle for found in sets for shingle in sorted(found)])
     index = InvertedIndex(Ragged(flat, bounds_of(list(map(len, sets)))))
+    overlaps = enumerate(len(found & query) for found in sets)
     assert list(index.divide_skip(*map(np.array, (sorted(query), required, wanted)))) == [
-        doc for doc in range(len(docs)) if wanted[doc] and len(sets[doc] & query) >= required[doc]
+        (doc, overlap) for doc, overlap in overlaps if wanted[doc] and overlap >= required[doc]
     ]
 
 
@@ -73,27 +77,42 @@ def test_divide_skip_finds_the_documents_that_occur_often_enough(docs, query):
     ("similarity", "shard_docs"),
     [(Similarity(4, 0.85), 1_000), (Similarity(), 8), (Similarity(1, 0.5), 40)],
 )
-def test_groups_are_those_of_all_pairs(spark, monkeypatch, similarity, shard_docs):
+def test_groups_and_links_are_those_of_all_pairs(spark, monkeypatch, similarity, shard_docs):
     monkeypatch.setattr(join, "SHARD_DOCS", shard_docs)
     monkeypatch.setattr(search, "QUERIES_PER_TASK", shard_docs)
     texts = tangled_texts(shard_docs)
-    found = similar_groups(with_clashing_columns(documents(spark, texts)), similarity)
-    assert sorted(found.collect()) == plain_groups(texts, similarity)
+    found = JaccardJoin(with_clashing_columns(documents(spark, texts)), similarity)
+    sets = plain_sets(texts, similarity)
+    links, ids = plain_links(sets, similarity), range(len(texts))
+    roots = plain_components(ids, links)
+    assert sorted(found.groups().collect()) == [(n, len(sets[n]), roots[n]) for n in ids]
+
+    first = {n: sets.index(sets[n]) if sets[n] else n for n in ids}
+    assert dict(found.representatives().collect()) == first
+    between_firsts = [(i, j, links[i, j]) for i, j in links if (first[i], first[j]) == (i, j)]
+    assert sorted(found.pairs().collect()) == between_firsts
+    counts = Counter(end for link in links for end in link)
+    assert sorted(found.link_counts().collect()) == [(n, counts[n]) for n in ids]
 
 
 def test_near_copies_of_a_leader_need_no_search_of_their_own(spark, monkeypatch):
     def counting(queries, *others):
         searches.append(queries.count())
-        return search.search_shards(queries, *others)
+        return search.connecting_links(queries, *others)
 
     monkeypatch.setattr(join, "SHARD_DOCS", 20)
-    monkeypatch.setattr(join, "search_shards", counting)
-    base, searches = prose(random.Random(0), 200), []
-    # The excerpt has no shingle of its own, but is too short to lead the copies.
-    texts = [f"{base} copy{number}" for number in range(400)] + [" ".join(base.split()[:150])]
-    found = similar_groups(documents(spark, texts)).collect()
-    assert {row.component_id for row in found} == {0, 400}
-    assert sum(searches) <= 400 / 20 + 1
+    monkeypatch.setattr(join, "connecting_links", counting)
+    words, searches = [f"w{number}" for number in range(200)], []
+
+    def variant(number, edits):
+        places = random.Random(number).sample(range(5, 200, 10), edits)
+        return " ".join(f"own{number}" if at in places else word for at, word in enumerate(words))
+
+    # Five edits leave too much in common to be ruled out by counting, and too little for a link.
+    texts = [variant(number, edits) for number, edits in enumerate([0] + [2] * 300 + [5] * 100)]
+    found = JaccardJoin(documents(spark, texts)).groups().collect()
+    assert {row.component_id for row in found} == {0, *range(301, 401)}
+    assert searches == [0]
 
 
 def test_one_row_of_each_group_stays_as_it_came(spark):
