@@ -17,22 +17,25 @@ spares step 5 the pairs that are known to be connected.
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.columns import named
 from reelsift.llm.batches import from_texts, text_of
 from reelsift.llm.jaccard.components import connected_components
+from reelsift.llm.jaccard.routing import (
+    label_and_place,
+    prefix_postings,
+    shard_visits,
+    shards_for,
+    with_leaders,
+)
 from reelsift.llm.jaccard.screening import screen
 from reelsift.llm.jaccard.search import all_links, connecting_links, search_followers
 from reelsift.llm.jaccard.shingles import Similarity
 from reelsift.operators.joins import join_summary
 from reelsift.operators.ordering import top_per_group
-from reelsift.runtime import settle, task_count
-
-# A shard of the index holds about so many documents or so many shingles, whichever comes first.
-SHARD_DOCS = 1_000
-SHARD_SHINGLES = 500_000
+from reelsift.runtime import settle
 
 _SET = pa.schema({"size": pa.int64(), "fingerprint": pa.binary(), "shingles": pa.list_(pa.int64())})
 
@@ -56,19 +59,20 @@ class JaccardJoin:
         texts = docs.where(ids.isNotNull()).select(ids.alias("doc_id"), text_of(text).alias("text"))
         self._screened = settle(screen(texts, similarity))
         suspects = self._screened.where("may_link").select("doc_id", "n_shingles")
-        self._shards = suspects.agg(_shards_for("n_shingles")).first()[0]
+        self._shards = suspects.agg(shards_for("n_shingles")).first()[0]
 
         suspect_texts = texts.join(suspects.hint("shuffle_hash"), "doc_id")
         sets = settle(_shingle_sets(suspect_texts, similarity))
         self._members = sets.select("doc_id", "fingerprint")
         distinct = settle(top_per_group(sets, ["fingerprint"], ["doc_id"], 1).drop("place"))
-        self._followers = settle(_with_leaders(distinct, settle(_prefixes(distinct, similarity))))
+        prefixes = settle(prefix_postings(distinct, similarity))
+        self._followers = settle(with_leaders(distinct, prefixes))
 
     def groups(self) -> DataFrame:
         """(doc_id, n_shingles, component_id): the smallest id that links lead to, or its own."""
         labelled = settle(search_followers(self._followers, self._similarity))
-        placed = settle(_label_and_place(labelled, self._shards))
-        visits = settle(_visits(placed, self._similarity))
+        placed = settle(label_and_place(labelled, self._shards))
+        visits = settle(shard_visits(placed, self._similarity))
         links = settle(connecting_links(visits, placed, self._similarity))
 
         rooted = placed.join(connected_components(links).toDF("label", "root"), "label", "left")
@@ -90,8 +94,8 @@ class JaccardJoin:
         Unlike `groups`, this grows with the square of a group of near copies.
         """
         unlabelled = self._followers.withColumn("is_linked", F.lit(False))
-        placed = settle(_label_and_place(unlabelled, self._shards))
-        links = all_links(settle(_visits(placed, self._similarity)), placed, self._similarity)
+        placed = settle(label_and_place(unlabelled, self._shards))
+        links = all_links(settle(shard_visits(placed, self._similarity)), placed, self._similarity)
         similarity = F.col("overlap") / F.col("union")
         return links.select("doc_id", "other_id", similarity.alias("similarity"))
 
@@ -138,91 +142,3 @@ def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sets = texts.select("doc_id", from_texts("text", shingle, _SET, "shingle").alias("set"))
     largest = top_per_group(sets, ["doc_id"], [F.desc("set.size"), "set.fingerprint"], 1)
     return largest.select("doc_id", "set.*")
-
-
-def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """(shingle, to_come, doc_id, size, shared) for the prefix shingles that others have too.
-
-    With all shingles in one order, `to_come` counts a set's shared shingles from this one on. At
-    the first shingle that two sets share, it bounds their overlap. The prefix is where that bound
-    still reaches the threshold. Rare shingles come first, so common passages drop out.
-    """
-    postings = sets.select(F.explode("shingles").alias("shingle"), "doc_id", "size")
-    list_lengths = postings.groupBy("shingle").count().where("count > 1")
-    rarest_last = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
-    everything = rarest_last.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = join_summary(postings, list_lengths, ["shingle"]).withColumns(
-        {"to_come": F.row_number().over(rarest_last), "shared": F.count("*").over(everything)}
-    )
-    numerator, denominator = similarity.ratio()
-    in_prefix = ranked.where(f"bigint(to_come) * {denominator} >= size * {numerator}")
-    return in_prefix.select("shingle", "to_come", "doc_id", "size", "shared")
-
-
-def _with_leaders(sets: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Add `prefix`, `shared` and `leader`: whom the prefix meets that has the least of its own."""
-    standing = F.struct(-F.col("shared") / F.col("size"), -F.col("size"), "doc_id")
-    best = prefixes.groupBy("shingle").agg(F.min(standing).alias("best"))
-    chosen = (
-        join_summary(prefixes, best, ["shingle"])
-        .groupBy("doc_id")
-        .agg(
-            F.collect_list(F.struct("shingle", "to_come")).alias("prefix"),
-            F.max("shared").alias("shared"),
-            F.min("best")["doc_id"].alias("leader"),
-        )
-    )
-    # A set without a prefix is linked to no other, and its shingles are not needed any more.
-    shingles = F.when(F.isnotnull("prefix"), F.col("shingles")).otherwise(F.array())
-    changes = {"leader": F.coalesce("leader", "doc_id"), "shingles": shingles}
-    return sets.join(chosen, "doc_id", "left").withColumns(changes)
-
-
-def _shards_for(size: str) -> Column:
-    return F.ceil(F.greatest(F.count("*") / SHARD_DOCS, F.sum(size) / SHARD_SHINGLES))
-
-
-def _label_and_place(followers: DataFrame, shards: int) -> DataFrame:
-    """Add `shard`, `label`, the smallest id known to be connected, and the label's `rank`.
-
-    The followers of one leader stay together, so a query finds its partners in few shards.
-    """
-    groups = followers.groupBy("leader").agg(
-        F.count_if("is_linked").alias("linked"),
-        F.min(F.when(F.col("is_linked"), F.col("doc_id"))).alias("first"),
-        _shards_for("size").alias("pieces"),
-    )
-    together = F.struct(F.col("linked").alias("members"), F.least("first", "leader").alias("label"))
-    alone = F.struct(F.lit(1).cast("bigint").alias("members"), F.col("doc_id").alias("label"))
-    rank = F.when(F.col("is_linked"), together).otherwise(alone)
-    piece = F.pmod(F.xxhash64("doc_id"), "pieces")
-    shard = F.pmod(F.hash("leader") + piece, task_count(followers.sparkSession, shards))
-    return join_summary(followers, groups, ["leader"]).select(
-        *["doc_id", "fingerprint", "size", "shared", "prefix", "shingles"],
-        *[shard.alias("shard"), rank["label"].alias("label"), rank.alias("rank")],
-    )
-
-
-def _visits(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document as a query, once for every shard that may hold a partner with another label.
-
-    A shingle leads there only if it could be the first that the two share. Near copies that are too
-    far from their leader are so led by their own rare shingles alone, not by the group's.
-    """
-    numerator, denominator = similarity.ratio()
-    largest_partner = F.expr(f"bigint(to_come) * {numerator + denominator} div {numerator} - size")
-    postings = placed.select("doc_id", "size", "shard", "rank", F.inline("prefix"))
-    postings = postings.withColumn("largest_partner", largest_partner)
-
-    # Of two documents, the one in the smaller group asks. The largest group never has to.
-    highest = postings.groupBy("shingle").agg(F.max("rank").alias("highest"))
-    asking = join_summary(postings, highest, ["shingle"]).where("rank < highest").drop("shard")
-    offered = postings.groupBy("shingle", "shard").agg(
-        F.max("rank").alias("best_rank"),
-        F.min("size").alias("least_size"),
-        F.max("largest_partner").alias("largest_wanted"),
-    )
-    fits = "rank < best_rank AND least_size <= largest_partner AND size <= largest_wanted"
-    met = asking.join(offered, "shingle").where(fits)
-    visits = met.groupBy("doc_id", "shard").agg(F.max("to_come").cast("bigint").alias("shared"))
-    return visits.join(placed.select("doc_id", "label", "shingles"), "doc_id")

@@ -11,7 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelsift.llm.arrays import Ragged, bounds_of
-from reelsift.llm.jaccard import JaccardJoin, Similarity, drop_near_duplicates, join, search
+from reelsift.llm.jaccard import (
+    JaccardJoin,
+    Similarity,
+    drop_near_duplicates,
+    join,
+    routing,
+    search,
+)
 from reelsift.llm.jaccard.components import connected_components
 from reelsift.llm.jaccard.divide_skip import InvertedIndex
 from reelsift.runtime import local_table, materialize
@@ -78,7 +85,7 @@ def test_divide_skip_finds_the_documents_that_occur_often_enough(docs, query):
     [(Similarity(4, 0.85), 1_000), (Similarity(), 8), (Similarity(1, 0.5), 40)],
 )
 def test_groups_and_links_are_those_of_all_pairs(spark, monkeypatch, similarity, shard_docs):
-    monkeypatch.setattr(join, "SHARD_DOCS", shard_docs)
+    monkeypatch.setattr(routing, "SHARD_DOCS", shard_docs)
     monkeypatch.setattr(search, "QUERIES_PER_TASK", shard_docs)
     texts = tangled_texts(shard_docs)
     found = JaccardJoin(with_clashing_columns(documents(spark, texts)), similarity)
@@ -100,7 +107,7 @@ def test_near_copies_of_a_leader_need_no_search_of_their_own(spark, monkeypatch)
         searches.append(queries.count())
         return search.connecting_links(queries, *others)
 
-    monkeypatch.setattr(join, "SHARD_DOCS", 20)
+    monkeypatch.setattr(routing, "SHARD_DOCS", 20)
     monkeypatch.setattr(join, "connecting_links", counting)
     words, searches = [f"w{number}" for number in range(200)], []
 
