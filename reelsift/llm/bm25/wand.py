@@ -1,10 +1,12 @@
 """Block-max WAND (Ding and Suel, SIGIR 2011) over one shard, a window of documents at a time.
 
-WAND keeps a threshold, the score that a document needs to enter the top k. Lists whose upper
-bounds do not reach it even together cannot yield a pivot, so their cursors may lag behind: they are
-the tail, and are never scanned. The other lists lead. A document that they hold becomes a pivot if
-its score from them, plus the maxima of the tail's lists in the document's block, reaches the
-threshold. Only for pivots do the tail's cursors jump ahead, by binary search.
+WAND keeps a threshold, the score that a document needs to enter the top k, and prunes twice by it.
+
+- A block of documents in which the maxima of all lists together stay below it is skipped unread.
+- Lists whose upper bounds do not reach it even together cannot yield a pivot, so their cursors may
+  lag behind: they are the tail, and are never scanned. The other lists lead. A document of theirs
+  becomes a pivot if its score from them, plus the tail's maxima in its block, reaches the
+  threshold. Only for pivots do the tail's cursors jump ahead, by binary search.
 
 Instead of moving one cursor at a time, all cursors cross a window of documents in one array
 operation, and the threshold rises between windows.
@@ -21,7 +23,7 @@ from reelsift.llm.bm25.index import SHARD_DOCS, Shard
 # document scores the same in every shard and under any pruning, and ties are true ties.
 UNITS_PER_POINT = 2.0**32
 BLOCK_DOCS = 32
-FIRST_WINDOW_DOCS = 16 * BLOCK_DOCS
+FIRST_WINDOW_BLOCKS = 16
 # The tail's bounds may add up to this share of the threshold. Any share below 1 is exact; a larger
 # one scans fewer lists but probes more pivots.
 TAIL_SHARE = 0.3
@@ -46,7 +48,7 @@ class ShardSearcher:
         # One ascending key per posting lets a single binary search move any number of cursors.
         self._keys = row_numbers(self._bounds) * SHARD_DOCS + shard.docs
 
-        # Lists with fewer postings than there are blocks always lead, and need no maxima.
+        # A list with fewer postings than there are blocks is cheaper to read than its maxima.
         blocks = -(-len(shard.doc_ids) // BLOCK_DOCS)
         self._long_lists = np.flatnonzero(shard.list_lengths >= blocks)
         lengths = shard.list_lengths[self._long_lists]
@@ -55,6 +57,8 @@ class ShardSearcher:
         firsts = run_bounds(cells)[:-1]
         self._block_max = np.zeros((len(lengths), blocks))
         self._block_max.flat[cells[firsts]] = np.maximum.reduceat(self._impacts[postings], firsts)
+        first_keys = self._long_lists[:, None] * SHARD_DOCS + np.arange(blocks + 1) * BLOCK_DOCS
+        self._block_starts = np.searchsorted(self._keys, first_keys)
         self.postings_read = 0
 
     def top_k(
@@ -69,10 +73,10 @@ class ShardSearcher:
         lists, weights = lists[longest_first], idf[held][longest_first] * UNITS_PER_POINT
 
         docs, scores = np.empty(0, dtype=np.intp), np.empty(0)
-        low, size = 0, len(self._shard.doc_ids)
-        width = size if threshold else FIRST_WINDOW_DOCS
-        while low < size:
-            window = range(low, min(low + width, size))
+        low, blocks = 0, self._block_max.shape[1]
+        width = blocks if threshold else FIRST_WINDOW_BLOCKS
+        while low < blocks:
+            window = slice(low, min(low + width, blocks))
             found, found_scores = self._search_window(lists, weights, window, max(threshold, 1))
             docs, scores = np.append(docs, found), np.append(scores, found_scores)
             best = np.argsort(-scores, kind="stable")[:k]
@@ -83,30 +87,40 @@ class ShardSearcher:
         return self._shard.doc_ids[docs], scores
 
     def _search_window(
-        self, lists: np.ndarray, weights: np.ndarray, window: range, threshold: float
+        self, lists: np.ndarray, weights: np.ndarray, window: slice, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        is_long, rows = find_sorted(self._long_lists, lists)
-        blocks = slice(window.start // BLOCK_DOCS, -(-window.stop // BLOCK_DOCS))
-        block_bounds = np.ceil(self._block_max[rows, blocks] * weights[is_long, None])
-        tail = np.searchsorted(np.cumsum(block_bounds.max(axis=1)), TAIL_SHARE * threshold)
-
-        scores = self._scan(lists[tail:], weights[tail:], window)
-        from_tail = np.repeat(block_bounds[:tail].sum(axis=0), BLOCK_DOCS)[: len(window)]
-        pivots = np.flatnonzero(scores + from_tail >= threshold)
-        docs = pivots + window.start
-        scores = scores[pivots] + self._probe(lists[:tail], weights[:tail], docs)
+        """The documents in a `window` of blocks that reach the threshold, with their scores."""
+        _, rows = find_sorted(self._long_lists, lists)
+        long = len(rows)
+        maxima = np.ceil(self._block_max[rows, window] * weights[:long, None])
+        scores = self._scan(self._cursors(lists[long:], window), weights[long:], window)
+        is_live = maxima.sum(axis=0) + scores.max(axis=1) >= threshold
+
+        tail = np.searchsorted(np.cumsum(maxima.max(axis=1)), TAIL_SHARE * threshold)
+        live_runs = window.start + np.flatnonzero(np.diff(is_live, prepend=False, append=False))
+        spans = self._block_starts[rows[tail:, None], live_runs].reshape(-1, 2)
+        scores += self._scan(spans, np.repeat(weights[tail:long], len(live_runs) // 2), window)
+
+        pivots = np.flatnonzero(scores + maxima[:tail].sum(axis=0)[:, None] >= threshold)
+        docs = pivots + window.start * BLOCK_DOCS
+        scores = scores.take(pivots) + self._probe(lists[:tail], weights[:tail], docs)
         return docs[scores >= threshold], scores[scores >= threshold]
 
-    def _scan(self, lists: np.ndarray, weights: np.ndarray, window: range) -> np.ndarray:
-        """What the lists give each document of the window."""
-        starts, ends = self._bounds[lists], self._bounds[lists + 1]
-        if len(window) < len(self._shard.doc_ids):
-            starts = np.searchsorted(self._keys, lists * SHARD_DOCS + window.start)
-            ends = np.searchsorted(self._keys, lists * SHARD_DOCS + window.stop)
-        postings = ranges(starts, ends - starts)
+    def _cursors(self, lists: np.ndarray, window: slice) -> np.ndarray:
+        """Where each list enters and leaves the window."""
+        if window.stop - window.start == self._block_max.shape[1]:
+            return self._bounds[lists[:, None] + [0, 1]]
+        edges = BLOCK_DOCS * np.array([window.start, window.stop])
+        return np.searchsorted(self._keys, lists[:, None] * SHARD_DOCS + edges)
+
+    def _scan(self, spans: np.ndarray, weights: np.ndarray, window: slice) -> np.ndarray:
+        """What the (start, end) spans of postings give each document, with one row per block."""
+        lengths = spans[:, 1] - spans[:, 0]
+        postings = ranges(spans[:, 0], lengths)
         self.postings_read += len(postings)
-        gains = np.ceil(self._impacts.take(postings) * np.repeat(weights, ends - starts))
-        return np.bincount(self._shard.docs.take(postings), gains, window.stop)[window.start :]
+        gains = np.ceil(self._impacts.take(postings) * np.repeat(weights, lengths))
+        scores = np.bincount(self._shard.docs.take(postings), gains, window.stop * BLOCK_DOCS)
+        return scores.astype(float, copy=False).reshape(-1, BLOCK_DOCS)[window]
 
     def _probe(self, lists: np.ndarray, weights: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """What the lists give each of `docs`."""

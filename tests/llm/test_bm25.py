@@ -11,7 +11,7 @@ import pytest
 
 from reelsift.llm.bm25 import Bm25, SearchIndex, search
 from reelsift.llm.bm25.index import Shard, term_counts
-from reelsift.llm.bm25.wand import ShardSearcher
+from reelsift.llm.bm25.wand import BLOCK_DOCS, FIRST_WINDOW_BLOCKS, UNITS_PER_POINT, ShardSearcher
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -60,13 +60,24 @@ def test_results_are_those_of_scoring_every_document(spark, rows, tmp_path, shar
     assert sorted(map(tuple, found.collect())) == list(plain_search(rows, queries, k, scoring))
 
 
-def test_long_lists_of_common_terms_are_skipped(spark, rows, tmp_path):
-    index = SearchIndex.build(documents(spark, [*rows, (9_999, "the needle")], 1), str(tmp_path))
-    shard = Shard.from_row(index.shards.toArrow().to_batches()[0], 0)
-    searcher = ShardSearcher(shard, Bm25(), index.n_words / index.n_docs)
-    terms = term_counts(pa.array(["the", "needle"]))[0].values
-    found, _ = searcher.top_k(terms, np.array([0.01, 7.0]), k=1, threshold=2.0**32)
-    assert found.tolist() == [9_999] and searcher.postings_read == 2
+@pytest.fixture(scope="module")
+def needle_in_hay(spark, tmp_path_factory):
+    texts = ["hay hay hay", *["hay and straw"] * 3_000, "hay and needle"]
+    index = SearchIndex.build(documents(spark, texts, 1), str(tmp_path_factory.mktemp("index")))
+    return Shard.from_row(index.shards.toArrow().to_batches()[0], 0)
+
+
+def test_a_common_term_is_only_probed_for_the_pivots(needle_in_hay):
+    searcher = ShardSearcher(needle_in_hay, Bm25(), mean_length=3)
+    terms = term_counts(pa.array(["hay", "needle"]))[0].values
+    found, _ = searcher.top_k(terms, np.array([0.01, 7.0]), k=1, threshold=UNITS_PER_POINT)
+    assert found.tolist() == [3_001] and searcher.postings_read == 2
+
+
+def test_blocks_that_cannot_beat_the_best_so_far_are_skipped(needle_in_hay):
+    searcher = ShardSearcher(needle_in_hay, Bm25(), mean_length=3)
+    found, _ = searcher.top_k(term_counts(pa.array(["hay"]))[0].values, np.array([1.0]), k=1)
+    assert found.tolist() == [0] and searcher.postings_read == FIRST_WINDOW_BLOCKS * BLOCK_DOCS
 
 
 def test_repeated_rows_are_documents_and_repeated_queries_one_query(spark, tmp_path):
