@@ -34,7 +34,7 @@ _MARK_PACKETS = pa.schema(
     | {"common_marks": pa.list_(pa.int32())}
     | _TALLIES
 )
-_VERDICTS = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "may_link": pa.bool_()})
+_SCREENED = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "may_link": pa.bool_()})
 
 
 def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -55,7 +55,7 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def decide(packets: pa.Table) -> pa.Table:
         docs, sizes, shared = _add_up(*(_unpack(packets, name) for name in _TALLIES))
         may_link = (sizes > 0) & (shared >= similarity.least_overlap(sizes))
-        return pa.table(batch_of(_VERDICTS, docs, sizes, may_link))
+        return pa.table(batch_of(_SCREENED, docs, sizes, may_link))
 
     return (
         map_batches(texts, send_marks, _MARK_PACKETS)
@@ -64,7 +64,7 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .applyInArrow(match_marks, from_arrow_schema(_TALLY_PACKETS))
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(decide, from_arrow_schema(_VERDICTS))
+        .applyInArrow(decide, from_arrow_schema(_SCREENED))
     )
 
 

@@ -222,7 +222,7 @@ class Mix:
             .where(middle < F.col("target"))
             .select("key", "epoch", "source_no", F.floor(middle / block_words).alias("block"))
         )
-        # Spark would judge the blocks by the few shard numbers they come from, and broadcast them.
+        # Spark would size the blocks by the few shard numbers they come from, and broadcast them.
         blocks = _deal_blocks(self._spark, quotas, self.shards, seed).hint("shuffle_hash")
         return taken.join(blocks, ["source_no", "block"]).select("key", "epoch", "shard")
 
