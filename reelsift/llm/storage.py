@@ -3,6 +3,7 @@
 Tasks reach the files through PyArrow, which knows mounted file systems, HDFS, S3, GCS and Azure.
 """
 
+import math
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
@@ -28,6 +29,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return uri.replace("s3a://", "s3://", 1)
 
 
+def file_count(spark: SparkSession, total_bytes: int, file_bytes: int) -> int:
+    """One file per shuffle partition, or more if they would otherwise exceed `file_bytes`."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, math.ceil(total_bytes / file_bytes))
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file, given by its URI or absolute path, to read its bytes as they are stored."""
     file_system, path = FileSystem.from_uri(uri)

@@ -1,7 +1,6 @@
 """Writing a table of pages as archives, in which repeated payloads become revisit records."""
 
 import gzip
-import math
 import string
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -15,10 +14,10 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.columns import named
 from reelsift.llm.batches import map_rows, text_of
-from reelsift.llm.storage import Folder
+from reelsift.llm.storage import Folder, file_count
 from reelsift.llm.warc.records import format_head, format_record
 from reelsift.operators.joins import join_summary
-from reelsift.runtime import materialize, settle, task_count
+from reelsift.runtime import materialize, settle
 
 # A shorter payload takes less room than the fields that would refer to its first copy.
 MIN_REVISIT_BYTES = 100
@@ -26,6 +25,7 @@ FILE_BYTES = 128 * 2**20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_OVERHEAD_BYTES = 400
+_PAGE_KEY = ["page_id", "url_hash", "digest"]
 _FILES = pa.schema({"path": pa.string(), "n_records": pa.int64()})
 
 
@@ -56,8 +56,8 @@ def _page_record(
 
 
 def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
-    """(page_id, digest, first) for each page whose payload a page with a smaller id has too."""
-    long = digests.where(F.col("size") >= min_bytes).select("page_id", "digest")
+    """The key of each page whose payload one with a smaller id has too, and that `first` id."""
+    long = digests.where(F.col("size") >= min_bytes).select(_PAGE_KEY)
     groups = long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     copies = join_summary(long, groups.where("n > 1").drop("n"), ["digest"])
     return copies.where("page_id > first").distinct()
@@ -82,7 +82,7 @@ def write_archives(
     replaced by the record's id, and white space in a URL is percent-encoded. Other columns are
     ignored. `captured_at` dates all records, by default with the time of the call.
 
-    Returns (path, n_records) for each file, of about `file_bytes` before compression.
+    Returns (path, n_records) for each file, of up to about `file_bytes` before compression.
     """
     spark = pages.sparkSession
     folder = Folder.create(spark, path)
@@ -90,16 +90,19 @@ def write_archives(
     payloads = pages.select(
         named(page_id).cast("bigint").alias("page_id"),
         text_of(url).alias("url"),
+        F.xxhash64(named(url)).alias("url_hash"),
         F.coalesce(named(html).cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload")})
 
     # Copies are found among the digests alone, so equal payloads never meet in one task.
-    digests = materialize(payloads.select("page_id", "digest", "size"))
+    digests = materialize(payloads.select(*_PAGE_KEY, "size"))
     size = digests.agg(F.sum(F.col("size") + _RECORD_OVERHEAD_BYTES)).first()[0] or 0
-    files = task_count(spark, math.ceil(size / file_bytes))
-    revisits = _revisits(digests, min_revisit_bytes).hint("shuffle_hash")
-    entries = payloads.join(revisits, ["page_id", "digest"], "left").select(
-        F.pmod(F.hash("page_id", "url", "digest"), files).alias("part"),
+    files = file_count(spark, size, file_bytes)
+    # The join's own partitions become the files, so the payloads are shuffled only once.
+    revisits = _revisits(digests, min_revisit_bytes).repartition(files, *_PAGE_KEY)
+    marked = payloads.repartition(files, *_PAGE_KEY).join(revisits.hint("merge"), _PAGE_KEY, "left")
+    entries = marked.sortWithinPartitions(_PAGE_KEY).select(
+        F.spark_partition_id(),
         *["page_id", "url", "digest", "size", "first"],
         F.when(F.col("first").isNull(), F.col("payload")).otherwise(F.lit(b"")).alias("body"),
     )
@@ -113,6 +116,4 @@ def write_archives(
                     n_records += 1
             yield folder.file_uri(name), n_records
 
-    dealt = entries.repartitionById(files, "part")
-    ordered = dealt.sortWithinPartitions("part", "page_id", "url", "digest")
-    return settle(map_rows(ordered, write_file, _FILES))
+    return settle(map_rows(entries, write_file, _FILES))
