@@ -13,7 +13,6 @@ share a dictionary that is trained on serialized id arrays. A store is a folder
 
 import hashlib
 import json
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from reelsift.functions.columns import named
 from reelsift.llm.batches import batches_of_rows, map_batches, map_rows, slices, text_of
 from reelsift.llm.frames import add_earlier_parts, hash_sample
-from reelsift.llm.storage import Folder, open_file
+from reelsift.llm.storage import Folder, file_count, open_file
 from reelsift.llm.tokens.tokenizer import BATCH_BYTES, BatchTokenizer, share_definition
 from reelsift.runtime import materialize, settle, task_count
 
@@ -187,7 +186,7 @@ class TokenStore:
         frames = _compress(texts, definition, end_id, codec, settings.level)
         frames = materialize(frames.withColumn("serial", F.monotonically_increasing_id()))
         size = frames.agg(F.sum(F.octet_length("frame"))).first()[0] or 0
-        files = task_count(spark, math.ceil(size / settings.file_bytes))
+        files = file_count(spark, size, settings.file_bytes)
         _write_files(frames, folder, codec.header(), files).write.parquet(f"{path}/index")
 
         with folder.write(_DICTIONARY_FILE) as file:
