@@ -1,9 +1,9 @@
 """The count filter: a document with too many shingles of its own cannot be linked to any other.
 
-Most documents are of that kind, and this pass finds them for about five shuffled bytes per shingle.
-Shingles travel as 32-bit marks, packed into one array per batch and bucket. Marks that collide only
-make a document look more shared than it is, so no linked document is ever ruled out. A batch sends
-each shingle once, which keeps even the most common one from crowding a bucket.
+Most documents are of that kind, and this pass finds them cheaply. Shingles travel as 32-bit marks,
+packed into one array per batch and bucket. Marks that collide only make a document look more shared
+than it is, so no linked document is ever ruled out. A batch sends each shingle once, which keeps
+even the most common one from crowding a bucket.
 """
 
 import math

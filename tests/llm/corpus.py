@@ -26,8 +26,9 @@ ODD_TEXTS = [
 ]
 # Names that operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
-    "count size start key row part place shard label score rank n_tokens n_words first a.b".split()
-)
+    "count size start key row part place shard label score rank first set epoch serial digest "
+    "n_tokens n_words n_shingles component_id contaminated lang_pred personal_data taken a.b"
+).split()
 _TABLES = {
     "documents": {"doc_id": "int64", "text": "str", "lang": "str", "source": "str"}
     | {"n_chars": "int64"},

@@ -8,10 +8,11 @@ import pytest
 import corpus_pipeline
 from reelsift.llm import jobs, jobs_sql
 from reelsift.llm.__main__ import JOBS, main
-from reelsift.llm.tables import COLUMNS
+from reelsift.llm.tables import COLUMNS, read_corpus_table
 from reelsift.llm.tokens import TokenStore
+from reelsift.runtime import local_table, materialize
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import edited, prose, run_sql, write_corpus
+from tests.llm.corpus import edited, prose, run_sql, with_clashing_columns, write_corpus
 
 DEFINITIONS = {
     jobs.near_duplicate_groups: jobs_sql.NEAR_DUPLICATE_GROUPS,
@@ -54,6 +55,23 @@ def test_the_command_line_writes_a_report_beside_the_files(spark, odd_corpus, tm
     assert len(JOBS) == 10 and report.n_turns.sum() == parts.n_turns.sum() > 0
 
 
+def test_every_stage_takes_odd_rows_and_keeps_extra_columns(spark, odd_corpus):
+    rows = [
+        (None, "a text without an id", "en", None, None),
+        (10**6, prose(random.Random(0), 300_000), None, "web", None),
+    ]
+    stored = read_corpus_table(spark, odd_corpus, "documents")
+    docs = stored.union(local_table(spark, rows, stored.schema))
+    docs = materialize(with_clashing_columns(docs.union(docs.where("doc_id % 3 = 0"))))
+    given = set(docs.collect())
+    *filters, (_, store) = corpus_pipeline.STAGES
+    for _, stage in filters:
+        result = stage(spark, docs, odd_corpus)
+        assert result.dtypes == docs.dtypes
+        assert set() < set(result.collect()) < given
+    assert store(spark, docs, odd_corpus).count() == docs.count()
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_path):
     chance = random.Random(0)
     item = prose(chance, 40)
