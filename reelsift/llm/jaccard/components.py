@@ -1,8 +1,8 @@
 """Connected components of a graph of any size, as joins and aggregations of its edges.
 
-Each round contracts the edges within tasks by union-find, and then applies the two star operations
-of Kiveris et al. (SoCC 2014) across tasks. It ends when every component is a star around its
-smallest node, which takes a number of rounds that is logarithmic in practice.
+Each pass contracts the edges within tasks by union-find, and then hooks roots together and jumps
+pointers across tasks. It ends when every component is a star around its smallest node, which takes
+a number of passes that is logarithmic in practice.
 """
 
 import math
