@@ -10,6 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from reelsift.functions.columns import named
 from reelsift.llm.batches import map_rows, text_of
 from reelsift.llm.chat.compiler import ChatTemplate, Turn
+from reelsift.operators.ordering import SLICE_ROWS, with_position
+from reelsift.runtime import materialize
 
 PART_TURNS = 1_024
 
@@ -40,14 +42,7 @@ def format_conversations(
         number.alias("turn"),
         F.struct(text_of(role).alias("role"), text_of(text).alias("text")).alias("message"),
     )
-    in_order = Window.partitionBy("part").orderBy(F.asc_nulls_last("turn"), "message")
-    placed = rows.withColumn("place", F.row_number().over(in_order) - 1)
-    # Numbers may repeat, so even one range of them is cut into pieces.
-    pieces = placed.groupBy("part", F.floor(F.col("place") / part_turns)).agg(
-        F.min("place").alias("place"),
-        F.sort_array(F.collect_list(F.struct("place", "message")))["message"].alias("messages"),
-    )
-    located = pieces.join(_turns_around(rows), "part").select(
+    located = _pieces(rows, part_turns).select(
         "part.conv_id", F.expr("earlier + place"), "total", "messages.role", "messages.text"
     )
 
@@ -67,13 +62,38 @@ def format_conversations(
     return map_rows(located, render, pa.schema(schema))
 
 
-def _turns_around(rows: DataFrame) -> DataFrame:
-    """For each part, the turns in `earlier` parts of its conversation, and the `total`."""
+def _pieces(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Each part's `messages` in pieces, with the `place` of the first and the `_turns_around`.
+
+    Numbers may repeat or be missing, so even one range of them can hold any number of turns. If a
+    part is too large for one task, many tasks sort it. The pieces are the same either way.
+    """
+    order, sizes = [F.asc_nulls_last("turn"), "message"], rows.groupBy("part").count()
+
+    def gathered(placed: DataFrame) -> DataFrame:
+        return placed.groupBy("part", F.floor(F.col("place") / part_turns).alias("piece")).agg(
+            F.min("place").alias("place"),
+            F.sort_array(F.collect_list(F.struct("place", "message")))["message"].alias("messages"),
+        )
+
+    if sizes.where(F.col("count") > SLICE_ROWS).isEmpty():
+        place = F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
+        return gathered(rows.withColumn("place", place)).join(_turns_around(sizes), "part")
+
+    # The serial number lets a range boundary fall between equal rows.
+    told_apart = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    placed = with_position(told_apart, [*order, "serial"], by=["part"], name="place")
+    pieces = F.sequence(F.lit(0), F.ceil(F.col("count") / part_turns) - 1)
+    around = _turns_around(sizes).withColumn("piece", F.explode(pieces))
+    return gathered(placed).join(around, ["part", "piece"])
+
+
+def _turns_around(sizes: DataFrame) -> DataFrame:
+    """Add to each part the turns in `earlier` parts of its conversation, and the `total`."""
     conversation = Window.partitionBy("part.conv_id")
     so_far = conversation.orderBy(F.asc_nulls_last("part.range"))
-    sizes = rows.groupBy("part").count()
     return sizes.select(
-        "part",
+        "*",
         (F.sum("count").over(so_far) - F.col("count")).alias("earlier"),
         F.sum("count").over(conversation).alias("total"),
     )

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelsift.llm import jobs
+from reelsift.llm import chat, jobs
 from reelsift.llm.chat import TAGGED_TURNS, ChatTemplate, TemplateError, format_conversations
 from reelsift.llm.chat.compiler import Turn, unescape
 from reelsift.llm.chat.syntax import Constant, Print
@@ -96,6 +96,19 @@ def test_the_parts_of_a_long_conversation_join_up_to_the_whole(spark):
     assert parts.text[parts.conv_id.isna()].tolist() == ["[1/1]"]
 
 
+def test_a_crowd_of_equal_turns_is_shared_among_tasks(spark, monkeypatch):
+    rows = [(1, None, "user", "again")] * 300 + [(1, 0, "user", "first"), (None, 3, None, None)]
+    rows += [(2, number // 2, "assistant", str(number)) for number in range(50)]
+    turns = local_table(spark, rows, "conv_id int, turn int, role string, text string")
+    expected = sorted(format_conversations(turns, TAGGED_TURNS, part_turns=10).collect(), key=repr)
+
+    monkeypatch.setattr(chat.formatting, "SLICE_ROWS", 100)
+    parts = format_conversations(turns, TAGGED_TURNS, part_turns=10)
+    assert sorted(parts.collect(), key=repr) == expected
+    tasks = parts.where("conv_id = 1").selectExpr("spark_partition_id() AS task", "n_turns")
+    assert tasks.toPandas().groupby("task").n_turns.sum().max() <= 100
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "odd_corpus"])
 def test_the_audit_finds_the_turns_that_went_in(spark, request, tables):
     def digest(text):
