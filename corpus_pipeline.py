@@ -51,10 +51,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row's ids to a new `store`, and return its place and checksum there.
 
-    Repeated rows are stored again, and a null text as the end id alone.
+    Rows are stored as they are read, so each shard of the mix keeps its shuffled order. Repeated
+    rows are stored again, and a null text as the end id alone.
     """
     path = output_folder(spark, None, "tokens")
-    return jobs.store_and_verify(docs, path).withColumn("store", F.lit(path))
+    return jobs.store_and_verify(docs, path, keep_order=True).withColumn("store", F.lit(path))
 
 
 STAGES = [

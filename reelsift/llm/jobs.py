@@ -32,11 +32,15 @@ def rotating_weights(sources: list[Source]) -> Weights:
     return dict(zip(sources, cycle([1, 2, 3])))
 
 
-def store_and_verify(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -> DataFrame:
+def store_and_verify(
+    docs: DataFrame, path: str, tokenizer_dir: str | None = None, keep_order: bool = False
+) -> DataFrame:
     """Write a token store, and report each document's place, length and checksum as read back."""
     tokenizer = tokens.tokenizer_path(STORE_TOKENIZER, tokenizer_dir)
-    stored = tokens.TokenStore.write(docs, path, tokenizer, END_OF_DOCUMENT_ID).read()
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    store = tokens.TokenStore.write(
+        docs, path, tokenizer, END_OF_DOCUMENT_ID, keep_order=keep_order
+    )
+    return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def format_and_audit(turns: DataFrame, path: str) -> DataFrame:

@@ -4,24 +4,25 @@ Every document is a zstandard frame of its own. Short frames would compress badl
 share a dictionary that is trained on serialized id arrays. A store is a folder of:
 
 - `dictionary.zdict`, the dictionary;
-- `ids-<part>.bin`, each a header and then frames in the order of their doc_id. The header holds
-  `MAGIC`, the bytes per id (2 or 4, little-endian) and the SHA-256 hash of the dictionary;
+- `ids-<part>-<attempt>.bin`, each a header and then frames. The header holds `MAGIC`, the bytes
+  per id (2 or 4, little-endian) and the SHA-256 hash of the dictionary;
 - `index/`, a Parquet table of (doc_id, file, offset, length, n_tokens, start), where `start` is the
-  number of ids in all earlier documents;
+  number of ids in all earlier documents. A file that it does not name is left from a lost task;
 - `store.json`, which is written last and repeats the header's values.
 """
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ from reelsift.llm.tokens.tokenizer import BATCH_BYTES, BatchTokenizer, share_def
 from reelsift.runtime import materialize, settle, task_count
 
 MAGIC = b"TOKENZ01"
+# The compressed bytes that one task reads back.
+TASK_BYTES = 64 * 2**20
 
 _DICTIONARY_FILE, _DESCRIPTION_FILE = "dictionary.zdict", "store.json"
 _INDEX = "doc_id bigint, file string, offset bigint, length bigint, n_tokens bigint, start bigint"
@@ -44,6 +47,9 @@ _ENTRIES = pa.schema(
 _DOCUMENTS = pa.schema(
     dict.fromkeys(["doc_id", "start", "n_tokens"], pa.int64()) | {"ids": pa.binary()}
 )
+# The two steps of a task: batches of texts to rows of `_FRAMES`, and those to rows of `_ENTRIES`.
+_Compression = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]
+_FileWriter = Callable[[Iterator[tuple]], Iterator[tuple]]
 
 
 @dataclass(frozen=True)
@@ -112,9 +118,7 @@ def _train_codec(
     return _Codec(id_bytes, trained.as_bytes())
 
 
-def _compress(
-    texts: DataFrame, definition: Broadcast, end_id: int, codec: _Codec, level: int
-) -> DataFrame:
+def _compression(definition: Broadcast, end_id: int, codec: _Codec, level: int) -> _Compression:
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tokenizer, compressor = BatchTokenizer(definition.value), codec.compressor(level)
         for batch in batches:
@@ -123,28 +127,47 @@ def _compress(
                 for doc_id, array in zip(batch["doc_id"][rows].to_pylist(), arrays):
                     yield doc_id, len(array) // codec.id_bytes, compressor.compress(array)
 
-    return map_batches(texts, lambda batches: batches_of_rows(_FRAMES, compress(batches)), _FRAMES)
+    return compress
 
 
-def _write_files(frames: DataFrame, folder: Folder, header: bytes, files: int) -> DataFrame:
-    """Write the frames to `files` files by ranges of doc_id, and return their index."""
+def _write_file(folder: Folder, header: bytes, frames: Iterator[tuple]) -> Iterator[tuple]:
+    """Write the frames of a task to one file, and yield their index entries."""
+    first = next(frames, None)
+    if first is None:
+        return
+    task = TaskContext.get()
+    part, offset, start = task.partitionId(), len(header), 0
+    # Another attempt may get its rows in another order, so it must not replace this file.
+    name = f"ids-{part:07}-{task.taskAttemptId()}.bin"
+    with folder.write(name) as file:
+        file.write(header)
+        for doc_id, n_tokens, frame in chain([first], frames):
+            file.write(frame)
+            yield part, doc_id, name, offset, len(frame), n_tokens, start
+            offset, start = offset + len(frame), start + n_tokens
 
-    def write_file(rows: Iterator[tuple]) -> Iterator[tuple]:
-        first = next(rows, None)
-        if first is None:
-            return
-        name, offset, start = f"ids-{first[0]:07}.bin", len(header), 0
-        with folder.write(name) as file:
-            file.write(header)
-            for part, doc_id, n_tokens, frame in chain([first], rows):
-                file.write(frame)
-                yield part, doc_id, name, offset, len(frame), n_tokens, start
-                offset, start = offset + len(frame), start + n_tokens
 
+def _write_by_id(
+    texts: DataFrame, compress: _Compression, write: _FileWriter, file_bytes: int
+) -> DataFrame:
+    """The index entries of files that each hold a range of doc_id."""
+    # Frames are smaller than texts, so they are made before the sort, which reads them twice.
+    frames = map_batches(texts, lambda texts: batches_of_rows(_FRAMES, compress(texts)), _FRAMES)
+    frames = materialize(frames.withColumn("serial", F.monotonically_increasing_id()))
+    size = frames.agg(F.sum(F.octet_length("frame"))).first()[0] or 0
+    files = file_count(texts.sparkSession, size, file_bytes)
     order = ["doc_id", F.xxhash64("frame"), "serial"]
     ordered = frames.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    numbered = ordered.select(F.spark_partition_id(), "doc_id", "n_tokens", "frame")
-    return add_earlier_parts(settle(map_rows(numbered, write_file, _ENTRIES)), "n_tokens")
+    return settle(map_rows(ordered.drop("serial"), write, _ENTRIES))
+
+
+def _write_as_given(texts: DataFrame, compress: _Compression, write: _FileWriter) -> DataFrame:
+    """The index entries of files that each hold a partition of `texts`."""
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of_rows(_ENTRIES, write(compress(batches)))
+
+    return materialize(map_batches(texts, store, _ENTRIES))
 
 
 class TokenStore:
@@ -169,12 +192,16 @@ class TokenStore:
         doc_id: str = "doc_id",
         text: str = "text",
         settings: StoreSettings = StoreSettings(),
+        keep_order: bool = False,
     ) -> Self:
         """Encode every whole text, append `end_id`, and store the ids in a new folder.
 
         Each row is one document, and a null or empty text is the end id alone. Documents lie in
         the order of their integer ids, null first. Rows that share an id all stay, side by side.
         Other columns are ignored, and an empty table gives a store without documents.
+
+        With `keep_order`, nothing is sorted or shuffled: each partition of `docs` becomes one file,
+        with its rows as they come. That is how a shuffled mix stays shuffled.
         """
         spark = docs.sparkSession
         folder, definition = Folder.create(spark, path), share_definition(spark, tokenizer_file)
@@ -182,18 +209,20 @@ class TokenStore:
         texts = docs.select(ids.alias("doc_id"), text_of(text).alias("text"))
         codec = _train_codec(texts, definition, end_id, settings)
 
-        # Frames are smaller than texts, so they are made before the sort, which reads them twice.
-        frames = _compress(texts, definition, end_id, codec, settings.level)
-        frames = materialize(frames.withColumn("serial", F.monotonically_increasing_id()))
-        size = frames.agg(F.sum(F.octet_length("frame"))).first()[0] or 0
-        files = file_count(spark, size, settings.file_bytes)
-        _write_files(frames, folder, codec.header(), files).write.parquet(f"{path}/index")
+        compress = _compression(definition, end_id, codec, settings.level)
+        write = partial(_write_file, folder, codec.header())
+        if keep_order:
+            entries = _write_as_given(texts, compress, write)
+        else:
+            entries = _write_by_id(texts, compress, write, settings.file_bytes)
+        add_earlier_parts(entries, "n_tokens").write.parquet(f"{path}/index")
+        size = entries.agg(F.sum("length")).first()[0] or 0
 
         with folder.write(_DICTIONARY_FILE) as file:
             file.write(codec.dictionary)
         with folder.write(_DESCRIPTION_FILE) as file:
             tokenizer_hash = hashlib.sha256(definition.value.encode()).hexdigest()
-            facts = {"end_id": end_id, "tokenizer_sha256": tokenizer_hash, "parts": files}
+            facts = {"end_id": end_id, "tokenizer_sha256": tokenizer_hash, "frame_bytes": size}
             file.write(json.dumps(codec.description() | facts, indent=2).encode())
         return cls(spark, path)
 
@@ -215,6 +244,7 @@ class TokenStore:
                 yield doc_id, start, len(ids), ids.astype("<u4").tobytes()
 
         entries = self.index().where(where).select("file", "offset", "length", "doc_id", "start")
-        tasks = task_count(self._spark, self.description["parts"])
+        runs = file_count(self._spark, self.description["frame_bytes"], TASK_BYTES)
+        tasks = task_count(self._spark, runs)
         in_file_order = entries.repartitionByRange(tasks, "start").sortWithinPartitions("start")
         return map_rows(in_file_order, inflate, _DOCUMENTS)

@@ -100,5 +100,5 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tmp_pa
     words = kept[-1].text.str.split().str.len().groupby(kept[-1].source).sum()
     assert (words / words.sum()).tolist() == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.04)
     assert set(mixed) < set(decontaminated) and len(set(mixed)) < len(mixed)
-    assert sorted(result.doc_id) == mixed
+    assert result.sort_values("start").doc_id.tolist() == kept[-1].doc_id.tolist() != mixed
     assert TokenStore(spark, result.store[0]).index().count() == len(mixed)

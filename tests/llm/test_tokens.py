@@ -114,6 +114,19 @@ def test_repeated_rows_null_ids_and_wide_ids_survive_the_round_trip(spark, tmp_p
     assert store.index().where("doc_id = 4").select("file").distinct().count() > 1
 
 
+def test_a_store_can_keep_the_order_of_its_input(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), (None, "without an id")] * 2
+    random.Random(0).shuffle(rows)
+    docs, tokenizer = with_clashing_columns(documents(spark, rows)), tokenizer_path(WORD_BPE)
+    store = TokenStore.write(docs, str(tmp_path), tokenizer, end_id=2, keep_order=True)
+    found = sorted(store.read().collect(), key=lambda row: row.start)
+    assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in found] == [
+        (number, [*plain_ids(WORD_BPE, text), 2]) for number, text in rows
+    ]
+    assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found[:-1]])]
+    assert len(list(tmp_path.glob("*.bin"))) == docs.rdd.getNumPartitions() > 1
+
+
 @pytest.fixture
 def short_texts():
     chance = random.Random(0)
