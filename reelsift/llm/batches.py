@@ -1,5 +1,7 @@
 """Running batch functions in Spark tasks, on pieces whose size is bounded in bytes, not in rows."""
 
+import ctypes
+import platform
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -53,13 +55,30 @@ def batches_of_rows(
         yield batch_of(schema, *zip(*pending))
 
 
+def _release_memory() -> None:
+    """Give a finished task's freed memory back to the system.
+
+    An executor keeps more Python workers than it has cores, and each idle one would otherwise hold
+    on to the most that any of its tasks has needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(
     df: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: pa.Schema,
 ) -> DataFrame:
     """Map the stream of record batches of every partition."""
-    return df.mapInArrow(function, from_arrow_schema(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    apply.__name__ = function.__name__
+    return df.mapInArrow(apply, from_arrow_schema(schema))
 
 
 def map_rows(
@@ -86,6 +105,7 @@ def from_texts(
         for texts in batches:
             for rows in slices(texts):
                 yield batch_of(schema, *function(texts[rows])).to_struct_array()
+        _release_memory()
 
     apply.__name__ = name
     # The function is pure, but Catalyst would copy it into every filter on its result.

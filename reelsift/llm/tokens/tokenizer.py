@@ -181,6 +181,18 @@ class BatchTokenizer:
         chunks = cut_bytes(data, bounds).cast(pa.string())
         return list_array(chunks, np.searchsorted(bounds, text_bounds))
 
+    def _coded_chunks(self, texts: pa.Array) -> tuple[pa.Array, list[Ragged]]:
+        """The distinct chunks of a batch, and each slice of its texts as places among them."""
+        parts = [self._chunks(texts[rows]) for rows in slices(texts)]
+        coded = pa.chunked_array([part.values for part in parts], pa.string()).dictionary_encode()
+        # All pieces of the result share one dictionary, but slices without text have no piece.
+        distinct = coded.chunk(0).dictionary if len(coded) else pa.array([], pa.string())
+        codes, rows = pa.chunked_array([piece.indices for piece in coded.chunks], pa.int32()), []
+        for part in parts:
+            rows.append(Ragged(codes[: len(part.values)].to_numpy(), np.array(part.offsets)))
+            codes = codes[len(part.values) :]
+        return distinct, rows
+
     def _per_distinct_chunk(
         self, texts: pa.Array, function: Callable[[list[str], bool], pa.ListArray]
     ) -> tuple[pa.ListArray, list[Ragged]]:
@@ -189,22 +201,18 @@ class BatchTokenizer:
         Most chunks are a space and letters, and nearly always one pre-token. `function` is told
         when it gets such words, since the library takes them twice as fast as a single text.
         """
-        parts = [self._chunks(texts[rows]) for rows in slices(texts)]
-        coded = pa.chunked_array([part.values for part in parts], pa.string()).dictionary_encode()
-        coded = coded.combine_chunks()
-        is_word = pc.match_substring_regex(coded.dictionary, r"^ \p{L}+$")
+        distinct, parts = self._coded_chunks(texts)
+        is_word = pc.match_substring_regex(distinct, r"^ \p{L}+$")
         is_word = is_word.to_numpy(zero_copy_only=False) & self._allows_chunks
 
         results = [function([], False)]
         for are_words in (False, True):
-            alike = coded.dictionary.filter(is_word == are_words)
+            alike = distinct.filter(is_word == are_words)
             for at in range(0, len(alike), _CHUNKS_PER_CALL):
                 results.append(function(alike[at : at + _CHUNKS_PER_CALL].to_pylist(), are_words))
 
-        places = np.argsort(np.argsort(is_word, kind="stable")).astype(np.int32)[coded.indices]
-        by_part = np.split(places, np.cumsum([len(part.values) for part in parts], dtype=int))
-        rows = [Ragged(own, part.offsets.to_numpy()) for own, part in zip(by_part, parts)]
-        return pa.concat_arrays(results), rows
+        places = np.argsort(np.argsort(is_word, kind="stable")).astype(np.int32)
+        return pa.concat_arrays(results), [Ragged(places[codes], bounds) for codes, bounds in parts]
 
 
 def _expand(per_chunk: pa.ListArray, slices_of_chunks: list[Ragged]) -> Iterator[Ragged]:
