@@ -8,7 +8,7 @@ to every occurrence. A tokenizer whose rules are not known to allow this gets wh
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +24,8 @@ from reelsift.llm.words import byte_class, cut_bytes, in_class, utf8_bytes
 
 # The more text a batch holds, the smaller is the share of its words that are distinct.
 BATCH_BYTES = 32 * 2**20
-_CHUNKS_PER_CALL = 500
+# The library needs over a hundred bytes for each byte that it is given.
+_CALL_BYTES = 2**12
 
 # Steps of a tokenizer's definition that never look across the cuts of `_chunk_bounds`.
 _LOCAL_NORMALIZERS = [
@@ -46,7 +47,7 @@ _SPLIT_DROPPING_SPACE = [
 
 _LETTER = byte_class(rb"[A-Za-z]")
 _ASCII_NON_LETTER = byte_class(rb"[^A-Za-z\x80-\xFF]")
-_SPACE = byte_class(rb" ")
+_BLANK = byte_class(rb"[ \t\n]")
 # All Unicode white space starts with a control byte, a space, or one of C2, E1, E2 and E3.
 _STARTS_VISIBLE = byte_class(rb"[^\x00-\x20\xC2\xE1-\xE3]")
 
@@ -79,12 +80,20 @@ def _allows_chunks(definition: dict) -> bool:
     )
 
 
-def _chunk_bounds(data: bytes, text_bounds: np.ndarray, is_whole: np.ndarray) -> np.ndarray:
-    """Cut after a run of ASCII letters, and before a space that leads a visible character."""
+def _chunk_bounds(data: bytes, text_bounds: np.ndarray, added: Iterable[str]) -> np.ndarray:
+    """Cut after a run of ASCII letters, and before a blank that leads a visible character.
+
+    An `added` token is not parted from its neighbours, which may decide how it matches.
+    """
     is_cut = np.zeros(len(data) + 1, dtype=bool)
     is_cut[1:-1] = in_class(data, _LETTER)[:-1] & in_class(data, _ASCII_NON_LETTER)[1:]
-    is_cut[:-2] |= in_class(data, _SPACE)[:-1] & in_class(data, _STARTS_VISIBLE)[1:]
-    is_cut[:-1] &= np.repeat(~is_whole, np.diff(text_bounds))
+    is_cut[:-2] |= in_class(data, _BLANK)[:-1] & in_class(data, _STARTS_VISIBLE)[1:]
+    # A blank that ends a text leads nothing, whatever the next text starts with.
+    is_cut[text_bounds - 1] = False
+    for token in map(str.encode, added):
+        start = -1
+        while (start := data.find(token, start + 1)) >= 0:
+            is_cut[max(start - 1, 0) : start + len(token) + 1] = False
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
@@ -171,13 +180,12 @@ class BatchTokenizer:
         return split
 
     def _chunks(self, texts: pa.Array) -> pa.ListArray:
-        """Each text as a list of chunks. One that holds an added token stays whole."""
-        is_whole = np.full(len(texts), not self._allows_chunks)
+        """Each text as a list of chunks."""
         data, text_bounds = utf8_bytes(texts)
-        for token in self._added:
-            if token.encode() in data:
-                is_whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
-        bounds = _chunk_bounds(data, text_bounds, is_whole)
+        if self._allows_chunks:
+            bounds = _chunk_bounds(data, text_bounds, self._added)
+        else:
+            bounds = np.unique(text_bounds)
         chunks = cut_bytes(data, bounds).cast(pa.string())
         return list_array(chunks, np.searchsorted(bounds, text_bounds))
 
@@ -208,8 +216,8 @@ class BatchTokenizer:
         results = [function([], False)]
         for are_words in (False, True):
             alike = distinct.filter(is_word == are_words)
-            for at in range(0, len(alike), _CHUNKS_PER_CALL):
-                results.append(function(alike[at : at + _CHUNKS_PER_CALL].to_pylist(), are_words))
+            for some in slices(alike, _CALL_BYTES):
+                results.append(function(alike[some].to_pylist(), are_words))
 
         places = np.argsort(np.argsort(is_word, kind="stable")).astype(np.int32)
         return pa.concat_arrays(results), [Ragged(places[codes], bounds) for codes, bounds in parts]
