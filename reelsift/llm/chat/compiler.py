@@ -11,7 +11,7 @@ rendered without the rest of its conversation.
 
 import operator
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from reelsift.llm.chat.syntax import (
@@ -177,18 +177,20 @@ def _evaluator(node: Expression | Field) -> Callable[[Turn], Value]:
     return node.read
 
 
-# A renderer appends pieces of (text, whether it is under the loss mask) to a list.
-Renderer = Callable[[Turn, list[tuple[str, bool]]], None]
+# A text, whether it is under the loss mask, and whether it is a value of the conversation.
+Piece = tuple[str, bool, bool]
+# A renderer appends a turn's pieces to a list.
+Renderer = Callable[[Turn, list[Piece]], None]
 
 
 def _renderer(statements: list[Statement], escape: Callable[[str], str], masked: bool) -> Renderer:
     def generate(node: Statement) -> Renderer:
         match node:
             case Print(Constant(text)):
-                return lambda turn, pieces: pieces.append((text, masked))
+                return lambda turn, pieces: pieces.append((text, masked, False))
             case Print(value):
-                evaluate = _evaluator(value)
-                return lambda turn, pieces: pieces.append((escape(str(evaluate(turn))), masked))
+                read = _evaluator(value)
+                return lambda turn, pieces: pieces.append((escape(str(read(turn))), masked, True))
             case If(condition, then, otherwise):
                 holds = _evaluator(condition)
                 first, second = (_renderer(body, escape, masked) for body in (then, otherwise))
@@ -212,9 +214,37 @@ def _escaper(control_strings: Sequence[str]) -> Callable[[str], str]:
     return lambda text: starts.sub(r"\g<0>\\", text) if any(t in text for t in telltales) else text
 
 
+def _seam_guard(control_strings: Sequence[str]) -> Callable[[Turn, list[Piece]], Iterator[Piece]]:
+    """Put a backslash at each edge of a value that a control string could lie across."""
+    halves = [(each[:at], each[at:]) for each in control_strings for at in range(1, len(each))]
+    all_controls = "".join(control_strings)
+
+    def divider(text: str, seam: int) -> str:
+        is_crossed = text[max(seam - 1, 0) : seam + 1] in all_controls and any(
+            head.endswith(text[max(seam - len(head), 0) : seam])
+            and tail.startswith(text[seam : seam + len(tail)])
+            for head, tail in halves
+        )
+        return "\\" * is_crossed
+
+    def guard(turn: Turn, pieces: list[Piece]) -> Iterator[Piece]:
+        # A neighbouring turn may hold anything. Where there is none, a backslash ends the search.
+        before, after = "\\" * (turn.position == 0), "\\" * (turn.position == turn.total - 1)
+        whole = "".join([before, *(piece[0] for piece in pieces), after])
+        end, guarded = len(before), None
+        for text, masked, is_value in pieces:
+            start, end = end, end + len(text)
+            if is_value and text:
+                lead = "" if start == guarded else divider(whole, start)
+                text, guarded = lead + text + divider(whole, end), end
+            yield text, masked, is_value
+
+    return guard
+
+
 def unescape(text: str) -> str:
     """Undo the escaping of a printed value, whatever the control strings were."""
-    return re.sub(r"\\(.)", r"\1", text, flags=re.S)
+    return re.sub(r"\\(.?)", r"\1", text, flags=re.S)
 
 
 class ChatTemplate:
@@ -222,7 +252,8 @@ class ChatTemplate:
 
     `constants` are the other names that it may use. Whatever it prints of a conversation is escaped
     so that none of the `control_strings` occurs in it: a backslash is put after the first character
-    of each, and after every backslash. `unescape` is the exact inverse.
+    of each, and after every backslash. One is also put at the edge of a value that would form a
+    control string together with the text beside it. `unescape` is the exact inverse.
     """
 
     def __init__(
@@ -245,21 +276,24 @@ class ChatTemplate:
         self.sections = (fold(before, outside), fold(loop.body, inside), fold(after, outside))
         escape = _escaper(control_strings)
         self._renderers = [_renderer(section, escape, False) for section in self.sections]
+        self._guard = _seam_guard(control_strings)
 
     def render(self, turns: Iterable[Turn]) -> Rendering:
         """Format consecutive turns. The first and last of a conversation bring the outer text."""
         opening, each_turn, closing = self._renderers
         pieces = []
         for turn in turns:
+            own = []
             if turn.position == 0:
-                opening(turn, pieces)
-            each_turn(turn, pieces)
+                opening(turn, own)
+            each_turn(turn, own)
             if turn.position == turn.total - 1:
-                closing(turn, pieces)
+                closing(turn, own)
+            pieces += self._guard(turn, own)
 
         spans, end = [], 0
-        for text, masked in pieces:
+        for text, masked, _ in pieces:
             start, end = end, end + len(text)
             if masked and text:
                 spans.append((spans.pop()[0] if spans and spans[-1][1] == start else start, end))
-        return Rendering("".join(text for text, _ in pieces), spans)
+        return Rendering("".join(piece[0] for piece in pieces), spans)

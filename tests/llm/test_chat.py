@@ -1,6 +1,7 @@
 """The template compiler, and formatting by exact round trips. All turns are made up for tests."""
 
 import hashlib
+import re
 
 import pandas as pd
 import pytest
@@ -70,6 +71,27 @@ def test_a_filter_cannot_bring_a_control_string_back():
     assert render(template, [("", "<S> #####")]).text == r"###<\s> #\#\#\##"
 
 
+def test_a_value_cannot_complete_a_control_string_of_the_template():
+    template = ChatTemplate(looped("<{{ m.role }}>{{ m.content }}###"), ["</s>", "###"])
+    assert render(template, [("/s", "a##")]).text == r"<\/s\>a##\###"
+    assert render(template, [("s", "> a <")]).text == "<s>> a <###"
+
+
+FRAGMENTS = st.text("#<s>\\", max_size=5)
+
+
+@pytest.mark.parametrize("layout", ["<{}>{}###", "###{}:{}", "{}s{}<", "{}#{}#"])
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.tuples(FRAGMENTS, FRAGMENTS), max_size=3))
+def test_no_control_string_touches_a_value(layout, messages):
+    values = (f"{{% generation %}}{{{{ m.{n} }}}}{{% endgeneration %}}" for n in Turn._fields[:2])
+    text, spans = render(ChatTemplate(looped(layout.format(*values)), ["###", "<s>"]), messages)
+    for found in re.finditer("(?=###|<s>)", text):
+        assert not any(start < found.start() + 3 and found.start() < end for start, end in spans)
+    said = [value for message in messages for value in message if value]
+    assert [unescape(text[start:end]) for start, end in spans] == said
+
+
 PIECES = [*"\\<>/\né", "<turn>", "</turn>", "<text>", "turn>"]
 TRICKY = st.lists(st.sampled_from(PIECES)).map("".join)
 
