@@ -1,4 +1,4 @@
-"""DataFrame steps that several operators share: repeatable samples and global running totals."""
+"""DataFrame steps that several operators share: samples, repeats and global running totals."""
 
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
@@ -8,8 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.llm.batches import unused_name
 from reelsift.runtime import local_table, settle
 
+COPIES_PER_PIECE = 100_000
+
 _LOTS = 2**40
 
 
@@ -23,6 +26,17 @@ def hash_sample(df: DataFrame, key: Sequence[Column | str], rows: int) -> DataFr
     return df.where(lot < share * _LOTS).orderBy(lot).limit(rows)
 
 
+def with_copies(df: DataFrame, copies: str, piece: int = COPIES_PER_PIECE) -> DataFrame:
+    """Repeat each row so many times, at least once, and number them from 1 in `copy`.
+
+    The copies of one row are made in pieces, which any number of tasks can share.
+    """
+    first = unused_name()
+    pieces = df.withColumn(first, F.explode(F.sequence(F.lit(1), copies, F.lit(piece))))
+    numbers = F.sequence(first, F.least(F.col(first) + piece - 1, F.col(copies)))
+    return pieces.repartition(*pieces.columns).withColumn("copy", F.explode(numbers)).drop(first)
+
+
 def with_start(df: DataFrame, amount: str, order: Sequence[Column | str]) -> DataFrame:
     """Add `start`: the sum of `amount` over all rows before this one in `order`.
 

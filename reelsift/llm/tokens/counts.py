@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelsift.functions.columns import named
 from reelsift.llm.arrays import Ragged, distinct_in_rows, row_numbers
 from reelsift.llm.batches import batch_of, map_batches, slices, text_of
+from reelsift.llm.frames import with_copies
 from reelsift.llm.tokens.tokenizer import BATCH_BYTES, BatchTokenizer, share_definition
 from reelsift.runtime import settle
 
@@ -27,10 +28,12 @@ from reelsift.runtime import settle
 FREQUENT_PRE_TOKENS = 500_000
 MAX_FREQUENT_BYTES = 64
 
+_ROW_KEY = ["doc_id", "text_hash"]
 _OCCURRENCES = pa.schema({"pre_token": pa.string(), "occurrences": pa.int64()})
 _TERMS = pa.schema(
     {
         "doc_id": pa.int64(),
+        "text_hash": pa.int64(),
         "n_bytes": pa.int64(),
         "counted": pa.int64(),
         "pre_token": pa.string(),
@@ -46,11 +49,11 @@ def count_tokens(
     text: str = "text",
     frequent: int = FREQUENT_PRE_TOKENS,
 ) -> DataFrame:
-    """One row for each integer `doc_id`, with `n_bytes` (UTF-8) and `n_tokens` of its whole text.
+    """For every row, its integer `doc_id` with `n_bytes` (UTF-8) and `n_tokens` of its whole text.
 
-    A null text is empty. Rows that share an id, or lack one, are added up, so the totals are
-    always those of the whole input. Other columns are ignored. `frequent` bounds the broadcast and
-    has no effect on the result.
+    A null text is empty. Each row is counted by itself, also if it repeats another, shares its id
+    or has none. Other columns are ignored. `frequent` bounds the broadcast and has no effect on the
+    result.
     """
     definition = share_definition(docs.sparkSession, tokenizer_file)
     texts = docs.select(named(doc_id).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
@@ -58,16 +61,20 @@ def count_tokens(
     known = docs.sparkSession.sparkContext.broadcast(_most_frequent(vocabulary, frequent))
 
     # A document's own row has no pre-token; the salt keeps all those rows out of one task.
-    salt = F.when(F.col("pre_token").isNull(), F.col("doc_id")).otherwise(0)
+    salt = F.when(F.col("pre_token").isNull(), F.xxhash64(*_ROW_KEY)).otherwise(0)
     terms = _terms(texts, definition, known).withColumn("key", F.struct("pre_token", salt))
     unsalted = F.struct("pre_token", F.lit(0).cast("bigint"))
     pieces = vocabulary.select(unsalted.alias("key"), "pieces")
     tokens = F.coalesce("counted", F.col("frequency") * F.col("pieces"))
-    return (
+    # Equal rows are summed together: serial numbers might differ when a lost task runs again.
+    totals = (
         terms.join(pieces.hint("shuffle_hash"), "key", "left")
-        .groupBy("doc_id")
-        .agg(F.sum("n_bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
+        .groupBy(_ROW_KEY)
+        .agg(F.max("n_bytes"), F.sum(tokens), F.count("n_bytes"))
+        .toDF(*_ROW_KEY, "n_bytes", "tokens", "copies")
     )
+    rows = with_copies(totals, "copies")
+    return rows.selectExpr("doc_id", "n_bytes", "tokens div copies AS n_tokens")
 
 
 def _vocabulary(texts: DataFrame, definition: Broadcast) -> DataFrame:
@@ -120,7 +127,7 @@ def _terms(texts: DataFrame, definition: Broadcast, known: Broadcast) -> DataFra
                 for rows, places in zip(slices(docs["text"]), parts):
                     yield from _terms_of_slice(docs[rows], places, pre_tokens, pieces)
 
-    return map_batches(texts, list_terms, _TERMS)
+    return map_batches(texts.withColumn("text_hash", F.xxhash64("text")), list_terms, _TERMS)
 
 
 def _terms_of_slice(
@@ -130,8 +137,9 @@ def _terms_of_slice(
     (columns, bounds), frequencies = distinct_in_rows(places)
     rows, blank = row_numbers(bounds), pa.nulls(len(docs))
     counted = np.bincount(rows, frequencies * pieces[columns].clip(0), len(docs)).astype(np.int64)
-    yield batch_of(_TERMS, docs["doc_id"], pc.binary_length(docs["text"]), counted, blank, blank)
+    keys = docs.select(_ROW_KEY)
+    yield batch_of(_TERMS, *keys.columns, pc.binary_length(docs["text"]), counted, blank, blank)
 
     rare = np.flatnonzero(pieces[columns] < 0)
-    ids, blank = docs["doc_id"].take(rows[rare]), pa.nulls(len(rare))
-    yield batch_of(_TERMS, ids, blank, blank, pre_tokens.take(columns[rare]), frequencies[rare])
+    owners, blank = keys.take(rows[rare]).columns, pa.nulls(len(rare))
+    yield batch_of(_TERMS, *owners, blank, blank, pre_tokens.take(columns[rare]), frequencies[rare])

@@ -3,7 +3,7 @@
 import pytest
 
 from reelsift.llm import storage
-from reelsift.llm.frames import hash_sample, with_start
+from reelsift.llm.frames import hash_sample, with_copies, with_start
 from reelsift.llm.storage import Folder
 
 
@@ -36,6 +36,14 @@ def test_running_totals_carry_over_between_tasks(spark):
     assert sorted(found) == [(number, sum(range(number))) for number in range(1_000)]
 
 
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    rows = spark.range(3).selectExpr("id", "1 + 250 * id AS times")
+    found = with_copies(rows, "times", piece=10).selectExpr("*", "spark_partition_id() AS task")
+    found = found.toPandas().groupby("id")
+    assert found["copy"].apply(sorted).tolist() == [list(range(1, n + 1)) for n in (1, 251, 501)]
+    assert found.task.value_counts().max() < 200
+
+
 def test_a_sample_is_bounded_and_does_not_depend_on_the_partitioning(spark):
     one, many = (hash_sample(spark.range(0, 9_000, 1, n), ["id"], 50).collect() for n in (1, 7))
     assert one == many and len(one) == 50

@@ -3,6 +3,7 @@
 import json
 import random
 import zlib
+from collections import Counter
 from functools import cache
 from pathlib import Path
 
@@ -13,7 +14,7 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from reelsift.llm import jobs
 from reelsift.llm.tokens import StoreSettings, TokenStore, count_tokens, tokenizer_path
@@ -55,6 +56,35 @@ def test_cutting_texts_into_chunks_changes_no_token(name, texts):
     assert [pieces[places].sum() for places in rows_of(parts)] == list(map(len, expected))
 
 
+@cache
+def with_added_tokens(option):
+    tokenizer = Tokenizer.from_str(library(BYTE_BPE).to_str())
+    tokenizer.add_tokens([AddedToken(token, **{option: True}) for token in ("<t.", "a.a", "st")])
+    return tokenizer, BatchTokenizer(tokenizer.to_str())
+
+
+@pytest.mark.parametrize("option", ["special", "lstrip", "rstrip", "single_word"])
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*"a. \n\tの", "<t.", "a.a", "st"])).map("".join)))
+def test_added_tokens_match_in_chunks_as_in_whole_texts(option, texts):
+    whole, chunked = with_added_tokens(option)
+    expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert rows_of(chunked.encode(pa.array(texts, pa.string()))) == expected
+
+
+@pytest.mark.parametrize("line", ["some words <|endoftext|> and more ", "汉字没有空格。\n"])
+def test_a_long_text_never_reaches_the_library_whole(line):
+    tokenizer, batch = batch_tokenizer(WORD_BPE), pa.array([line * 2_000])
+    assert max(map(len, tokenizer._chunks(batch).values.to_pylist())) <= len(line) + 1
+    assert rows_of(tokenizer.encode(batch)) == [plain_ids(WORD_BPE, line * 2_000)]
+
+
+def test_the_next_text_does_not_change_how_trailing_blanks_are_split():
+    texts = ["a\n\n", "b", "\n\n", "", "c"]
+    found = rows_of(batch_tokenizer(BYTE_BPE).encode(pa.array(texts)))
+    assert found == [plain_ids(BYTE_BPE, text) for text in texts]
+
+
 def test_a_batch_of_several_slices_keeps_its_texts_apart():
     chance = random.Random(0)
     texts = [prose(chance, 100_000, lang) for lang in ("en", "de", "ru")] + [""]
@@ -80,10 +110,12 @@ def test_counts_are_exact_however_much_is_broadcast(spark, name, frequent):
     ]
 
 
-def test_rows_that_share_an_id_are_added_up(spark):
-    docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "a"), (0, None)])
-    found = count_tokens(docs, tokenizer_path(BYTE_BPE), frequent=0).collect()
-    assert set(found) == {(1, 6, 4), (None, 1, 1), (0, 0, 0)}
+@pytest.mark.parametrize("frequent", [0, 100])
+def test_rows_that_repeat_or_share_an_id_are_counted_one_by_one(spark, frequent):
+    rows = [(1, "a b"), (1, "a b"), (1, "a b c"), (None, "a"), (None, "b a"), (0, None)]
+    found = count_tokens(documents(spark, rows), tokenizer_path(BYTE_BPE), frequent=frequent)
+    expected = [(1, 3, 2), (1, 3, 2), (1, 5, 3), (None, 1, 1), (None, 3, 2), (0, 0, 0)]
+    assert Counter(found.collect()) == Counter(expected)
 
 
 def test_the_count_job_flags_what_exceeds_the_limit(spark, data_dir):
