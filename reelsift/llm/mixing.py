@@ -21,13 +21,14 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.columns import named
 from reelsift.llm.arrays import GOLDEN, mix_bits, ranges
 from reelsift.llm.batches import batch_of, map_batches, text_of
-from reelsift.llm.frames import with_start
+from reelsift.llm.frames import with_copies, with_start
+from reelsift.operators.joins import join_summary
 from reelsift.runtime import collect_bounded, local_table, settle, task_count
 
 Source = str | None
@@ -38,6 +39,7 @@ MAX_SOURCES = 100_000
 MAX_BLOCKS = 9 * 10**8
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_ROW = ["key", "copy"]
 _BLOCKS = pa.schema({"source_no": pa.int32(), "block": pa.int64(), "shard": pa.int32()})
 _BLOCKS_PER_TASK = 1_000_000
 _SOURCES = "source_no int, source string, source_size bigint, target double, source_start bigint"
@@ -130,7 +132,7 @@ class Mix:
 
     Documents are taken whole, so a source misses its target by at most half a document. Those
     without words (null text included) are never taken. A null source is a source of its own, and
-    a null id an id. Rows that agree in id, source and text all count, and are taken together.
+    a null id an id. Each row is drawn by itself, even if it repeats another.
     """
 
     def __init__(
@@ -143,14 +145,16 @@ class Mix:
         text: str = "text",
     ):
         self._docs, self._settings, self._spark = docs, settings, docs.sparkSession
-        # Inside a struct, nulls join like other values.
+        cells = (named(name).cast("string") for name in docs.columns if name != text)
+        # Only equal rows share a key. Inside a struct, nulls join like other values.
         self._key = F.struct(
             named(doc_id).alias("doc_id"),
             named(source).cast("string").alias("source"),
-            F.xxhash64(named(text)).alias("text_hash"),
+            F.xxhash64(named(text), F.to_json(F.array(*cells))).alias("row_hash"),
         )
         size = F.regexp_count(text_of(text), F.lit(_WORD)).cast("bigint")
-        self._sized = settle(docs.groupBy(self._key.alias("key"), size.alias("size")).count())
+        distinct = docs.groupBy(self._key.alias("key"), size.alias("size")).count()
+        self._sized = settle(with_copies(distinct, "count"))
 
         sizes = self._source_sizes()
         weight_of = weights(list(sizes)) if callable(weights) else weights
@@ -171,12 +175,13 @@ class Mix:
     def documents(self, shard_column: str | None = None) -> DataFrame:
         """The mixed rows with all their columns: one partition per shard, in shuffled order."""
         rows = self._docs.select(self._key.alias("key"), F.struct("*").alias("row"))
-        turn = F.xxhash64(F.lit(self._settings.seed), "epoch", "key")
-        shuffled = (
-            rows.join(self._draws.hint("shuffle_hash"), "key")
-            .repartitionById(self.shards, "shard")
-            .sortWithinPartitions(turn)
-        )
+        if self._sized.where("copy > 1").isEmpty():
+            drawn = rows.join(self._draws.hint("shuffle_hash"), "key")
+        else:
+            # One row stands for all that equal it, and many tasks can share its draws.
+            drawn = join_summary(self._draws, rows.dropDuplicates(["key"]), ["key"])
+        turn = F.xxhash64(F.lit(self._settings.seed), "epoch", *_ROW)
+        shuffled = drawn.repartitionById(self.shards, "shard").sortWithinPartitions(turn)
         mixed = shuffled.select("row", "shard")
         if shard_column:
             mixed = mixed.withColumn("row", F.col("row").withField(shard_column, F.col("shard")))
@@ -184,9 +189,9 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """For every input row: its words, those of its source, their target and the words taken."""
-        times = self._draws.groupBy("key").agg(F.count("*").alias("times"))
-        used = self._with_source(self._sized).join(times, "key", "left")
-        return used.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(
+        times = self._draws.groupBy(_ROW).agg(F.count("*").alias("times"))
+        used = self._with_source(self._sized).join(times, _ROW, "left")
+        return used.select(
             "key.doc_id",
             "size",
             "source_size",
@@ -196,7 +201,7 @@ class Mix:
         )
 
     def _source_sizes(self) -> dict[Source, int]:
-        totals = self._sized.groupBy("key.source").agg(F.sum(_words_of_all_copies()))
+        totals = self._sized.groupBy("key.source").sum("size")
         rows = collect_bounded(totals, MAX_SOURCES, "sources")
         return dict(sorted(rows, key=lambda row: (row[0] is None, row[0])))
 
@@ -205,27 +210,23 @@ class Mix:
         return sized.join(F.broadcast(self._sources), same_source)
 
     def _draw(self) -> DataFrame:
-        """One row of (key, epoch, shard) for each time that a document is taken."""
+        """One row of (key, copy, epoch, shard) for each time that a document is taken."""
         seed, targets = self._settings.seed, np.array(list(self.targets.values()))
         block_words = max(self._settings.block_words, math.ceil(targets.sum() / MAX_BLOCKS))
         quotas = np.ceil(targets / block_words).astype(np.int64)
 
-        worded = self._sized.where("size > 0").select("key", _words_of_all_copies().alias("words"))
-        order = [F.asc_nulls_last("key.source"), F.xxhash64(F.lit(seed), "key"), "key"]
-        lined_up = self._with_source(with_start(worded, "words", order))
+        worded = self._sized.where("size > 0").select(*_ROW, "size")
+        order = [F.asc_nulls_last("key.source"), F.xxhash64(F.lit(seed), *_ROW), *_ROW]
+        lined_up = self._with_source(with_start(worded, "size", order))
         # A document belongs to the block that holds its middle.
-        first_middle = F.col("start") - F.col("source_start") + F.col("words") / 2
+        first_middle = F.col("start") - F.col("source_start") + F.col("size") / 2
         middle = first_middle + F.col("epoch") * F.col("source_size")
         last_epoch = F.floor(F.col("target") / F.col("source_size"))
         taken = (
             lined_up.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
             .where(middle < F.col("target"))
-            .select("key", "epoch", "source_no", F.floor(middle / block_words).alias("block"))
+            .select(*_ROW, "epoch", "source_no", F.floor(middle / block_words).alias("block"))
         )
         # Spark would size the blocks by the few shard numbers they come from, and broadcast them.
         blocks = _deal_blocks(self._spark, quotas, self.shards, seed).hint("shuffle_hash")
-        return taken.join(blocks, ["source_no", "block"]).select("key", "epoch", "shard")
-
-
-def _words_of_all_copies() -> Column:
-    return F.col("size") * F.col("count")
+        return taken.join(blocks, ["source_no", "block"]).select(*_ROW, "epoch", "shard")

@@ -1,6 +1,7 @@
 """Targets, the splitting tree and the mix that they make."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -84,3 +85,20 @@ def test_repeated_rows_and_nulls_are_mixed_like_any_others(spark):
     mix = Mix(docs, {"a": 1, None: 1})
     assert sorted(mix.documents().toPandas().text) == ["u v w", "u v w", "x y", "x y", "z z"]
     assert sorted(mix.usage().toPandas().taken) == [0, 0, 2, 2, 2, 6]
+
+
+def test_a_crowd_of_equal_rows_meets_its_target_and_spreads_over_the_shards(spark):
+    rows = [(7, "hot", "x y")] * 900 + [(n, "rare", "u v") for n in range(300)]
+    settings = MixSettings(block_words=4, shard_words=600)
+    mix = Mix(local_table(spark, rows, SCHEMA), {"hot": 1, "rare": 1}, settings)
+    assert mix.usage().toPandas().groupby("source").taken.sum().tolist() == [1_200, 1_200]
+    found = mix.documents("shard").toPandas()
+    assert found.shard.value_counts().tolist() == [300] * 4
+    assert (found.source == "hot").groupby(found.shard).mean().between(0.35, 0.65).all()
+
+
+def test_rows_that_differ_only_in_other_columns_keep_them(spark):
+    rows = [(1, "a", "x", *notes) for notes in [("p", None), ("p", None), (None, "p"), ("", "")]]
+    docs = local_table(spark, rows, f"{SCHEMA}, copy string, note string")
+    found = Mix(docs.selectExpr("*", "map(1, note) AS tags"), {"a": 1}).documents()
+    assert Counter(found.drop("tags").collect()) == Counter(rows)
