@@ -121,42 +121,53 @@ class BatchTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The token ids of each text, for one of the batch's `slices` at a time."""
-
-        def encode_chunks(chunks: list[str], are_words: bool) -> pa.ListArray:
-            if are_words:
-                joined = self._library.encode("".join(chunks), add_special_tokens=False)
-                bounds = run_bounds(np.array(joined.word_ids))
-                if len(bounds) == len(chunks) + 1:
-                    return list_array(np.array(joined.ids, np.uint32), bounds)
-            encodings = self._library.encode_batch_fast(chunks, add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-
-        return _expand(*self._per_distinct_chunk(texts, encode_chunks))
+        return _expand(*self._per_distinct_chunk(texts, self._encode_chunks))
 
     def pre_tokenize(self, texts: pa.Array) -> tuple[pa.Array, Iterator[Ragged]]:
         """The distinct pre-tokens of a batch, and its `slices` of texts as places among them.
 
         A pre-token is a piece of text that the model splits into tokens without looking further.
+        Plain words are such pieces already, and keep their spelling with its leading space.
         """
         split = self._splitter()
 
-        def split_chunks(chunks: list[str], are_words: bool) -> pa.ListArray:
-            if are_words and len(joined := split("".join(chunks))) == len(chunks):
-                return list_array(pa.array(joined), np.arange(len(chunks) + 1))
-            return pa.array(map(split, chunks), pa.list_(pa.string()))
+        def split_chunks(chunks: pa.Array, are_words: bool) -> pa.ListArray:
+            if are_words:
+                return list_array(chunks, np.arange(len(chunks) + 1))
+            return pa.array(map(split, _strings(chunks)), pa.list_(pa.string()))
 
         pre_tokens, chunks = self._per_distinct_chunk(texts, split_chunks)
         coded = pre_tokens.flatten().dictionary_encode()
         places = pa.ListArray.from_arrays(pre_tokens.offsets, coded.indices)
         return coded.dictionary, _expand(places, chunks)
 
-    def count_pieces(self, pre_tokens: pa.Array) -> list[int]:
+    def count_pieces(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of tokens that each pre-token becomes."""
-        tokenize = self._library.model.tokenize
-        return [
+        tokenize, is_word = self._library.model.tokenize, self._is_word(pre_tokens)
+        pieces = np.zeros(len(pre_tokens), dtype=np.int64)
+        pieces[~is_word] = [
             1 if pre_token in self._added else len(tokenize(pre_token))
-            for pre_token in pre_tokens.to_pylist()
+            for pre_token in _strings(pre_tokens.filter(~is_word))
         ]
+        words, places = pre_tokens.filter(is_word), np.flatnonzero(is_word)
+        for some in slices(words, _CALL_BYTES):
+            pieces[places[some]] = self._encode_chunks(words[some], True).value_lengths()
+        return pieces
+
+    def _is_word(self, chunks: pa.Array) -> np.ndarray:
+        """Which are a space and letters. What the library's splitting gives never has a space."""
+        is_word = pc.match_substring_regex(chunks, r"^ \p{L}+$")
+        return is_word.to_numpy(zero_copy_only=False) & self._allows_chunks
+
+    def _encode_chunks(self, chunks: pa.Array, are_words: bool) -> pa.ListArray:
+        """The ids of each chunk. The library takes words twice as fast as a single text."""
+        if are_words:
+            joined = self._library.encode(utf8_bytes(chunks)[0].decode(), add_special_tokens=False)
+            bounds = run_bounds(np.array(joined.word_ids))
+            if len(bounds) == len(chunks) + 1:
+                return list_array(np.array(joined.ids, np.uint32), bounds)
+        encodings = self._library.encode_batch_fast(_strings(chunks), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
     def _splitter(self) -> Callable[[str], list[str]]:
         """The library's steps before its model: find added tokens, normalize, and split."""
@@ -202,27 +213,31 @@ class BatchTokenizer:
         return distinct, rows
 
     def _per_distinct_chunk(
-        self, texts: pa.Array, function: Callable[[list[str], bool], pa.ListArray]
+        self, texts: pa.Array, function: Callable[[pa.Array, bool], pa.ListArray]
     ) -> tuple[pa.ListArray, list[Ragged]]:
         """The results for the distinct chunks, and each slice of texts as places among them.
 
         Most chunks are a space and letters, and nearly always one pre-token. `function` is told
-        when it gets such words, since the library takes them twice as fast as a single text.
+        when it gets such words.
         """
         distinct, parts = self._coded_chunks(texts)
-        is_word = pc.match_substring_regex(distinct, r"^ \p{L}+$")
-        is_word = is_word.to_numpy(zero_copy_only=False) & self._allows_chunks
+        is_word = self._is_word(distinct)
 
-        results = [function([], False)]
+        results = [function(distinct[:0], False)]
         for are_words in (False, True):
             alike = distinct.filter(is_word == are_words)
             for some in slices(alike, _CALL_BYTES):
-                results.append(function(alike[some].to_pylist(), are_words))
+                results.append(function(alike[some], are_words))
 
         places = np.argsort(np.argsort(is_word, kind="stable")).astype(np.int32)
         return pa.concat_arrays(results), [Ragged(places[codes], bounds) for codes, bounds in parts]
 
 
+def _strings(texts: pa.Array) -> list[str]:
+    """Through NumPy, which is several times as fast as `to_pylist`."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def _expand(per_chunk: pa.ListArray, slices_of_chunks: list[Ragged]) -> Iterator[Ragged]:
     """For each text, the lists of its chunks end to end."""
     for chunks in slices_of_chunks:
