@@ -1,7 +1,5 @@
 """Running batch functions in Spark tasks, on pieces whose size is bounded in bytes, not in rows."""
 
-import ctypes
-import platform
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -14,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelsift.functions.columns import named
 from reelsift.llm.arrays import run_bounds
+from reelsift.runtime import release_memory
 
 # Array code needs some tens of bytes for each byte of text, and is fastest within the CPU cache.
 SLICE_BYTES = 2**20
@@ -55,17 +54,6 @@ def batches_of_rows(
         yield batch_of(schema, *zip(*pending))
 
 
-def _release_memory() -> None:
-    """Give a finished task's freed memory back to the system.
-
-    An executor keeps more Python workers than it has cores, and each idle one would otherwise hold
-    on to the most that any of its tasks has needed.
-    """
-    pa.default_memory_pool().release_unused()
-    if platform.libc_ver()[0] == "glibc":
-        ctypes.CDLL(None).malloc_trim(0)
-
-
 def map_batches(
     df: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -75,7 +63,7 @@ def map_batches(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        _release_memory()
+        release_memory()
 
     apply.__name__ = function.__name__
     return df.mapInArrow(apply, from_arrow_schema(schema))
@@ -105,7 +93,7 @@ def from_texts(
         for texts in batches:
             for rows in slices(texts):
                 yield batch_of(schema, *function(texts[rows])).to_struct_array()
-        _release_memory()
+        release_memory()
 
     apply.__name__ = name
     # The function is pure, but Catalyst would copy it into every filter on its result.

@@ -2,6 +2,8 @@
 
 import csv
 import math
+import tracemalloc
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -151,3 +153,13 @@ def make_examples(spark, features: np.ndarray, labels: np.ndarray) -> Examples:
     rows = zip(range(len(labels)), labels.tolist(), features.astype(float).tolist())
     table = local_table(spark, rows, "key bigint, label bigint, features array<double>")
     return Examples.of(materialize(table), [f"f{index}" for index in range(len(features[0]))])
+
+
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold at once for `action`."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

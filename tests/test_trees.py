@@ -15,13 +15,14 @@ from reelsift.operators.trees import (
     grow_trees,
     model,
     narrowing,
+    subtrees,
     training,
     training_data,
 )
-from reelsift.operators.trees.growth import left_child
+from reelsift.operators.trees.growth import Growth, GrowthRules, left_child
 from reelsift.operators.trees.tuning import tune_tree
 from reelsift.runtime import release_shuffles
-from tests.helpers import assert_same_rows, make_examples
+from tests.helpers import assert_same_rows, make_examples, peak_bytes
 
 CLASSES = np.array([-4, 3, 2**40])
 
@@ -223,3 +224,18 @@ def test_elimination_equals_refitting_every_time(examples, data, small_tasks):
         gains = [sum(node[3] for node in nodes if node[0] == at) for at in range(len(remaining))]
         dropped.append(f"f{remaining.pop(np.argmin(gains))}")
     assert eliminate_features(examples, keep=1) == dropped
+
+
+def test_a_task_grows_its_subtree_without_copies_of_the_features_as_doubles(spark):
+    random = np.random.default_rng(2)
+    features = np.column_stack([random.random((30_000, 3)), random.random((30_000, 37)) < 0.05])
+    examples = make_examples(spark, features, random.integers(0, 3, 30_000))
+    rules, tree = GrowthRules([TreeSpec(max_depth=6)], examples.feature_names), np.array([0])
+    counts = np.array([[examples.class_sizes[label] for label in examples.classes]])
+    root = {"tree": tree, "node_id": tree + 1, "depth": tree, "parent_rows": counts.sum(axis=1)}
+    growth = Growth(rules, counts=counts, **root)
+    with training_data.TrainingData(examples) as data:
+        pieces = subtrees.Subtrees(data, growth, tree).rows.toArrow()
+        assert data.blocks.table.toArrow().nbytes < features.nbytes / 3
+    assert peak_bytes(lambda: subtrees._grow_fully(growth, pieces)) < 3.5 * features.nbytes
+    assert growth.nodes["depth"].max() == 6
