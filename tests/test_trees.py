@@ -239,3 +239,19 @@ def test_a_task_grows_its_subtree_without_copies_of_the_features_as_doubles(spar
         assert data.blocks.table.toArrow().nbytes < features.nbytes / 3
     assert peak_bytes(lambda: subtrees._grow_fully(growth, pieces)) < 3.5 * features.nbytes
     assert growth.nodes["depth"].max() == 6
+
+
+def test_in_noise_few_rows_are_looked_at_again_and_the_best_cut_is_among_them():
+    labels = np.random.default_rng(3).choice(3, 200_000, p=[0.8, 0.1, 0.1])
+    passed = np.cumsum(labels[:, None] == np.arange(3), axis=0)
+    counts = np.bincount(np.arange(len(labels)) // 200 * 3 + labels, minlength=3_000)
+    cell, label = np.divmod(np.arange(len(counts)), 3)
+    cells = {"part": 0 * cell, "cell": cell, "label": label, "count": counts}
+    cells |= {"low": 200.0 * cell, "high": 200.0 * cell + 199}
+    ranges = narrowing.whole_ranges(np.array([[True]]), [0], passed[-1:])
+    best, left = narrowing.search_cells(cells, ranges, passed[-1:])
+
+    sides = passed[:-1], passed[-1] - passed[:-1]
+    cut = sum((side**2).sum(axis=1) / side.sum(axis=1) for side in sides).argmax() + 0.5
+    assert best["threshold"][0] == cut or ((left["low"] < cut) & (cut < left["high"])).any()
+    assert left["rows"].sum() < len(labels) / 4
