@@ -3,6 +3,7 @@
 Whatever a job has to remember about a film or a revision lives in Spark's state store, in RocksDB.
 A micro-batch looks up and rewrites only its own keys there, and appends what has changed to the
 job's tables, so its cost does not grow with the history. There is no watermark: no row is too late.
+Jobs that take back old values keep their films in buckets, and rewrite those that a batch touches.
 """
 
 import threading

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -12,7 +13,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from reelsift.plans.refresh import REVISION_ORDER
 from reelsift.sources.files import is_complete, write_table
 
+# A call into Python costs a thousand times what a film costs within one, so films share entries of
+# the state store. The number is part of a stream's checkpoint, and cannot change once it has begun.
+STATE_BUCKETS = 8_192
 _CATALOGUE_TIME = -(2**63)
+_REVISIONS = pa.schema(
+    {"film_id": pa.string(), "time": pa.int64(), "revision_id": pa.int64(), "values": pa.string()}
+)
 
 
 def revision_time() -> Column:
@@ -42,7 +49,8 @@ def signed_changes(revisions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `columns` that films take on, with a `sign` of 1, and those they give up, with -1.
 
     Any sum over the films' present values can be kept current by adding these. The values of the
-    films that the stream is `seeded_with` count as added already.
+    films that the stream is `seeded_with` count as added already. A micro-batch reads and rewrites
+    only the buckets of its own films.
     """
     encoded = revisions.select(
         "film_id",
@@ -52,11 +60,12 @@ def signed_changes(revisions: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).toDF("film_id", "time", "revision_id", "values")
     changes = (
         encoded.mapInArrow(_without_superseded, encoded.schema)
-        .groupBy("film_id")
+        .withColumn("bucket", F.pmod(F.xxhash64("film_id"), F.lit(STATE_BUCKETS)))
+        .groupBy("bucket")
         .applyInPandasWithState(
             _replace_values,
             outputStructType="values string, sign bigint",
-            stateStructType="time bigint, revision_id bigint, values string",
+            stateStructType="films binary",
             outputMode="update",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
@@ -77,12 +86,35 @@ def _without_superseded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _replace_values(
     _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    arrivals = [tuple(row[1:]) for chunk in chunks for row in chunk.to_numpy().tolist()]
-    earliest, newest = min(arrivals), max(arrivals)
-    known = state.getOption or (earliest if earliest[0] == _CATALOGUE_TIME else None)
-    if not state.exists or newest > known:
-        state.update(newest)
-    if known is None:
-        yield pd.DataFrame({"values": [newest[2]], "sign": [1]})
-    elif newest > known and newest[2] != known[2]:
-        yield pd.DataFrame({"values": [newest[2], known[2]], "sign": [1, -1]})
+    """Bring a bucket up to date. Its state is the latest revision of each of its films."""
+    batches = pa.ipc.open_stream(state.get[0]) if state.exists else []
+    stored = pa.Table.from_batches(batches, _REVISIONS)
+    arrivals = [
+        pa.table([chunk[name].to_numpy() for name in _REVISIONS.names], schema=_REVISIONS)
+        for chunk in chunks
+    ]
+    rows = pa.concat_tables([stored, *arrivals]).combine_chunks()
+    order = pc.sort_indices(rows, [(name, "ascending") for name in _REVISIONS.names])
+    rows, is_stored = rows.take(order), order.to_numpy() < len(stored)
+    films = rows["film_id"].chunk(0).dictionary_encode(null_encoding="encode").indices.to_numpy()
+    earliest = np.flatnonzero(np.diff(films, prepend=-1))
+    newest = np.append(earliest[1:], len(films)) - 1
+
+    # The row whose values count so far, or -1.
+    known = np.where(rows["time"].to_numpy()[earliest] == _CATALOGUE_TIME, earliest, -1)
+    known[films[is_stored]] = np.flatnonzero(is_stored)
+    if not is_stored[newest].all():
+        state.update((_serialized(rows.take(newest)),))
+    values = rows["values"].to_numpy()
+    differs = (known < 0) | (values[newest] != values[known])
+    taken, given_up = newest[differs], known[differs & (known >= 0)]
+    signs = np.repeat([1, -1], [len(taken), len(given_up)])
+    yield pd.DataFrame({"values": values[np.append(taken, given_up)], "sign": signs})
+
+
+def _serialized(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()

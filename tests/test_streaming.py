@@ -20,7 +20,7 @@ from reelsift.runtime import run_together
 from reelsift.sources.tables import stream_table
 from reelsift.sources.versioned import AppendTable
 from reelsift.streaming import feed, ingestion, results_sql, scoring, segments
-from tests.helpers import arrow_table, assert_same_rows, film, run_sql, scored_films
+from tests.helpers import arrow_table, assert_same_rows, film, run_sql, scored_films, write_tables
 
 STREAMED_TABLES = ("film_feed", "film_records")
 
@@ -188,3 +188,14 @@ def test_adaptive_centres_average_the_present_films(run_with_stop, odd_dir):
     np.testing.assert_allclose(overall, ((points - low) / (high - low)).mean())
     assert found.segment_name.nunique() == 4 and (found.drift > 0).all()
     assert found.segment_name[np.stack(found.centre)[:, 2].argmax()] == "Mass Favorites"
+
+
+def test_a_large_catalogue_does_not_enter_the_state_film_by_film(spark, tmp_path):
+    moment = dict.fromkeys(["revised_at", "published_at"], datetime(2026, 7, 1))
+    withdrawn = [film(n, revision_id=n, genres=None, **moment) for n in range(500)]
+    folder = write_tables(tmp_path, films=list(map(film, range(17_000))), film_feed=withdrawn)
+    job = segments.AdaptiveSegments(spark, f"{folder}/output", Catalogue.load(spark, folder))
+    query = job.start(stream_table(spark, folder, "film_feed"), availableNow=True)
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated < 17_000 / 2
+    assert sum(row.films for row in job.result().collect()) == 16_500
