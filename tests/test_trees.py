@@ -255,3 +255,23 @@ def test_in_noise_few_rows_are_looked_at_again_and_the_best_cut_is_among_them():
     cut = sum((side**2).sum(axis=1) / side.sum(axis=1) for side in sides).argmax() + 0.5
     assert best["threshold"][0] == cut or ((left["low"] < cut) & (cut < left["high"])).any()
     assert left["rows"].sum() < len(labels) / 4
+
+
+def test_dropping_a_feature_keeps_the_large_nodes_above_its_splits(
+    examples, data, small_tasks, monkeypatch
+):
+    def best_splits(training_rows, growth, chosen):
+        searched.extend(growth.nodes["node_id"][chosen])
+        return search(training_rows, growth, chosen)
+
+    features, labels = data
+    at_root = plain_tree(features, labels, TreeSpec(max_depth=1))[1][0]
+    searched, search, kept = [], crown._best_splits, [at_root, 2, 3, 4, 5]
+    with training_data.TrainingData(examples) as rows, training.ShrinkingTree(rows) as tree:
+        tree.importances(examples.feature_names)
+        monkeypatch.setattr(crown, "_best_splits", best_splits)
+        found = tree.importances([f"f{feature}" for feature in kept])
+    assert searched and 1 not in searched
+    nodes = plain_tree(features[:, kept], labels, TreeSpec()).values()
+    gains = [sum(node[3] for node in nodes if node[0] == at) for at in range(len(kept))]
+    assert list(found.values()) == pytest.approx(gains)
