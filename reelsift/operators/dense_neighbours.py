@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from reelsift.operators.blocks import PACKED, packed_table, to_numpy, unpacked
+from reelsift.operators.blocks import PACKED, map_partitions, packed_table, to_numpy, unpacked
 from reelsift.operators.neighbours import BlockSearch, neighbour_type, without_surplus_copies
 from reelsift.operators.ordering import top_per_group
 from reelsift.runtime import materialize, task_count
 
-BLOCK_ROWS = 32_768
-POINT_BLOCKS_PER_TASK = 32
+# A search copies its block of points several times, and Spark hands over many blocks at once.
+BLOCK_ROWS = 8_192
+POINT_BLOCKS_PER_TASK = 16
 _MIN_QUERY_ROWS = 256
+_IDS_PER_PARTITION = 2**33
 
 
 def dense_neighbours(
@@ -56,7 +58,10 @@ def dense_neighbours(
             yield from best.table().cast(to_arrow_schema(schema)).to_batches()
 
     # Each task pairs one partition of either side, and so sees a single block of queries.
-    found = held.join(asked.hint("shuffle_replicate_nl")).mapInArrow(best_of_run, schema)
+    pairs = held.join(asked.hint("shuffle_replicate_nl"))
+    is_first = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    asked_once = pairs.withColumn("asked", F.when(is_first, F.col("asked")))
+    found = map_partitions(asked_once, best_of_run, schema)
     if exclude_self:
         found = found.where("key != candidate.key")
     nearest = F.sort_array(F.collect_list("candidate")).alias("neighbours")

@@ -168,3 +168,19 @@ def test_samples_come_only_from_their_own_training_set(spark):
     assert found.training_set.value_counts().to_dict() == {0: 40, 1: 40}
     assert (found.base_key % 2 == found.training_set).all()
     assert (found.neighbour_key % 2 == found.training_set).all()
+
+
+def test_a_task_gets_its_queries_once_and_its_points_in_small_blocks(spark, monkeypatch):
+    def map_partitions(pairs, *arguments):
+        sizes = pairs.select(F.spark_partition_id(), F.length("asked"), F.length("block"))
+        handed.extend(sizes.toDF("task", "asked", "held").collect())
+        return mapping(pairs, *arguments)
+
+    handed, mapping = [], dense_neighbours.map_partitions
+    monkeypatch.setattr(dense_neighbours, "map_partitions", map_partitions)
+    line = F.array_repeat(F.col("id").cast("float"), 64)
+    rows = spark.range(30_000).select("id", F.lit(0), line).toDF("key", "label", "features")
+    found = dense_neighbours.dense_neighbours(rows.where("key = 7"), rows, 3).first()
+    assert [neighbour.key for neighbour in found.neighbours] == [7, 6, 8]
+    assert max(pair.held for pair in handed) < 3 * 2**20
+    assert [pair.task for pair in handed if pair.asked] == sorted({pair.task for pair in handed})
