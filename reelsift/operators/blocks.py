@@ -21,7 +21,8 @@ from reelsift.runtime import cached, release_memory, task_count
 
 Block = dict[str, np.ndarray]
 
-BLOCK_BYTES = 32 * 2**20
+# A task holds a block several times over while it packs or unpacks it.
+BLOCK_BYTES = 2 * 2**20
 FAN_IN = 64
 PACKED = "block binary"
 _BLOCKS_PER_PARTITION = 8

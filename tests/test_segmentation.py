@@ -156,3 +156,10 @@ def test_no_film_moves_without_revisions(spark, tmp_path):
     folder = write_tables(tmp_path, films=list(map(film, range(200))))
     moves = segment_moves_after_refresh(spark, folder).toPandas()
     assert moves.old_name.nunique() == 4 and (moves.old_name == moves.new_name).all()
+
+
+def test_a_large_partition_is_packed_into_small_blocks(spark):
+    points = spark.range(400_000, numPartitions=1).selectExpr("array_repeat(double(id), 4) point")
+    with blocks.cached_blocks(blocks.pack_partitions(points)) as packed:
+        sizes = packed.aggregate(lambda block: [block["point"].nbytes], list.__add__)
+    assert sum(sizes) == 400_000 * 4 * 8 and max(sizes) < 4 * 2**20
