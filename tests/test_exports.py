@@ -66,3 +66,19 @@ def test_exported_tables_keep_every_text_and_are_replaced(spark, data_dir, odd_d
         assert {"genre_Horror", "genre_horror"} <= set(table.columns)
     assert table.title[films.index].tolist() == films.title.fillna("").tolist()
     assert table.love_score[films.index].map(float).tolist() == films.love_score.tolist()
+
+
+def test_films_are_joined_and_stored_before_they_are_widened(spark, odd_dir, tmp_path, monkeypatch):
+    def checkpoint(df):
+        if "segment_id" in df.columns:
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+            assert not any(name.startswith("genre_") for name in df.columns)
+        return store(df)
+
+    frame = type(spark.range(0))
+    plans, store = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    export_stage_tables(spark, odd_dir, str(tmp_path))
+    (plan,) = plans
+    *ranks, innermost = (line for line in plan.splitlines() if "Join " in line)
+    assert len(ranks) == 2 and "film_id" in innermost
