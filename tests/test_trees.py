@@ -19,6 +19,7 @@ from reelsift.operators.trees import (
     training,
     training_data,
 )
+from reelsift.operators.trees.columns import Columns
 from reelsift.operators.trees.growth import Growth, GrowthRules, left_child
 from reelsift.operators.trees.tuning import tune_tree
 from reelsift.runtime import release_shuffles
@@ -275,3 +276,10 @@ def test_dropping_a_feature_keeps_the_large_nodes_above_its_splits(
     nodes = plain_tree(features[:, kept], labels, TreeSpec()).values()
     gains = [sum(node[3] for node in nodes if node[0] == at) for at in range(len(kept))]
     assert list(found.values()) == pytest.approx(gains)
+
+
+@pytest.mark.parametrize("threshold", [-1.0, 0.0, 7.5, 253.0, 300.0])
+def test_rows_are_routed_by_their_codes_as_by_their_values(threshold):
+    values = np.append(np.arange(254.0)[::-1], np.nan)
+    found = Columns([values]).exceeds(0, threshold, np.arange(len(values)))
+    assert found.tolist() == (values > threshold).tolist()
