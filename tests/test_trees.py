@@ -12,6 +12,7 @@ from reelsift.operators.trees import (
     Trees,
     TreeSpec,
     crown,
+    gini,
     grow_trees,
     model,
     narrowing,
@@ -283,3 +284,17 @@ def test_rows_are_routed_by_their_codes_as_by_their_values(threshold):
     values = np.append(np.arange(254.0)[::-1], np.nan)
     found = Columns([values]).exceeds(0, threshold, np.arange(len(values)))
     assert found.tolist() == (values > threshold).tolist()
+
+
+@pytest.mark.parametrize("width", [3, 64, 130])
+def test_nodes_that_draw_features_count_just_those(width):
+    random = np.random.default_rng(4)
+    values = random.integers(0, 4, (width, 500)) * (random.random((width, 500)) < 0.3)
+    features, is_kept = Columns(values), random.random(500) < 0.8
+    bins, candidates = gini.Bins.of(features.values), random.random((width, 7)) < 0.4
+    slots = random.integers(-1, 7, is_kept.sum())
+    entries = bins.entries(features, by_row=True).of_rows(is_kept)
+    found = np.zeros_like(values[:, is_kept])
+    for rows, bin_no in entries.tried(slots, candidates):
+        np.add.at(found, (bins.feature[bin_no], rows), bins.value[bin_no].astype(int))
+    assert (found == values[:, is_kept] * candidates[:, slots] * (slots >= 0)).all()
