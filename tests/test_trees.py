@@ -298,3 +298,14 @@ def test_nodes_that_draw_features_count_just_those(width):
     for rows, bin_no in entries.tried(slots, candidates):
         np.add.at(found, (bins.feature[bin_no], rows), bins.value[bin_no].astype(int))
     assert (found == values[:, is_kept] * candidates[:, slots] * (slots >= 0)).all()
+
+
+def test_a_block_without_rows_in_large_nodes_is_not_counted():
+    one, rules = np.array([1]), GrowthRules([TreeSpec()], ["f0"])
+    root = {"tree": one - 1, "node_id": one, "depth": one - 1, "parent_rows": 8 * one}
+    growth = Growth(rules, counts=np.array([[4, 4]]), **root)
+    cut = {"slot": [0], "feature": 0, "threshold": 5.0, "left_counts": np.array([[2, 1]])}
+    growth.split(one - 1, cut)
+    block = {"features": Columns([np.arange(3.0)]), "row": np.arange(3)}
+    left, right = (list(crown.CrownRouter(growth, node * one).route(block)) for node in (1, 2))
+    assert [slots.tolist() for slots, _ in left] == [[0, 0, 0]] and not right
