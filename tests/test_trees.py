@@ -309,3 +309,14 @@ def test_a_block_without_rows_in_large_nodes_is_not_counted():
     block = {"features": Columns([np.arange(3.0)]), "row": np.arange(3)}
     left, right = (list(crown.CrownRouter(growth, node * one).route(block)) for node in (1, 2))
     assert [slots.tolist() for slots, _ in left] == [[0, 0, 0]] and not right
+
+
+def test_rows_are_routed_on_just_the_features_that_a_tree_tests(spark):
+    features = np.zeros((12, 20))
+    features[:, 7], features[:, 18] = np.arange(12) % 2, np.arange(12) >= 6
+    examples = make_examples(spark, features, CLASSES[features.sum(axis=1).astype(int)])
+    router, _ = grow_trees(examples, [TreeSpec()])._routes()
+    sent, rows = F.size(router.on_tested_features()[1]), examples.rows.withColumn("tree", F.lit(0))
+    found = rows.orderBy("key").select(sent, router.column()).collect()
+    expected = plain_tree(features, CLASSES[features.sum(axis=1).astype(int)], TreeSpec())
+    assert found == [(3, plain_leaf(expected, row)) for row in features]
