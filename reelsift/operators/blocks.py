@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelsift.runtime import cached, release_memory, task_count
+from reelsift.runtime import cached, release_memory, small_batches, task_count
 
 Block = dict[str, np.ndarray]
 
@@ -152,7 +152,8 @@ class Blocks:
 
 @contextmanager
 def cached_blocks(table: DataFrame) -> Iterator[Blocks]:
-    """Keep packed blocks cached for the passes of one fit."""
+    """Keep packed blocks cached for the passes of one fit, which read them one or two at a time."""
     # Spark shares the cache of equal plans, so one fit could release it under another.
-    with cached(table.withColumn("fit", F.lit(uuid.uuid4().hex))) as own:
+    own = table.withColumn("fit", F.lit(uuid.uuid4().hex))
+    with small_batches(table.sparkSession), cached(own):
         yield Blocks(own)

@@ -4,10 +4,12 @@ import ctypes
 import platform
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,6 +19,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PINNED_ROWS = 20_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
 
 
 class TooManyValuesError(ValueError):
@@ -98,6 +102,30 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand large rows to Python a few at a time, unless the session sets a batch size of its own.
+
+    By default Spark gathers 64 MB, so a worker's memory would grow with its partition. Jobs that
+    run side by side share the setting, and the last of them takes it back.
+    """
+    # Kept on the session: a global would be shipped to tasks with the code, and a lock cannot be.
+    state = vars(spark).setdefault("_small_batches", SimpleNamespace(lock=threading.Lock(), jobs=0))
+    with state.lock:
+        applies = state.jobs > 0 or spark.conf.get(BATCH_SETTING, None) is None
+        if applies:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+            state.jobs += 1
+    try:
+        yield
+    finally:
+        with state.lock:
+            if applies:
+                state.jobs -= 1
+                if not state.jobs:
+                    spark.conf.unset(BATCH_SETTING)
+
+
 def task_count(spark: SparkSession, wanted: int = 1) -> int:
     """Tasks for a compute-bound stage: as many as `wanted`, and at least one per core."""
     return max(wanted, spark.sparkContext.defaultParallelism)

@@ -163,3 +163,13 @@ def peak_bytes(action: Callable[[], object]) -> int:
         return tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
+
+
+def batch_bytes(df: DataFrame) -> list[int]:
+    """The size of each batch in which a Python task receives the rows."""
+
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    return [row.size for row in df.mapInArrow(measure, "size bigint").collect()]

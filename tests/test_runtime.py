@@ -7,7 +7,7 @@ import pytest
 from reelsift.plans import distributions, inspection
 from reelsift.plans.catalogue import Catalogue
 from reelsift.plans.refresh import latest_revisions
-from reelsift.runtime import CHECKPOINT_SETTING, shared_folder
+from reelsift.runtime import BATCH_SETTING, CHECKPOINT_SETTING, shared_folder, small_batches
 from reelsift.sources.tables import read_table
 
 
@@ -53,3 +53,16 @@ def test_the_audit_aggregates_before_its_only_shuffle(spark, data_dir, plan_of):
 def test_a_hot_film_is_reduced_before_the_shuffle(spark, data_dir, plan_of):
     plan = plan_of(latest_revisions(read_table(spark, data_dir, "film_feed")))
     assert "row_number(), 1, Partial" in plan
+
+
+def test_small_batches_last_until_the_last_job_ends_and_yield_to_the_session(spark):
+    session = spark.newSession()
+    with small_batches(session):
+        with small_batches(session):
+            pass
+        assert session.conf.get(BATCH_SETTING, None) is not None
+    assert session.conf.get(BATCH_SETTING, None) is None
+    session.conf.set(BATCH_SETTING, "1000")
+    with small_batches(session):
+        assert session.conf.get(BATCH_SETTING) == "1000"
+    assert session.conf.get(BATCH_SETTING) == "1000"

@@ -24,7 +24,7 @@ from reelsift.operators.trees.columns import Columns
 from reelsift.operators.trees.growth import Growth, GrowthRules, left_child
 from reelsift.operators.trees.tuning import tune_tree
 from reelsift.runtime import release_shuffles
-from tests.helpers import assert_same_rows, make_examples, peak_bytes
+from tests.helpers import assert_same_rows, batch_bytes, make_examples, peak_bytes
 
 CLASSES = np.array([-4, 3, 2**40])
 
@@ -320,3 +320,13 @@ def test_rows_are_routed_on_just_the_features_that_a_tree_tests(spark):
     found = rows.orderBy("key").select(sent, router.column()).collect()
     expected = plain_tree(features, CLASSES[features.sum(axis=1).astype(int)], TreeSpec())
     assert found == [(3, plain_leaf(expected, row)) for row in features]
+
+
+def test_a_pass_over_a_large_partition_holds_few_of_its_blocks(spark, examples, monkeypatch):
+    monkeypatch.setattr(training_data, "spread", lambda rows: rows)
+    features = "transform(sequence(1, 60), n -> double(if(n = 1, id, id % n))) features"
+    rows = spark.range(280_000, numPartitions=1).selectExpr("id key", "3L label", features)
+    wide = replace(examples, rows=rows, feature_names=tuple(map(str, range(60))))
+    with training_data.TrainingData(wide) as data:
+        sizes = batch_bytes(data.blocks.table)
+    assert max(sizes) < sum(sizes) / 3
