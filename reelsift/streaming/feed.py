@@ -104,11 +104,13 @@ class GenreItemsets(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         # A film without genres or runtime has no basket, but its revision still supersedes others.
         genres = F.when(F.isnotnull("runtime_minutes"), F.col("genres"))
-        changes = signed_changes(stream.withColumn("genres", genres), ["genres"]).dropna()
-        return changes.select(split_tags(F.col("genres")), "sign").toDF("items", "films")
+        return signed_changes(stream.withColumn("genres", genres), ["genres"], net=True).dropna()
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        together = changes.unionByName(self.tag_sets.read_version(batch_id - 1))
+        # Genre lists repeat a lot, so each is split only once.
+        per_list = changes.groupBy("genres").agg(F.sum("sign").alias("films"))
+        added = per_list.select(split_tags(F.col("genres")).alias("items"), "films")
+        together = added.unionByName(self.tag_sets.read_version(batch_id - 1))
         counts = together.groupBy("items").agg(F.sum("films").alias("films"))
         tag_sets = self.tag_sets.write(counts.where(F.col("films") > 0), batch_id)
         itemsets = mine_itemsets(tag_sets, *self._limits, weight="films")

@@ -45,12 +45,13 @@ def seeded_with(revisions: DataFrame, films: DataFrame, path: str) -> DataFrame:
     return revisions.unionByName(seeds, allowMissingColumns=True)
 
 
-def signed_changes(revisions: DataFrame, columns: Sequence[str]) -> DataFrame:
+def signed_changes(revisions: DataFrame, columns: Sequence[str], net: bool = False) -> DataFrame:
     """The `columns` that films take on, with a `sign` of 1, and those they give up, with -1.
 
     Any sum over the films' present values can be kept current by adding these. The values of the
     films that the stream is `seeded_with` count as added already. A micro-batch reads and rewrites
-    only the buckets of its own films.
+    only the buckets of its own films. With `net`, a bucket gives one row for all its films with
+    equal values, and `sign` is their sum.
     """
     encoded = revisions.select(
         "film_id",
@@ -63,7 +64,7 @@ def signed_changes(revisions: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("bucket", F.pmod(F.xxhash64("film_id"), F.lit(STATE_BUCKETS)))
         .groupBy("bucket")
         .applyInPandasWithState(
-            _replace_values,
+            _net_changes if net else _replace_values,
             outputStructType="values string, sign bigint",
             stateStructType="films binary",
             outputMode="update",
@@ -77,7 +78,11 @@ def signed_changes(revisions: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _without_superseded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Before the shuffle, a much-revised film is cut down to one revision per batch."""
     for batch in batches:
-        ordered = batch.sort_by([(name, "ascending") for name in batch.column_names])
+        films = batch["film_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        is_repeated = np.bincount(films)[films] > 1
+        yield batch.filter(~is_repeated)
+        repeated = batch.filter(is_repeated)
+        ordered = repeated.sort_by([(name, "ascending") for name in batch.column_names])
         films = ordered["film_id"].dictionary_encode().indices.to_numpy()
         is_last = np.diff(films, append=-1) != 0
         yield ordered.filter(is_last | (ordered["time"].to_numpy() == _CATALOGUE_TIME))
@@ -112,6 +117,15 @@ def _replace_values(
     yield pd.DataFrame({"values": values[np.append(taken, given_up)], "sign": signs})
 
 
+def _net_changes(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    for changes in _replace_values(key, chunks, state):
+        value_no, values = pd.factorize(changes["values"].to_numpy())
+        sums = np.bincount(value_no, changes["sign"].to_numpy()).astype(np.int64)
+        yield pd.DataFrame({"values": values[sums != 0], "sign": sums[sums != 0]})
+
+
 def _serialized(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

@@ -199,3 +199,19 @@ def test_a_large_catalogue_does_not_enter_the_state_film_by_film(spark, tmp_path
     query.awaitTermination()
     assert query.recentProgress[0].stateOperators[0].numRowsUpdated < 17_000 / 2
     assert sum(row.films for row in job.result().collect()) == 16_500
+
+
+def test_films_with_equal_genres_leave_the_state_as_one_change(spark, tmp_path, monkeypatch):
+    def store(job, changes, batch_id):
+        sizes.append(changes.count())
+        plain_store(job, changes, batch_id)
+
+    sizes, plain_store = [], feed.GenreItemsets.store
+    monkeypatch.setattr("reelsift.streaming.revisions.STATE_BUCKETS", 4)
+    monkeypatch.setattr(feed.GenreItemsets, "store", store)
+    moment = dict.fromkeys(["revised_at", "published_at"], datetime(2026, 7, 1))
+    first = [film(n, revision_id=n, **moment) for n in range(400)]
+    retagged = [film(n, revision_id=400 + n, genres="War", **moment) for n in range(100)]
+    found = feed.stream_genre_itemsets(spark, write_tables(tmp_path, film_feed=first + retagged))
+    assert sorted(found.collect()) == [("Drama", 1, 300, 0.75), ("War", 1, 100, 0.25)]
+    assert sum(sizes) == 4 * 2
