@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
+from reelsift.functions.columns import named
 from reelsift.operators.blocks import to_numpy
-from reelsift.operators.joins import cogroup_in_shards, lookup
+from reelsift.operators.joins import cogroup_in_shards
 from reelsift.operators.splits import LEAF, Splits
 from reelsift.operators.trees.growth import TreeSpec, left_child
 from reelsift.runtime import TooManyValuesError, local_table, materialize
@@ -90,29 +92,13 @@ class Trees:
 
     def with_leaves(self, rows: DataFrame) -> DataFrame:
         """Add the `node_id` of the leaf that each row's `features` reach in its `tree`."""
-        top, subtrees = self._routes()
-        if subtrees is None:
-            return rows.withColumn("node_id", top.column())
-
-        def descend(group: pa.Table, subtree: pa.Table) -> pa.Table:
-            reached = group["subtree"]
-            if len(subtree):
-                reached = _Router(subtree).leaves(group["features"], group["tree"], reached)
-            return group.append_column("node_id", reached)
-
-        placed = rows.withColumn("subtree", top.column())
-        keys, schema = ["tree", "subtree"], StructType(list(rows.schema)).add("node_id", LongType())
-        return cogroup_in_shards(placed, subtrees, keys, "key", ROWS_PER_GROUP, descend, schema)
+        return self._with_outcomes(rows).select(*map(named, rows.columns), "_leaf.node_id")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each row's leaf as `node_id`, its `prediction` and that class's `probability`."""
-        leaves = self.nodes.where(F.col("feature").isNull()).select(
-            "tree",
-            "node_id",
-            self.prediction().alias("prediction"),
-            F.try_divide(F.array_max("class_counts"), "rows").alias("probability"),
-        )
-        return lookup(self.with_leaves(rows), leaves, ["tree", "node_id"], "key")
+        others = [named(name) for name in rows.columns if name != "tree"]
+        outcome = ["_leaf.prediction", "_leaf.probability"]
+        return self._with_outcomes(rows).select("tree", "_leaf.node_id", *others, *outcome)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's impurity decrease, averaged over trees that split."""
@@ -140,15 +126,39 @@ class Trees:
             .select("tree", *limits, (F.col("hits") / F.col("scored")).alias("accuracy"))
         )
 
-    def _routes(self) -> tuple["_Router", DataFrame | None]:
-        """The nodes that go to every task and, if those are only the crown, the other ones."""
-        routes = self.nodes.select("tree", "node_id", "subtree", "feature", "threshold")
+    def _with_outcomes(self, rows: DataFrame) -> DataFrame:
+        """Add the struct `_leaf`. Leaves carry their predictions, so no join has to follow."""
+        is_leaf, share = F.isnull("feature"), F.try_divide(F.array_max("class_counts"), "rows")
+        top, subtrees = self._routes(
+            F.when(is_leaf, self.prediction()).alias("prediction"),
+            F.when(is_leaf, share).alias("probability"),
+        )
+        if subtrees is None:
+            return rows.withColumn("_leaf", top.outcome())
+
+        def descend(group: pa.Table, subtree: pa.Table) -> pa.Table:
+            reached = _Router(subtree).leaves(group["features"], group["tree"], group["subtree"])
+            return group.append_column("_leaf", reached)
+
+        placed, keys = rows.withColumn("subtree", top.column()), ["tree", "subtree"]
+        schema = StructType(list(rows.schema)).add("_leaf", from_arrow_type(top.outcomes.type))
+        return cogroup_in_shards(placed, subtrees, keys, "key", ROWS_PER_GROUP, descend, schema)
+
+    def _routes(self, *outcomes: Column) -> tuple["_Router", DataFrame | None]:
+        """The nodes that go to every task and, if those are only the crown, all below it.
+
+        A leaf of the crown is then a subtree of its own.
+        """
+        routes = self.nodes.select("tree", "node_id", "subtree", "feature", "threshold", *outcomes)
         if routes.count() <= MAX_BROADCAST_NODES:
             return _Router(routes.toArrow()), None
         crown = routes.where(F.col("subtree").isin(CROWN, F.col("node_id")))
         if crown.count() > MAX_CROWN_NODES:
             raise TooManyValuesError("These trees have too many large nodes to be applied at once.")
-        return _Router(crown.toArrow()), routes.where(F.col("subtree") != CROWN)
+        in_crown = F.col("subtree") == CROWN
+        root = F.when(in_crown, F.col("node_id")).otherwise(F.col("subtree"))
+        below = routes.where(~in_crown | F.isnull("feature")).withColumn("subtree", root)
+        return _Router(crown.toArrow()), below
 
     def _visits(self, rows: DataFrame) -> DataFrame:
         """Partial counts of the rows of each `label` that pass through each node."""
@@ -196,6 +206,9 @@ class _Router:
     def __init__(self, nodes: pa.Table):
         nodes = nodes.sort_by([("tree", "ascending"), ("node_id", "ascending")])
         self.trees, self.node_ids = to_numpy(nodes["tree"]), to_numpy(nodes["node_id"])
+        told = nodes.drop_columns(["tree", "subtree", "feature", "threshold"])
+        columns = [column.combine_chunks() for column in told.columns]
+        self.outcomes = pa.StructArray.from_arrays(columns, told.column_names)
         children = left_child(self.node_ids)
         left = self._places(self.trees, children)
         # A node whose children are not among these nodes is where routing ends.
@@ -217,15 +230,20 @@ class _Router:
         return self.splits.descend(to_numpy(features), self._places(to_numpy(tree), start_ids))
 
     def leaves(self, features: pa.Array, tree: pa.Array, start: pa.Array | None = None) -> pa.Array:
+        """The `outcomes` of the nodes at which the rows end; null where the tree is unknown."""
         if not len(self.trees):
-            return pa.nulls(len(tree), pa.int64())
-        return pa.array(self.node_ids[self._descend(features, tree, start)])
+            return pa.nulls(len(tree), self.outcomes.type)
+        places = self._descend(features, tree, start)
+        return self.outcomes.take(pa.array(places, mask=self.trees[places] != to_numpy(tree)))
 
     def column(self) -> Column:
-        """The id of each row's leaf. Only the features that these nodes test are sent to Python."""
+        return self.outcome()["node_id"]
+
+    def outcome(self) -> Column:
+        """`leaves` as a column. Only the features that these nodes test are sent to Python."""
         router, features = self.on_tested_features()
 
-        @F.arrow_udf("bigint")
+        @F.arrow_udf(from_arrow_type(self.outcomes.type))
         def leaf(features: pa.Array, tree: pa.Array) -> pa.Array:
             return router.leaves(features, tree)
 

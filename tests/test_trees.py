@@ -330,3 +330,18 @@ def test_a_pass_over_a_large_partition_holds_few_of_its_blocks(spark, examples,
     with training_data.TrainingData(wide) as data:
         sizes = batch_bytes(data.blocks.table)
     assert max(sizes) < sum(sizes) / 3
+
+
+@pytest.mark.parametrize("broadcast_nodes", [10**6, 0])
+def test_predictions_need_no_join_to_the_leaves(
+    examples, data, small_tasks, monkeypatch, capsys, broadcast_nodes
+):
+    monkeypatch.setattr(model, "MAX_BROADCAST_NODES", broadcast_nodes)
+    spec = TreeSpec(max_depth=3)
+    predicted = grow_trees(examples, [spec]).predict(examples.rows.withColumn("tree", F.lit(0)))
+    predicted.explain()
+    assert "Join" not in capsys.readouterr().out
+    found, tree = predicted.orderBy("key").toPandas(), plain_tree(*data, spec)
+    counts = np.array([tree[plain_leaf(tree, row)][2] for row in data[0]])
+    assert (found.prediction == plain_predictions(tree, data[0])).all()
+    assert (found.probability == counts.max(axis=1) / counts.sum(axis=1)).all()
