@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from copy import copy
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from reelsift.functions.columns import named
-from reelsift.operators.blocks import to_numpy
+from reelsift.operators.blocks import map_partitions, to_numpy
 from reelsift.operators.joins import cogroup_in_shards
 from reelsift.operators.splits import LEAF, Splits
 from reelsift.operators.trees.growth import TreeSpec, left_child
-from reelsift.runtime import TooManyValuesError, local_table, materialize
+from reelsift.runtime import TooManyValuesError, local_table, materialize, small_batches
 from reelsift.sources.files import is_complete, write_table
 
 # The root is node 1. A node sends rows with `feature` <= `threshold` to its `left_child`, which is
@@ -111,7 +112,8 @@ class Trees:
         once; its label is then credited to all nodes on its path, and a setting adds up its leaves.
         """
         visits = self._visits(rows).groupBy("tree", "node_id", "label").sum("hits")
-        visits = materialize(visits.withColumnRenamed("sum(hits)", "hits"))
+        with small_batches(rows.sparkSession):
+            visits = materialize(visits.withColumnRenamed("sum(hits)", "hits"))
         scored = visits.where("node_id = 1").groupBy("tree").agg(F.sum("hits").alias("scored"))
         settings = F.array(*[F.struct(*_limits(spec)) for spec in specs])
         limits = F.col("max_depth"), F.col("min_split")
@@ -173,7 +175,7 @@ class Trees:
             visits = _Router(subtree).visits(group, group["subtree"])
             return visits.filter(pc.field("node_id") != group["subtree"][0])
 
-        visits = rows.drop("key").mapInArrow(from_roots, _VISITS_SCHEMA)
+        visits = map_partitions(rows.drop("key"), from_roots, _VISITS_SCHEMA)
         if subtrees is None:
             return visits
         placed, keys = rows.withColumn("subtree", top.column()), ["tree", "subtree"]
@@ -216,6 +218,10 @@ class _Router:
         feature = np.where(goes_on, to_numpy(nodes["feature"].fill_null(LEAF)), LEAF)
         self.splits = Splits(feature, to_numpy(nodes["threshold"].fill_null(0.0)), left)
 
+    @cached_property
+    def _parents(self) -> np.ndarray:
+        return self.splits.parents()
+
     def _places(self, trees: np.ndarray, node_ids: np.ndarray) -> np.ndarray:
         """Where the given nodes are; for a missing one, where another node of its tree is."""
         places = np.empty(len(trees), np.int64)
@@ -262,13 +268,24 @@ class _Router:
     def visits(self, rows: pa.Table | pa.RecordBatch, start: pa.Array | None = None) -> pa.Table:
         """How many of the rows of each label pass through each node."""
         labels, label_no = np.unique(to_numpy(rows["label"]), return_inverse=True)
-        passed, parents = [np.empty(0, np.int64)], self.splits.parents()
-        nodes = self._descend(rows["features"], rows["tree"], start) if len(parents) else parents
-        while len(nodes):
-            passed.append(nodes * len(labels) + label_no)
+        parents, nothing = self._parents, np.empty(0, np.int64)
+        passed, cells = [(nothing, nothing)], nothing
+        if len(parents):
+            cells = self._descend(rows["features"], rows["tree"], start) * len(labels) + label_no
+        # Rows that meet in a node go up as one count, so no row's whole path is ever held.
+        hits = np.ones(len(cells), np.int64)
+        while len(cells):
+            cells, hits = _sum_by(cells, hits)
+            passed.append((cells, hits))
+            nodes, label_no = np.divmod(cells, len(labels))
             has_parent = parents[nodes] >= 0
-            nodes, label_no = parents[nodes[has_parent]], label_no[has_parent]
-        cells, hits = np.unique(np.concatenate(passed), return_counts=True)
+            cells, hits = (parents[nodes] * len(labels) + label_no)[has_parent], hits[has_parent]
+        cells, hits = _sum_by(*map(np.concatenate, zip(*passed)))
         nodes, label_no = np.divmod(cells, len(labels))
         columns = [self.trees[nodes], self.node_ids[nodes], labels[label_no], hits]
         return pa.table(columns, ["tree", "node_id", "label", "hits"])
+
+
+def _sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -345,3 +346,14 @@ def test_predictions_need_no_join_to_the_leaves(
     counts = np.array([tree[plain_leaf(tree, row)][2] for row in data[0]])
     assert (found.prediction == plain_predictions(tree, data[0])).all()
     assert (found.probability == counts.max(axis=1) / counts.sum(axis=1)).all()
+
+
+def test_scoring_does_not_hold_the_path_of_every_row(spark):
+    features, labels = np.arange(40.0)[:, None], CLASSES[np.arange(40) % 3]
+    examples = make_examples(spark, features, labels)
+    chain = grow_trees(examples, [TreeSpec()])
+    router, _ = chain._routes()
+    rows = pa.concat_tables([examples.rows.withColumn("tree", F.lit(0)).toArrow()] * 1_000)
+    assert peak_bytes(lambda: router.visits(rows)) < 150 * len(rows)
+    hits = router.visits(rows).to_pandas().groupby("node_id").hits.sum().to_dict()
+    assert hits == {node.node_id: 1_000 * node.rows for node in chain.nodes.collect()}
