@@ -10,7 +10,7 @@ from reelsift.operators.kmeans import fit_kmeans
 from reelsift.plans import segment_validation, segmentation
 from reelsift.plans.refresh import segment_moves_after_refresh
 from reelsift.plans.refresh_sql import MERGED_CATALOGUE
-from reelsift.runtime import local_table, materialize
+from reelsift.runtime import BATCH_BYTES, BATCH_SETTING, local_table, materialize
 from tests.helpers import (
     engagement_points,
     film,
@@ -163,3 +163,21 @@ def test_a_large_partition_is_packed_into_small_blocks(spark):
     with blocks.cached_blocks(blocks.pack_partitions(points)) as packed:
         sizes = packed.aggregate(lambda block: [block["point"].nbytes], list.__add__)
     assert sum(sizes) == 400_000 * 4 * 8 and max(sizes) < 4 * 2**20
+
+
+@pytest.fixture
+def batch_limits(spark, monkeypatch):
+    """The bounds on a batch's bytes under which the passes over cached points have run."""
+
+    def aggregate(packed, summarize, merge):
+        limits.add(spark.conf.get(BATCH_SETTING, None))
+        return plain_aggregate(packed, summarize, merge)
+
+    limits, plain_aggregate = set(), blocks.Blocks.aggregate
+    monkeypatch.setattr(blocks.Blocks, "aggregate", aggregate)
+    return limits
+
+
+def test_a_suggestion_reads_its_points_in_small_batches(spark, four_corners, batch_limits):
+    segment_validation.suggest_segment_count(spark, four_corners)
+    assert batch_limits == {str(BATCH_BYTES)}
