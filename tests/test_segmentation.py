@@ -12,6 +12,7 @@ from reelsift.plans.refresh import segment_moves_after_refresh
 from reelsift.plans.refresh_sql import MERGED_CATALOGUE
 from reelsift.runtime import BATCH_BYTES, BATCH_SETTING, local_table, materialize
 from tests.helpers import (
+    batch_bytes,
     engagement_points,
     film,
     run_sql,
@@ -181,3 +182,10 @@ def batch_limits(spark, monkeypatch):
 def test_a_suggestion_reads_its_points_in_small_batches(spark, four_corners, batch_limits):
     segment_validation.suggest_segment_count(spark, four_corners)
     assert batch_limits == {str(BATCH_BYTES)}
+
+
+def test_a_pass_receives_the_blocks_of_a_large_partition_a_few_at_a_time(spark):
+    points = spark.range(600_000, numPartitions=1).selectExpr("array_repeat(double(id), 4) point")
+    with blocks.cached_blocks(blocks.pack_partitions(points)) as packed:
+        sizes = batch_bytes(packed.table)
+    assert sum(sizes) > 600_000 * 4 * 8 and max(sizes) < 5 * 2**20
