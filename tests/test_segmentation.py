@@ -189,3 +189,10 @@ def test_a_pass_receives_the_blocks_of_a_large_partition_a_few_at_a_time(spark):
     with blocks.cached_blocks(blocks.pack_partitions(points)) as packed:
         sizes = batch_bytes(packed.table)
     assert sum(sizes) > 600_000 * 4 * 8 and max(sizes) < 5 * 2**20
+
+
+def test_audiences_are_found_in_small_batches_and_leave_the_session_as_it_was(
+    spark, four_corners, batch_limits
+):
+    segment_validation.audiences_by_editor_label(spark, four_corners)
+    assert batch_limits == {str(BATCH_BYTES)} and spark.conf.get(BATCH_SETTING, None) is None
