@@ -104,26 +104,35 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Hand large rows to Python a few at a time, unless the session sets a batch size of its own.
+    """Hand large rows to Python in batches of `BATCH_BYTES`, or of the session's size if smaller.
 
     By default Spark gathers 64 MB, so a worker's memory would grow with its partition. Jobs that
-    run side by side share the setting, and the last of them takes it back.
+    run side by side share the setting, and the last of them puts back what the session had.
     """
     # Kept on the session: a global would be shipped to tasks with the code, and a lock cannot be.
     state = vars(spark).setdefault("_small_batches", SimpleNamespace(lock=threading.Lock(), jobs=0))
     with state.lock:
-        applies = state.jobs > 0 or spark.conf.get(BATCH_SETTING, None) is None
-        if applies:
-            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-            state.jobs += 1
+        if not state.jobs:
+            state.former = spark.conf.get(BATCH_SETTING, None)
+            if state.former is None or _in_bytes(state.former) > BATCH_BYTES:
+                spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        state.jobs += 1
     try:
         yield
     finally:
         with state.lock:
-            if applies:
-                state.jobs -= 1
-                if not state.jobs:
+            state.jobs -= 1
+            if not state.jobs:
+                if state.former is None:
                     spark.conf.unset(BATCH_SETTING)
+                else:
+                    spark.conf.set(BATCH_SETTING, state.former)
+
+
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as `1000`, `512k` or `64MB`."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def task_count(spark: SparkSession, wanted: int = 1) -> int:

@@ -7,7 +7,13 @@ import pytest
 from reelsift.plans import distributions, inspection
 from reelsift.plans.catalogue import Catalogue
 from reelsift.plans.refresh import latest_revisions
-from reelsift.runtime import BATCH_SETTING, CHECKPOINT_SETTING, shared_folder, small_batches
+from reelsift.runtime import (
+    BATCH_BYTES,
+    BATCH_SETTING,
+    CHECKPOINT_SETTING,
+    shared_folder,
+    small_batches,
+)
 from reelsift.sources.tables import read_table
 
 
@@ -66,3 +72,17 @@ def test_small_batches_last_until_the_last_job_ends_and_yield_to_the_session(spa
     with small_batches(session):
         assert session.conf.get(BATCH_SETTING) == "1000"
     assert session.conf.get(BATCH_SETTING) == "1000"
+
+
+@pytest.mark.parametrize(
+    ("own", "applied"),
+    [("64MB", BATCH_BYTES), ("1g", BATCH_BYTES), ("3000000", BATCH_BYTES), ("512k", "512k")],
+)
+def test_the_smaller_batch_size_applies_and_the_sessions_own_comes_back(spark, own, applied):
+    session = spark.newSession()
+    session.conf.set(BATCH_SETTING, own)
+    with small_batches(session):
+        with small_batches(session):
+            pass
+        assert session.conf.get(BATCH_SETTING) == str(applied)
+    assert session.conf.get(BATCH_SETTING) == own
