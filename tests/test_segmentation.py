@@ -196,3 +196,18 @@ def test_audiences_are_found_in_small_batches_and_leave_the_session_as_it_was(
 ):
     segment_validation.audiences_by_editor_label(spark, four_corners)
     assert batch_limits == {str(BATCH_BYTES)} and spark.conf.get(BATCH_SETTING, None) is None
+
+
+@pytest.fixture
+def large_batches(spark):
+    """The session asks for large batches of its own."""
+    spark.conf.set(BATCH_SETTING, "256MB")
+    yield
+    spark.conf.unset(BATCH_SETTING)
+
+
+def test_a_pass_holds_few_blocks_although_the_session_asks_for_large_batches(spark, large_batches):
+    points = spark.range(600_000, numPartitions=1).selectExpr("array_repeat(double(id), 4) point")
+    with blocks.cached_blocks(blocks.pack_partitions(points)) as packed:
+        sizes = batch_bytes(packed.table)
+    assert sum(sizes) > 600_000 * 4 * 8 and max(sizes) < 5 * 2**20
