@@ -211,3 +211,10 @@ def test_a_pass_holds_few_blocks_although_the_session_asks_for_large_batches(spa
     with blocks.cached_blocks(blocks.pack_partitions(points)) as packed:
         sizes = batch_bytes(packed.table)
     assert sum(sizes) > 600_000 * 4 * 8 and max(sizes) < 5 * 2**20
+
+
+def test_audiences_are_found_in_small_batches_and_give_the_session_its_large_ones_back(
+    spark, four_corners, batch_limits, large_batches
+):
+    segment_validation.audiences_by_editor_label(spark, four_corners)
+    assert batch_limits == {str(BATCH_BYTES)} and spark.conf.get(BATCH_SETTING) == "256MB"
